@@ -1,0 +1,101 @@
+"""Streams that keep live statistics of delays and features.
+
+Records may arrive months late and must still count, so these jobs set no watermark. Their state
+grows with airports and the calendar, never with the number of flights.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from gatehold.columns import FLIGHT_FEATURES
+from gatehold.functions.dates import month_text, scheduled_departure
+from gatehold.operators.cleaning import flown_flights, valid_weather
+from gatehold.operators.episodes import late_minutes, merge_episodes
+from gatehold.operators.features import build_examples, label_delays
+from gatehold.operators.scaling import feature_statistics
+from gatehold.operators.weather import with_day_type
+from gatehold.settings import DEFAULTS, Settings
+from gatehold.sources.stored_table import StoredTable
+from gatehold.streaming.sinks import for_each_batch, output_table, update_table
+
+_EPISODE_SCHEMA = (
+    "origin string, first_departure timestamp_ntz, last_departure timestamp_ntz,"
+    " n_flights bigint, total_delay double, day_type string"
+)
+
+
+def stream_hourly_delays(
+    flights: DataFrame, output: str, settings: Settings = DEFAULTS, interval: str | None = None
+) -> StreamingQuery:
+    """Keep counts and delays per airport and scheduled hour, correcting past hours as needed."""
+    hour_start = scheduled_departure("flight_date", "dep_time", step_minutes=60)
+    hours = (
+        _labelled(flights, settings)
+        .groupBy("origin", hour_start.alias("hour_start"))
+        .agg(
+            F.expr("count(*) AS n_flights"),
+            F.expr("count_if(label = 1) AS n_late"),
+            F.expr("avg(dep_delay) AS mean_delay"),
+            F.expr("max(dep_delay) AS max_delay"),
+        )
+    )
+    return update_table(hours, ["origin", "hour_start"], "hour_start", output, interval)
+
+
+def stream_delay_episodes(
+    flights: DataFrame,
+    weather: DataFrame,
+    output: str,
+    settings: Settings = DEFAULTS,
+    interval: str | None = None,
+    gap_minutes: int = 30,
+) -> StreamingQuery:
+    """Keep each airport's episodes of late departures at most ``gap_minutes`` apart.
+
+    ``day_type`` is the weather, from the static table, of the day an episode began. A late record
+    may extend an episode or unite two, which then replace the stored ones.
+    """
+    table = output_table(flights.sparkSession, output, _EPISODE_SCHEMA, "first_departure")
+    reports = valid_weather(weather, settings.strict)
+
+    def store(rows: DataFrame, batch: str) -> None:
+        new = late_minutes(rows)
+        months = _months_in_reach(table, new, gap_minutes)
+        merged = merge_episodes(table.read(months).drop("day_type").unionByName(new), gap_minutes)
+        dated = merged.withColumn("flight_date", F.to_date("first_departure"))
+        table.replace(with_day_type(dated, reports), months, batch)
+
+    late = _labelled(flights, settings).where("label = 1")
+    departures = late.select("origin", "flight_date", "dep_time", "dep_delay", "label")
+    return for_each_batch(departures, store, output, interval)
+
+
+def stream_scaler_stats(
+    flights: DataFrame, output: str, settings: Settings = DEFAULTS, interval: str | None = None
+) -> StreamingQuery:
+    """Keep each flight feature's mean, standard deviation and range per flight year.
+
+    The state is a few running moments per year, so old flights are never read again.
+    """
+    examples = build_examples(flights, settings)
+    statistics = feature_statistics(examples, FLIGHT_FEATURES, ["flight_year"]).drop("feature_no")
+    table = output_table(flights.sparkSession, output, statistics.schema)
+    return for_each_batch(statistics, table.overwrite, output, interval, mode="complete")
+
+
+def _labelled(flights: DataFrame, settings: Settings) -> DataFrame:
+    return label_delays(flown_flights(flights, strict=settings.strict), settings.late_minutes)
+
+
+def _months_in_reach(table: StoredTable, new: DataFrame, gap_minutes: int) -> list[str]:
+    """The months near the new departures, and those in which an episode began that reaches them."""
+    gap = f"INTERVAL {gap_minutes} MINUTES"
+    moments = f"array(first_departure - {gap}, first_departure, first_departure + {gap})"
+    near = table.months_of(new.selectExpr(f"explode({moments}) AS first_departure"))
+    began, ended = month_text("first_departure"), month_text("last_departure")
+    spanning = table.read().where("trunc(first_departure, 'MM') < trunc(last_departure, 'MM')")
+    reaching = spanning.where(F.exists(F.lit(near), lambda month: month.between(began, ended)))
+    return sorted({*near, *table.months_of(reaching)})
