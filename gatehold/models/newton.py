@@ -23,6 +23,9 @@ from gatehold.models import kernels
 from gatehold.models.linear import LinearModel
 
 MAX_PASSES = 100
+_LEAP = 6.0
+# A change of the loss that floating-point sums can no longer resolve.
+_NOISE = 1e-15
 
 Key = TypeVar("Key")
 
@@ -89,41 +92,62 @@ def fit_together(
 
 
 class _Fit:
-    """The best weights of one problem so far, and the weights to try in the next pass."""
+    """The best weights of one problem so far, and the step that the next pass tries from there."""
 
     def __init__(self, problem: Problem, all_inputs: list[str], objective: Objective) -> None:
+        size = len(problem.inputs)
         self.problem = problem
         self.objective = objective
         self.inputs = [all_inputs.index(name) for name in problem.inputs]
-        self.n_sums = 2 + len(self.inputs) * (len(self.inputs) + 1)
-        self.best = self.trial = np.array(problem.start or [0.0] * len(self.inputs))
-        self.loss = math.inf
-        self.promised_gain = math.inf
+        self.n_sums = 2 + size + size * size
+        self.best = np.array(problem.start or [0.0] * size)
+        self.step, self.step_length = np.zeros(size), 1.0
+        self.loss = self.promised_gain = math.inf
+        self.first_hessian: np.ndarray | None = None
+        self.done = False
 
     @property
-    def done(self) -> bool:
-        return not self.promised_gain > self.objective.tolerance
+    def trial(self) -> np.ndarray:
+        return self.best - self.step_length * self.step
 
     def advance(self, sums: np.ndarray) -> None:
-        """Take a Newton step from the trial weights, or go half way back if they were no better."""
-        if sums[0] == 0:
-            self.promised_gain = 0.0
+        """Move to the trial weights and plan the next step, or shorten a step that did not help."""
+        n_rows, size, penalty = sums[0], len(self.inputs), self.objective.penalty
+        if n_rows == 0:
+            self.done = True
             return
-        size, penalty, means = len(self.inputs), self.objective.penalty, sums[1:] / sums[0]
-        loss = means[0] + penalty / 2 * self.trial @ self.trial
+        weights, means = self.trial, sums[1:] / n_rows
+        loss = means[0] + penalty / 2 * weights @ weights
         if not loss < self.loss:
-            self.trial = (self.best + self.trial) / 2
-            self.promised_gain /= 2
+            self.step_length = min(self.step_length / 2, 1.0)
+            self.done = self.promised_gain * self.step_length < _NOISE
             return
-        gradient = means[1 : size + 1] + penalty * self.trial
+
+        gradient = means[1 : size + 1] + penalty * weights
         hessian = means[size + 1 :].reshape(size, size) + penalty * np.eye(size)
-        step = _solve(hessian, gradient)
-        self.best, self.loss = self.trial, float(loss)
-        self.trial, self.promised_gain = self.best - step, gradient @ step / 2
+        if self.first_hessian is None:
+            self.first_hessian = hessian
+        self.step = _solve(hessian, gradient)
+        gain = gradient @ self.step / 2
+        # Rows that can be separated lose only a factor e of their loss per step: leap ahead.
+        creeping = self.step_length == 1 and gain < 1e-3 and 0.3 < gain / self.promised_gain < 0.45
+        self.step_length = _LEAP if creeping else 1.0
+        self.best, self.loss, self.promised_gain = weights, float(loss), gain
+        self.done = self._has_converged(n_rows)
 
     def model(self) -> LinearModel:
         return LinearModel(self.problem.inputs, tuple(self.best.tolist()), loss=self.loss)
 
+    def _has_converged(self, n_rows: float) -> bool:
+        """Whether no more than the tolerance is left to gain.
+
+        One outlier can dominate the Hessian and hide what the other rows have to gain, so a small
+        promise is believed only if the step hardly moves any row's margin.
+        """
+        squared_moves = 4 * n_rows * self.step @ self.first_hessian @ self.step
+        settled = self.promised_gain < self.objective.tolerance and squared_moves < 0.25
+        return settled or self.loss < self.objective.tolerance or self.promised_gain < _NOISE
+
 
 def _sum_over_rows(table: DataFrame, fits: list[_Fit], objective: Objective) -> list[np.ndarray]:
     ends = np.cumsum([fit.n_sums for fit in fits]).tolist()

@@ -59,7 +59,7 @@ def fit_svm_converged(
     """
     model = LinearModel(training.features, (0.0,) * len(training.features), loss=1.0)
     for softness in _SOFTNESS_STAGES:
-        rounded = Objective(1.0, softness, penalty, tolerance=1e-6 * tolerance * model.loss)
+        rounded = Objective(1.0, softness, penalty, tolerance=1e-3 * tolerance * model.loss)
         problem = Problem(training.features, start=model.weights)
         model = fit_together(training.rows, {"svm": problem}, objective=rounded)["svm"]
         objective, lower_bound = _bracket_minimum(training, model, softness, penalty)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehold.columns import ALL_FEATURES, FEATURE_SETS, FLIGHT_FEATURES, WEATHER_MEASURES
-from gatehold.models.newton import Objective, Problem, fit_together
+from gatehold.models.newton import Problem, fit_together
 from gatehold.models.training_set import TrainingSet, count_copies
 from gatehold.operators.features import in_years
 from gatehold.operators.metrics import METRICS, confusion_by_model, with_ratios, with_test_size
@@ -73,8 +73,7 @@ def logistic_per_airport(
         mixed = sizes.where("n_late > 0 AND n_late < n_train")
         airports = collect_bounded(mixed, MAX_SEGMENTS, "airports")
         problems = {row.origin: Problem(ALL_FEATURES, [row.origin]) for row in airports}
-        # A small airport's labels can often be separated, and its loss then shrinks without end.
-        models = fit_together(train, problems, "origin", Objective(tolerance=1e-6))
+        models = fit_together(train, problems, segment="origin")
     rows = [(*row, list(models[row.origin].weights), models[row.origin].loss) for row in airports]
     schema = "origin string, n_train bigint, n_late bigint, weights array<double>, train_loss double"
     return local_table(spark, rows, schema)
