@@ -1,7 +1,7 @@
 """Splitting a CSV line into fields.
 
 Spark's CSV reader skips blank lines and pads short ones, so it can neither account for every line
-of a file nor tell a missing field from an empty one. These expressions work on the line itself.
+of a file nor tell a missing field from an empty one. This expression works on the line itself.
 
 Commas separate fields except inside double quotes. A quote opens a field only as its first
 character, a doubled quote inside stands for one, and an unclosed quote runs to the end of the
@@ -19,18 +19,15 @@ _QUOTED_FIELD = rf'(?s)\A"({_QUOTED_TEXT})"?(.*)'
 
 
 def split_fields(line: str, n_fields: int) -> Column:
-    """An array that starts with the line's first ``n_fields`` fields, still in their quotes."""
+    """An array that starts with the line's first ``n_fields`` fields, or with all it has.
+
+    Most lines hold no quote at all and take a plain split.
+    """
+    inside, after = (f"regexp_extract(field, r'{_QUOTED_FIELD}', {group})" for group in (1, 2))
+    unquoted = f"""concat(replace({inside}, '""', '"'), {after})"""
     return F.expr(
         f"""IF(contains({line}, '"'),
-               regexp_extract_all(concat(',', {line}), r'{_COMMA_AND_FIELD}', 1),
+               transform(regexp_extract_all(concat(',', {line}), r'{_COMMA_AND_FIELD}', 1),
+                         field -> IF(startswith(field, '"'), {unquoted}, field)),
                split({line}, ',', {n_fields + 1}))"""
     )
-
-
-def field_at(fields: str, position: int) -> Column:
-    """The unquoted field at a zero-based position of ``split_fields``; null past the line's end."""
-    field = f"get({fields}, {position})"
-    inside, after = (f"regexp_extract({field}, r'{_QUOTED_FIELD}', {group})" for group in (1, 2))
-    return F.expr(
-        f"""IF(startswith({field}, '"'), concat(replace({inside}, '""', '"'), {after}), {field})"""
-    )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -46,12 +47,13 @@ def holiday_date(column: str) -> Column:
 
 def date_key(column: str) -> Column:
     """A date in the spelling of the weather files: ``1/5/07``."""
-    return F.expr(f"date_format(CAST({column} AS TIMESTAMP_NTZ), 'M/d/yy')")
+    month, day, year = (f"string({part}({column}))" for part in ("month", "day", "year"))
+    return F.expr(f"concat({month}, '/', {day}, '/', substring({year}, 3))")
 
 
 def month_text(column: str) -> Column:
     """The month of a date or timestamp as ``yyyy-MM``, which sorts by time."""
-    return F.expr(f"date_format(CAST({column} AS TIMESTAMP_NTZ), 'yyyy-MM')")
+    return F.expr(f"substring(string(date({column})), 1, 7)")
 
 
 def departure_hour(dep_time: str) -> Column:
@@ -71,8 +73,19 @@ def epoch_micros(column: str) -> Column:
 
 
 def days_to_holiday(column: str, holidays: Iterable[date]) -> Column:
-    """Days from a date to the nearest holiday, past or future, at most ``MAX_HOLIDAY_DISTANCE``."""
-    distances = [f"abs(datediff({column}, DATE'{day.isoformat()}'))" for day in holidays]
-    cap = str(MAX_HOLIDAY_DISTANCE)
-    nearest = f"least({cap}, {', '.join(distances)})" if distances else cap
-    return F.expr(f"IF({column} IS NULL, NULL, {nearest})")
+    """Days from a date to the nearest holiday, past or future, at most ``MAX_HOLIDAY_DISTANCE``.
+
+    The days between the first and the last holiday are worked out beforehand, so a row costs one
+    array lookup however long the calendar is.
+    """
+    days = sorted(set(holidays))
+    if not days:
+        return F.expr(f"IF({column} IS NULL, NULL, {MAX_HOLIDAY_DISTANCE})")
+    gaps = [(later - earlier).days for earlier, later in pairwise(days)]
+    distances = [min(passed, gap - passed) for gap in gaps for passed in range(gap)] + [0]
+    table = f"CAST(split('{','.join(map(str, distances))}', ',') AS ARRAY<INT>)"
+
+    offset = f"datediff({column}, DATE'{days[0].isoformat()}')"
+    inside = f"least(greatest({offset}, 0), {len(distances) - 1})"
+    nearest = f"get({table}, {inside}) + abs({offset} - {inside})"
+    return F.expr(f"IF({column} IS NULL, NULL, least({nearest}, {MAX_HOLIDAY_DISTANCE}))")

@@ -20,10 +20,10 @@ def fit_logistic(
 ) -> LinearModel:
     """Minimise the mean log-loss, without a penalty. The model's ``loss`` is that mean."""
     # MLlib ignores a feature without variance, though without an intercept a constant feature does
-    # an intercept's work. An all-zero row gives it variance, and its own loss cannot change.
+    # an intercept's work. A light all-zero row gives it variance without moving the optimum.
     zero_row = training.rows.sparkSession.range(0, 0 if fit_intercept else 1, 1, 1).selectExpr(
         *[f"0D AS {name}" for name in (*training.features, "label")],
-        f"{training.n_rows}L AS copies",
+        f"{training.n_rows // 1000 + 1}L AS copies",
     )
     vectors = assemble_features(training.rows.unionByName(zero_row), training.features, True)
     fitted = LogisticRegression(

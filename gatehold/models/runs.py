@@ -17,7 +17,7 @@ from gatehold.models.svm import fit_svm, fit_svm_converged
 from gatehold.models.training_set import TrainingSet, count_copies
 from gatehold.models.trees import fit_decision_tree, fit_random_forest
 from gatehold.operators.metrics import METRICS, confusion_by_model, with_ratios, with_test_size
-from gatehold.operators.scaling import fit_scaler
+from gatehold.operators.scaling import fit_scaler_on_counts
 from gatehold.operators.weather import join_weather
 from gatehold.runtime import cached, cut_lineage, map_concurrently
 
@@ -140,6 +140,6 @@ def compare_runs(
 def _fit_run(run: Run, training: TrainingSet, trainer: Trainer) -> FittedRun:
     if not run.scaled:
         return FittedRun(run, trainer(training), training.n_rows)
-    scaler = fit_scaler(training.expanded(), training.features)
+    scaler = fit_scaler_on_counts(training.rows, training.features)
     model = replace(trainer(training.scaled(scaler)), inputs=scaler.expressions())
     return FittedRun(run, model, training.n_rows)

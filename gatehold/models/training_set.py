@@ -14,12 +14,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatehold.operators.features import assemble_features
 from gatehold.operators.scaling import Scaler
 
-_COPIES_PER_PIECE = 4096
+N_BUNDLES = 1_000_000
+_BUNDLES_PER_PIECE = 1024
 # Small sets are cut finely enough to use some cores; large ones by what suits a task.
-_FEW_PARTITIONS, _MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 16, 25_000, 2_000_000
+_FEW_PARTITIONS, _MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 16, 25_000, 250_000
 
 
 def count_copies(examples: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -30,19 +30,20 @@ def count_copies(examples: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows with ``features``, ``label`` and ``copies``, which stand for ``n_rows`` examples."""
+    """``n_rows`` examples, as ``n_different`` rows of ``features``, ``label`` and ``copies``."""
 
     rows: DataFrame
     features: tuple[str, ...]
     n_rows: int
+    n_different: int
 
     @classmethod
     def of(cls, examples: DataFrame, features: Sequence[str]) -> TrainingSet:
         """Wrap counted or plain examples. A fit reads them many times, so cache them first."""
         copies = "copies" if "copies" in examples.columns else "1L AS copies"
         rows = examples.selectExpr(*features, "label", copies)
-        (n_rows,) = rows.selectExpr("coalesce(sum(copies), 0)").collect()[0]
-        return cls(rows, tuple(features), n_rows)
+        sizes = rows.selectExpr("coalesce(sum(copies), 0)", "count(*)").collect()[0]
+        return cls(rows, tuple(features), *sizes)
 
     def scaled(self, scaler: Scaler) -> TrainingSet:
         return replace(self, rows=scaler.transform(self.rows))
@@ -51,29 +52,29 @@ class TrainingSet:
         """The mean of an expression over all examples."""
         return self.rows.agg(F.sum(value * F.col("copies"))).collect()[0][0] / self.n_rows
 
-    def expanded(self) -> DataFrame:
-        """One row per example again, in an order that depends on nothing but the examples.
+    def in_bundles(self, n_bundles: int = N_BUNDLES) -> DataFrame:
+        """The examples as rows of similar weight, in an order that depends on nothing but them.
 
-        MLlib samples by position, so this makes a seeded tree or forest repeatable across file
-        layouts, cluster sizes and task retries. A heavily copied example is cut into pieces
-        before the shuffle, so it spreads over all partitions.
+        MLlib's trees sample rows by position, for split candidates and for the bootstrap. The fixed
+        order makes a seeded fit repeatable across file layouts, cluster sizes and task retries.
+
+        Up to ``n_bundles`` examples, each has a row of its own. Beyond that, equal examples share
+        rows whose ``copies`` are at most one part in ``n_bundles``. Every example still counts, but
+        the cost of a fit stops growing.
         """
-        n_partitions = max(
-            min(self.n_rows // _MIN_PARTITION_ROWS + 1, _FEW_PARTITIONS),
-            math.ceil(self.n_rows / _MAX_PARTITION_ROWS),
-        )
-        pieces = self.rows.withColumn(
-            "first_copy", F.expr(f"explode(sequence(0, copies - 1, {_COPIES_PER_PIECE}))")
-        )
-        spread = pieces.repartition(n_partitions, *pieces.columns)
-        piece_size = f"int(least(copies - first_copy, {_COPIES_PER_PIECE}))"
+        size = max(math.ceil(self.n_rows / n_bundles), 1)
+        # A heavily copied example crosses the shuffle in pieces, and so reaches all partitions.
+        piece = size * _BUNDLES_PER_PIECE
+        pieces = self.rows.withColumn("start", F.expr(f"explode(sequence(0, copies - 1, {piece}))"))
+        spread = pieces.repartition(self._n_partitions(size), *pieces.columns)
+        starts = f"explode(sequence(start, least(start + {piece}, copies) - 1, {size}))"
         return (
             spread.sortWithinPartitions(*pieces.columns)
-            .selectExpr(*self.features, "label", f"explode(sequence(1, {piece_size})) AS copy_no")
-            .drop("copy_no")
+            .withColumn("first_copy", F.expr(starts))
+            .selectExpr(*self.features, "label", f"least(copies - first_copy, {size}) AS copies")
         )
 
-    def expanded_vectors(self) -> DataFrame:
-        """``expanded`` as the ``label`` and ``features`` that MLlib estimators read."""
-        vectors = assemble_features(self.expanded(), self.features, as_vector=True)
-        return vectors.select("label", "features")
+    def _n_partitions(self, bundle_size: int) -> int:
+        n_rows = max(self.n_different, self.n_rows // bundle_size)
+        few = min(n_rows // _MIN_PARTITION_ROWS + 1, _FEW_PARTITIONS)
+        return max(few, math.ceil(n_rows / _MAX_PARTITION_ROWS))

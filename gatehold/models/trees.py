@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from gatehold.models.kernels import as_matrix, walk_trees
 from gatehold.models.training_set import TrainingSet
+from gatehold.operators.features import assemble_features
 from gatehold.runtime import scratch_folder
 
 # A smaller gain is rounding noise, not a split that separates anything.
@@ -126,28 +127,15 @@ def fit_decision_tree(
     training: TrainingSet, max_depth: int = 10, max_bins: int = 100, seed: int = 0
 ) -> TreeModel:
     """Grow one Gini tree on continuous features."""
-    estimator = DecisionTreeClassifier(
-        impurity="gini", maxDepth=max_depth, maxBins=max_bins, minInfoGain=_MIN_GAIN, seed=seed
-    )
-    fitted = estimator.fit(training.expanded_vectors())
-    return from_mllib(training.rows.sparkSession, fitted, training.features)
+    return _grow(DecisionTreeClassifier(maxDepth=max_depth, maxBins=max_bins, seed=seed), training)
 
 
 def fit_random_forest(
     training: TrainingSet, n_trees: int = 10, max_depth: int = 4, max_bins: int = 32, seed: int = 42
 ) -> TreeModel:
     """Grow Gini trees on bootstrap resamples. A split sees the square root of the feature count."""
-    estimator = RandomForestClassifier(
-        impurity="gini",
-        numTrees=n_trees,
-        featureSubsetStrategy="auto",
-        maxDepth=max_depth,
-        maxBins=max_bins,
-        minInfoGain=_MIN_GAIN,
-        seed=seed,
-    )
-    fitted = estimator.fit(training.expanded_vectors())
-    return from_mllib(training.rows.sparkSession, fitted, training.features)
+    forest = RandomForestClassifier(numTrees=n_trees, featureSubsetStrategy="auto", seed=seed)
+    return _grow(forest.setParams(maxDepth=max_depth, maxBins=max_bins), training)
 
 
 def from_mllib(
@@ -167,6 +155,14 @@ def from_mllib(
     return TreeModel(features, tuple(sorted(nodes)))
 
 
+def _grow(
+    estimator: DecisionTreeClassifier | RandomForestClassifier, training: TrainingSet
+) -> TreeModel:
+    vectors = assemble_features(training.in_bundles(), training.features, as_vector=True)
+    estimator.setParams(impurity="gini", minInfoGain=_MIN_GAIN, weightCol="copies")
+    return from_mllib(vectors.sparkSession, estimator.fit(vectors), training.features)
+
+
 def _number_nodes(
     tree_no: int, saved: dict[int, Row], saved_id: int = 0, node_no: int = 1
 ) -> Iterator[Node]:

@@ -112,7 +112,7 @@ def check_weather(weather: DataFrame, strict: bool = False) -> DataFrame:
     With ``strict``, the action that meets an invalid report fails.
     """
     typed = cast_numeric(drop_header_rows(weather, WEATHER_HEADER), numbers=WEATHER_MEASURES)
-    return _with_reason(typed, _WEATHER_FAULTS, WEATHER_MEASURES, ["airport", "date_key"], strict)
+    return _with_reason(typed, _WEATHER_FAULTS, ["date_key", *WEATHER_MEASURES], ["airport"], strict)
 
 
 def valid_rows(checked: DataFrame) -> DataFrame:

@@ -26,7 +26,8 @@ def flight_features(flown: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     """Reduce valid flights to their join key, their delay and the six features, as DOUBLE."""
     derived = flown.withColumns(
         {
-            "date_key": date_key("flight_date"),
+            # Declared non-null, or a join would format every date again to test it for null.
+            "date_key": F.coalesce(date_key("flight_date"), F.lit("")),
             "dep_hour": departure_hour("dep_time"),
             "days_to_holiday": days_to_holiday("flight_date", settings.holidays),
         }

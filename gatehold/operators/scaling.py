@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,3 +66,22 @@ def fit_scaler(train: DataFrame, features: Sequence[str]) -> Scaler:
         tuple(found[name].mean for name in features),
         tuple(found[name].std for name in features),
     )
+
+
+def fit_scaler_on_counts(train: DataFrame, features: Sequence[str]) -> Scaler:
+    """``fit_scaler`` for a cached, non-empty table whose rows each stand for ``copies`` examples.
+
+    Squares are taken around a whole number near the mean. For whole-numbered features all sums are
+    then exact, so the scaler does not depend on the order of the rows.
+    """
+    summaries = [f"array(sum(copies * {name}), min({name}), max({name}))" for name in features]
+    n_rows, *ranges = train.selectExpr("sum(copies)", *summaries).collect()[0]
+    sums, lows, highs = np.array(ranges).T
+    means = np.clip(sums / n_rows, lows, highs)
+    centres = np.clip(means.round(), lows, highs)
+
+    gaps = [f"({name} - {double_literal(centre)})" for name, centre in zip(features, centres)]
+    squares = train.selectExpr(*[f"sum(copies * {gap} * {gap})" for gap in gaps]).collect()[0]
+    variances = (np.array(squares) - n_rows * (means - centres) ** 2) / max(n_rows - 1, 1)
+    stds = np.sqrt(variances.clip(min=0))
+    return Scaler(tuple(features), tuple(means.tolist()), tuple(stds.tolist()))

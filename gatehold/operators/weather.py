@@ -5,7 +5,7 @@
   multiplies flights.
 * ``with_prior_weather`` takes the latest report known before departure, so it has no hindsight.
 
-All of them take valid, typed reports (see ``cleaning.valid_weather``).
+``reports`` are always valid and typed (see ``cleaning.valid_weather``).
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from gatehold.columns import WEATHER_MEASURES
 from gatehold.functions.dates import epoch_micros, scheduled_departure, weather_date
 from gatehold.operators.lookup import lookup_join, span_join
 from gatehold.operators.versions import WEATHER_KEY, WEATHER_VERSION, latest_versions
+from gatehold.runtime import cut_lineage, map_concurrently
 
 # The latest dep_time, 9999, stands for 99 hours and 99 minutes: four days after the flight date.
 _MAX_DEPARTURE_DAYS = 4
@@ -59,16 +60,19 @@ def day_type() -> Column:
     )
 
 
-def with_day_weather(flights: DataFrame, reports: DataFrame, airport: str = "origin") -> DataFrame:
-    """Add ``obs_id``, the measures and ``day_type`` at ``airport`` on the ``flight_date``."""
-    days = current_weather(reports).drop("received_at")
-    joined = lookup_join(flights, days, {airport: "airport", "flight_date": "obs_date"}, "left")
+def with_day_weather(flights: DataFrame, days: DataFrame, airport: str = "origin") -> DataFrame:
+    """Add ``obs_id``, the measures and ``day_type`` at ``airport`` on the ``flight_date``.
+
+    ``days`` has one report per airport and day: ``current_weather``, or its stored table.
+    """
+    on = {airport: "airport", "flight_date": "obs_date"}
+    joined = lookup_join(flights, days.drop("received_at"), on, "left")
     return joined.withColumn("day_type", day_type())
 
 
-def with_day_type(flights: DataFrame, reports: DataFrame, airport: str = "origin") -> DataFrame:
+def with_day_type(flights: DataFrame, days: DataFrame, airport: str = "origin") -> DataFrame:
     """Add only the ``day_type`` of ``with_day_weather``."""
-    return with_day_weather(flights, reports, airport).select(*flights.columns, "day_type")
+    return with_day_weather(flights, days, airport).select(*flights.columns, "day_type")
 
 
 def with_prior_weather(flights: DataFrame, reports: DataFrame) -> DataFrame:
@@ -87,12 +91,14 @@ def with_prior_weather(flights: DataFrame, reports: DataFrame) -> DataFrame:
         "received_at",
         F.struct("obs_date", *WEATHER_VERSION, *WEATHER_MEASURES).alias("report"),
     )
+    timelines = [_known_before_the_day(ranked), _known_since_the_day_began(ranked)]
+    settled, fresh = map_concurrently(reports.sparkSession, cut_lineage, timelines)
+
     timed = flights.withColumn("departure", scheduled_departure("flight_date", "dep_time"))
     timed = timed.withColumn("departure", epoch_micros("departure"))
-    settled = span_join(timed, _known_before_the_day(ranked), {"origin": "airport"}, "left")
     both = lookup_join(
-        settled,
-        _known_since_the_day_began(ranked),
+        span_join(timed, settled, {"origin": "airport"}, "left"),
+        fresh,
         {"origin": "airport", "flight_date": "flight_date"},
         "left",
         "departure >= known_from AND (known_until IS NULL OR departure < known_until)",

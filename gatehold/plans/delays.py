@@ -20,7 +20,7 @@ from gatehold.operators.versions import (
 )
 from gatehold.operators.weather import with_day_type, with_day_weather
 from gatehold.plans.examples import join_weather_by_date
-from gatehold.plans.inputs import read_flown, read_reports
+from gatehold.plans.inputs import read_days, read_flown
 from gatehold.runtime import new_folder
 from gatehold.settings import DEFAULTS, Settings
 from gatehold.sources.tables import read_table, write_table
@@ -62,7 +62,7 @@ def airport_day_summary(
             F.expr("max(dep_delay) AS max_delay"),
         )
     )
-    summary = with_day_weather(days, read_reports(spark, data_dir, settings))
+    summary = with_day_weather(days, read_days(spark, data_dir, settings))
     by_year = summary.drop("obs_id", "day_type").withColumn("flight_year", F.year("flight_date"))
     stored = write_table(by_year, output or new_folder(spark, "airport-days"), ["flight_year"])
     return stored.drop("flight_year")
@@ -167,7 +167,7 @@ def cancellations_by_weather(
     flagged = read_table(spark, data_dir, "flights").where("cancelled IN ('0', '1') AND origin != ''")
     scheduled = with_flight_date(flagged).where("flight_date IS NOT NULL")
     return (
-        with_day_type(scheduled, read_reports(spark, data_dir, settings))
+        with_day_type(scheduled, read_days(spark, data_dir, settings))
         .groupBy("origin", "day_type")
         .agg(
             F.expr("count(*) AS n_scheduled"),
@@ -182,10 +182,10 @@ def route_weather_effect(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Late rates per route and weather at both its ends, beside the rate when both are dry."""
-    reports = read_reports(spark, data_dir, settings)
+    days = read_days(spark, data_dir, settings)
     flights = read_flown(spark, data_dir, settings).where("dest != ''")
     for end in ("origin", "dest"):
-        flights = with_day_type(flights, reports, end).withColumnRenamed("day_type", f"{end}_type")
+        flights = with_day_type(flights, days, end).withColumnRenamed("day_type", f"{end}_type")
     rates = flights.groupBy("origin", "dest", "origin_type", "dest_type").agg(
         F.expr("count(*) AS n_flights"),
         F.expr("count_if(label = 1) AS n_late"),
@@ -208,7 +208,7 @@ def knock_on_chains(spark: SparkSession, data_dir: str, settings: Settings = DEF
     )
     legs = latest_versions(keyed, FLIGHT_KEY, FLIGHT_VERSION).where("usable")
     chains = late_chains(label_delays(legs, settings.late_minutes))
-    return with_day_type(chains, read_reports(spark, data_dir, settings), "first_origin").select(
+    return with_day_type(chains, read_days(spark, data_dir, settings), "first_origin").select(
         *("first_record_id", "tail_num", "flight_date", "first_origin"),
         *("day_type", "n_flights", "knock_on_delay"),
     )

@@ -15,7 +15,7 @@ from gatehold.operators.features import in_years, with_split
 from gatehold.operators.holidays import with_calendar_distances
 from gatehold.operators.preview import first_rows
 from gatehold.operators.weather import join_weather, with_day_weather, with_prior_weather
-from gatehold.plans.inputs import read_examples, read_flown, read_joined, read_reports
+from gatehold.plans.inputs import read_days, read_examples, read_flown, read_joined, read_reports
 from gatehold.runtime import new_folder
 from gatehold.settings import DEFAULTS, Settings
 from gatehold.sources.tables import local_table, read_table, write_table
@@ -44,7 +44,7 @@ def join_weather_by_date(
     """Every flown flight once, with the current weather of its origin and day, if there is any."""
     flown = read_flown(spark, data_dir, settings)
     flights = flown.select("record_id", "origin", "flight_date", "dep_delay", "label")
-    return with_day_weather(flights, read_reports(spark, data_dir, settings))
+    return with_day_weather(flights, read_days(spark, data_dir, settings))
 
 
 def join_prior_weather(

@@ -17,7 +17,7 @@ from gatehold.models.newton import Problem, fit_together
 from gatehold.models.training_set import TrainingSet, count_copies
 from gatehold.operators.features import in_years
 from gatehold.operators.metrics import METRICS, confusion_by_model, with_ratios, with_test_size
-from gatehold.operators.weather import with_day_weather, with_prior_weather
+from gatehold.operators.weather import current_weather, with_day_weather, with_prior_weather
 from gatehold.plans.inputs import read_counted_sets, read_examples, read_reports
 from gatehold.runtime import cached, cut_lineage
 from gatehold.settings import DEFAULTS, Settings
@@ -133,7 +133,8 @@ def forecast_vs_hindsight(
         prior.withColumnsRenamed(prior_names),
         ["flight_year", "origin", "flight_date", *prior_features],
     )
-    both = cut_lineage(with_day_weather(counted, reports).where("obs_id IS NOT NULL"))
+    same_day = with_day_weather(counted, current_weather(reports))
+    both = cut_lineage(same_day.where("obs_id IS NOT NULL"))
 
     train, test = (in_years(both, year) for year in years)
     variants = {"flight": FLIGHT_FEATURES, "same_day": ALL_FEATURES, "prior": prior_features}

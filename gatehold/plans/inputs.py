@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from gatehold.models.runs import counted_feature_sets
 from gatehold.operators.cleaning import flown_flights, valid_weather
 from gatehold.operators.features import build_examples, in_years, label_delays
-from gatehold.operators.weather import join_weather
+from gatehold.operators.weather import current_weather, join_weather
+from gatehold.runtime import cut_lineage
 from gatehold.settings import Settings
 from gatehold.sources.tables import read_table
 
@@ -19,6 +20,11 @@ def read_reports(spark: SparkSession, data_dir: str, settings: Settings) -> Data
     return valid_weather(read_table(spark, data_dir, "weather"), settings.strict)
 
 
+def read_days(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """The current report of every airport and day, computed once for all the uses that follow."""
+    return cut_lineage(current_weather(read_reports(spark, data_dir, settings)))
+
+
 def read_flown(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """The flown flights of all airports, not only the studied ones, with their label."""
     flown = flown_flights(read_table(spark, data_dir, "flights"), strict=settings.strict)

@@ -18,7 +18,7 @@ from gatehold.columns import (
     STUDY_WEATHER_FIELDS,
     WEATHER_FIELDS,
 )
-from gatehold.functions.csv_fields import field_at, split_fields
+from gatehold.functions.csv_fields import split_fields
 from gatehold.sources.tables import LINES_SCHEMA, local_table
 
 Paths = str | list[str]
@@ -83,7 +83,7 @@ def _split_lines(lines: DataFrame, layout: Sequence[str], wanted: Sequence[str])
     fields = split_fields("raw_line", max(positions.values()) + 1)
     # Filters cannot move below a generator, so the line is split once and not once per filter.
     split = lines.withColumn("fields", F.explode(F.array(fields)))
-    picked = {name: field_at("fields", position) for name, position in positions.items()}
+    picked = {name: F.expr(f"get(fields, {position})") for name, position in positions.items()}
     return split.withColumns(picked).drop("fields")
 
 

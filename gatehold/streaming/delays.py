@@ -16,7 +16,8 @@ from gatehold.operators.cleaning import flown_flights, valid_weather
 from gatehold.operators.episodes import late_minutes, merge_episodes
 from gatehold.operators.features import build_examples, label_delays
 from gatehold.operators.scaling import feature_statistics
-from gatehold.operators.weather import with_day_type
+from gatehold.operators.weather import current_weather, with_day_type
+from gatehold.runtime import cut_lineage
 from gatehold.settings import DEFAULTS, Settings
 from gatehold.sources.stored_table import StoredTable
 from gatehold.streaming.sinks import for_each_batch, output_table, update_table
@@ -59,14 +60,14 @@ def stream_delay_episodes(
     may extend an episode or unite two, which then replace the stored ones.
     """
     table = output_table(flights.sparkSession, output, _EPISODE_SCHEMA, "first_departure")
-    reports = valid_weather(weather, settings.strict)
+    days = cut_lineage(current_weather(valid_weather(weather, settings.strict)))
 
     def store(rows: DataFrame, batch: str) -> None:
         new = late_minutes(rows)
         months = _months_in_reach(table, new, gap_minutes)
         merged = merge_episodes(table.read(months).drop("day_type").unionByName(new), gap_minutes)
         dated = merged.withColumn("flight_date", F.to_date("first_departure"))
-        table.replace(with_day_type(dated, reports), months, batch)
+        table.replace(with_day_type(dated, days), months, batch)
 
     late = _labelled(flights, settings).where("label = 1")
     departures = late.select("origin", "flight_date", "dep_time", "dep_delay", "label")

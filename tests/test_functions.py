@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gatehold.functions import dates, numbers, statistics
-from gatehold.functions.csv_fields import field_at, split_fields
+from gatehold.functions.csv_fields import split_fields
 from gatehold.settings import HOLIDAYS
 from gatehold.sources.tables import local_table
 
@@ -71,9 +71,9 @@ def test_csv_fields_are_those_of_pythons_reader(spark):
     rng = random.Random(0)
     lines = ["".join(rng.choices('",,ab \\é', k=rng.randrange(1, 14))) for _ in range(3000)]
     lines.append('a,"' + 'x""' * 20_000 + '",b')
-    split = local_table(spark, zip(lines), "line string").withColumn("f", split_fields("line", 4))
-    for line, *fields in split.select("line", *[field_at("f", n) for n in range(4)]).collect():
-        assert fields == (next(csv.reader([line])) + [None] * 4)[:4]
+    table = local_table(spark, zip(lines), "line string")
+    for line, fields in table.select("line", split_fields("line", 4)).collect():
+        assert fields[:4] == next(csv.reader([line]))[:4]
 
 
 def test_only_real_days_of_two_centuries_are_dates(evaluate):

@@ -17,6 +17,7 @@ from gatehold.models.svm import fit_svm, fit_svm_converged
 from gatehold.models.training_set import TrainingSet, count_copies
 from gatehold.models.trees import fit_decision_tree, fit_random_forest, from_mllib
 from gatehold.operators.features import assemble_features
+from gatehold.operators.scaling import fit_scaler_on_counts
 from gatehold.sources.tables import local_table
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows
@@ -93,9 +94,27 @@ def test_fitting_together_copes_with_separable_dependent_and_absent_data(spark):
 def test_a_heavily_copied_example_is_spread_over_all_partitions(spark):
     rows = [(1.0, 1.0, 1.0, 3_000_001), (2.0, 2.0, 0.0, 4096), (3.0, 3.0, 0.0, 1)]
     training = TrainingSet.of(local_table(spark, rows, f"{SCHEMA}, copies bigint"), FEATURES)
-    assert_same_rows(count_copies(training.expanded(), FEATURES), rows)
-    sizes = training.expanded().groupBy(F.spark_partition_id()).count().collect()
-    assert max(size for _, size in sizes) < training.n_rows / 10
+    bundles = training.in_bundles()
+    assert_same_rows(count_copies(bundles, FEATURES), rows)
+    shares = bundles.groupBy(F.spark_partition_id()).agg(F.sum("copies"), F.max("copies"))
+    for _, n_rows, heaviest in shares.collect():
+        assert n_rows < training.n_rows / 10 and heaviest == 4
+
+
+def test_a_tree_counts_every_one_of_a_trillion_examples(spark):
+    rows = [(1.0, 0.0, 1.0, 10**12 + 1), (1.0, 0.0, 0.0, 7), (2.0, 0.0, 0.0, 10**11)]
+    training = TrainingSet.of(local_table(spark, rows, f"{SCHEMA}, copies bigint"), FEATURES)
+    root, left, right = fit_decision_tree(training).nodes
+    assert (root.feature_no, root.threshold) == (0, 1.5)
+    assert (left.n_rows, left.n_late) == (10**12 + 8, 10**12 + 1)
+    assert (right.n_rows, right.n_late) == (10**11, 0)
+
+
+def test_a_scaler_from_counted_rows_is_that_of_the_plain_rows(spark):
+    training, sample = prepare(spark, noisy_rows([0.1]))
+    scaler = fit_scaler_on_counts(training.rows, FEATURES)
+    assert scaler.means == approx(sample.x.mean(axis=0), rel=1e-12)
+    assert scaler.stds == (approx(sample.x[:, 0].std(ddof=1), rel=1e-12), 0)
 
 
 def test_votes_equal_the_predictions_of_mllibs_trees(spark):
