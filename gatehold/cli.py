@@ -7,11 +7,16 @@ import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
+from gatehold.columns import ALL_FEATURES
 from gatehold.models.store import ModelStore
+from gatehold.operators.features import in_years
 from gatehold.operators.metrics import format_report
+from gatehold.operators.scaling import fit_scaler
 from gatehold.plans import (
     comparisons,
     delays,
@@ -25,9 +30,13 @@ from gatehold.plans import (
     stages,
     training,
 )
+from gatehold.plans.inputs import read_joined
 from gatehold.runtime import session_builder
 from gatehold.settings import DEFAULTS, Settings
-from gatehold.sources.tables import write_table
+from gatehold.sources.csv_files import watch_lines
+from gatehold.sources.tables import read_table, watch_table, write_table
+from gatehold.streaming import ingest, learning, statistics
+from gatehold.streaming.sinks import read_output
 
 _SHOWN_ROWS = 50
 _JOB_MODULES = (
@@ -38,21 +47,18 @@ _JOB_MODULES = (
 
 def table_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public job that takes ``(spark, data_dir)``, by name."""
-    return {
-        name: job
-        for module in _JOB_MODULES
-        for name, job in vars(module).items()
-        if inspect.isfunction(job)
-        and job.__module__ == module.__name__
-        and not name.startswith("_")
-        and "data_dir" in inspect.signature(job).parameters
-    }
+    return _functions_taking("data_dir", _JOB_MODULES)
+
+
+def stream_jobs() -> dict[str, Callable[..., StreamingQuery]]:
+    """Every streaming job, by name."""
+    return _functions_taking("interval", [ingest, statistics, learning])
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(argv)
     if options.command == "list":
-        for name, job in table_jobs().items():
+        for name, job in (table_jobs() | stream_jobs()).items():
             print(f"{name:30}{job.__doc__.splitlines()[0]}")
         return
     settings = Settings(**{field.name: getattr(options, field.name) for field in fields(Settings)})
@@ -60,16 +66,55 @@ def main(argv: Sequence[str] | None = None) -> None:
     result.show(_SHOWN_ROWS, truncate=False)
 
 
+def _functions_taking(parameter: str, modules: Sequence[ModuleType]) -> dict[str, Callable]:
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job)
+        and job.__module__ == module.__name__
+        and not name.startswith("_")
+        and parameter in inspect.signature(job).parameters
+    }
+
+
 def _run(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> DataFrame:
     job = table_jobs()[options.job]
-    accepted = inspect.signature(job).parameters
-    offered = {"settings": settings, "output": options.output, "through": options.through}
-    result = job(spark, options.tables, **{k: v for k, v in offered.items() if k in accepted})
-    if options.output and "output" not in accepted:
+    extra = _accepted_by(job, settings=settings, output=options.output, through=options.through)
+    result = job(spark, options.tables, **extra)
+    if options.output and "output" not in extra:
         return write_table(result, options.output)
     return result
 
 
+def _stream(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> DataFrame:
+    def weather() -> DataFrame:
+        if job is not ingest.stream_weather_join:
+            return read_table(spark, required("tables"), "weather")
+        return watch_table(spark, required("weather_feed"), "weather", options.files_per_batch)
+
+    def training_examples() -> DataFrame:
+        return in_years(read_joined(spark, required("tables"), settings), settings.train_year)
+
+    def required(name: str) -> str:
+        if not getattr(options, name):
+            raise SystemExit(f"{options.job} needs --{name.replace('_', '-')}")
+        return getattr(options, name)
+
+    job = stream_jobs()[options.job]
+    sources = {
+        "lines": lambda: watch_lines(spark, options.feed, options.files_per_batch),
+        "flights": lambda: watch_table(spark, options.feed, "flights", options.files_per_batch),
+        "weather": weather,
+        "models": lambda: ModelStore.in_tables(spark, required("tables")).linear(),
+        "scaler": lambda: fit_scaler(training_examples(), ALL_FEATURES),
+    }
+    inputs = [sources[name]() for name in inspect.signature(job).parameters if name in sources]
+    extra = _accepted_by(job, settings=settings, interval=options.interval)
+    job(*inputs, options.output, **extra).awaitTermination()
+    return read_output(spark, options.output)
+
+
 def _study(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> DataFrame:
     paths = _by_year(options.flights), _by_year(options.weather)
     results = file_jobs.delay_study(spark, *paths, options.output, settings)
@@ -86,6 +131,11 @@ def _score(spark: SparkSession, options: argparse.Namespace, settings: Settings)
     return file_jobs.score_flight_files(spark, *paths, models, options.output, settings)
 
 
+def _accepted_by(job: Callable, **offered: object) -> dict[str, object]:
+    parameters = inspect.signature(job).parameters
+    return {name: value for name, value in offered.items() if name in parameters}
+
+
 def _by_year(pairs: Sequence[tuple[int, str]]) -> dict[int, list[str]]:
     paths: dict[int, list[str]] = {}
     for year, path in pairs:
@@ -134,6 +184,16 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--through", metavar="YYYY-MM", help="last complete month, for a refresh")
     run.set_defaults(action=_run)
 
+    stream = commands.add_parser("stream", parents=[settings], help="run a job on a live feed")
+    stream.add_argument("job", choices=stream_jobs(), metavar="JOB")
+    stream.add_argument("--feed", required=True, help="folder in which the flight files appear")
+    stream.add_argument("--weather-feed", help="folder in which the weather files appear")
+    stream.add_argument("--tables", help="folder of the Parquet tables, for weather and models")
+    stream.add_argument("--output", required=True, help="folder for the result and the checkpoint")
+    stream.add_argument("--interval", help="keep running with this pause, such as '1 minute'")
+    stream.add_argument("--files-per-batch", type=int)
+    stream.set_defaults(action=_stream)
+
     study = commands.add_parser("study", parents=[files], help="run the whole study on CSV files")
     study.set_defaults(action=_study)
 

@@ -53,7 +53,7 @@ def render_numbers(columns: Sequence[str]) -> Column:
 def two_decimals(numerator: str, denominator: str = "1") -> Column:
     """The ratio of two counts as text with two decimals; null if the denominator is 0.
 
-    Integer arithmetic rounds half up from the exact ratio, which a float cannot always hold.
+    Halves go up. The arithmetic is on integers, since a float cannot always hold the exact ratio.
     """
     hundredths = f"((200 * ({numerator}) + ({denominator})) DIV nullif(2 * ({denominator}), 0))"
     return F.expr(

@@ -2,49 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections import Counter
+from fractions import Fraction
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatehold.functions.statistics import gini_drop
 from gatehold.models.trees import TreeModel
 from gatehold.sources.tables import local_table
 
-_SPLIT_SCHEMA = (
-    "feature string, is_split boolean,"
-    " n_left bigint, late_left bigint, n_right bigint, late_right bigint"
-)
-
 
 def feature_importance(model: TreeModel, counted: DataFrame) -> DataFrame:
     """Per input of the model, its ``n_splits`` and its share of the drop in Gini impurity.
 
     The drops are measured on all ``counted`` rows, not on the resample that grew each tree. One
-    pass counts the rows per leaf; the counts of inner nodes follow from those.
+    pass counts the rows per leaf. The rest is exact arithmetic on the model's few nodes.
     """
     leaves = (
         counted.select(F.explode(model.stops()).alias("place"), "label", "copies")
         .groupBy("place")
         .agg(F.sum("copies"), F.expr("sum(IF(label = 1, copies, 0))"))
     )
-    counts = {(node.tree_no, node.node_no): [0, 0] for node in model.nodes}
+    rows, late = Counter(), Counter()
     for place, n_rows, n_late in leaves.collect():
         leaf = model.nodes[place]
         for levels_up in range(leaf.depth + 1):
-            ancestor = counts[leaf.tree_no, leaf.node_no >> levels_up]
-            ancestor[0] += n_rows
-            ancestor[1] += n_late
-
-    splits = [(feature, False, 0, 0, 0, 0) for feature in model.inputs]
-    for node in model.nodes:
-        if node.feature_no is not None:
-            left, right = (counts[node.tree_no, 2 * node.node_no + side] for side in (0, 1))
-            splits.append((model.inputs[node.feature_no], True, *left, *right))
-
-    # One partition of model-sized data, so the floating-point sums are the same on every run.
-    table = local_table(counted.sparkSession, splits, _SPLIT_SCHEMA).coalesce(1)
-    drops = table.groupBy("feature").agg(
-        F.count_if("is_split").cast("int").alias("n_splits"),
-        F.sum(gini_drop("n_left", "late_left", "n_right", "late_right")).alias("gini_drop"),
+            ancestor = (leaf.tree_no, leaf.node_no >> levels_up)
+            rows[ancestor] += n_rows
+            late[ancestor] += n_late
+
+    def impurity(*node: int) -> Fraction:
+        return Fraction(2 * late[node] * (rows[node] - late[node]), rows[node] or 1)
+
+    drops: dict[str, list[Fraction]] = {feature: [] for feature in model.inputs}
+    for tree_no, node_no, feature_no, *_ in model.nodes:
+        if feature_no is not None:
+            children = impurity(tree_no, 2 * node_no) + impurity(tree_no, 2 * node_no + 1)
+            drops[model.inputs[feature_no]].append(impurity(tree_no, node_no) - children)
+    total = sum(map(sum, drops.values())) or 1
+    return local_table(
+        counted.sparkSession,
+        [(feature, len(own), float(sum(own) / total)) for feature, own in drops.items()],
+        "feature string, n_splits int, importance double",
     )
-    share = F.try_divide("gini_drop", F.sum("gini_drop").over(Window.partitionBy()))
-    return drops.select("feature", "n_splits", F.coalesce(share, F.lit(0.0)).alias("importance"))

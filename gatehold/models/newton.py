@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from gatehold.models import kernels
 from gatehold.models.linear import LinearModel
 
+# The constant input whose weight is a model's intercept.
+INTERCEPT = "1D"
 MAX_PASSES = 100
 _LEAP = 6.0
 # A change of the loss that floating-point sums can no longer resolve.
@@ -52,7 +54,7 @@ LOG_LOSS = Objective()
 class Problem:
     """One model to fit: its inputs, the segments whose rows it learns from, and a first guess.
 
-    An input is a column or SQL expression; the constant ``"1D"`` gives the model an intercept.
+    An input is a column, a SQL expression or ``INTERCEPT``.
     """
 
     inputs: tuple[str, ...]

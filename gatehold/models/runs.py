@@ -1,4 +1,4 @@
-"""Training and judging a grid of runs. A run is a classifier, a feature set and a scaling."""
+"""Training and testing a grid of runs. A run is a classifier, a feature set and a scaling."""
 
 from __future__ import annotations
 

@@ -14,6 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatehold.operators.features import copies_of
 from gatehold.operators.scaling import Scaler
 
 N_BUNDLES = 1_000_000
@@ -23,9 +24,8 @@ _FEW_PARTITIONS, _MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 16, 25_000, 250_000
 
 
 def count_copies(examples: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per different ``columns`` and ``label``, with the number of examples in ``copies``."""
-    copies = F.sum("copies") if "copies" in examples.columns else F.count("*")
-    return examples.groupBy(*columns, "label").agg(copies.alias("copies"))
+    """One row per different ``columns`` and ``label``, with its number of ``copies``."""
+    return examples.groupBy(*columns, "label").agg(F.expr(f"sum({copies_of(examples)}) AS copies"))
 
 
 @dataclass(frozen=True)
@@ -40,8 +40,7 @@ class TrainingSet:
     @classmethod
     def of(cls, examples: DataFrame, features: Sequence[str]) -> TrainingSet:
         """Wrap counted or plain examples. A fit reads them many times, so cache them first."""
-        copies = "copies" if "copies" in examples.columns else "1L AS copies"
-        rows = examples.selectExpr(*features, "label", copies)
+        rows = examples.selectExpr(*features, "label", f"{copies_of(examples)} AS copies")
         sizes = rows.selectExpr("coalesce(sum(copies), 0)", "count(*)").collect()[0]
         return cls(rows, tuple(features), *sizes)
 

@@ -102,8 +102,8 @@ def check_flights(flights: DataFrame, strict: bool = False) -> DataFrame:
     With ``strict``, the action that meets an invalid flight fails.
     """
     typed = _typed_flights(flights, FLIGHT_INTEGERS, FLIGHT_NUMBERS)
-    converted = [*FLIGHT_INTEGERS[1:], *FLIGHT_NUMBERS, "flight_date"]
-    return _with_reason(typed, _FLIGHT_FAULTS, converted, ["flight_year", "origin"], strict)
+    fields = [*FLIGHT_INTEGERS[1:], *FLIGHT_NUMBERS, "flight_date"]
+    return _with_reason(typed, _FLIGHT_FAULTS, fields, ["flight_year", "origin"], strict)
 
 
 def check_weather(weather: DataFrame, strict: bool = False) -> DataFrame:
@@ -112,7 +112,8 @@ def check_weather(weather: DataFrame, strict: bool = False) -> DataFrame:
     With ``strict``, the action that meets an invalid report fails.
     """
     typed = cast_numeric(drop_header_rows(weather, WEATHER_HEADER), numbers=WEATHER_MEASURES)
-    return _with_reason(typed, _WEATHER_FAULTS, ["date_key", *WEATHER_MEASURES], ["airport"], strict)
+    fields = ["date_key", *WEATHER_MEASURES]
+    return _with_reason(typed, _WEATHER_FAULTS, fields, ["airport"], strict)
 
 
 def valid_rows(checked: DataFrame) -> DataFrame:
@@ -145,15 +146,16 @@ def _typed_flights(
 def _with_reason(
     typed: DataFrame,
     faults: Mapping[str, str],
-    converted: Sequence[str],
-    keys: Sequence[str],
+    fields: Sequence[str],
+    prunable: Sequence[str],
     strict: bool,
 ) -> DataFrame:
+    """Add ``reason``. Later filters stay above ``fields``, but reach the scan on ``prunable``."""
     reason = first_fault(faults)
     if not strict:
-        return evaluate_once(typed.withColumn("reason", reason), [*converted, "reason"])
+        return evaluate_once(typed.withColumn("reason", reason), [*fields, "reason"])
     record = F.to_json(F.struct(*[name for name in _IDENTIFYING_COLUMNS if name in typed.columns]))
     failure = F.raise_error(F.concat(reason, F.lit(" in "), record)).cast("string")
     guarded = typed.withColumn("reason", F.when(reason.isNotNull(), failure))
-    # Later filters on the keys may prune a lenient scan, but must not hide a fault from this one.
-    return evaluate_once(guarded, [*converted, *keys, "reason"])
+    # A strict run must meet every fault, so here no later filter may go first.
+    return evaluate_once(guarded, [*fields, *prunable, "reason"])

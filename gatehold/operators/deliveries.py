@@ -17,6 +17,33 @@ from gatehold.sources.stored_table import StoredTable
 from gatehold.sources.tables import write_table
 
 
+def received_between(
+    records: DataFrame, first: str | None = None, last: str | None = None
+) -> DataFrame:
+    """The records of the months ``first`` to ``last``. Parquet statistics skip the other files."""
+    if first:
+        records = records.where(f"received_at >= TIMESTAMP_NTZ'{first}-01'")
+    if last:
+        records = records.where(f"received_at < TIMESTAMP_NTZ'{last}-01' + INTERVAL 1 MONTH")
+    return records
+
+
+def pending_months(
+    records: DataFrame, record_id: str, table: StoredTable, cumulative: bool = False
+) -> dict[str, str]:
+    """The months of arrival that ``table`` lacks, ascending, each with its batch name.
+
+    The name holds a checksum of the month's ids, so a month that gains records is pending again.
+    With ``cumulative``, so are all months after it.
+    """
+    months = records.groupBy(month_text("received_at")).agg(F.bit_xor(F.xxhash64(record_id)))
+    batches, checksum = {}, 0
+    for month, own_checksum in sorted(months.collect()):
+        checksum = (own_checksum + (checksum if cumulative else 0)) % 2**64
+        batches[month] = f"{month}/{checksum:016x}"
+    return {month: batch for month, batch in batches.items() if batch not in table.batches}
+
+
 @contextmanager
 def staged_by_month(rows: DataFrame, moment: str) -> Iterator[DataFrame]:
     """``rows`` with the month of ``moment`` as ``delivery``, written to one folder per month.
@@ -48,18 +75,11 @@ def upsert_monthly(
     spark, layout = records.sparkSession, check(records)
     current = StoredTable(spark, f"{output}/current", valid_rows(layout).schema, day)
     set_aside = StoredTable(spark, f"{output}/set_aside", layout.schema, "received_at")
-    pending = {
-        month: batch
-        for month, batch in _name_deliveries(records, record_id).items()
-        if batch not in current.batches
-    }
+    pending = pending_months(records, record_id, current)
     if not pending:
         return current.read()
 
-    # The first condition is implied by the second, but it can skip old files by their statistics.
-    new = records.where(f"received_at >= TIMESTAMP_NTZ'{min(pending)}-01'").where(
-        month_text("received_at").isin(list(pending))
-    )
+    new = received_between(records, min(pending)).where(month_text("received_at").isin(*pending))
     keep_latest = partial(latest_versions, key=key, version=["received_at", record_id])
     with staged_by_month(check(new), "received_at") as staged:
         rejected = invalid_rows(staged).drop("delivery")
@@ -67,15 +87,7 @@ def upsert_monthly(
 
         accepted = valid_rows(staged)
         touched = dict(accepted.groupBy("delivery").agg(F.collect_set(current.month())).collect())
-        for month, batch in sorted(pending.items()):
+        for month, batch in pending.items():
             delivery = accepted.where(f"delivery = '{month}'").drop("delivery")
             current.merge(delivery, touched.get(month, []), keep_latest, batch)
     return current.read()
-
-
-def _name_deliveries(records: DataFrame, record_id: str) -> dict[str, str]:
-    """A name for each month's delivery that changes when the month gains records."""
-    months = records.groupBy(month_text("received_at")).agg(
-        F.count("*"), F.hex(F.bit_xor(F.xxhash64(record_id)))
-    )
-    return {month: f"{month}/{count}/{checksum}" for month, count, checksum in months.collect()}

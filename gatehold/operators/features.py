@@ -67,3 +67,8 @@ def with_split(examples: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 def in_years(examples: DataFrame, *years: int) -> DataFrame:
     """The examples of some flight years. The filter reaches the scan and prunes partitions."""
     return examples.where(F.col("flight_year").isin(*years))
+
+
+def copies_of(examples: DataFrame) -> str:
+    """SQL for how many examples a row stands for: its ``copies`` if rows are counted, else 1."""
+    return "copies" if "copies" in examples.columns else "1L"

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gatehold.functions.numbers import two_decimals
 from gatehold.functions.shapes import stack_rows
+from gatehold.operators.features import copies_of
 
 # Each count's prediction and label.
 _CELLS = {"tp": (1, 1), "tn": (0, 0), "fp": (1, 0), "fn": (0, 1)}
@@ -83,7 +84,7 @@ def format_report(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _count_cells(examples: DataFrame, prediction: str) -> list[Column]:
-    copies = "copies" if "copies" in examples.columns else "1L"
+    copies = copies_of(examples)
     return [
         F.expr(f"coalesce(sum(IF({prediction} = {said} AND label = {label}, {copies}, 0L)), 0L)")
         for said, label in _CELLS.values()

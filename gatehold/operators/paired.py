@@ -17,15 +17,19 @@ from pyspark.sql import functions as F
 from gatehold.functions.numbers import double_literal
 from gatehold.functions.shapes import stack_rows
 from gatehold.functions.statistics import is_significant
+from gatehold.operators.features import copies_of
 
 # The distribution function of a Poisson variable with mean 1, as far as a float can tell it from 1.
 _POISSON_CDF = tuple(accumulate(math.exp(-1) / math.factorial(k) for k in range(17)))
 
 
 def mcnemar_tests(examples: DataFrame, predictions: Mapping[str, Column]) -> DataFrame:
-    """For each pair of models, who is right how often, and whether the difference is chance."""
-    judged, verdicts = _with_verdicts(examples, predictions)
-    patterns = judged.groupBy(*verdicts.values()).agg(F.expr("count(*) AS n"))
+    """For each pair of models, who is right how often, and whether the difference is chance.
+
+    The examples may be counted rows with ``copies``.
+    """
+    marked, verdicts = _with_verdicts(examples, predictions)
+    patterns = marked.groupBy(*verdicts.values()).agg(F.expr(f"sum({copies_of(examples)}) AS n"))
     pairs = patterns.select("n", _model_pairs(verdicts))
     table = pairs.groupBy("model_a", "model_b").agg(
         F.expr("sum(n * right_a * right_b) AS both_right"),
@@ -52,8 +56,8 @@ def bootstrap_gains(
     between tasks, and gives the same result on every run and after any retry.
     """
     block = list(block)
-    judged, verdicts = _with_verdicts(examples, predictions)
-    blocks = judged.groupBy(*block).agg(
+    marked, verdicts = _with_verdicts(examples, predictions)
+    blocks = marked.groupBy(*block).agg(
         F.expr("count(*) AS n"), *[F.sum(name).alias(name) for name in verdicts.values()]
     )
     # Resample 0 takes every block once: it is the data as observed.

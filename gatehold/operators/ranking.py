@@ -1,4 +1,4 @@
-"""Judging scores rather than yes-or-no answers: ranking, cut-offs and calibration.
+"""Evaluating scores rather than yes-or-no answers: ranking, cut-offs and calibration.
 
 The input has one row per example and ``model_name``, with ``label``, ``margin`` and
 ``probability``.

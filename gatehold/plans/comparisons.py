@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gatehold.columns import FEATURE_SETS
 from gatehold.functions.shapes import stack_rows
 from gatehold.models.runs import (
     SCALING_RUNS,
@@ -22,6 +23,7 @@ from gatehold.models.runs import (
 )
 from gatehold.models.store import ModelStore, kind_of
 from gatehold.operators.features import in_years
+from gatehold.operators.paired import mcnemar_tests
 from gatehold.plans.inputs import read_examples, read_reports
 from gatehold.runtime import new_folder
 from gatehold.settings import DEFAULTS, Settings
@@ -44,6 +46,30 @@ def compare_weather(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return _with_accuracy_gain(results, treated="feature_set = 'weather'")
 
 
+def compare_weather_matched(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """``compare_weather`` on identical rows, with McNemar's test of each classifier's gain.
+
+    Both runs of a classifier train and test on the joined examples, so only the features differ.
+    ``only_flight`` and ``only_weather`` count the test rows that just one of the two gets right.
+    """
+    train, test = (sets["weather"] for sets in _train_and_test(spark, data_dir, settings))
+    fitted = fit_runs(dict.fromkeys(FEATURE_SETS, train), WEATHER_RUNS)
+    tests = mcnemar_tests(test, {_model_name(fit): fit.model.prediction() for fit in fitted})
+    return tests.where("model_b = replace(model_a, '_flight', '_weather')").selectExpr(
+        "replace(model_a, '_flight', '') AS model",
+        "both_right + only_a + only_b + both_wrong AS n_test",
+        "(both_right + only_a) / n_test AS flight_accuracy",
+        "(both_right + only_b) / n_test AS weather_accuracy",
+        "(only_b - only_a) / n_test AS accuracy_gain",
+        "only_a AS only_flight",
+        "only_b AS only_weather",
+        "chi_square",
+        "significant",
+    )
+
+
 def compare_scaling(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How standardising the flight features changes the logistic, support vector and tree models.
 

@@ -164,8 +164,9 @@ def cancellations_by_weather(
 
     ``n_weather_coded`` counts the cancellations that the airline itself put down to weather.
     """
-    flagged = read_table(spark, data_dir, "flights").where("cancelled IN ('0', '1') AND origin != ''")
-    scheduled = with_flight_date(flagged).where("flight_date IS NOT NULL")
+    scheduled = with_flight_date(read_table(spark, data_dir, "flights")).where(
+        "flight_date IS NOT NULL AND origin != '' AND cancelled IN ('0', '1')"
+    )
     return (
         with_day_type(scheduled, read_days(spark, data_dir, settings))
         .groupBy("origin", "day_type")

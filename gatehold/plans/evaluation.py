@@ -1,4 +1,4 @@
-"""Jobs that apply the stored classifiers to the joined examples of all years and judge them."""
+"""Jobs that apply the stored classifiers to the joined examples of all years and rate them."""
 
 from __future__ import annotations
 

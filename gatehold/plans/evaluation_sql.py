@@ -132,7 +132,8 @@ DECISION_THRESHOLD_CURVE = f"""
         SELECT *, (probability > cutoff_percent / 100)::DOUBLE AS prediction
         FROM (SELECT model_name, label, probability, unnest(range(1, 100))::INT AS cutoff_percent
               FROM ({_LINEAR_SCORES})))
-    SELECT *, {RATIOS} FROM (SELECT model_name, cutoff_percent, {COUNTS} FROM warned GROUP BY ALL)"""
+    SELECT *, {RATIOS}
+    FROM (SELECT model_name, cutoff_percent, {COUNTS} FROM warned GROUP BY ALL)"""
 
 CALIBRATION_TABLE = f"""
     SELECT model_name, least(floor(probability * 10), 9)::INT AS band, count(*) AS n_rows,

@@ -17,7 +17,7 @@ from gatehold.plans.inputs_sql import (
 
 def standardised(source: str, features: str) -> str:
     """All rows of ``source``, scaled by the statistics of its rows of 2007."""
-    statistics = "avg({}) AS mean_{}, CASE WHEN min({}) < max({}) THEN stddev_samp({}) END AS std_{}"
+    statistics = "avg({}) AS mean_{}, if(min({}) < max({}), stddev_samp({}), NULL) AS std_{}"
     return f"""
         WITH train AS (SELECT {each(statistics, features)} FROM ({source}) WHERE flight_year = 2007)
         SELECT * REPLACE ({each("coalesce(({} - fit.mean_{}) / fit.std_{}, 0) AS {}", features)})

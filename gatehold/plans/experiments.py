@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehold.columns import ALL_FEATURES, FEATURE_SETS, FLIGHT_FEATURES, WEATHER_MEASURES
-from gatehold.models.newton import Problem, fit_together
+from gatehold.models.newton import INTERCEPT, Problem, fit_together
 from gatehold.models.training_set import TrainingSet, count_copies
+from gatehold.models.uncertainty import clustered_errors
 from gatehold.operators.features import in_years
 from gatehold.operators.metrics import METRICS, confusion_by_model, with_ratios, with_test_size
 from gatehold.operators.weather import current_weather, with_day_weather, with_prior_weather
@@ -41,7 +42,7 @@ def weather_ablation(
     variants = {"all": ALL_FEATURES, "no_weather": FLIGHT_FEATURES}
     for measure in WEATHER_MEASURES:
         variants[f"no_{measure}"] = tuple(name for name in ALL_FEATURES if name != measure)
-    problems = {name: Problem((*features, "1D")) for name, features in variants.items()}
+    problems = {name: Problem((*features, INTERCEPT)) for name, features in variants.items()}
 
     train = read_counted_sets(spark, data_dir, settings, [settings.train_year])["weather"]
     with cached(train):
@@ -57,6 +58,29 @@ def weather_ablation(
     return local_table(spark, rows, schema)
 
 
+def weather_odds_ratios(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """By what factor one more unit of each feature multiplies the odds of leaving late.
+
+    The factors come from one regression with an intercept on the training year; ``low`` and
+    ``high`` bound their 95% intervals. An airport's flights of one day share their weather and
+    their mishaps, so the errors count airport-days, not flights, as independent observations.
+    """
+    train = read_counted_sets(spark, data_dir, settings, [settings.train_year])["weather"]
+    with cached(train):
+        model = fit_together(train, {"all": Problem((*ALL_FEATURES, INTERCEPT))}).get("all")
+        errors = clustered_errors(model, train, ["origin", "date_key"]) if model else []
+    rows = zip(ALL_FEATURES, model.weights if model else [], errors)
+    return local_table(spark, rows, "feature string, weight double, std_error double").selectExpr(
+        "*",
+        "exp(weight) AS odds_ratio",
+        "exp(weight - 1.96 * std_error) AS low",
+        "exp(weight + 1.96 * std_error) AS high",
+        "coalesce(low > 1 OR high < 1, false) AS significant",
+    )
+
+
 def logistic_per_airport(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -75,7 +99,9 @@ def logistic_per_airport(
         problems = {row.origin: Problem(ALL_FEATURES, [row.origin]) for row in airports}
         models = fit_together(train, problems, segment="origin")
     rows = [(*row, list(models[row.origin].weights), models[row.origin].loss) for row in airports]
-    schema = "origin string, n_train bigint, n_late bigint, weights array<double>, train_loss double"
+    schema = (
+        "origin string, n_train bigint, n_late bigint, weights array<double>, train_loss double"
+    )
     return local_table(spark, rows, schema)
 
 

@@ -10,13 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehold.columns import WEATHER_MEASURES
-from gatehold.functions.dates import month_text, weather_date
-from gatehold.operators.cleaning import cast_numeric, check_weather, with_flight_date
-from gatehold.operators.deliveries import staged_by_month, upsert_monthly
+from gatehold.functions.dates import weather_date
+from gatehold.operators.cleaning import cast_numeric, check_weather, valid_weather, with_flight_date
+from gatehold.operators.deliveries import (
+    pending_months,
+    received_between,
+    staged_by_month,
+    upsert_monthly,
+)
 from gatehold.operators.features import assemble_features, build_examples
 from gatehold.operators.versions import FLIGHT_KEY, WEATHER_KEY, flight_key_fault
 from gatehold.operators.weather import join_weather
-from gatehold.plans.inputs import read_reports
 from gatehold.runtime import new_folder
 from gatehold.settings import DEFAULTS, Settings
 from gatehold.sources.stored_table import StoredTable
@@ -58,38 +62,37 @@ def refresh_weather_examples(
     """Extend the joined examples in ``<output>/examples`` month by month, and return them.
 
     An example is ``added_in`` the month in which the later of its flight and its report arrived,
-    so either side may be late by any time. Each month is one commit and final from then on: if the
-    newest month is still arriving, pass the last complete one as ``through`` (``yyyy-MM``).
+    so either side may be late by any time. Each month is one commit, up to the month ``through``
+    (``yyyy-MM``) if one is given. A finished month is left alone, unless it was still incomplete
+    and the tables have since gained records that it should have seen.
 
-    Flights are parsed once and kept in ``<output>/flights`` by flight month. A run reads only the
+    Flights are parsed once and kept in ``<output>/flights`` by flight month. A run joins only the
     months that have gained flights or that new reports are about.
     """
     output = output or new_folder(spark, "refreshed-examples")
     examples = StoredTable(spark, f"{output}/examples", _EXAMPLE_SCHEMA, "added_in")
-    finished = max(examples.batches, default=None)
-    flights = _store_new_flights(
-        read_table(spark, data_dir, "flights"), f"{output}/flights", settings, through
-    )
-    reports = read_reports(spark, data_dir, settings)
-
-    # A two-digit year matches the flights of either century.
-    reported = _arrived(reports, finished, through).select(weather_date("date_key").alias("day"))
-    days = reported.selectExpr("explode(array(day, add_months(day, -1200))) AS flight_date").union(
-        _arrived(flights.read(), finished, through).select("flight_date")
-    )
-    joined = join_weather(
-        flights.read(flights.months_of(days)),
-        reports.withColumnRenamed("received_at", "reported_at"),
-        carry=["obs_id", "reported_at"],
+    flights, weather = (
+        received_between(read_table(spark, data_dir, name), last=through)
+        for name in ("flights", "weather")
     )
-    complete = joined.withColumn("received_at", F.greatest("received_at", "reported_at"))
-    new = assemble_features(_arrived(complete, finished, through)).select(
-        "record_id", "obs_id", "label", "features", "received_at"
+    arrivals = flights.selectExpr("xxhash64('flight', record_id) AS id", "received_at").union(
+        weather.selectExpr("xxhash64('report', obs_id)", "received_at")
     )
-    with staged_by_month(new, "received_at") as staged:
+    pending = pending_months(arrivals, "id", examples, cumulative=True)
+    if not pending:
+        return examples.read()
+
+    first, last = min(pending), max(pending)
+    arrived = build_examples(received_between(flights, first), settings)
+    parsed = StoredTable(spark, f"{output}/flights", arrived.schema, "flight_date")
+    known = received_between(parsed.read(), first)
+    parsed.append(arrived.join(known, "record_id", "left_anti"), pending[last])
+
+    pairs = _pairs_completed_since(first, parsed, valid_weather(weather, settings.strict))
+    with staged_by_month(pairs, "received_at") as staged:
         added = staged.withColumnRenamed("delivery", "added_in")
-        for month in sorted(examples.months_of(added)):
-            examples.append(added.where(f"added_in = '{month}'"), month)
+        for month, batch in pending.items():
+            examples.replace(added.where(f"added_in = '{month}'"), [month], batch)
     return examples.read()
 
 
@@ -105,23 +108,19 @@ def _key_weather(weather: DataFrame) -> DataFrame:
     return dated.selectExpr(*WEATHER_KEY, "obs_id", "received_at", *WEATHER_MEASURES, reason)
 
 
-def _store_new_flights(
-    flights: DataFrame, path: str, settings: Settings, through: str | None
-) -> StoredTable:
-    examples = build_examples(flights, settings)
-    table = StoredTable(flights.sparkSession, path, examples.schema, "flight_date")
-    stored_through = max(table.batches, default=None)
-    latest = _arrived(flights, stored_through, through).agg(month_text("max(received_at)"))
-    (last_month,) = latest.collect()[0]
-    if last_month:
-        table.append(_arrived(examples, stored_through, last_month), last_month)
-    return table
-
-
-def _arrived(rows: DataFrame, after: str | None, through: str | None) -> DataFrame:
-    """The rows received later than the month ``after``, up to the end of the month ``through``."""
-    if after:
-        rows = rows.where(f"received_at >= TIMESTAMP_NTZ'{after}-01' + INTERVAL 1 MONTH")
-    if through:
-        rows = rows.where(f"received_at < TIMESTAMP_NTZ'{through}-01' + INTERVAL 1 MONTH")
-    return rows
+def _pairs_completed_since(month: str, flights: StoredTable, reports: DataFrame) -> DataFrame:
+    """The joined examples whose flight or report was received in ``month`` or later."""
+    reported = received_between(reports, month).select(weather_date("date_key").alias("day"))
+    # A two-digit year matches the flights of either century.
+    days = reported.selectExpr("explode(array(day, add_months(day, -1200))) AS flight_date").union(
+        received_between(flights.read(), month).select("flight_date")
+    )
+    joined = join_weather(
+        flights.read(flights.months_of(days)),
+        reports.withColumnRenamed("received_at", "reported_at"),
+        carry=["obs_id", "reported_at"],
+    )
+    complete = joined.withColumn("received_at", F.greatest("received_at", "reported_at"))
+    return assemble_features(received_between(complete, month)).select(
+        "record_id", "obs_id", "label", "features", "received_at"
+    )

@@ -27,7 +27,7 @@ EDGE_ACCURACY = 2000
 def late_rate_by_feature(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The late rate in fixed-width bands of each feature, and its ``lift`` over the overall rate."""
+    """The late rate in equal bands of each feature, and its ``lift`` over the overall rate."""
     banded = read_joined(spark, data_dir, settings).withColumns(
         {name: band_start(name, BAND_WIDTHS.get(name, 1)) for name in ALL_FEATURES}
     )
@@ -155,4 +155,5 @@ def _count_values(
     """Per ``feature`` and distinct ``value``, how many examples meet each SQL condition."""
     flagged = examples.selectExpr(*columns, *[f"{sql} AS {name}" for name, sql in counts.items()])
     values = flagged.unpivot(list(counts), list(columns), "feature", "value")
-    return values.groupBy("feature", "value").agg(*[F.count_if(name).alias(name) for name in counts])
+    totals = [F.count_if(name).alias(name) for name in counts]
+    return values.groupBy("feature", "value").agg(*totals)

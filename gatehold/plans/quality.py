@@ -1,4 +1,4 @@
-"""Data quality reports: what the filters drop, what fails to convert, and what the join distorts."""
+"""Data quality: what the filters drop, what fails to convert, and what the join distorts."""
 
 from __future__ import annotations
 
@@ -56,8 +56,8 @@ def count_line_outcomes(lines: DataFrame, settings: Settings = DEFAULTS) -> Data
         .when(F.expr("reason IS NOT NULL"), "invalid")
         .otherwise("kept")
     )
-    judged = check_flights(fields).withColumn("outcome", outcome)
-    counts = judged.groupBy("file_name", "file_year").agg(
+    checked = check_flights(fields).withColumn("outcome", outcome)
+    counts = checked.groupBy("file_name", "file_year").agg(
         F.expr("count(*) AS n_lines"),
         *[F.expr(f"count_if(outcome = '{stage}') AS n_{stage}") for stage in _FUNNEL_STAGES],
     )
@@ -199,7 +199,8 @@ def _keep_texts(records: DataFrame, fields: tuple[str, ...]) -> DataFrame:
 
 
 def _in_range(*fields: str) -> str:
-    return " AND ".join("{} BETWEEN {} AND {}".format(name, *_FIELD_RANGES[name]) for name in fields)
+    ranges = [(name, *_FIELD_RANGES[name]) for name in fields]
+    return " AND ".join(f"{name} BETWEEN {low} AND {high}" for name, low, high in ranges)
 
 
 def _list_problems(

@@ -42,7 +42,7 @@ INVALID_FIELD_REPORT = f"""
         UNION ALL
         SELECT 'weather', unnest([{each("'{}'", MEASURES)}]), unnest([{MEASURES}]), NULL, NULL
         FROM weather WHERE date_key IS DISTINCT FROM 'DATE'),
-    judged AS (
+    checked AS (
         SELECT *,
             CASE WHEN source = 'weather' OR field IN ('dep_delay', 'distance')
                  THEN {number("text")} ELSE {integer("text")} END AS value,
@@ -58,7 +58,7 @@ INVALID_FIELD_REPORT = f"""
         FROM fields)
     SELECT source, field, problem, count(*) AS n_rows, count(DISTINCT text) AS n_spellings,
         min(text) AS example
-    FROM judged WHERE problem IS NOT NULL GROUP BY ALL"""
+    FROM checked WHERE problem IS NOT NULL GROUP BY ALL"""
 
 WEATHER_JOIN_COVERAGE = f"""
     WITH per_flight AS (
@@ -87,7 +87,8 @@ WEATHER_KEY_CONFLICTS = f"""
 
 WEATHER_GAPS = f"""
     WITH traffic AS (
-        SELECT origin AS airport, flight_date AS obs_date, count(*) AS n FROM ({FLOWN}) GROUP BY ALL),
+        SELECT origin AS airport, flight_date AS obs_date, count(*) AS n
+        FROM ({FLOWN}) GROUP BY ALL),
     days AS (
         SELECT airport, DATE '2007-01-01' + unnest(range(731))::INT AS obs_date
         FROM (SELECT DISTINCT airport FROM traffic)),

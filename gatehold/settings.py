@@ -29,7 +29,7 @@ class Settings:
         holidays: The dates that ``days_to_holiday`` measures against.
         late_minutes: A departure delayed by at least this many minutes is late.
         train_year: The year that models and scalers learn from.
-        test_year: The year that models are judged on.
+        test_year: The year that models are tested on.
         strict: Fail on the first invalid record instead of leaving it out.
     """
 

@@ -19,7 +19,7 @@ from gatehold.columns import (
     WEATHER_FIELDS,
 )
 from gatehold.functions.csv_fields import split_fields
-from gatehold.sources.tables import LINES_SCHEMA, local_table
+from gatehold.sources.tables import LINES_SCHEMA, file_stream, local_table
 
 Paths = str | list[str]
 
@@ -33,12 +33,7 @@ def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
 
 def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """``read_lines`` as a stream over the files that appear in a folder."""
-    reader = spark.readStream.option("recursiveFileLookup", "true")
-    # By default Spark ignores a new file dated a week before the newest one, as backfills are.
-    reader = reader.option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _named_lines(reader.text(folder))
+    return _named_lines(file_stream(spark, files_per_batch).text(folder))
 
 
 def read_year_lines(spark: SparkSession, paths_by_year: Mapping[int, Paths]) -> DataFrame:

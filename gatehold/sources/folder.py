@@ -24,7 +24,7 @@ class Folder:
         return self._new_path(self.path, name)
 
     def names(self) -> list[str]:
-        """The sorted names of the entries that Spark does not hide; none if the folder is absent."""
+        """The sorted names of the entries, without hidden ones; none if the folder is absent."""
         if not self.file_system.exists(self.path):
             return []
         names = (status.getPath().getName() for status in self.file_system.listStatus(self.path))

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from gatehold.columns import FLIGHT_FIELDS, WEATHER_FIELDS
@@ -39,11 +40,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def watch_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream of the table ``name`` from the Parquet files that appear in a folder, oldest first."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", "true")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    """The table ``name`` as a stream of the Parquet files in a folder, oldest first."""
+    return file_stream(spark, files_per_batch).schema(SCHEMAS[name]).parquet(folder)
+
+
+def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that picks up every new file below a folder."""
+    # By default Spark ignores a new file dated a week before the newest one, as backfills are.
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

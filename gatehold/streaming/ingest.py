@@ -87,7 +87,11 @@ def stream_weather_join(
     """
     examples = with_salt(build_examples(flights, settings), n_salts)
     reports = valid_weather(weather, settings.strict).selectExpr(
-        "obs_id", "airport", "date_key AS report_day", "received_at AS reported_at", *WEATHER_MEASURES
+        "obs_id",
+        "airport",
+        "date_key AS report_day",
+        "received_at AS reported_at",
+        *WEATHER_MEASURES,
     )
     wait = int(max_wait.total_seconds())
     # Interval arithmetic on the watermarked clocks follows the session's daylight saving, so that

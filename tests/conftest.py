@@ -11,6 +11,9 @@ from tests.support.brute_force import Sample, load_samples
 from tests.support.messy import messy_tables
 from tests.support.tables import write_tables
 
+# Hundreds of tiny jobs finish sooner without the optimising JIT compiler.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -19,8 +22,7 @@ def spark():
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        # Hundreds of tiny jobs finish sooner without the optimising JIT compiler.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.ui.showConsoleProgress", "false")
         # A zone with daylight saving, because no result may depend on the session's zone.
         .config("spark.sql.session.timeZone", "America/Chicago")

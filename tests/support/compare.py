@@ -19,6 +19,11 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def tuples(rows: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     if isinstance(rows, DataFrame):
         rows = rows.toArrow()
@@ -64,5 +69,6 @@ def _close(got, wanted, tolerance: float) -> bool:
     if isinstance(got, float) and isinstance(wanted, (int, float)):
         return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance)
     if isinstance(got, (list, tuple)) and isinstance(wanted, (list, tuple)):
-        return len(got) == len(wanted) and all(_close(*pair, tolerance) for pair in zip(got, wanted))
+        pairs = zip(got, wanted)
+        return len(got) == len(wanted) and all(_close(*pair, tolerance) for pair in pairs)
     return False

@@ -16,7 +16,7 @@ class Stopped(Exception):
 
 @contextmanager
 def stop_at_commit(number: int, after: bool = False) -> Iterator[None]:
-    """Raise ``Stopped`` just before, or just ``after``, the given commit of rows, counted from 1."""
+    """Raise ``Stopped`` just before or ``after`` the given commit of rows, counted from 1."""
     publish, commits = Folder.publish_text, itertools.count(1)
 
     def publish_or_stop(folder: Folder, name: str, text: str) -> None:

@@ -26,7 +26,7 @@ _ARROW_TYPES = {
 
 
 def flight(record_id: int, day: str = "2007-01-05", received: str | None = None, **fields) -> dict:
-    """A valid, punctual flight from ORD, received at the end of its day, with ``fields`` changed."""
+    """A valid, punctual flight from ORD, received that night, with ``fields`` changed."""
     when = date.fromisoformat(day)
     usual = {
         "record_id": record_id,

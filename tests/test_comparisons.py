@@ -5,15 +5,22 @@ import pytest
 from pytest import approx
 
 from gatehold import Settings
-from gatehold.columns import FLIGHT_FEATURES
+from gatehold.columns import ALL_FEATURES, FLIGHT_FEATURES
 from gatehold.models.linear import LinearModel
 from gatehold.models.store import ModelStore
 from gatehold.plans import comparisons
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows
 from tests.support.failures import Stopped, stop_at_commit
-from tests.support.messy import messy_tables
-from tests.support.tables import write_tables
+from tests.support.tables import flight, report, write_tables
+
+
+def few_flights(*years):
+    days = list(enumerate(f"{year}-03-{day:02d}" for year in years for day in range(1, 25)))
+    return {
+        "flights": [flight(n, day, dep_delay=str(n % 4 * 6)) for n, day in days],
+        "weather": [report(n, day, prcp=str(n % 4)) for n, day in days],
+    }
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +28,7 @@ def results(spark, sample_dir):
     return {row[:3]: row for row in comparisons.compare_models(spark, sample_dir).collect()}
 
 
-def test_every_run_is_judged_on_all_its_test_rows(results, samples):
+def test_every_run_is_scored_on_all_its_test_rows(results, samples):
     assert len(results) == 11
     for row in results.values():
         train, test = samples[row.feature_set].train, samples[row.feature_set].test
@@ -58,6 +65,27 @@ def test_gains_are_measured_against_the_plain_flight_run(spark, sample_dir, resu
         assert row.accuracy_gain == (None if row[:-1] == plain else row.accuracy - plain.accuracy)
 
 
+def test_the_matched_comparison_scores_both_runs_on_the_joined_rows(
+    spark, sample_dir, results, samples
+):
+    matched = comparisons.compare_weather_matched(spark, sample_dir)
+    rows = {row.model: row for row in matched.collect()}
+    assert len(rows) == 4
+    for model, row in rows.items():
+        assert row.n_test == len(samples["weather"].test)
+        assert row.weather_accuracy == results[model, "weather", False].accuracy
+        assert row.accuracy_gain == approx(row.weather_accuracy - row.flight_accuracy)
+
+    def is_right(features):
+        sample = brute_force.Sample(samples["weather"].rows, features)
+        return (sample.test.x @ brute_force.best_logistic(sample.train) > 0) == sample.test.y
+
+    plain, informed = is_right(FLIGHT_FEATURES), is_right(ALL_FEATURES)
+    assert rows["logistic"].only_flight == approx(np.sum(plain & ~informed), abs=3)
+    assert rows["logistic"].only_weather == approx(np.sum(informed & ~plain), abs=3)
+    assert rows["logistic"].significant
+
+
 def test_the_years_can_be_swapped(spark, sample_dir, samples):
     backwards = Settings(train_year=2008, test_year=2007)
     sizes = comparisons.compare_scaling(spark, sample_dir, backwards).select("n_train", "n_test")
@@ -65,7 +93,7 @@ def test_the_years_can_be_swapped(spark, sample_dir, samples):
 
 
 def test_runs_without_training_rows_are_left_out(spark, tmp_path):
-    flights = [row for row in messy_tables()["flights"] if row["flight_year"] == "2007"]
+    flights = few_flights(2007)["flights"]
     rows = comparisons.compare_weather(spark, write_tables(tmp_path, flights=flights))
     assert_same_rows(
         rows.select("model", "feature_set", "n_test", "accuracy"),
@@ -81,7 +109,7 @@ def test_nothing_is_compared_or_published_without_flights(spark, no_flights_dir)
 
 
 def test_publishing_replaces_models_of_the_same_kind_and_name(spark, tmp_path):
-    tables = messy_tables() | {
+    tables = few_flights(2007, 2008) | {
         "linear_models": [("svm_flight", 1.0, [1.0]), ("tree_flight", 2.0, [None, np.inf])],
         "tree_nodes": [("tree_weather", 7, 1, None, None, 1.0), ("Tree_flight", 0, 1, 3, 9.0, 0.0)],
     }

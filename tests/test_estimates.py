@@ -47,7 +47,8 @@ def test_bin_edges_are_near_their_ranks(spark, request, tables):
 
 def test_bootstrap_agrees_with_the_clustered_standard_error(spark, sample_dir, samples):
     scored = run_sql(sample_dir, SCORE_LINEAR_MODELS).to_pandas().merge(samples["weather"].rows)
-    blocks = scored.eval("right = prediction == label").groupby(["origin", "date_key", "model_name"])
+    scored["right"] = scored.prediction == scored.label
+    blocks = scored.groupby(["origin", "date_key", "model_name"])
     right, sizes = blocks.right.sum().unstack(), blocks.size().unstack().iloc[:, 0]
 
     rows = evaluation.accuracy_gain_bootstrap(spark, sample_dir).collect()

@@ -6,8 +6,8 @@ from pytest import approx
 
 from gatehold.columns import ALL_FEATURES, FEATURE_SETS, FLIGHT_FEATURES, WEATHER_MEASURES
 from gatehold.plans import examples_sql, experiments, inputs_sql
-from tests.support.brute_force import Sample, best_logistic, log_loss
-from tests.support.compare import run_sql
+from tests.support.brute_force import Sample, best_logistic, log_loss, sigmoid
+from tests.support.compare import assert_same_rows, run_sql
 from tests.support.tables import flight, report, write_tables
 
 
@@ -37,6 +37,33 @@ def test_ablation_reaches_each_variants_least_loss(spark, sample_dir, samples):
         assert row.likelihood_ratio == approx(2 * len(train) * gain)
 
 
+def test_odds_ratios_have_errors_clustered_by_airport_and_day(spark, sample_dir, samples):
+    train = Sample(samples["weather"].train.rows.assign(one=1.0), [*ALL_FEATURES, "one"])
+    weights = best_logistic(train)
+    p = sigmoid(train.x @ weights)
+    bread = np.linalg.inv(train.x.T * (p * (1 - p)) @ train.x)
+    scores = train.rows[train.features].mul(train.y - p, axis=0)
+    per_day = scores.groupby([train.rows.origin, train.rows.date_key]).sum().to_numpy()
+    errors = np.linalg.norm(per_day @ bread, axis=0)
+    expected = [
+        (name, w, e, *np.exp([w, w - 1.96 * e, w + 1.96 * e]), abs(w) > 1.96 * e)
+        for name, w, e in zip(ALL_FEATURES, weights, errors)
+    ]
+    assert_same_rows(experiments.weather_odds_ratios(spark, sample_dir), expected, tolerance=1e-2)
+
+
+def test_a_constant_feature_has_no_interval(spark, tmp_path):
+    days = [f"2007-01-{day:02d}" for day in range(1, 29)]
+    data_dir = write_tables(
+        tmp_path,
+        flights=[flight(n, day, dep_delay=str(n % 3 * 10)) for n, day in enumerate(days * 4)],
+        weather=[report(n, day, prcp=str(n % 5)) for n, day in enumerate(days)],
+    )
+    ratios = experiments.weather_odds_ratios(spark, data_dir).where("std_error IS NOT NULL")
+    varying = {"day_of_month", "day_of_week", "days_to_holiday", "prcp"}
+    assert {row.feature for row in ratios.collect()} == varying
+
+
 @pytest.mark.parametrize("tables", ["small_dir", "messy_dir"])
 def test_each_airport_gets_its_own_best_model(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
@@ -109,6 +136,7 @@ def test_months_without_training_or_test_rows_are_left_out(spark, tmp_path):
     "job",
     [
         experiments.weather_ablation,
+        experiments.weather_odds_ratios,
         experiments.logistic_per_airport,
         experiments.forecast_vs_hindsight,
     ],

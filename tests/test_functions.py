@@ -17,7 +17,7 @@ from gatehold.sources.tables import local_table
 
 @pytest.fixture
 def evaluate(spark):
-    """Apply an expression to each input, a value or a tuple of values, and map inputs to results."""
+    """Map each input, a value or a tuple of values, to what an expression makes of it."""
 
     def run(expression, schema, inputs):
         rows = [value if isinstance(value, tuple) else (value,) for value in inputs]

@@ -66,6 +66,7 @@ def test_an_invalid_revision_never_replaces_a_report(spark, tmp_path, output):
 
 
 def test_examples_appear_once_both_sides_have_arrived(spark, tmp_path, output):
+    very_late = report(3, "2007-01-20", received="2008-06-30")
     data_dir = write_tables(
         tmp_path,
         flights=[
@@ -74,7 +75,7 @@ def test_examples_appear_once_both_sides_have_arrived(spark, tmp_path, output):
             flight(3, received="2007-03-01"),
             flight(4, "2007-01-20"),
         ],
-        weather=[report(1), report(2, received="2007-04-01"), report(3, "2007-01-20", "2008-06-30")],
+        weather=[report(1), report(2, received="2007-04-01"), very_late],
     )
 
     def refresh(**options):
@@ -91,3 +92,15 @@ def test_examples_appear_once_both_sides_have_arrived(spark, tmp_path, output):
         + [(record_id, 2, "2007-04") for record_id in (1, 2, 3)],
     )
     assert set(january.inputFiles()) < set(final.inputFiles()) == set(refresh().inputFiles())
+
+
+def test_a_month_that_was_incomplete_is_completed_later(spark, tmp_path, output):
+    flights = [flight(1), flight(2, received="2007-01-30")]
+    weather = [report(1), report(2, received="2007-02-01")]
+    for size in (1, 2):
+        data_dir = write_tables(tmp_path / str(size), flights=flights[:size], weather=weather)
+        examples = incremental.refresh_weather_examples(spark, data_dir, output=output)
+    assert_same_rows(
+        examples.select("record_id", "added_in"),
+        [(record_id, month) for record_id in (1, 2) for month in ("2007-01", "2007-02")],
+    )

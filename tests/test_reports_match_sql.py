@@ -1,5 +1,7 @@
 """Every report that SQL can state gives the same rows as its DuckDB SQL."""
 
+import re
+
 import pytest
 
 from gatehold.plans import (
@@ -18,7 +20,8 @@ from gatehold.plans import (
     stages,
     stages_sql,
 )
-from tests.support.compare import assert_matches_sql
+from gatehold.runtime import map_concurrently
+from tests.support.compare import assert_matches_sql, plan_of
 from tests.support.messy import messy_tables
 from tests.support.tables import write_tables
 
@@ -81,11 +84,14 @@ EXPECTED = {
 }
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "messy_dir", "no_flights_dir"])
 @pytest.mark.parametrize("job", EXPECTED)
-def test_report_matches_its_sql(spark, request, job, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, data_dir), data_dir, EXPECTED[job])
+def test_report_matches_its_sql(spark, small_dir, messy_dir, no_flights_dir, job):
+    def check(data_dir):
+        result = job(spark, data_dir)
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+        assert_matches_sql(result, data_dir, EXPECTED[job])
+
+    map_concurrently(spark, check, [small_dir, messy_dir, no_flights_dir])
 
 
 @pytest.mark.usefixtures("as_if_huge")

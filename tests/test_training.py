@@ -154,7 +154,7 @@ def test_importance_is_the_forests_share_of_impurity_drop(spark, sample_dir, for
     total = sum(map(sum, drops.values()))
     assert_same_rows(
         training.forest_feature_importance(spark, sample_dir),
-        [(name, name in WEATHER_MEASURES, len(own), sum(own) / total) for name, own in drops.items()],
+        [(name, name in WEATHER_MEASURES, len(d), sum(d) / total) for name, d in drops.items()],
     )
 
 
