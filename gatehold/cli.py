@@ -12,11 +12,8 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from gatehold.columns import ALL_FEATURES
 from gatehold.models.store import ModelStore
-from gatehold.operators.features import in_years
 from gatehold.operators.metrics import format_report
-from gatehold.operators.scaling import fit_scaler
 from gatehold.plans import (
     comparisons,
     delays,
@@ -30,7 +27,7 @@ from gatehold.plans import (
     stages,
     training,
 )
-from gatehold.plans.inputs import read_joined
+from gatehold.plans.inputs import read_scaler
 from gatehold.runtime import session_builder
 from gatehold.settings import DEFAULTS, Settings
 from gatehold.sources.csv_files import watch_lines
@@ -93,9 +90,6 @@ def _stream(spark: SparkSession, options: argparse.Namespace, settings: Settings
             return read_table(spark, required("tables"), "weather")
         return watch_table(spark, required("weather_feed"), "weather", options.files_per_batch)
 
-    def training_examples() -> DataFrame:
-        return in_years(read_joined(spark, required("tables"), settings), settings.train_year)
-
     def required(name: str) -> str:
         if not getattr(options, name):
             raise SystemExit(f"{options.job} needs --{name.replace('_', '-')}")
@@ -107,7 +101,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace, settings: Settings
         "flights": lambda: watch_table(spark, options.feed, "flights", options.files_per_batch),
         "weather": weather,
         "models": lambda: ModelStore.in_tables(spark, required("tables")).linear(),
-        "scaler": lambda: fit_scaler(training_examples(), ALL_FEATURES),
+        "scaler": lambda: read_scaler(spark, required("tables"), settings),
     }
     inputs = [sources[name]() for name in inspect.signature(job).parameters if name in sources]
     extra = _accepted_by(job, settings=settings, interval=options.interval)

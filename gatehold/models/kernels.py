@@ -12,6 +12,8 @@ from pyspark import cloudpickle
 # These functions travel with their tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_SAFE_LEAD = 22
+
 
 def as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
     """Arrow columns as the rows of a matrix."""
@@ -47,10 +49,11 @@ def sum_derivatives(
     target_margin: float,
     softness: float,
 ) -> Iterator[pa.RecordBatch]:
-    """One partition's share of the row count, loss, gradient and Hessian of many linear models.
+    """One partition's share of the sums that many linear models need for a Newton step.
 
     The batches hold segment, label, copies and then the inputs. A fit is the first of its output
-    slots, the inputs it uses and its weights. The result has one ``(slot, total)`` row per sum.
+    slots, the inputs it uses and its weights. The result has a ``(slot, total)`` row for each of
+    the fit's sums: row count, loss, the inputs' squared peaks, gradient and Hessian.
     """
     totals: dict[int, np.ndarray] = {}
     for batch in batches:
@@ -76,8 +79,12 @@ def _derivatives(
     shortfall = (target - weights @ signed) / softness
     tail = np.exp(-np.abs(shortfall))
     loss = softness * (np.maximum(shortfall, 0) + np.log1p(tail))
+    # A row this far on its own side has nothing left to gain, yet if it is an outlier, its
+    # curvature alone could still block every step. It stays in the loss, which guards the steps.
+    tail[shortfall < -_SAFE_LEAD] = 0
     slope = np.where(shortfall > 0, 1, tail) / (1 + tail)
     curvature = tail / (1 + tail) ** 2 / softness
     gradient = -(signed @ (copies * slope))
     hessian = (signed * (copies * curvature)) @ signed.T
-    return np.concatenate([[copies.sum(), copies @ loss], gradient, hessian.ravel()])
+    peaks = np.abs(signed).max(axis=1) ** 2
+    return np.concatenate([[copies.sum(), copies @ loss], peaks, gradient, hessian.ravel()])

@@ -2,36 +2,27 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.ml.classification import LogisticRegression
 
-from gatehold.functions.statistics import log_loss
 from gatehold.models.linear import LinearModel
+from gatehold.models.newton import INTERCEPT, Problem, fit_one
 from gatehold.models.training_set import TrainingSet
 from gatehold.operators.features import assemble_features
 
 
-def fit_logistic(
-    training: TrainingSet,
-    fit_intercept: bool = False,
-    max_iterations: int = 100,
-    tolerance: float = 1e-6,
-) -> LinearModel:
-    """Minimise the mean log-loss, without a penalty. The model's ``loss`` is that mean."""
-    # MLlib ignores a feature without variance, though without an intercept a constant feature does
-    # an intercept's work. A light all-zero row gives it variance without moving the optimum.
-    zero_row = training.rows.sparkSession.range(0, 0 if fit_intercept else 1, 1, 1).selectExpr(
-        *[f"0D AS {name}" for name in (*training.features, "label")],
-        f"{training.n_rows // 1000 + 1}L AS copies",
-    )
-    vectors = assemble_features(training.rows.unionByName(zero_row), training.features, True)
-    fitted = LogisticRegression(
-        family="binomial",
-        weightCol="copies",
-        fitIntercept=fit_intercept,
-        maxIter=max_iterations,
-        tol=tolerance,
-    ).fit(vectors)
-    model = LinearModel(training.features, tuple(map(float, fitted.coefficients)), fitted.intercept)
-    return replace(model, loss=training.mean(log_loss(model.margin_sql(), "label")))
+def fit_logistic(training: TrainingSet, fit_intercept: bool = False) -> LinearModel:
+    """Minimise the mean log-loss, without a penalty. The model's ``loss`` is that mean.
+
+    L-BFGS can stall next to an extreme outlier, and MLlib ignores a constant feature even where it
+    would do an intercept's work. So the pass that measures the loss also checks that it is the
+    least, and takes Newton steps if it is not.
+    """
+    trainer = LogisticRegression(family="binomial", fitIntercept=fit_intercept, weightCol="copies")
+    fitted = trainer.fit(assemble_features(training.rows, training.features, as_vector=True))
+
+    weights = tuple(fitted.coefficients.toArray())
+    if not fit_intercept:
+        return fit_one(training.rows, Problem(training.features, start=weights))
+    problem = Problem((*training.features, INTERCEPT), start=(*weights, fitted.intercept))
+    best = fit_one(training.rows, problem)
+    return LinearModel(training.features, best.weights[:-1], best.weights[-1], best.loss)

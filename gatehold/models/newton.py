@@ -93,6 +93,11 @@ def fit_together(
     return {key: fit.model() for key, fit in fits.items() if fit.loss < math.inf}
 
 
+def fit_one(rows: DataFrame, problem: Problem, objective: Objective = LOG_LOSS) -> LinearModel:
+    """``fit_together`` for a single problem on all of ``rows``, which must not be empty."""
+    return fit_together(rows, {"only": problem}, objective=objective)["only"]
+
+
 class _Fit:
     """The best weights of one problem so far, and the step that the next pass tries from there."""
 
@@ -101,11 +106,10 @@ class _Fit:
         self.problem = problem
         self.objective = objective
         self.inputs = [all_inputs.index(name) for name in problem.inputs]
-        self.n_sums = 2 + size + size * size
+        self.n_sums = 2 + (2 + size) * size
         self.best = np.array(problem.start or [0.0] * size)
         self.step, self.step_length = np.zeros(size), 1.0
         self.loss = self.promised_gain = math.inf
-        self.first_hessian: np.ndarray | None = None
         self.done = False
 
     @property
@@ -114,42 +118,33 @@ class _Fit:
 
     def advance(self, sums: np.ndarray) -> None:
         """Move to the trial weights and plan the next step, or shorten a step that did not help."""
-        n_rows, size, penalty = sums[0], len(self.inputs), self.objective.penalty
+        (n_rows, total_loss), vectors = sums[:2], sums[2:].reshape(-1, len(self.inputs))
         if n_rows == 0:
             self.done = True
             return
-        weights, means = self.trial, sums[1:] / n_rows
-        loss = means[0] + penalty / 2 * weights @ weights
+        weights, penalty, tolerance = self.trial, self.objective.penalty, self.objective.tolerance
+        loss = total_loss / n_rows + penalty / 2 * weights @ weights
         if not loss < self.loss:
             self.step_length = min(self.step_length / 2, 1.0)
             self.done = self.promised_gain * self.step_length < _NOISE
             return
 
-        gradient = means[1 : size + 1] + penalty * weights
-        hessian = means[size + 1 :].reshape(size, size) + penalty * np.eye(size)
-        if self.first_hessian is None:
-            self.first_hessian = hessian
-        self.step = _solve(hessian, gradient)
+        gradient = vectors[1] / n_rows + penalty * weights
+        self.step = _solve(vectors[2:] / n_rows + penalty * np.eye(len(weights)), gradient)
         gain = gradient @ self.step / 2
         # Rows that can be separated lose only a factor e of their loss per step: leap ahead.
         creeping = self.step_length == 1 and gain < 1e-3 and 0.3 < gain / self.promised_gain < 0.45
         self.step_length = _LEAP if creeping else 1.0
         self.best, self.loss, self.promised_gain = weights, float(loss), gain
-        self.done = self._has_converged(n_rows)
+
+        # One outlier can dominate the Hessian and hide what the other rows have to gain, so a
+        # small promise is believed only if the step hardly moves any row's margin.
+        largest_move = np.abs(self.step) @ np.sqrt(vectors[0])
+        self.done = (gain < tolerance and largest_move < 0.5) or gain < _NOISE or loss < tolerance
 
     def model(self) -> LinearModel:
         return LinearModel(self.problem.inputs, tuple(self.best.tolist()), loss=self.loss)
 
-    def _has_converged(self, n_rows: float) -> bool:
-        """Whether no more than the tolerance is left to gain.
-
-        One outlier can dominate the Hessian and hide what the other rows have to gain, so a small
-        promise is believed only if the step hardly moves any row's margin.
-        """
-        squared_moves = 4 * n_rows * self.step @ self.first_hessian @ self.step
-        settled = self.promised_gain < self.objective.tolerance and squared_moves < 0.25
-        return settled or self.loss < self.objective.tolerance or self.promised_gain < _NOISE
-
 
 def _sum_over_rows(table: DataFrame, fits: list[_Fit], objective: Objective) -> list[np.ndarray]:
     ends = np.cumsum([fit.n_sums for fit in fits]).tolist()

@@ -10,11 +10,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatehold.columns import FEATURE_SETS, FLIGHT_FEATURES
+from gatehold.columns import FEATURE_SETS
 from gatehold.models.logistic import fit_logistic
 from gatehold.models.store import Model
 from gatehold.models.svm import fit_svm, fit_svm_converged
-from gatehold.models.training_set import TrainingSet, count_copies
+from gatehold.models.training_set import TrainingSet, count_flight_examples
 from gatehold.models.trees import fit_decision_tree, fit_random_forest
 from gatehold.operators.metrics import METRICS, confusion_by_model, with_ratios, with_test_size
 from gatehold.operators.scaling import fit_scaler_on_counts
@@ -81,7 +81,7 @@ def counted_feature_sets(
     The flights are read once. Weather is joined after counting, to the different examples only;
     without ``reports`` there is just the flight set.
     """
-    counted = cut_lineage(count_copies(examples, [year, "origin", "date_key", *FLIGHT_FEATURES]))
+    counted = cut_lineage(count_flight_examples(examples, keep=[year]))
     if reports is None:
         return {"flight": counted}
     return {"flight": counted, "weather": join_weather(counted, reports, also_on)}

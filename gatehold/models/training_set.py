@@ -11,16 +11,18 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gatehold.columns import FLIGHT_FEATURES
+from gatehold.functions.dates import date_key
 from gatehold.operators.features import copies_of
 from gatehold.operators.scaling import Scaler
 
 N_BUNDLES = 1_000_000
 _BUNDLES_PER_PIECE = 1024
 # Small sets are cut finely enough to use some cores; large ones by what suits a task.
-_FEW_PARTITIONS, _MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 16, 25_000, 250_000
+_FEW_PARTITIONS, _MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 8, 25_000, 250_000
 
 
 def count_copies(examples: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -28,6 +30,12 @@ def count_copies(examples: DataFrame, columns: Sequence[str]) -> DataFrame:
     return examples.groupBy(*columns, "label").agg(F.expr(f"sum({copies_of(examples)}) AS copies"))
 
 
+def count_flight_examples(examples: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """``count_copies`` by the flight features, the weather join key and the columns to ``keep``."""
+    columns = dict.fromkeys([*keep, "origin", "flight_date", *FLIGHT_FEATURES])
+    return count_copies(examples, list(columns)).withColumn("date_key", date_key("flight_date"))
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """``n_rows`` examples, as ``n_different`` rows of ``features``, ``label`` and ``copies``."""
@@ -47,10 +55,6 @@ class TrainingSet:
     def scaled(self, scaler: Scaler) -> TrainingSet:
         return replace(self, rows=scaler.transform(self.rows))
 
-    def mean(self, value: Column) -> float:
-        """The mean of an expression over all examples."""
-        return self.rows.agg(F.sum(value * F.col("copies"))).collect()[0][0] / self.n_rows
-
     def in_bundles(self, n_bundles: int = N_BUNDLES) -> DataFrame:
         """The examples as rows of similar weight, in an order that depends on nothing but them.
 

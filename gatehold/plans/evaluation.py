@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from gatehold.models import scoring
 from gatehold.models.store import ModelStore
+from gatehold.models.training_set import count_flight_examples
 from gatehold.operators import paired, ranking
 from gatehold.operators.metrics import METRICS, confusion_by_model, format_report, with_ratios
-from gatehold.plans.inputs import read_joined
+from gatehold.operators.weather import join_weather
+from gatehold.plans.inputs import read_examples, read_joined, read_reports
 from gatehold.settings import DEFAULTS, Settings
 
 _MODEL_KEY = ("kind", "model_name")
@@ -49,7 +51,7 @@ def confusion_counts(
     """True and false positives and negatives of every stored classifier, per ``by`` group."""
     models = ModelStore.in_tables(spark, data_dir).all()
     predictions = {key: model.prediction() for key, model in models.items()}
-    examples = read_joined(spark, data_dir, settings)
+    examples = _read_counted(spark, data_dir, settings, by)
     return confusion_by_model(examples, predictions, "kind string, model_name string", by)
 
 
@@ -104,7 +106,7 @@ def paired_model_test(
     """McNemar's test for every pair of stored classifiers, which are named ``<kind>:<name>``."""
     models = ModelStore.in_tables(spark, data_dir).all()
     predictions = {f"{kind}:{name}": model.prediction() for (kind, name), model in models.items()}
-    return paired.mcnemar_tests(read_joined(spark, data_dir, settings), predictions)
+    return paired.mcnemar_tests(_read_counted(spark, data_dir, settings), predictions)
 
 
 def accuracy_gain_bootstrap(
@@ -119,3 +121,11 @@ def accuracy_gain_bootstrap(
     predictions = {name: model.prediction() for name, model in models.items()}
     examples = read_joined(spark, data_dir, settings)
     return paired.bootstrap_gains(examples, predictions, block=["origin", "date_key"])
+
+
+def _read_counted(
+    spark: SparkSession, data_dir: str, settings: Settings, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The joined examples as counted rows, so that equal flights walk the trees only once."""
+    counted = count_flight_examples(read_examples(spark, data_dir, settings), keep)
+    return join_weather(counted, read_reports(spark, data_dir, settings))

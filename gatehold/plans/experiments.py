@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehold.columns import ALL_FEATURES, FEATURE_SETS, FLIGHT_FEATURES, WEATHER_MEASURES
-from gatehold.models.newton import INTERCEPT, Problem, fit_together
+from gatehold.models.newton import INTERCEPT, Objective, Problem, fit_together
 from gatehold.models.training_set import TrainingSet, count_copies
 from gatehold.models.uncertainty import clustered_errors
 from gatehold.operators.features import in_years
@@ -47,7 +47,10 @@ def weather_ablation(
     train = read_counted_sets(spark, data_dir, settings, [settings.train_year])["weather"]
     with cached(train):
         n_train = TrainingSet.of(train, ALL_FEATURES).n_rows
-        losses = {name: model.loss for name, model in fit_together(train, problems).items()}
+        # The likelihood ratio multiplies any error in the mean loss by the number of rows.
+        exact = Objective(tolerance=0.01 / max(n_train, 1_000_000))
+        models = fit_together(train, problems, objective=exact)
+    losses = {name: model.loss for name, model in models.items()}
     rows = [
         (name, len(variants[name]), n_train, loss, 2 * n_train * (loss - losses["all"]))
         for name, loss in losses.items()

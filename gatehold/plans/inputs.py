@@ -6,9 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gatehold.columns import ALL_FEATURES
 from gatehold.models.runs import counted_feature_sets
 from gatehold.operators.cleaning import flown_flights, valid_weather
 from gatehold.operators.features import build_examples, in_years, label_delays
+from gatehold.operators.scaling import Scaler, fit_scaler
 from gatehold.operators.weather import current_weather, join_weather
 from gatehold.runtime import cut_lineage
 from gatehold.settings import Settings
@@ -48,3 +50,9 @@ def read_counted_sets(
     """The examples of some years as counted training rows, by feature set."""
     examples = in_years(read_examples(spark, data_dir, settings), *years)
     return counted_feature_sets(examples, read_reports(spark, data_dir, settings))
+
+
+def read_scaler(spark: SparkSession, data_dir: str, settings: Settings) -> Scaler:
+    """The scaler of all eleven features, fitted on the joined examples of the training year."""
+    train = in_years(read_joined(spark, data_dir, settings), settings.train_year)
+    return fit_scaler(train, ALL_FEATURES)

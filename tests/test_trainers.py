@@ -61,6 +61,13 @@ def test_a_constant_feature_does_the_work_of_an_intercept(spark):
     )
 
 
+def test_an_extreme_outlier_does_not_stall_the_logistic_fit(spark):
+    training, sample = prepare(spark, [*noisy_rows([80, 733, 2475]), [3.0, 1e12, 0.0]])
+    clean = sample.where("b < 1e12")
+    least = brute_force.log_loss(sample, brute_force.best_logistic(clean))
+    assert fit_logistic(training).loss == approx(least, rel=1e-6)
+
+
 @pytest.mark.parametrize("label", [0.0, 1.0])
 @pytest.mark.parametrize("trainer", [fit_logistic, fit_svm, fit_decision_tree])
 def test_a_single_example_is_learnt(spark, trainer, label):

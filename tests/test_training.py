@@ -82,8 +82,12 @@ def test_svm_predictions_are_the_sign_of_the_margin(spark, sample_dir, samples):
         assert (rows.prediction == (rows.margin > 0)).all()
 
 
-def test_converged_svm_is_close_to_the_minimum(spark, sample_dir, samples):
-    for run, rows in by_run(training.fit_svm_converged(spark, sample_dir), UNSCALED_RUNS).items():
+@pytest.mark.filterwarnings("error:.* did not ")
+@pytest.mark.parametrize("tables", ["small_dir", "messy_dir"])
+def test_converged_svm_is_close_to_the_minimum(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    samples = brute_force.load_samples(data_dir)
+    for run, rows in by_run(training.fit_svm_converged(spark, data_dir), UNSCALED_RUNS).items():
         train = samples[run].train
         objective = brute_force.svm_objective(train, weights_of(rows, train))
         assert rows.objective.to_numpy() == approx(objective, rel=1e-9)
