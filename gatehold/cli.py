@@ -5,7 +5,6 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from dataclasses import fields
 from datetime import date
 from types import ModuleType
 
@@ -53,12 +52,16 @@ def stream_jobs() -> dict[str, Callable[..., StreamingQuery]]:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(argv)
+    parser = _parser()
+    options = parser.parse_args(argv)
     if options.command == "list":
         for name, job in (table_jobs() | stream_jobs()).items():
             print(f"{name:30}{job.__doc__.splitlines()[0]}")
         return
-    settings = Settings(**{field.name: getattr(options, field.name) for field in fields(Settings)})
+    try:
+        settings = Settings(**_accepted_by(Settings, **vars(options)))
+    except ValueError as error:
+        parser.error(str(error))
     result = options.action(session_builder().getOrCreate(), options, settings)
     result.show(_SHOWN_ROWS, truncate=False)
 
@@ -125,8 +128,8 @@ def _score(spark: SparkSession, options: argparse.Namespace, settings: Settings)
     return file_jobs.score_flight_files(spark, *paths, models, options.output, settings)
 
 
-def _accepted_by(job: Callable, **offered: object) -> dict[str, object]:
-    parameters = inspect.signature(job).parameters
+def _accepted_by(function: Callable, /, **offered: object) -> dict[str, object]:
+    parameters = inspect.signature(function).parameters
     return {name: value for name, value in offered.items() if name in parameters}
 
 

@@ -12,6 +12,7 @@ def stack_rows(rows: Sequence[Sequence[object]], schema: str) -> Column:
     """A generator that turns each input row into ``rows``, whose cells are columns or constants.
 
     ``schema`` names the cells and gives their simple types, as in ``"name string, n bigint"``.
+    Inside ``agg`` the cells may be aggregates, which gives several rows per group from one pass.
     """
     if not rows:
         return F.inline(F.lit(None).cast(f"array<struct<{schema}>>"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatehold.models.linear import LinearModel
+from gatehold.operators.moments import gram_matrix
 
 
 def clustered_errors(
@@ -20,7 +21,7 @@ def clustered_errors(
     the data cannot determine, such as that of a constant feature, gets ``None``.
     """
     scored = counted.withColumn("p", model.probability())
-    information = _gram_matrix(scored, model.inputs, weight="copies * p * (1 - p)")
+    information = gram_matrix(scored, model.inputs, weight="copies * p * (1 - p)")
     names = [f"score_{number}" for number in range(len(model.inputs))]
     scores = scored.groupBy(*cluster).agg(
         *[
@@ -28,7 +29,7 @@ def clustered_errors(
             for name, value in zip(names, model.inputs, strict=True)
         ]
     )
-    spread = _gram_matrix(scores, names)
+    spread = gram_matrix(scores, names)
 
     scale = np.sqrt(np.diag(information))
     scale[scale == 0] = 1
@@ -37,10 +38,3 @@ def clustered_errors(
     errors = np.sqrt(np.diag(inverse @ spread @ inverse).clip(min=0)) / scale
     determined = np.isclose(np.diag(inverse @ information), 1)
     return [float(error) if known else None for error, known in zip(errors, determined)]
-
-
-def _gram_matrix(rows: DataFrame, values: Sequence[str], weight: str = "1D") -> np.ndarray:
-    # Sorting the factors lets Spark see that mirrored cells are one sum.
-    cells = [f"sum({weight} * {' * '.join(sorted([a, b]))})" for a in values for b in values]
-    (sums,) = rows.selectExpr(f"array({', '.join(cells)})").collect()[0]
-    return np.reshape(sums, (len(values), len(values)))

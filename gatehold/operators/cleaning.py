@@ -50,13 +50,13 @@ def drop_cancelled(flights: DataFrame) -> DataFrame:
     return flights.where("cancelled = '0'")
 
 
-def departs_from(airports: Collection[str] | None) -> Column:
-    """Whether ``origin`` is exactly one of ``airports``; always true for ``None``."""
-    return F.lit(True) if airports is None else F.col("origin").isin(list(airports))
+def is_among(column: str, airports: Collection[str] | None) -> Column:
+    """Whether an airport code is exactly one of ``airports``; always true for ``None``."""
+    return F.lit(True) if airports is None else F.col(column).isin(list(airports))
 
 
 def filter_origins(flights: DataFrame, airports: Collection[str] | None) -> DataFrame:
-    return flights.where(departs_from(airports))
+    return flights.where(is_among("origin", airports))
 
 
 def select_departures(flights: DataFrame, airports: Collection[str] | None = None) -> DataFrame:
@@ -131,9 +131,15 @@ def flown_flights(
     return valid_rows(check_flights(select_departures(flights, airports), strict))
 
 
-def valid_weather(weather: DataFrame, strict: bool = False) -> DataFrame:
-    """The reports with an airport, a date text and five numbers, typed."""
-    return valid_rows(check_weather(weather, strict))
+def valid_weather(
+    weather: DataFrame, airports: Collection[str] | None = None, strict: bool = False
+) -> DataFrame:
+    """The reports with an airport, a date text and five numbers, typed.
+
+    Naming the ``airports`` of interest keeps a worldwide table small enough to broadcast. A strict
+    run still checks the reports of all airports.
+    """
+    return valid_rows(check_weather(weather, strict)).where(is_among("airport", airports))
 
 
 def _typed_flights(

@@ -42,14 +42,9 @@ def confusion_by_model(
     """
     names = {key: f"prediction_{number}" for number, key in enumerate(predictions)}
     scored = examples.withColumns({names[key]: column for key, column in predictions.items()})
-    cells = [F.array(*_count_cells(examples, name)).alias(name) for name in names.values()]
-    wide = scored.groupBy(*by).agg(F.count("*"), *cells)
-    rows = [
-        (*key, *[F.expr(f"{name}[{place}]") for place in range(len(COUNTS))])
-        for key, name in names.items()
-    ]
+    rows = [(*key, *_count_cells(examples, name)) for key, name in names.items()]
     schema = ", ".join([key_schema, *[f"{count} bigint" for count in COUNTS]])
-    return wide.select(*by, stack_rows(rows, schema))
+    return scored.groupBy(*by).agg(stack_rows(rows, schema))
 
 
 def with_test_size(counts: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ paired only on the aggregates.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
-from itertools import accumulate, combinations
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +30,7 @@ def mcnemar_tests(examples: DataFrame, predictions: Mapping[str, Column]) -> Dat
     """
     marked, verdicts = _with_verdicts(examples, predictions)
     patterns = marked.groupBy(*verdicts.values()).agg(F.expr(f"sum({copies_of(examples)}) AS n"))
-    pairs = patterns.select("n", _model_pairs(verdicts))
+    pairs = _with_model_pairs(patterns, verdicts)
     table = pairs.groupBy("model_a", "model_b").agg(
         F.expr("sum(n * right_a * right_b) AS both_right"),
         F.expr("sum(n * right_a * (1 - right_b)) AS only_a"),
@@ -45,7 +45,7 @@ def mcnemar_tests(examples: DataFrame, predictions: Mapping[str, Column]) -> Dat
 def bootstrap_gains(
     examples: DataFrame,
     predictions: Mapping[str, Column],
-    block: Iterable[str],
+    block: Sequence[str],
     n_resamples: int = 200,
     seed: int = 0,
 ) -> DataFrame:
@@ -55,7 +55,6 @@ def bootstrap_gains(
     a Poisson-distributed number of times, drawn from a hash of its key. That needs no coordination
     between tasks, and gives the same result on every run and after any retry.
     """
-    block = list(block)
     marked, verdicts = _with_verdicts(examples, predictions)
     blocks = marked.groupBy(*block).agg(
         F.expr("count(*) AS n"), *[F.sum(name).alias(name) for name in verdicts.values()]
@@ -70,7 +69,7 @@ def bootstrap_gains(
         F.expr("sum(times) AS n_blocks"),
         *[F.expr(f"sum(times * {name}) AS {name}") for name in ("n", *verdicts.values())],
     )
-    gains = resamples.select("resample", "n_blocks", "n", _model_pairs(verdicts)).withColumn(
+    gains = _with_model_pairs(resamples, verdicts).withColumn(
         "gain", F.expr("try_divide(right_b - right_a, n)")
     )
     # A pair's few resamples are summed in a fixed order, so reruns agree to the last digit.
@@ -95,12 +94,15 @@ def _with_verdicts(
     return examples.withColumns(columns), verdicts
 
 
-def _model_pairs(verdicts: Mapping[str, str]) -> Column:
-    rows = [(a, b, F.expr(verdicts[a]), F.expr(verdicts[b])) for a, b in combinations(verdicts, 2)]
-    return stack_rows(rows, "model_a string, model_b string, right_a bigint, right_b bigint")
+def _with_model_pairs(totals: DataFrame, verdicts: Mapping[str, str]) -> DataFrame:
+    """Repeat each row of aggregates per pair of models, with ``right_a`` and ``right_b``."""
+    models = [(name, F.col(column)) for name, column in verdicts.items()]
+    for side in "ab":
+        totals = totals.select("*", stack_rows(models, f"model_{side} string, right_{side} bigint"))
+    return totals.where("model_a < model_b")
 
 
-def _uniform(key: Iterable[str]) -> Column:
+def _uniform(key: Sequence[str]) -> Column:
     return F.expr(f"shiftrightunsigned(xxhash64({', '.join(key)}), 11) / {2**53}D")
 
 

@@ -46,16 +46,11 @@ def feature_statistics(
 
     It is a single aggregation, so it also runs on a stream.
     """
-    summaries = [
-        F.array(F.avg(name), sample_std(name), F.min(name), F.max(name)).alias(name)
-        for name in features
-    ]
-    wide = examples.groupBy(*by).agg(F.count("*").alias("n"), *summaries)
     rows = [
-        (name, number, F.expr("n"), *[F.expr(f"{name}[{place}]") for place in range(4)])
+        (name, number, F.count("*"), F.avg(name), sample_std(name), F.min(name), F.max(name))
         for number, name in enumerate(features)
     ]
-    return wide.select(*by, stack_rows(rows, _STATISTICS_SCHEMA))
+    return examples.groupBy(*by).agg(stack_rows(rows, _STATISTICS_SCHEMA))
 
 
 def fit_scaler(train: DataFrame, features: Sequence[str]) -> Scaler:

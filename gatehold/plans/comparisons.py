@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gatehold.columns import FEATURE_SETS
@@ -24,10 +24,9 @@ from gatehold.models.runs import (
 from gatehold.models.store import ModelStore, kind_of
 from gatehold.operators.features import in_years
 from gatehold.operators.paired import mcnemar_tests
-from gatehold.plans.inputs import read_examples, read_reports
+from gatehold.plans.inputs import read_examples, read_study_reports
 from gatehold.runtime import new_folder
 from gatehold.settings import DEFAULTS, Settings
-from gatehold.sources.tables import local_table
 
 
 def compare_models(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -110,7 +109,7 @@ def _train_and_test(
 ) -> tuple[FeatureSets, FeatureSets]:
     years = (settings.train_year, settings.test_year)
     examples = in_years(read_examples(spark, data_dir, settings), *years)
-    reports = read_reports(spark, data_dir, settings) if with_weather else None
+    reports = read_study_reports(spark, data_dir, settings) if with_weather else None
     sets = counted_feature_sets(examples, reports)
     train, test = (restrict(sets, f"flight_year = {year}") for year in years)
     return train, test
@@ -129,30 +128,20 @@ def _model_name(fit: FittedRun) -> str:
 def _check_reloaded(
     test: FeatureSets, fitted: Sequence[FittedRun], published: ModelStore
 ) -> DataFrame:
-    reloaded = published.all()
-    by_key = {(kind_of(fit.model), _model_name(fit)): fit for fit in fitted}
-    schema = "kind string, model_name string, trained double, reloaded double"
-    # A row that stands for no example keeps each model in the result when nothing is tested.
-    scored = [
-        local_table(
-            published.linear_models.sparkSession,
-            [(0.0, 0, *key, 0.0, 0.0) for key in by_key],
-            f"label double, copies bigint, {schema}",
-        )
-    ]
+    stored = published.all()
+
+    def count_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("copies"))), F.lit(0))
+
+    def check(fit: FittedRun) -> tuple:
+        key = (kind_of(fit.model), _model_name(fit))
+        reloaded, n_test = stored[key].prediction(), count_where(F.lit(True))
+        accuracy = F.try_divide(count_where(reloaded == F.col("label")), n_test)
+        return (*key, n_test, count_where(reloaded != fit.model.prediction()), accuracy)
+
+    schema = "kind string, model_name string, n_test bigint, n_changed bigint, accuracy double"
+    checks = []
     for feature_set, examples in test.items():
-        both = [
-            (*key, fit.model.prediction(), reloaded[key].prediction())
-            for key, fit in by_key.items()
-            if fit.run.feature_set == feature_set
-        ]
-        scored.append(examples.select("label", "copies", stack_rows(both, schema)))
-    return (
-        reduce(DataFrame.unionByName, scored)
-        .groupBy("kind", "model_name")
-        .agg(
-            F.expr("sum(copies) AS n_test"),
-            F.expr("sum(IF(reloaded = trained, 0, copies)) AS n_changed"),
-            F.expr("try_divide(sum(IF(reloaded = label, copies, 0)), sum(copies)) AS accuracy"),
-        )
-    )
+        rows = [check(fit) for fit in fitted if fit.run.feature_set == feature_set]
+        checks.append(examples.agg(stack_rows(rows, schema)))
+    return reduce(DataFrame.unionByName, checks)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gatehold.functions.dates import departure_hour
@@ -73,75 +73,47 @@ def late_rate_cube(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     dimensions = ["origin", "flight_month", "day_of_week", "dep_hour"]
     flown = read_flown(spark, data_dir, settings).withColumn("dep_hour", departure_hour("dep_time"))
     # The cube copies each input row sixteen times, so it gets the finest cells, not the flights.
-    cells = flown.groupBy(*dimensions).agg(
-        F.expr("count(*) AS n"),
-        F.expr("count_if(label = 1) AS late"),
-        F.expr("sum(dep_delay) AS delay"),
-    )
-    return cells.cube(*dimensions).agg(
-        F.expr("sum(n) AS n_flights"),
-        F.expr("sum(late) AS n_late"),
-        F.expr("sum(late) / sum(n) AS late_rate"),
-        F.expr("sum(delay) / sum(n) AS mean_delay"),
-    )
+    return _late_rates(_delay_totals(flown, *dimensions).cube(*dimensions))
 
 
 def weather_significance(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Per airport, a chi-square test of whether rain, snow, strong wind or frost go with delays."""
-    flights = join_weather_by_date(spark, data_dir, settings).where("obs_id IS NOT NULL")
-    totals = flights.groupBy("origin").agg(
-        F.expr("count_if(label = 1) AS late"),
-        F.expr("count_if(label = 0) AS on_time"),
-        *[
-            F.expr(f"count_if(label = {label} AND {condition}) AS {outcome}_{hazard}")
-            for hazard, condition in HAZARDS.items()
-            for outcome, label in (("late", 1), ("on_time", 0))
-        ],
-    )
-    hazards = stack_rows(
-        [(name, F.expr(f"late_{name}"), F.expr(f"on_time_{name}")) for name in HAZARDS],
-        "hazard string, late_with bigint, on_time_with bigint",
-    )
-    table = totals.select("origin", "late", "on_time", hazards).withColumns(
-        {
-            "late_without": F.expr("late - late_with"),
-            "on_time_without": F.expr("on_time - on_time_with"),
-        }
-    )
+    counted = _count_per_day(read_flown(spark, data_dir, settings), "label")
+    days = with_day_weather(counted, read_days(spark, data_dir, settings))
     cells = ("late_with", "on_time_with", "late_without", "on_time_without")
+
+    def count_cells(hazard: str) -> list[Column]:
+        sides = (hazard, f"NOT {hazard}")
+        return [_flights_if(f"{side} AND label = {late}") for side in sides for late in (1, 0)]
+
+    rows = [(name, *count_cells(condition)) for name, condition in HAZARDS.items()]
+    schema = ", ".join(["hazard string", *[f"{cell} bigint" for cell in cells]])
+    table = days.where("obs_id IS NOT NULL").groupBy("origin").agg(stack_rows(rows, schema))
+
     # As floats, because the products of counts overflow 64 bits from a few thousand flights on.
     a, b, c, d = (F.col(cell).cast("double") for cell in cells)
     chi_square = F.try_divide(
         (a + b + c + d) * (a * d - b * c) ** 2, (a + b) * (c + d) * (a + c) * (b + d)
     )
-    return (
-        table.select("origin", "hazard", *cells)
-        .withColumns({"odds_ratio": F.try_divide(a * d, b * c), "chi_square": chi_square})
-        .withColumn("significant", is_significant("chi_square"))
-    )
+    tested = table.withColumns({"odds_ratio": F.try_divide(a * d, b * c), "chi_square": chi_square})
+    return tested.withColumn("significant", is_significant("chi_square"))
 
 
 def delay_threshold_sweep(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Late rates by day type if "late" meant other delays, and their ratio to those of dry days."""
-    counts = (
-        join_weather_by_date(spark, data_dir, settings)
-        .groupBy("day_type")
-        .agg(
-            F.expr("count(*) AS n_flights"),
-            *[F.expr(f"count_if(dep_delay >= {limit}) AS late_{limit}") for limit in SWEEP_MINUTES],
-        )
-    )
-    thresholds = stack_rows(
-        [(limit, F.expr(f"late_{limit}")) for limit in SWEEP_MINUTES],
-        "threshold int, n_late bigint",
-    )
-    rates = counts.select("day_type", "n_flights", thresholds).selectExpr(
-        "day_type", "threshold", "n_flights", "n_late", "n_late / n_flights AS late_rate"
-    )
+    reached = " ".join(f"WHEN dep_delay >= {m} THEN {m}" for m in reversed(SWEEP_MINUTES))
+    flown = read_flown(spark, data_dir, settings)
+    counted = _count_per_day(flown, F.expr(f"CASE {reached} END AS reached"))
+    days = with_day_type(counted, read_days(spark, data_dir, settings))
+
+    rows = [(m, F.sum("n"), _flights_if(f"reached >= {m}")) for m in SWEEP_MINUTES]
+    schema = "threshold int, n_flights bigint, n_late bigint"
+    table = days.groupBy("day_type").agg(stack_rows(rows, schema))
+    rates = table.withColumn("late_rate", F.expr("n_late / n_flights"))
     dry_rate = _late_rate_where("day_type = 'dry'", "threshold")
     return rates.withColumn("risk_ratio", F.try_divide("late_rate", dry_rate))
 
@@ -167,13 +139,14 @@ def cancellations_by_weather(
     scheduled = with_flight_date(read_table(spark, data_dir, "flights")).where(
         "flight_date IS NOT NULL AND origin != '' AND cancelled IN ('0', '1')"
     )
+    flags = [F.expr("cancelled = '1' AS dropped"), F.expr("cancellation_code = 'B' AS coded")]
     return (
-        with_day_type(scheduled, read_days(spark, data_dir, settings))
+        with_day_type(_count_per_day(scheduled, *flags), read_days(spark, data_dir, settings))
         .groupBy("origin", "day_type")
         .agg(
-            F.expr("count(*) AS n_scheduled"),
-            F.expr("count_if(cancelled = '1') AS n_cancelled"),
-            F.expr("count_if(cancelled = '1' AND cancellation_code = 'B') AS n_weather_coded"),
+            F.sum("n").alias("n_scheduled"),
+            _flights_if("dropped").alias("n_cancelled"),
+            _flights_if("dropped AND coded").alias("n_weather_coded"),
         )
         .withColumn("cancel_rate", F.expr("n_cancelled / n_scheduled"))
     )
@@ -185,14 +158,10 @@ def route_weather_effect(
     """Late rates per route and weather at both its ends, beside the rate when both are dry."""
     days = read_days(spark, data_dir, settings)
     flights = read_flown(spark, data_dir, settings).where("dest != ''")
+    totals = _delay_totals(flights, "origin", "dest", "flight_date")
     for end in ("origin", "dest"):
-        flights = with_day_type(flights, days, end).withColumnRenamed("day_type", f"{end}_type")
-    rates = flights.groupBy("origin", "dest", "origin_type", "dest_type").agg(
-        F.expr("count(*) AS n_flights"),
-        F.expr("count_if(label = 1) AS n_late"),
-        F.expr("avg(label) AS late_rate"),
-        F.expr("avg(dep_delay) AS mean_delay"),
-    )
+        totals = with_day_type(totals, days, end).withColumnRenamed("day_type", f"{end}_type")
+    rates = _late_rates(totals.groupBy("origin", "dest", "origin_type", "dest_type"))
     both_dry = "origin_type = 'dry' AND dest_type = 'dry'"
     return rates.withColumn("dry_late_rate", _late_rate_where(both_dry, "origin", "dest"))
 
@@ -215,6 +184,32 @@ def knock_on_chains(spark: SparkSession, data_dir: str, settings: Settings = DEF
     )
 
 
+def _count_per_day(flights: DataFrame, *by: str | Column) -> DataFrame:
+    """``n`` flights per airport, day and ``by``, so that weather is joined to few rows."""
+    return flights.groupBy("origin", "flight_date", *by).agg(F.count("*").alias("n"))
+
+
+def _flights_if(condition: str) -> Column:
+    return F.expr(f"sum(IF({condition}, n, 0))")
+
+
+def _delay_totals(flights: DataFrame, *by: str) -> DataFrame:
+    return flights.groupBy(*by).agg(
+        F.expr("count(*) AS n"),
+        F.expr("count_if(label = 1) AS late"),
+        F.expr("sum(dep_delay) AS delay"),
+    )
+
+
+def _late_rates(totals: GroupedData) -> DataFrame:
+    return totals.agg(
+        F.expr("sum(n) AS n_flights"),
+        F.expr("sum(late) AS n_late"),
+        F.expr("sum(late) / sum(n) AS late_rate"),
+        F.expr("sum(delay) / sum(n) AS mean_delay"),
+    )
+
+
 def _late_rate_where(condition: str, *group: str) -> Column:
     """The ``late_rate`` of the one summary row in the same group that meets the condition."""
     return F.expr(f"max(IF({condition}, late_rate, NULL))").over(Window.partitionBy(*group))

@@ -13,7 +13,7 @@ from gatehold.models.training_set import count_flight_examples
 from gatehold.operators import paired, ranking
 from gatehold.operators.metrics import METRICS, confusion_by_model, format_report, with_ratios
 from gatehold.operators.weather import join_weather
-from gatehold.plans.inputs import read_examples, read_joined, read_reports
+from gatehold.plans.inputs import read_examples, read_joined, read_study_reports
 from gatehold.settings import DEFAULTS, Settings
 
 _MODEL_KEY = ("kind", "model_name")
@@ -128,4 +128,4 @@ def _read_counted(
 ) -> DataFrame:
     """The joined examples as counted rows, so that equal flights walk the trees only once."""
     counted = count_flight_examples(read_examples(spark, data_dir, settings), keep)
-    return join_weather(counted, read_reports(spark, data_dir, settings))
+    return join_weather(counted, read_study_reports(spark, data_dir, settings))

@@ -15,7 +15,14 @@ from gatehold.operators.features import in_years, with_split
 from gatehold.operators.holidays import with_calendar_distances
 from gatehold.operators.preview import first_rows
 from gatehold.operators.weather import join_weather, with_day_weather, with_prior_weather
-from gatehold.plans.inputs import read_days, read_examples, read_flown, read_joined, read_reports
+from gatehold.plans.inputs import (
+    read_days,
+    read_examples,
+    read_flown,
+    read_joined,
+    read_reports,
+    read_study_reports,
+)
 from gatehold.runtime import new_folder
 from gatehold.settings import DEFAULTS, Settings
 from gatehold.sources.tables import local_table, read_table, write_table
@@ -105,7 +112,7 @@ def split_by_year(
     output = output or new_folder(spark, "splits")
     examples = with_split(read_examples(spark, data_dir, settings).drop("received_at"), settings)
     flight = write_table(examples, f"{output}/flight", ["split"])
-    joined = join_weather(flight, read_reports(spark, data_dir, settings), carry=["obs_id"])
+    joined = join_weather(flight, read_study_reports(spark, data_dir, settings), carry=["obs_id"])
     weather = write_table(joined, f"{output}/weather", ["split"])
 
     def summary(feature_set: str, stored: DataFrame, n_records: str) -> DataFrame:
@@ -156,7 +163,7 @@ def preview_stages(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
     examples = read_examples(spark, data_dir, settings)
     reports = read_reports(spark, data_dir, settings)
-    joined = join_weather(examples, reports, carry=["obs_id"])
+    joined = read_joined(spark, data_dir, settings)
     flight_values, joined_values = ["dep_delay", *FLIGHT_FEATURES], ["dep_delay", *ALL_FEATURES]
     train = in_years(examples, settings.train_year)
     stages = [

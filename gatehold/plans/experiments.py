@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Collection, Hashable, Mapping
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehold.columns import ALL_FEATURES, FEATURE_SETS, FLIGHT_FEATURES, WEATHER_MEASURES
@@ -19,7 +19,7 @@ from gatehold.models.uncertainty import clustered_errors
 from gatehold.operators.features import in_years
 from gatehold.operators.metrics import METRICS, confusion_by_model, with_ratios, with_test_size
 from gatehold.operators.weather import current_weather, with_day_weather, with_prior_weather
-from gatehold.plans.inputs import read_counted_sets, read_examples, read_reports
+from gatehold.plans.inputs import read_counted_sets, read_examples, read_study_reports
 from gatehold.runtime import cached, cut_lineage
 from gatehold.settings import DEFAULTS, Settings
 from gatehold.sources.tables import collect_bounded, local_table
@@ -152,7 +152,7 @@ def forecast_vs_hindsight(
     the flight's own day, and ``prior`` has the latest weather known at its departure.
     """
     years = [settings.train_year, settings.test_year]
-    reports = read_reports(spark, data_dir, settings)
+    reports = read_study_reports(spark, data_dir, settings)
     prior_names = {measure: f"prior_{measure}" for measure in WEATHER_MEASURES}
     prior_features = (*FLIGHT_FEATURES, *prior_names.values())
 
@@ -203,10 +203,15 @@ def _cross_validate(
         f"fold {segment_type}, variant string, n_train bigint, train_loss double",
     )
 
-    own_fold = F.col("fold")
-    predictions = {(variant,): F.when(F.lit(False), 0.0) for variant in variants}
-    for (fold, variant), model in models.items():
-        predictions[variant,] = predictions[variant,].when(own_fold == fold, model.prediction())
+    def by_own_fold(variant: str) -> Column:
+        said = [
+            F.when(F.col("fold") == fold, models[fold, variant].prediction())
+            for fold in folds
+            if (fold, variant) in models
+        ]
+        return F.coalesce(*said, F.lit(None))
+
+    predictions = {(variant,): by_own_fold(variant) for variant in variants}
     counts = confusion_by_model(
         test.withColumn("fold", F.expr(segment)), predictions, "variant string", by=["fold"]
     )

@@ -19,7 +19,7 @@ from gatehold.functions.dates import calendar_date
 from gatehold.models.runs import STUDY_RUNS, Run, compare_runs, counted_feature_sets, restrict
 from gatehold.models.scoring import score
 from gatehold.models.store import ModelStore
-from gatehold.operators.cleaning import valid_rows
+from gatehold.operators.cleaning import is_among, valid_rows
 from gatehold.operators.features import assemble_features, to_examples
 from gatehold.operators.lines import (
     QUARANTINE_SCHEMA,
@@ -120,7 +120,7 @@ def score_flight_files(
 
     Every prediction goes, with its label, to the ``StoredTable`` at ``<output>/predictions``. A
     batch of files is committed at once, so running the job again, after a stop or after more files
-    have arrived, scores exactly the files that are still missing.
+    have arrived, scores exactly the files that are still missing. Year and name identify a file.
     """
     predictions = StoredTable(spark, f"{output}/predictions", _PREDICTION_SCHEMA)
     bad_flights = StoredTable(spark, f"{output}/quarantine/flights", QUARANTINE_SCHEMA)
@@ -128,6 +128,7 @@ def score_flight_files(
 
     weather = cut_lineage(check_weather_lines(read_year_lines(spark, weather_paths), settings))
     bad_weather.overwrite(quarantined(weather), f"run-{uuid.uuid4().hex}")
+    reports = valid_rows(weather).where(is_among("airport", settings.airports))
     classifiers = models.all()
 
     for year, paths in flight_paths.items():
@@ -138,7 +139,7 @@ def score_flight_files(
             batch = lines.where(F.col("file_name").isin(names))
             with cached(check_flight_lines(batch, settings)) as checked:
                 examples = to_examples(valid_rows(checked), settings)
-                joined = join_weather(examples, valid_rows(weather), also_on=["file_year"])
+                joined = join_weather(examples, reports, also_on=["file_year"])
                 _append_files(bad_flights, quarantined(checked), year, names)
                 _append_files(predictions, score(joined, classifiers), year, names)
 
@@ -173,7 +174,8 @@ def _load_both(
         spark, lambda load: load(spark, loads[load], output, settings), loads
     )
     day = calendar_date("flight_year", "flight_month", "day_of_month")
-    return to_examples(flights.withColumn("flight_date", day), settings), reports
+    examples = to_examples(flights.withColumn("flight_date", day), settings)
+    return examples, reports.where(is_among("airport", settings.airports))
 
 
 def _missing_from(table: StoredTable, year: int, names: Sequence[str]) -> list[str]:

@@ -88,8 +88,8 @@ def refresh_weather_examples(
     known = received_between(parsed.read(), first)
     parsed.append(arrived.join(known, "record_id", "left_anti"), pending[last])
 
-    pairs = _pairs_completed_since(first, parsed, valid_weather(weather, settings.strict))
-    with staged_by_month(pairs, "received_at") as staged:
+    reports = valid_weather(weather, settings.airports, settings.strict)
+    with staged_by_month(_pairs_completed_since(first, parsed, reports), "received_at") as staged:
         added = staged.withColumnRenamed("delivery", "added_in")
         for month, batch in pending.items():
             examples.replace(added.where(f"added_in = '{month}'"), [month], batch)

@@ -19,7 +19,12 @@ from gatehold.sources.tables import read_table
 
 def read_reports(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """The valid weather reports of all airports."""
-    return valid_weather(read_table(spark, data_dir, "weather"), settings.strict)
+    return valid_weather(read_table(spark, data_dir, "weather"), strict=settings.strict)
+
+
+def read_study_reports(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """The valid weather reports of the studied airports."""
+    return valid_weather(read_table(spark, data_dir, "weather"), settings.airports, settings.strict)
 
 
 def read_days(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
@@ -40,7 +45,7 @@ def read_examples(spark: SparkSession, data_dir: str, settings: Settings) -> Dat
 
 def read_joined(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """The examples paired with their day's reports, with all eleven features."""
-    reports = read_reports(spark, data_dir, settings)
+    reports = read_study_reports(spark, data_dir, settings)
     return join_weather(read_examples(spark, data_dir, settings), reports, carry=["obs_id"])
 
 
@@ -49,7 +54,7 @@ def read_counted_sets(
 ) -> dict[str, DataFrame]:
     """The examples of some years as counted training rows, by feature set."""
     examples = in_years(read_examples(spark, data_dir, settings), *years)
-    return counted_feature_sets(examples, read_reports(spark, data_dir, settings))
+    return counted_feature_sets(examples, read_study_reports(spark, data_dir, settings))
 
 
 def read_scaler(spark: SparkSession, data_dir: str, settings: Settings) -> Scaler:

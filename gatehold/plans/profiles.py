@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from itertools import combinations
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from gatehold.columns import ALL_FEATURES
 from gatehold.functions.statistics import band_start, gini_drop
 from gatehold.operators.features import in_years
+from gatehold.operators.moments import correlation_matrix
 from gatehold.operators.running import running_totals
 from gatehold.plans.inputs import read_joined
 from gatehold.runtime import cut_lineage
@@ -43,33 +45,17 @@ def feature_correlations(
 ) -> DataFrame:
     """Pearson's correlation between all features, the delay and the label, in the training year.
 
-    One aggregation sums all products. Values are first shifted by one of the rows, which keeps the
-    sums from cancelling and makes those of a constant column exactly 0.
+    It is null where a column is constant.
     """
     names = sorted([*ALL_FEATURES, "dep_delay", "label"])
-    train = in_years(read_joined(spark, data_dir, settings), settings.train_year).select(*names)
-    origin = train.first() or [0.0] * len(names)
-    shifted = train.select(*[(F.col(name) - at).alias(name) for name, at in zip(names, origin)])
-
-    products = [f"sum({a} * {b})" for a, b in (sorted([a, b]) for a in names for b in names)]
-    sums = shifted.selectExpr(
-        "count(*) AS n_rows",
-        f"array({', '.join(f'sum({name})' for name in names)}) AS sums",
-        f"array({', '.join(products)}) AS products",
-    )
-
-    def spread(a: str, b: str) -> str:
-        return f"(products[{a} * {len(names)} + {b}] - try_divide(sums[{a}] * sums[{b}], n_rows))"
-
-    pairs = ", ".join(
-        f"struct('{names[a]}' AS column_a, '{names[b]}' AS column_b, {a} AS a, {b} AS b)"
+    train = in_years(read_joined(spark, data_dir, settings), settings.train_year)
+    n_rows, matrix = correlation_matrix(train, names)
+    rows = [
+        (names[a], names[b], n_rows, None if math.isnan(matrix[a, b]) else matrix[a, b])
         for a, b in combinations(range(len(names)), 2)
-    )
-    ratio = f"try_divide({spread('a', 'b')}, sqrt({spread('a', 'a')}) * sqrt({spread('b', 'b')}))"
-    ratios = sums.selectExpr("*", f"inline(array({pairs}))").withColumn("r", F.expr(ratio))
-    return ratios.selectExpr(
-        "column_a", "column_b", "n_rows", "IF(abs(r) > 1, sign(r), r) AS correlation"
-    )
+    ]
+    schema = "column_a string, column_b string, n_rows bigint, correlation double"
+    return local_table(spark, rows, schema)
 
 
 def feature_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -14,14 +14,14 @@ from gatehold.operators.cleaning import (
     WEATHER_HEADER,
     cast_numeric,
     check_flights,
-    departs_from,
     drop_header_rows,
     first_fault,
+    is_among,
     is_header,
     select_departures,
 )
 from gatehold.operators.weather import dated_reports
-from gatehold.plans.inputs import read_examples, read_flown, read_reports
+from gatehold.plans.inputs import read_examples, read_flown, read_reports, read_study_reports
 from gatehold.settings import DEFAULTS, Settings
 from gatehold.sources.csv_files import split_flight_lines
 from gatehold.sources.tables import read_table
@@ -52,7 +52,7 @@ def count_line_outcomes(lines: DataFrame, settings: Settings = DEFAULTS) -> Data
         F.when(F.expr("is_header"), "header")
         .when(F.expr("cancelled IS NULL"), "short")
         .when(F.expr("cancelled != '0'"), "cancelled")
-        .when(~departs_from(settings.airports), "other_airport")
+        .when(~is_among("origin", settings.airports), "other_airport")
         .when(F.expr("reason IS NOT NULL"), "invalid")
         .otherwise("kept")
     )
@@ -101,7 +101,7 @@ def weather_join_coverage(
     ``n_recoverable`` counts lost flights whose weather exists under another spelling of the date.
     The two late rates show whether the lost flights differ from the rest.
     """
-    reports = read_reports(spark, data_dir, settings)
+    reports = read_study_reports(spark, data_dir, settings)
     matches = reports.groupBy("airport", "date_key").agg(F.expr("count(*) AS n_reports"))
     dated = dated_reports(reports).selectExpr("airport", "obs_date AS flight_date", "true AS dated")
     days = (

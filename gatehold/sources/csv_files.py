@@ -24,6 +24,7 @@ from gatehold.sources.tables import LINES_SCHEMA, file_stream, local_table
 Paths = str | list[str]
 
 _PIECES_PREFIX = "file_name="
+_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -93,6 +94,7 @@ def _file_name(uri: str) -> Column:
 
     own_name = unescape(f"substring_index({uri}, '/', -1)")
     folder = f"substring_index(substring_index({uri}, '/', -2), '/', 1)"
+    value = f"replace(substring({folder}, {len(_PIECES_PREFIX) + 1}), '{_EMPTY_PARTITION}', '')"
     # Escaped twice: once as a partition value and once more as part of a URI.
-    shared_name = unescape(unescape(f"substring({folder}, {len(_PIECES_PREFIX) + 1})"))
+    shared_name = unescape(unescape(value))
     return F.expr(f"IF(startswith({folder}, '{_PIECES_PREFIX}'), {shared_name}, {own_name})")

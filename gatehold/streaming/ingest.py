@@ -86,7 +86,7 @@ def stream_weather_join(
     ``n_salts`` state keys, a number that must stay the same for the life of ``output``.
     """
     examples = with_salt(build_examples(flights, settings), n_salts)
-    reports = valid_weather(weather, settings.strict).selectExpr(
+    reports = valid_weather(weather, settings.airports, settings.strict).selectExpr(
         "obs_id",
         "airport",
         "date_key AS report_day",
@@ -115,5 +115,7 @@ def stream_weather_join(
 
 def _with_clock(rows: DataFrame, moment: str, clock: str, max_disorder: timedelta) -> DataFrame:
     """Add a watermarked copy of a zoneless timestamp, read as UTC whatever the session's zone."""
-    clocked = rows.withColumn(clock, F.timestamp_micros(epoch_micros(moment)))
+    # The watermark starts at 1970, and would drop a row of that moment or before as late.
+    micros = F.greatest(epoch_micros(moment), F.lit(1_000_000))
+    clocked = rows.withColumn(clock, F.timestamp_micros(micros))
     return clocked.withWatermark(clock, f"{int(max_disorder.total_seconds())} seconds")

@@ -36,7 +36,7 @@ def stream_score_flights(
 
     A flight without such weather keeps its rows, with a null prediction. The job has no state.
     """
-    reports = valid_weather(weather, settings.strict)
+    reports = valid_weather(weather, settings.airports, settings.strict)
     scored = score_linear(with_prior_weather(build_examples(flights, settings), reports), models)
     predictions = scored.selectExpr(
         *("model_name", "record_id", "obs_id", "label"),
@@ -55,7 +55,7 @@ def stream_model_monitor(
     window_days: int = 7,
 ) -> StreamingQuery:
     """Keep each model's counts and ratios over windows of ``received_at`` that slide by a day."""
-    reports = valid_weather(weather, settings.strict)
+    reports = valid_weather(weather, settings.airports, settings.strict)
     scored = score_linear(join_weather(build_examples(flights, settings), reports), models)
     window = F.window("received_at", f"{window_days} days", "1 day")
     metrics = with_ratios(confusion_counts(scored, by=["model_name", window]))
@@ -111,7 +111,8 @@ def stream_online_logistic(
         table.overwrite(local_table(spark, history, _MONTH_SCHEMA).coalesce(1), batch)
 
     examples = in_years(build_examples(flights, settings), settings.train_year, settings.test_year)
-    scaled = scaler.transform(join_weather(examples, valid_weather(weather, settings.strict)))
+    reports = valid_weather(weather, settings.airports, settings.strict)
+    scaled = scaler.transform(join_weather(examples, reports))
     month = month_text("received_at").alias("received_month")
     return for_each_batch(scaled.select(month, "label", *scaler.features), learn, output, interval)
 

@@ -60,7 +60,7 @@ def stream_delay_episodes(
     may extend an episode or unite two, which then replace the stored ones.
     """
     table = output_table(flights.sparkSession, output, _EPISODE_SCHEMA, "first_departure")
-    days = cut_lineage(current_weather(valid_weather(weather, settings.strict)))
+    days = cut_lineage(current_weather(valid_weather(weather, strict=settings.strict)))
 
     def store(rows: DataFrame, batch: str) -> None:
         new = late_minutes(rows)

@@ -36,7 +36,7 @@ def messy_tables(seed: int = 7) -> dict[str, list]:
     return {
         "flights": flights,
         "weather": weather,
-        "flight_lines": _lines(rng, flights, ["a.csv", "b +%20 ü.csv", "007", "_x=1:2/3.gz"]),
+        "flight_lines": _lines(rng, flights, ["a.csv", "b +%20 ü.csv", "007", "", "_x=1:2/3.gz"]),
         "weather_lines": _lines(rng, weather, ["weather.csv"]),
         "holiday_calendars": _CALENDARS,
         "linear_models": _LINEAR_MODELS,
@@ -80,7 +80,8 @@ def _flights(rng: random.Random) -> list[dict]:
         flight(9002, flight_month="2", day_of_month="30"),
         flight(9003, flight_month="01", dep_delay="15\n"),
         flight(9004, "2009-01-01", origin="ONLY IN 2009"),
-        flight(9005, "2008-01-01", dep_delay="2e23", distance="0.0005"),
+        flight(9005, "2008-07-01", received="1970-01-01"),
+        flight(9006, "2008-01-01", dep_delay="2e23", distance="0.0005"),
     ]
 
 
@@ -108,7 +109,11 @@ def _weather(rng: random.Random) -> list[dict]:
         if rows and rng.random() < 0.1:
             row = rng.choice(rows) | {"obs_id": obs_id}
         rows.append(row)
-    return [*rows, report(9001, "2008-07-01", prcp="0"), report(9002, "2008-07-01", prcp="-0")]
+    return [
+        *rows,
+        report(9001, "2008-07-01", prcp="0"),
+        report(9002, "2008-07-01", received="1969-12-31", prcp="-0"),
+    ]
 
 
 def _lines(rng: random.Random, records: list[dict], file_names: list[str]) -> list[tuple]:

@@ -23,7 +23,7 @@ STRICT = Settings(strict=True)
 
 def joined(spark, flights, weather, settings):
     examples = build_examples(frame(spark, "flights", flights), settings)
-    reports = valid_weather(frame(spark, "weather", weather), settings.strict)
+    reports = valid_weather(frame(spark, "weather", weather), settings.airports, settings.strict)
     return join_weather(examples, reports, carry=["obs_id"])
 
 
