@@ -28,8 +28,6 @@ from gatehold.sources.tables import read_table, write_table
 # Wind is in miles per hour and temperature in degrees Fahrenheit.
 HAZARDS = {"rain": "prcp > 0", "snow": "snow > 0", "wind": "awnd >= 15", "frost": "tmin <= 32"}
 SWEEP_MINUTES = (1, 5, 10, 15, 30, 45, 60, 120, 180)
-# A quantile sketch misses the wanted rank by at most one part in this many.
-QUANTILE_ACCURACY = 2000
 
 
 def airport_day_summary(
@@ -119,14 +117,16 @@ def delay_threshold_sweep(
 
 
 def delay_quantiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The median, 90th and 99th percentile of the delay per airport and day type, from a sketch."""
-    sketch = F.percentile_approx("dep_delay", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
-    return (
-        join_weather_by_date(spark, data_dir, settings)
-        .groupBy("origin", "day_type")
-        .agg(F.count("*").alias("n_flights"), sketch.alias("q"))
-        .selectExpr("origin", "day_type", "n_flights", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
-    )
+    """The exact 50th, 90th and 99th percentile of the delay per airport and day type."""
+    group = ["origin", "day_type"]
+    flights = join_weather_by_date(spark, data_dir, settings)
+    histogram = flights.groupBy(*group, "dep_delay").agg(F.count("*").alias("n"))
+    percentiles = [
+        value_at_rank("dep_delay", "n", f"(total_n * {percent} + 99) DIV 100").alias(f"p{percent}")
+        for percent in (50, 90, 99)
+    ]
+    ranked = running_totals(histogram, group, "dep_delay", ["n"])
+    return ranked.groupBy(*group).agg(F.sum("n").alias("n_flights"), *percentiles)
 
 
 def cancellations_by_weather(

@@ -8,6 +8,7 @@ from gatehold.plans.inputs_sql import (
     FLOWN,
     MEASURES,
     TYPED_FLIGHTS,
+    each,
 )
 
 DAY_TYPES = f"SELECT airport, obs_date, {DAY_TYPE} AS day_type FROM ({CURRENT_WEATHER})"
@@ -54,6 +55,12 @@ DELAY_THRESHOLD_SWEEP = f"""
     SELECT rates.*, rates.late_rate / nullif(dry.late_rate, 0) AS risk_ratio
     FROM rates LEFT JOIN rates dry ON dry.day_type = 'dry' AND dry.threshold = rates.threshold"""
 
+DELAY_QUANTILES = f"""
+    SELECT origin, day_type, len(delays) AS n_flights,
+        {each("delays[ceil(n_flights * {} / 100)::BIGINT] AS p{}", "50, 90, 99")}
+    FROM (SELECT origin, day_type, list(dep_delay ORDER BY dep_delay) AS delays
+          FROM ({JOIN_WEATHER_BY_DATE}) GROUP BY ALL)"""
+
 CANCELLATIONS_BY_WEATHER = f"""
     SELECT origin, coalesce(day_type, 'unknown') AS day_type, count(*) AS n_scheduled,
         count(*) FILTER (cancelled = '1') AS n_cancelled,

@@ -22,8 +22,6 @@ from gatehold.sources.tables import local_table
 # Features that are not listed are cut into bands of width 1.
 BAND_WIDTHS = {"distance": 250, "awnd": 5, "prcp": 0.25, "tmax": 10, "tmin": 10}
 N_BINS = 100
-# A quantile sketch misses the wanted rank by at most one part in this many.
-EDGE_ACCURACY = 2000
 
 
 def late_rate_by_feature(
@@ -118,20 +116,19 @@ def best_gini_splits(
 def feature_bin_edges(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The 99 edges that cut each training feature into 100 bins of about equal frequency."""
+    """The 99 percentiles that cut each training feature into 100 bins of about equal frequency.
+
+    They are exact, from counts per value. A sketch would be merged from all tasks in a single one.
+    """
     train = in_years(read_joined(spark, data_dir, settings), settings.train_year)
-    levels = ", ".join(f"{edge_no / N_BINS}D" for edge_no in range(1, N_BINS))
-    sketches = train.selectExpr(
-        "count(*) AS n_train",
-        *[
-            f"percentile_approx({name}, array({levels}), {EDGE_ACCURACY}) AS {name}"
-            for name in ALL_FEATURES
-        ],
-    )
+    histogram = _count_values(train, ALL_FEATURES, {"n": "true"})
+    first = f"(running_n - n) * {N_BINS} DIV total_n + 1"
+    last = f"least(running_n * {N_BINS} DIV total_n, {N_BINS - 1})"
     return (
-        sketches.unpivot("n_train", list(ALL_FEATURES), "feature", "edges")
-        .selectExpr("feature", "n_train", "posexplode(edges) AS (place, edge)")
-        .selectExpr("feature", "place + 1 AS edge_no", "edge", "n_train")
+        running_totals(histogram, ["feature"], "value", ["n"])
+        .where(f"{first} <= {last}")
+        .withColumn("edge_no", F.expr(f"explode(sequence(int({first}), int({last})))"))
+        .selectExpr("feature", "edge_no", "value AS edge", "total_n AS n_train")
     )
 
 

@@ -75,3 +75,10 @@ BEST_GINI_SPLITS = f"""
         n_left, late_left, n_right, late_right
     FROM shares
     QUALIFY row_number() OVER (PARTITION BY feature ORDER BY round(gain, 14) DESC, threshold) = 1"""
+
+FEATURE_BIN_EDGES = f"""
+    SELECT feature, unnest(range(1, 100))::INT AS edge_no,
+        unnest([sorted[ceil(len(sorted) * k / 100)::BIGINT] FOR k IN range(1, 100)]) AS edge,
+        len(sorted) AS n_train
+    FROM (SELECT feature, list(value ORDER BY value) AS sorted
+          FROM ({_values(ALL_FEATURES)}) WHERE flight_year = 2007 GROUP BY ALL)"""

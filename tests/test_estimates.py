@@ -1,4 +1,4 @@
-"""Sketched quantiles and the bootstrap against the exact figures they estimate."""
+"""Quantiles and the bootstrap against the figures that define them."""
 
 from itertools import combinations
 

@@ -71,6 +71,7 @@ EXPECTED = {
     delays.late_rate_cube: delays_sql.LATE_RATE_CUBE,
     delays.weather_significance: delays_sql.WEATHER_SIGNIFICANCE,
     delays.delay_threshold_sweep: delays_sql.DELAY_THRESHOLD_SWEEP,
+    delays.delay_quantiles: delays_sql.DELAY_QUANTILES,
     delays.cancellations_by_weather: delays_sql.CANCELLATIONS_BY_WEATHER,
     delays.route_weather_effect: delays_sql.ROUTE_WEATHER_EFFECT,
     delays.knock_on_chains: delays_sql.KNOCK_ON_CHAINS,
@@ -78,6 +79,7 @@ EXPECTED = {
     profiles.feature_correlations: profiles_sql.FEATURE_CORRELATIONS,
     profiles.feature_drift: profiles_sql.FEATURE_DRIFT,
     profiles.best_gini_splits: profiles_sql.BEST_GINI_SPLITS,
+    profiles.feature_bin_edges: profiles_sql.FEATURE_BIN_EDGES,
     incremental.upsert_flights: incremental_sql.UPSERT_FLIGHTS,
     incremental.upsert_weather: incremental_sql.UPSERT_WEATHER,
     incremental.refresh_weather_examples: incremental_sql.REFRESH_WEATHER_EXAMPLES,
