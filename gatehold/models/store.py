@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from gatehold.columns import ALL_FEATURES
 from gatehold.models.linear import LinearModel
 from gatehold.models.trees import Node, TreeModel
+from gatehold.operators.parts import collect_bounded, in_parts
 from gatehold.sources.stored_table import StoredTable
-from gatehold.sources.tables import SCHEMAS, collect_bounded, local_table, read_table
+from gatehold.sources.tables import SCHEMAS, local_table, read_table
 
 Model = LinearModel | TreeModel
 
@@ -75,6 +76,13 @@ class ModelStore:
         models = [*self.linear().items(), *self.trees().items()]
         return {(kind_of(model), name): model for name, model in models}
 
+    def apply(self, job: Callable[[ModelStore], DataFrame]) -> DataFrame:
+        """The rows of a job that treats each model on its own, however many models there are."""
+        tables = (self.linear_models, self.tree_nodes)
+        return in_parts(
+            lambda part: job(ModelStore(*(table.where(part) for table in tables))), "model_name"
+        )
+
     def names(self) -> DataFrame:
         """``kind`` and ``model_name`` of every stored model, usable or not."""
         linear = self.linear_models.selectExpr("'linear' AS kind", "model_name")

@@ -22,8 +22,8 @@ _EXAMPLE = ("record_id", "obs_id", "label")
 
 def score(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every stored classifier's prediction for every example, beside the true label."""
-    models = ModelStore.in_tables(spark, data_dir).all()
-    scored = scoring.score(read_joined(spark, data_dir, settings), models)
+    examples, store = read_joined(spark, data_dir, settings), ModelStore.in_tables(spark, data_dir)
+    scored = store.apply(lambda models: scoring.score(examples, models.all()))
     return scored.select(*_MODEL_KEY, *_EXAMPLE, "prediction")
 
 
@@ -31,8 +31,8 @@ def score_linear_models(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every stored linear classifier's margin, probability and prediction for every example."""
-    models = ModelStore.in_tables(spark, data_dir).linear()
-    scored = scoring.score_linear(read_joined(spark, data_dir, settings), models)
+    examples, store = read_joined(spark, data_dir, settings), ModelStore.in_tables(spark, data_dir)
+    scored = store.apply(lambda models: scoring.score_linear(examples, models.linear()))
     return scored.select("model_name", *_EXAMPLE, "margin", "probability", "prediction")
 
 
@@ -40,8 +40,8 @@ def score_tree_models(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every stored tree's and forest's votes and majority prediction for every example."""
-    models = ModelStore.in_tables(spark, data_dir).trees()
-    scored = scoring.score_trees(read_joined(spark, data_dir, settings), models)
+    examples, store = read_joined(spark, data_dir, settings), ModelStore.in_tables(spark, data_dir)
+    scored = store.apply(lambda models: scoring.score_trees(examples, models.trees()))
     return scored.select("model_name", *_EXAMPLE, "n_trees", "late_votes", "prediction")
 
 
@@ -49,10 +49,13 @@ def confusion_counts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, by: Sequence[str] = ()
 ) -> DataFrame:
     """True and false positives and negatives of every stored classifier, per ``by`` group."""
-    models = ModelStore.in_tables(spark, data_dir).all()
-    predictions = {key: model.prediction() for key, model in models.items()}
     examples = _read_counted(spark, data_dir, settings, by)
-    return confusion_by_model(examples, predictions, "kind string, model_name string", by)
+
+    def count(models: ModelStore) -> DataFrame:
+        predictions = {key: model.prediction() for key, model in models.all().items()}
+        return confusion_by_model(examples, predictions, "kind string, model_name string", by)
+
+    return ModelStore.in_tables(spark, data_dir).apply(count)
 
 
 def classification_metrics(

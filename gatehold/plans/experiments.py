@@ -18,11 +18,12 @@ from gatehold.models.training_set import TrainingSet, count_copies
 from gatehold.models.uncertainty import clustered_errors
 from gatehold.operators.features import in_years
 from gatehold.operators.metrics import METRICS, confusion_by_model, with_ratios, with_test_size
+from gatehold.operators.parts import collect_bounded, in_parts
 from gatehold.operators.weather import current_weather, with_day_weather, with_prior_weather
 from gatehold.plans.inputs import read_counted_sets, read_examples, read_study_reports
 from gatehold.runtime import cached, cut_lineage
 from gatehold.settings import DEFAULTS, Settings
-from gatehold.sources.tables import collect_bounded, local_table
+from gatehold.sources.tables import local_table
 
 # More than the world has airports. The models of an experiment are sent to every task.
 MAX_SEGMENTS = 50_000
@@ -94,18 +95,7 @@ def logistic_per_airport(
     everywhere = replace(settings, airports=None)
     train = read_counted_sets(spark, data_dir, everywhere, [settings.train_year])["weather"]
     with cached(train):
-        sizes = train.groupBy("origin").agg(
-            F.expr("sum(copies) AS n_train"), F.expr("sum(IF(label = 1, copies, 0)) AS n_late")
-        )
-        mixed = sizes.where("n_late > 0 AND n_late < n_train")
-        airports = collect_bounded(mixed, MAX_SEGMENTS, "airports")
-        problems = {row.origin: Problem(ALL_FEATURES, [row.origin]) for row in airports}
-        models = fit_together(train, problems, segment="origin")
-    rows = [(*row, list(models[row.origin].weights), models[row.origin].loss) for row in airports]
-    schema = (
-        "origin string, n_train bigint, n_late bigint, weights array<double>, train_loss double"
-    )
-    return local_table(spark, rows, schema)
+        return in_parts(lambda part: _fit_per_airport(train.where(part)), key="origin")
 
 
 def airport_holdout(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -172,6 +162,21 @@ def forecast_vs_hindsight(
     return results.select("variant", *_FOLD_COLUMNS)
 
 
+def _fit_per_airport(train: DataFrame) -> DataFrame:
+    sizes = train.groupBy("origin").agg(
+        F.expr("sum(copies) AS n_train"), F.expr("sum(IF(label = 1, copies, 0)) AS n_late")
+    )
+    mixed = sizes.where("n_late > 0 AND n_late < n_train")
+    airports = collect_bounded(mixed, MAX_SEGMENTS, "airports")
+    problems = {row.origin: Problem(ALL_FEATURES, [row.origin]) for row in airports}
+    models = fit_together(train, problems, segment="origin")
+    return local_table(
+        train.sparkSession,
+        [(*row, list(models[row.origin].weights), models[row.origin].loss) for row in airports],
+        "origin string, n_train bigint, n_late bigint, weights array<double>, train_loss double",
+    )
+
+
 def _cross_validate(
     train: DataFrame,
     test: DataFrame,

@@ -129,7 +129,6 @@ def score_flight_files(
     weather = cut_lineage(check_weather_lines(read_year_lines(spark, weather_paths), settings))
     bad_weather.overwrite(quarantined(weather), f"run-{uuid.uuid4().hex}")
     reports = valid_rows(weather).where(is_among("airport", settings.airports))
-    classifiers = models.all()
 
     for year, paths in flight_paths.items():
         lines = read_year_lines(spark, {year: paths})
@@ -141,7 +140,7 @@ def score_flight_files(
                 examples = to_examples(valid_rows(checked), settings)
                 joined = join_weather(examples, reports, also_on=["file_year"])
                 _append_files(bad_flights, quarantined(checked), year, names)
-                _append_files(predictions, score(joined, classifiers), year, names)
+                _append_files(predictions, _score_with_all(joined, models), year, names)
 
     return (
         predictions.read()
@@ -178,11 +177,15 @@ def _load_both(
     return examples, reports.where(is_among("airport", settings.airports))
 
 
+def _score_with_all(examples: DataFrame, models: ModelStore) -> DataFrame:
+    return models.apply(lambda part: score(examples, part.all()))
+
+
 def _missing_from(table: StoredTable, year: int, names: Sequence[str]) -> list[str]:
     return [name for name in names if f"{year}/{name}" not in table.batches]
 
 
 def _append_files(table: StoredTable, rows: DataFrame, year: int, names: Sequence[str]) -> None:
-    missing = _missing_from(table, year, names)
-    new_rows = rows.where(F.col("file_name").isin(missing))
-    table.append(new_rows, *[f"{year}/{name}" for name in missing])
+    if missing := _missing_from(table, year, names):
+        new_rows = rows.where(F.col("file_name").isin(missing))
+        table.append(new_rows, *[f"{year}/{name}" for name in missing])

@@ -24,10 +24,13 @@ _UNDATED = "undated"
 
 
 class StoredTable:
-    """The table at ``path``, divided by the calendar month of the column ``month_of``, if given.
+    """The table at ``path``. If it is absent and ``schema`` is given, it is created.
 
-    A change reads and rewrites only the months it touches. A writer passes ``schema``, which
-    creates the table if it is absent; a reader passes the path alone.
+    A new table is divided by the calendar month of its column ``month_of``, if one is named. A
+    change then reads and rewrites only the months it touches.
+
+    Attributes:
+        batches: The names of all batches that have been committed.
     """
 
     def __init__(
@@ -39,7 +42,6 @@ class StoredTable:
     ) -> None:
         self._spark = spark
         self._path = path
-        self._month_of = month_of
         self._commits = Folder(spark, f"{path}/commits")
         self._n_commits = 0
         self._folders: dict[str, list[str]] = {}
@@ -50,13 +52,13 @@ class StoredTable:
             if schema is None:
                 raise FileNotFoundError(f"there is no table at {path}")
             struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self._commit({"schema": struct.jsonValue()})
+            self._commit({"schema": struct.jsonValue(), "month_of": month_of})
 
     def read(self, months: Iterable[str] | None = None) -> DataFrame:
         """The committed rows of all or some months."""
         months = self._folders if months is None else months
         folders = [folder for month in months for folder in self._folders.get(month, [])]
-        return self._spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+        return self._spark.read.schema(self._schema).parquet(*folders, recursiveFileLookup=True)
 
     def month(self) -> Column:
         """The month that a row is stored under, as text."""
@@ -94,11 +96,13 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, months: list[str], *batches: str) -> None:
         """In one commit, drop ``months`` and add ``rows``, unless ``batches`` are already in."""
+        if not batches:
+            raise ValueError("a change needs a batch name, or a retry could not be told from it")
         if self.batches.issuperset(batches):
             return
         version = f"{self._n_commits:010d}-{uuid.uuid4().hex}"
         written = Folder(self._spark, f"{self._path}/data/{version}")
-        divided = rows.selectExpr(*self.schema.names).withColumn(_PARTITION, self.month())
+        divided = rows.selectExpr(*self._schema.names).withColumn(_PARTITION, self.month())
         divided.write.partitionBy(_PARTITION).parquet(written.location)
         added = [name.removeprefix(f"{_PARTITION}=") for name in written.names()]
         self._commit({"batches": batches, "version": version, "dropped": months, "added": added})
@@ -123,7 +127,7 @@ class StoredTable:
     def _apply(self, commit: dict) -> None:
         self._n_commits += 1
         if "schema" in commit:
-            self.schema = StructType.fromJson(commit["schema"])
+            self._schema, self._month_of = StructType.fromJson(commit["schema"]), commit["month_of"]
             return
         for month in commit["dropped"]:
             self._folders.pop(month, None)

@@ -9,13 +9,19 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from gatehold.runtime import cached
+from gatehold.sources.folder import Folder
 from gatehold.sources.stored_table import StoredTable
 
 
 def output_table(
     spark: SparkSession, output: str, schema: StructType | str, month_of: str | None = None
 ) -> StoredTable:
-    return StoredTable(spark, f"{output}/table", schema, month_of)
+    """Open or create a streaming job's result table."""
+    table = StoredTable(spark, f"{output}/table", schema, month_of)
+    # A new checkpoint numbers its batches from 0 again, and the table would skip them as repeats.
+    if table.batches and not Folder(spark, f"{output}/checkpoint").names():
+        raise FileNotFoundError(f"{output} has lost its checkpoint; start over in a new folder")
+    return table
 
 
 def read_output(spark: SparkSession, output: str) -> DataFrame:

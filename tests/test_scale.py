@@ -12,10 +12,10 @@ from gatehold.models import store
 from gatehold.operators.features import in_years
 from gatehold.operators.lookup import BROADCAST_LIMIT_SETTING, lookup_join, measure_bytes
 from gatehold.operators.running import ordered_slices
-from gatehold.plans import evaluation, examples, training
+from gatehold.plans import evaluation, evaluation_sql, examples, experiments, training
 from gatehold.sources.csv_files import read_flights
 from gatehold.sources.tables import read_table
-from tests.support.compare import plan_of
+from tests.support.compare import assert_matches_sql, assert_same_rows, plan_of
 from tests.support.tables import flight, write_lines
 
 
@@ -89,6 +89,19 @@ def test_an_oversized_model_table_is_refused_not_fetched(spark, small_dir, monke
         store.ModelStore.in_tables(spark, small_dir).trees()
 
 
+def test_too_many_models_are_applied_in_parts(spark, messy_dir, monkeypatch):
+    monkeypatch.setattr(store, "MAX_LINEAR_MODELS", 3)
+    monkeypatch.setattr(store, "MAX_TREE_NODES", 70)
+    metrics = evaluation.classification_metrics(spark, messy_dir)
+    assert_matches_sql(metrics, messy_dir, evaluation_sql.CLASSIFICATION_METRICS)
+
+
+def test_too_many_airports_are_fitted_in_parts(spark, messy_dir, monkeypatch):
+    at_once = experiments.logistic_per_airport(spark, messy_dir).drop("weights")
+    monkeypatch.setattr(experiments, "MAX_SEGMENTS", at_once.count() - 1)
+    assert_same_rows(experiments.logistic_per_airport(spark, messy_dir).drop("weights"), at_once)
+
+
 def test_training_releases_its_caches(spark, small_dir):
     training.fit_decision_tree(spark, small_dir)
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
