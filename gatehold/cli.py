@@ -11,6 +11,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from gatehold.models.runs import RUN_KEY
 from gatehold.models.store import ModelStore
 from gatehold.operators.metrics import format_report
 from gatehold.plans import (
@@ -36,8 +37,16 @@ from gatehold.streaming.sinks import read_output
 
 _SHOWN_ROWS = 50
 _JOB_MODULES = (
-    *(stages, examples, quality, delays, profiles),
-    *(training, comparisons, experiments, evaluation, incremental),
+    stages,
+    examples,
+    quality,
+    delays,
+    profiles,
+    training,
+    comparisons,
+    experiments,
+    evaluation,
+    incremental,
 )
 
 
@@ -115,8 +124,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace, settings: Settings
 def _study(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> DataFrame:
     paths = _by_year(options.flights), _by_year(options.weather)
     results = file_jobs.delay_study(spark, *paths, options.output, settings)
-    run_key = ["model", "feature_set", "scaled"]
-    return format_report(results, run_key).where("style = 'percent'").drop("style").sort(*run_key)
+    return format_report(results, RUN_KEY).where("style = 'percent'").drop("style").sort(*RUN_KEY)
 
 
 def _score(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> DataFrame:

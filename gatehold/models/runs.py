@@ -48,6 +48,7 @@ class Run:
         return FEATURE_SETS[self.feature_set]
 
 
+RUN_KEY = ("model", "feature_set", "scaled")
 WEATHER_RUNS = tuple(
     Run(model, feature_set)
     for model in ("logistic", "svm", "tree", "forest")
@@ -121,10 +122,8 @@ def evaluate_runs(test: FeatureSets, fitted: Iterable[FittedRun]) -> DataFrame:
         by_set[fit.run.feature_set][key] = fit.model.prediction()
     key_schema = "model string, feature_set string, scaled boolean, n_train bigint"
     counts = [confusion_by_model(test[name], by_set[name], key_schema) for name in test]
-    return with_ratios(with_test_size(reduce(DataFrame.unionByName, counts))).select(
-        *("model", "feature_set", "scaled", F.col("n_train").cast("bigint")),
-        *("n_test", "n_late", *METRICS),
-    )
+    results = with_ratios(with_test_size(reduce(DataFrame.unionByName, counts)))
+    return results.select(*RUN_KEY, F.col("n_train").cast("bigint"), "n_test", "n_late", *METRICS)
 
 
 def compare_runs(

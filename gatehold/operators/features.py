@@ -15,6 +15,7 @@ from gatehold.settings import DEFAULTS, Settings
 
 # Whichever of these say where a flight came from travel along with its example.
 _PROVENANCE = ("record_id", "received_at", "file_name", "file_year")
+_DEPARTURE = ("flight_year", "flight_date", "dep_time", "origin", "date_key", "dep_delay")
 
 
 def label_delays(flights: DataFrame, late_minutes: float = DEFAULTS.late_minutes) -> DataFrame:
@@ -34,7 +35,7 @@ def flight_features(flown: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     )
     return derived.selectExpr(
         *[name for name in _PROVENANCE if name in flown.columns],
-        *("flight_year", "flight_date", "dep_time", "origin", "date_key", "dep_delay"),
+        *_DEPARTURE,
         *[f"double({feature}) AS {feature}" for feature in FLIGHT_FEATURES],
     )
 

@@ -9,7 +9,7 @@ from gatehold.functions.dates import departure_hour
 from gatehold.functions.shapes import stack_rows
 from gatehold.functions.statistics import is_significant
 from gatehold.operators.chains import late_chains
-from gatehold.operators.cleaning import check_flights, with_flight_date
+from gatehold.operators.cleaning import cast_numeric, check_flights, evaluate_once, with_flight_date
 from gatehold.operators.features import label_delays
 from gatehold.operators.running import running_totals, value_at_rank
 from gatehold.operators.versions import (
@@ -27,6 +27,7 @@ from gatehold.sources.tables import read_table, write_table
 
 # Wind is in miles per hour and temperature in degrees Fahrenheit.
 HAZARDS = {"rain": "prcp > 0", "snow": "snow > 0", "wind": "awnd >= 15", "frost": "tmin <= 32"}
+DELAY_CAUSES = ("carrier", "weather", "traffic", "security", "aircraft")
 SWEEP_MINUTES = (1, 5, 10, 15, 30, 45, 60, 120, 180)
 
 
@@ -152,6 +153,34 @@ def cancellations_by_weather(
     )
 
 
+def delay_causes_by_weather(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """What the airlines themselves blame delays on, by the day type at the origin.
+
+    It checks the station reports against an independent source, and shows how much of a bad day's
+    delay is booked under other causes. ``n_flights`` counts the flights with minutes for a cause,
+    and ``share`` is the cause's part of the day type's minutes.
+    """
+    fields = {cause: f"{cause}_delay" for cause in DELAY_CAUSES}
+    flown = cast_numeric(read_flown(spark, data_dir, settings), numbers=list(fields.values()))
+    day = ["origin", "flight_date"]
+    blamed = flown.select(*day, *[F.col(field).alias(cause) for cause, field in fields.items()])
+    daily = (
+        evaluate_once(blamed, DELAY_CAUSES)
+        .unpivot(day, list(DELAY_CAUSES), "cause", "minutes")
+        .where("minutes > 0")
+        .groupBy(*day, "cause")
+        .agg(F.expr("count(*) AS n"), F.expr("sum(minutes) AS minutes"))
+    )
+    totals = (
+        with_day_type(daily, read_days(spark, data_dir, settings))
+        .groupBy("day_type", "cause")
+        .agg(F.expr("sum(n) AS n_flights"), F.expr("sum(minutes) AS minutes"))
+    )
+    return totals.withColumn("share", F.expr("minutes / sum(minutes) OVER (PARTITION BY day_type)"))
+
+
 def route_weather_effect(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -170,6 +199,7 @@ def knock_on_chains(spark: SparkSession, data_dir: str, settings: Settings = DEF
     """Runs of late departures through an aircraft's day, with the weather where they began.
 
     Only the current version of each flight counts, or a re-sent record would break its own chain.
+    An invalid version just drops out, even in strict mode, since a correction may replace it.
     """
     records = check_flights(read_table(spark, data_dir, "flights"))
     usable = "reason IS NULL AND cancelled = '0' AND tail_num NOT IN ('', 'NA') AS usable"
@@ -179,8 +209,13 @@ def knock_on_chains(spark: SparkSession, data_dir: str, settings: Settings = DEF
     legs = latest_versions(keyed, FLIGHT_KEY, FLIGHT_VERSION).where("usable")
     chains = late_chains(label_delays(legs, settings.late_minutes))
     return with_day_type(chains, read_days(spark, data_dir, settings), "first_origin").select(
-        *("first_record_id", "tail_num", "flight_date", "first_origin"),
-        *("day_type", "n_flights", "knock_on_delay"),
+        "first_record_id",
+        "tail_num",
+        "flight_date",
+        "first_origin",
+        "day_type",
+        "n_flights",
+        "knock_on_delay",
     )
 
 

@@ -9,9 +9,11 @@ from gatehold.plans.inputs_sql import (
     MEASURES,
     TYPED_FLIGHTS,
     each,
+    number,
 )
 
 DAY_TYPES = f"SELECT airport, obs_date, {DAY_TYPE} AS day_type FROM ({CURRENT_WEATHER})"
+_CAUSES = "carrier, weather, traffic, security, aircraft"
 _LATE_RATE = """
     count(*) AS n_flights, count(*) FILTER (label = 1) AS n_late, avg(label) AS late_rate,
     avg(dep_delay) AS mean_delay"""
@@ -69,6 +71,16 @@ CANCELLATIONS_BY_WEATHER = f"""
     FROM ({TYPED_FLIGHTS}) LEFT JOIN ({DAY_TYPES}) ON origin = airport AND flight_date = obs_date
     WHERE flight_date IS NOT NULL AND origin != '' AND cancelled IN ('0', '1') GROUP BY ALL"""
 
+DELAY_CAUSES_BY_WEATHER = f"""
+    WITH blamed AS (
+        SELECT coalesce(day_type, 'unknown') AS day_type,
+            unnest([{each("'{}'", _CAUSES)}]) AS cause,
+            unnest([{each(number("{}_delay"), _CAUSES)}]) AS blamed_minutes
+        FROM ({FLOWN}) LEFT JOIN ({DAY_TYPES}) ON origin = airport AND flight_date = obs_date)
+    SELECT day_type, cause, count(*) AS n_flights, sum(blamed_minutes) AS minutes,
+        minutes / sum(minutes) OVER (PARTITION BY day_type) AS share
+    FROM blamed WHERE blamed_minutes > 0 GROUP BY day_type, cause"""
+
 ROUTE_WEATHER_EFFECT = f"""
     WITH days AS MATERIALIZED ({DAY_TYPES}),
     rates AS (

@@ -77,13 +77,12 @@ def fit_scaler(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 
     def statistics(feature_set: str, examples: DataFrame) -> DataFrame:
         train = in_years(examples, settings.train_year)
-        return scaling.feature_statistics(train, FEATURE_SETS[feature_set]).select(
-            F.lit(feature_set).alias("feature_set"),
-            *("feature", "feature_no", F.col("n_rows").alias("n_train"), "mean", "std"),
-        )
+        found = scaling.feature_statistics(train, FEATURE_SETS[feature_set])
+        return found.withColumns({"feature_set": F.lit(feature_set), "n_train": F.col("n_rows")})
 
     flight = statistics("flight", read_examples(spark, data_dir, settings))
-    return flight.unionByName(statistics("weather", read_joined(spark, data_dir, settings)))
+    both = flight.unionByName(statistics("weather", read_joined(spark, data_dir, settings)))
+    return both.select("feature_set", "feature", "feature_no", "n_train", "mean", "std")
 
 
 def scaled_flight_examples(

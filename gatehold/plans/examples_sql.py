@@ -32,10 +32,10 @@ def _rendered(columns: str) -> str:
     return f"array_to_string([{text} FOR x IN [{columns}]], ',')"
 
 
-def _first_rows(stage: str, source: str, order: str, n_rows: int, airport: str, shown: str) -> str:
+def _first_rows(source: str, order: str, n_rows: int, shown: str) -> str:
     return f"""
-        SELECT '{stage}' AS stage, (row_number() OVER (ORDER BY {order}))::INT AS row_no,
-            {airport} AS airport, date_key, {_rendered(shown)} AS feature_text
+        SELECT (row_number() OVER (ORDER BY {order}))::INT AS row_no, airport, date_key,
+            {_rendered(shown)} AS feature_text
         FROM (SELECT * FROM {source} ORDER BY {order} LIMIT {n_rows})"""
 
 
@@ -114,21 +114,15 @@ RENDER_FEATURES = f"""
     SELECT record_id, obs_id, flight_year, {_rendered("dep_delay, " + ALL_FEATURES)} AS feature_text
     FROM ({JOINED})"""
 
-PREVIEW_STAGES = " UNION ALL ".join(
-    [
-        _first_rows(
-            "flight_2007",
-            f"({EXAMPLES}) WHERE flight_year = 2007",
-            *("record_id", 5, "origin", f"dep_delay, {FLIGHT_FEATURES}"),
-        ),
-        _first_rows("weather", f"({REPORTS})", "obs_id", 50, "airport", MEASURES),
-        *[
-            _first_rows(
-                f"joined_{year}",
-                f"({JOINED}) WHERE flight_year = {year}",
-                *("record_id, obs_id", 50, "origin", f"dep_delay, {ALL_FEATURES}"),
-            )
-            for year in (2007, 2008)
-        ],
-    ]
-)
+PREVIEW_STAGES = f"""
+    WITH flight_2007 AS (SELECT *, origin AS airport FROM ({EXAMPLES}) WHERE flight_year = 2007),
+    reports AS ({REPORTS}),
+    joined_2007 AS (SELECT *, origin AS airport FROM ({JOINED}) WHERE flight_year = 2007),
+    joined_2008 AS (SELECT *, origin AS airport FROM ({JOINED}) WHERE flight_year = 2008)
+    SELECT 'flight_2007' AS stage, *
+    FROM ({_first_rows("flight_2007", "record_id", 5, f"dep_delay, {FLIGHT_FEATURES}")})
+    UNION ALL SELECT 'weather', * FROM ({_first_rows("reports", "obs_id", 50, MEASURES)})
+    UNION ALL SELECT 'joined_2007', *
+    FROM ({_first_rows("joined_2007", "record_id, obs_id", 50, f"dep_delay, {ALL_FEATURES}")})
+    UNION ALL SELECT 'joined_2008', *
+    FROM ({_first_rows("joined_2008", "record_id, obs_id", 50, f"dep_delay, {ALL_FEATURES}")})"""

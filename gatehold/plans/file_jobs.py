@@ -4,6 +4,8 @@
 That year, not the date on a line, decides whether a flight trains or tests and which weather it
 can meet. Invalid lines go to ``<output>/quarantine`` with their file name and the reason; with
 ``Settings(strict=True)`` they fail the job instead.
+
+Nothing is overwritten, so ``output`` must be new, except to resume ``score_flight_files``.
 """
 
 from __future__ import annotations
@@ -16,7 +18,14 @@ from pyspark.sql import functions as F
 
 from gatehold.columns import FLIGHT_INTEGERS, WEATHER_MEASURES
 from gatehold.functions.dates import calendar_date
-from gatehold.models.runs import STUDY_RUNS, Run, compare_runs, counted_feature_sets, restrict
+from gatehold.models.runs import (
+    RUN_KEY,
+    STUDY_RUNS,
+    Run,
+    compare_runs,
+    counted_feature_sets,
+    restrict,
+)
 from gatehold.models.scoring import score
 from gatehold.models.store import ModelStore
 from gatehold.operators.cleaning import is_among, valid_rows
@@ -101,8 +110,7 @@ def delay_study(
     train, test = (restrict(sets, f"file_year = {year}") for year in years)
     results = write_table(compare_runs(train, test, runs), f"{output}/results")
 
-    run_key = ["model", "feature_set", "scaled"]
-    report = format_report(results, run_key).coalesce(1).sortWithinPartitions("style", *run_key)
+    report = format_report(results, RUN_KEY).coalesce(1).sortWithinPartitions("style", *RUN_KEY)
     report.write.csv(f"{output}/report", header=True)
     return results
 

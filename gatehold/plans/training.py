@@ -147,9 +147,14 @@ def _weights(spark: SparkSession, fitted: Sequence[FittedRun]) -> DataFrame:
 def _nodes(spark: SparkSession, fitted: Sequence[FittedRun]) -> DataFrame:
     rows = [
         (
-            *(fit.run.examples_name, node.tree_no, node.node_no),
+            fit.run.examples_name,
+            node.tree_no,
+            node.node_no,
             None if node.feature_no is None else fit.run.features[node.feature_no],
-            *(node.threshold, node.n_rows, node.n_late, node.node_class),
+            node.threshold,
+            node.n_rows,
+            node.n_late,
+            node.node_class,
         )
         for fit in fitted
         for node in fit.model.nodes

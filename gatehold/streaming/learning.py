@@ -39,8 +39,12 @@ def stream_score_flights(
     reports = valid_weather(weather, settings.airports, settings.strict)
     scored = score_linear(with_prior_weather(build_examples(flights, settings), reports), models)
     predictions = scored.selectExpr(
-        *("model_name", "record_id", "obs_id", "label"),
-        *[f"IF(obs_id IS NULL, NULL, {name}) AS {name}" for name in ("probability", "prediction")],
+        "model_name",
+        "record_id",
+        "obs_id",
+        "label",
+        "IF(obs_id IS NULL, NULL, probability) AS probability",
+        "IF(obs_id IS NULL, NULL, prediction) AS prediction",
     )
     return append_to_table(predictions, output, interval)
 

@@ -23,10 +23,9 @@ STRAY_DAYS = ["1900-01-01", "1907-01-31", "2006-12-31", "2009-01-01", "2099-12-3
 AIRPORTS = ["ORD", "ORD", "JFK", "JFK", "ATL", "DFW", "LAX", "SFO", "ord", "ORD ", "ÖRD"]
 DEP_TIMES = "0 5 99 530 600 +600 0600 630 631 1200 1730 2330 2359 2400 2430 4800 9999".split()
 DELAYS = ["-3", "-0", "0", "5", "14", "14.99", "15", "+15", " 15.00 ", "1.5e1", "30", "60.", "180"]
-JUNK = [
-    *(None, "", "NA", "NaN", "Infinity", "1e999", "12 min", "1,024", "9:50", "0x1p3", "15d", "."),
-    *(" 0", "0.00", "5\t", "-1", "0", "13", "31", "12345", "1234567890", "１２", 'a"b', "Year"),
-]
+JUNK = [None, "", "NA", "NaN", "Infinity", "1e999", "12 min", "1,024", "9:50", "0x1p3", "15d", "."]
+JUNK += [" 0", "0.00", "5\t", "-1", "0", "13", "31"]
+FLIGHT_JUNK = [*JUNK, "12345", "1234567890", "１２", 'a"b', "Year"]
 ARRIVAL_HOURS = [-30, 0, 6, 6, 6 + 1e-9, 23, 24, 24.5, 30, 30, 48, 100, 168, 174, 175, 198, 1500]
 
 
@@ -70,7 +69,8 @@ def _flights(rng: random.Random) -> list[dict]:
             cancellation_code=rng.choice(["", "B", "b", None]),
         )
         if rng.random() < 0.15:
-            row[rng.choice([*STUDY_FLIGHT_FIELDS, "carrier", "flight_num"])] = rng.choice(JUNK)
+            junk = rng.choice(FLIGHT_JUNK)
+            row[rng.choice([*STUDY_FLIGHT_FIELDS, "carrier", "flight_num"])] = junk
         if rows and rng.random() < 0.1:
             row = rng.choice(rows) | {"record_id": record_id, "received_at": row["received_at"]}
         rows.append(row)
@@ -82,6 +82,8 @@ def _flights(rng: random.Random) -> list[dict]:
         flight(9004, "2009-01-01", origin="ONLY IN 2009"),
         flight(9005, "2008-07-01", received="1970-01-01"),
         flight(9006, "2008-01-01", dep_delay="2e23", distance="0.0005"),
+        flight(9007, "2009-01-01", weather_delay="30", carrier_delay="NA", traffic_delay="-5"),
+        flight(9008, "2009-01-01", weather_delay=" 7.5", carrier_delay="12", traffic_delay="0"),
     ]
 
 
@@ -105,7 +107,7 @@ def _weather(rng: random.Random) -> list[dict]:
             when = date.fromisoformat(day)
             row["date_key"] = rng.choice([day, f"{when:%m/%d/%y}", "2/30/07", "1899-12-31", "DATE"])
         if rng.random() < 0.1:
-            row[rng.choice(STUDY_WEATHER_FIELDS)] = rng.choice(JUNK[:-5])
+            row[rng.choice(STUDY_WEATHER_FIELDS)] = rng.choice(JUNK)
         if rows and rng.random() < 0.1:
             row = rng.choice(rows) | {"obs_id": obs_id}
         rows.append(row)

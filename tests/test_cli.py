@@ -1,8 +1,10 @@
 """The command line, run in the tests' own session."""
 
+from pathlib import Path
+
 import pytest
 
-from gatehold.cli import main
+from gatehold.cli import main, stream_jobs, table_jobs
 from gatehold.sources.stored_table import StoredTable
 from gatehold.streaming.sinks import read_output
 from tests.support.tables import flight, frame, report, write_lines, write_tables
@@ -24,6 +26,11 @@ def test_list_describes_batch_and_streaming_jobs(capsys):
     assert {"compare_weather", "upsert_flights", "stream_weather_join"} <= described.keys()
 
 
+def test_every_job_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in table_jobs() | stream_jobs() if f"| `{name}` |" not in guide] == []
+
+
 def test_run_passes_the_settings_and_stores_the_result(spark, data_dir, tmp_path):
     options = f"--tables {data_dir} --output {tmp_path}/out --airports all --late-minutes 5"
     main(["run", "flight_examples", *options.split()])

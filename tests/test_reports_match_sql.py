@@ -73,6 +73,7 @@ EXPECTED = {
     delays.delay_threshold_sweep: delays_sql.DELAY_THRESHOLD_SWEEP,
     delays.delay_quantiles: delays_sql.DELAY_QUANTILES,
     delays.cancellations_by_weather: delays_sql.CANCELLATIONS_BY_WEATHER,
+    delays.delay_causes_by_weather: delays_sql.DELAY_CAUSES_BY_WEATHER,
     delays.route_weather_effect: delays_sql.ROUTE_WEATHER_EFFECT,
     delays.knock_on_chains: delays_sql.KNOCK_ON_CHAINS,
     profiles.late_rate_by_feature: profiles_sql.LATE_RATE_BY_FEATURE,
