@@ -1,4 +1,4 @@
-"""Stopping a job at the worst moment: after its files are written, before they are committed."""
+"""Failures on demand: a job that stops at the worst moment, and an executor that is lost."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from unittest import mock
 
+from pyspark.sql import SparkSession
+
 from gatehold.sources.folder import Folder
 
 
@@ -28,3 +30,16 @@ def stop_at_commit(number: int, after: bool = False) -> Iterator[None]:
 
     with mock.patch.object(Folder, "publish_text", publish_or_stop):
         yield
+
+
+def lose_some_shuffle_files(spark: SparkSession) -> int:
+    """Forget every other task's shuffle output, as if its executor had died. Returns how many."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    tracker, address = environment.mapOutputTracker(), environment.blockManager().blockManagerId()
+    shuffles = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(tracker.shuffleStatuses())
+    lost = 0
+    for status in spark._jvm.java.util.HashMap(shuffles).values():
+        for task in range(0, len(status.mapStatuses()), 2):
+            status.removeMapOutput(task, address)
+            lost += 1
+    return lost

@@ -12,10 +12,11 @@ from gatehold.models import store
 from gatehold.operators.features import in_years
 from gatehold.operators.lookup import BROADCAST_LIMIT_SETTING, lookup_join, measure_bytes
 from gatehold.operators.running import ordered_slices
-from gatehold.plans import evaluation, evaluation_sql, examples, experiments, training
+from gatehold.plans import delays, evaluation, evaluation_sql, examples, experiments, training
 from gatehold.sources.csv_files import read_flights
 from gatehold.sources.tables import read_table
 from tests.support.compare import assert_matches_sql, assert_same_rows, plan_of
+from tests.support.failures import lose_some_shuffle_files
 from tests.support.tables import flight, write_lines
 
 
@@ -83,6 +84,15 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, skewed):
         assert max(size for _, size in spread.groupBy("slice_no").count().collect()) < 30_000 / 5
 
 
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize("job", [delays.knock_on_chains, evaluation.accuracy_gain_bootstrap])
+def test_recomputed_tasks_fit_with_the_surviving_ones(spark, messy_dir, job):
+    result = job(spark, messy_dir)
+    before = result.collect()
+    assert lose_some_shuffle_files(spark) > 0
+    assert_same_rows(result.collect(), before, tolerance=0)
+
+
 def test_an_oversized_model_table_is_refused_not_fetched(spark, small_dir, monkeypatch):
     monkeypatch.setattr(store, "MAX_TREE_NODES", 1000)
     with pytest.raises(ValueError, match="more than 1,000 tree nodes"):
