@@ -37,8 +37,7 @@ def lookup_join(
     if condition:
         terms.append(f"({condition})")
 
-    limit = int(lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    if measure_bytes(lookup) <= limit:
+    if fits_broadcast(lookup):
         lookup = F.broadcast(lookup)
     else:
         rows = with_salt(rows, N_SALTS)
@@ -84,6 +83,17 @@ def with_every_salt(lookup: DataFrame, n_salts: int) -> DataFrame:
     return lookup.withColumn("lookup_salt", F.expr(f"explode(sequence(0, {n_salts - 1}))"))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a table measures no more than ``spark.gatehold.broadcastLimitBytes``."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    return measure_bytes(rows) <= limit
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """One side of a join on evenly spread keys: broadcast if it measures small, else shuffled."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows.hint("merge")
+
+
 def measure_bytes(rows: DataFrame) -> int:
     """The uncompressed size of a table, counted from its rows and not estimated from its files."""
     return rows.selectExpr(f"coalesce(sum({_row_bytes(rows.schema)}), 0)").collect()[0][0]
