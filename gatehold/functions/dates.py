@@ -56,6 +56,12 @@ def month_text(column: str) -> Column:
     return F.expr(f"substring(string(date({column})), 1, 7)")
 
 
+def is_on_days(column: str, days: Iterable[date]) -> Column:
+    """Whether a date is one of ``days``, in a form that lets a scan skip other days' files."""
+    listed = ", ".join(f"DATE'{day.isoformat()}'" for day in sorted(days))
+    return F.expr(f"{column} IN ({listed})") if listed else F.lit(False)
+
+
 def departure_hour(dep_time: str) -> Column:
     """The hour of an ``hhmm`` integer. Midnight written as 2400 is hour 24."""
     return F.expr(f"int({dep_time} DIV 100)")

@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatehold.functions.dates import month_text
+from gatehold.functions.dates import is_on_days, month_text
 from gatehold.operators.cleaning import invalid_rows, valid_rows
-from gatehold.operators.versions import latest_versions
+from gatehold.operators.lookup import broadcast_limit
+from gatehold.operators.versions import newer_versions
 from gatehold.runtime import scratch_folder
-from gatehold.sources.stored_table import StoredTable
+from gatehold.sources.stored_table import RETIRES, StoredTable
 from gatehold.sources.tables import write_table
 
+_BYTES_PER_HASH = 16
+
 
 def received_between(
     records: DataFrame, first: str | None = None, last: str | None = None
@@ -69,25 +71,37 @@ def upsert_monthly(
     to ``<output>/set_aside``. The latest ``received_at`` wins, then the highest ``record_id``, so
     neither the order nor the grouping of deliveries matters.
 
-    Each month of ``received_at`` is one commit, which rewrites only the months of the key column
-    ``day`` that it touches. A month is skipped if exactly its records have been applied before.
+    Each month of ``received_at`` is one commit, which is skipped if exactly its records have been
+    applied before. It reads only keys and versions of the stored rows, on its own values of the key
+    column ``day``, and rewrites none of them: it appends its winners, which retire the rows that
+    they beat. The table is compacted once a quarter of it is retired.
     """
-    spark, layout = records.sparkSession, check(records)
-    current = StoredTable(spark, f"{output}/current", valid_rows(layout).schema, day)
+    spark, layout, version = records.sparkSession, check(records), ["received_at", record_id]
+    schema = valid_rows(layout).schema
+    current = StoredTable(spark, f"{output}/current", schema, "received_at", identity=version)
     set_aside = StoredTable(spark, f"{output}/set_aside", layout.schema, "received_at")
+    if RETIRES not in current.read_with_retired([]).columns:
+        raise ValueError(f"{output}/current cannot retire rows; start over in a new folder")
     pending = pending_months(records, record_id, current)
     if not pending:
         return current.read()
 
     new = received_between(records, min(pending)).where(month_text("received_at").isin(*pending))
-    keep_latest = partial(latest_versions, key=key, version=["received_at", record_id])
+    key_hash = F.xxhash64(*key).alias("key_hash")
     with staged_by_month(check(new), "received_at") as staged:
         rejected = invalid_rows(staged).drop("delivery")
         set_aside.merge(rejected, list(pending), DataFrame.distinct, *pending.values())
 
         accepted = valid_rows(staged)
-        touched = dict(accepted.groupBy("delivery").agg(F.collect_set(current.month())).collect())
+        extents = accepted.groupBy("delivery").agg(F.count("*"), F.collect_set(day))
+        extent_of = {month: extent for month, *extent in extents.collect()}
         for month, batch in pending.items():
+            n_records, days = extent_of.get(month, (0, []))
             delivery = accepted.where(f"delivery = '{month}'").drop("delivery")
-            current.merge(delivery, touched.get(month, []), keep_latest, batch)
+            rivals = current.read_with_retired().where(is_on_days(day, days))
+            if n_records * _BYTES_PER_HASH <= broadcast_limit(spark):
+                wanted = F.broadcast(delivery.select(key_hash))
+                rivals = rivals.select(*key, *version, key_hash).join(wanted, "key_hash", "semi")
+            current.append(newer_versions(delivery, rivals, key, version, RETIRES), batch)
+    current.compact()
     return current.read()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -83,10 +83,13 @@ def with_every_salt(lookup: DataFrame, n_salts: int) -> DataFrame:
     return lookup.withColumn("lookup_salt", F.expr(f"explode(sequence(0, {n_salts - 1}))"))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether a table measures no more than ``spark.gatehold.broadcastLimitBytes``."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return measure_bytes(rows) <= limit
+    return measure_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

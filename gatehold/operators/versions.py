@@ -29,6 +29,33 @@ def earliest_versions(rows: DataFrame, key: Sequence[str], version: Sequence[str
     return _one_per_key(rows, key, version, "min")
 
 
+def newer_versions(
+    rows: DataFrame, known: DataFrame, key: Sequence[str], version: Sequence[str], beaten: str
+) -> DataFrame:
+    """For each key, the latest of ``rows``, if it is newer than every version in ``known``.
+
+    The added column ``beaten`` holds the latest known version, or null for a new key.
+    """
+    values = [name for name in rows.columns if name not in key and name not in version]
+    contenders = rows.selectExpr(*key, f"struct({', '.join([*version, *values])}) AS chosen")
+    holders = known.selectExpr(*key, f"struct({', '.join(version)}) AS {beaten}")
+    best = (
+        contenders.unionByName(holders, allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(F.expr("max(chosen) AS chosen"), F.expr(f"max({beaten}) AS {beaten}"))
+    )
+    own_version = f"struct({', '.join(f'chosen.{name}' for name in version)})"
+    winners = best.where(f"chosen IS NOT NULL AND ({beaten} IS NULL OR {own_version} > {beaten})")
+    columns = [name if name in key else f"chosen.{name}" for name in rows.columns]
+    return winners.selectExpr(*columns, beaten)
+
+
+def with_flight_key(flights: DataFrame) -> DataFrame:
+    """The records without a ``flight_key_fault``, by conditions that reach the scan."""
+    filled = " AND ".join(f"{name} != ''" for name in FLIGHT_KEY[1:])
+    return flights.where(f"{filled} AND flight_date IS NOT NULL")
+
+
 def flight_key_fault() -> Column:
     """Why a record cannot be told apart from other flights, or null if it has a full key."""
     blanks = {f"missing {name}": f"{name} IS NULL OR {name} = ''" for name in FLIGHT_KEY[1:]}

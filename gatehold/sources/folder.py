@@ -30,6 +30,9 @@ class Folder:
         names = (status.getPath().getName() for status in self.file_system.listStatus(self.path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def has(self, name: str) -> bool:
+        return self.file_system.exists(self.child(name))
+
     def read_text(self, name: str) -> str:
         with closing(self.file_system.open(self.child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()

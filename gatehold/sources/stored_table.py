@@ -1,36 +1,48 @@
 """A Parquet result table that changes in atomic, named batches.
 
-Each change writes new files under ``data/`` and then publishes one small record under
+Each change writes new files under ``data/`` and then publishes one small numbered record under
 ``commits/``. Readers follow the records only, so a job that stops halfway leaves the table as it
 was, and a restarted job can ask which batches are already in. No file is ever overwritten or
 removed. A table has one writer at a time.
+
+Neither opening nor reading slows down with a table's age. Every ``SNAPSHOT_INTERVAL``-th record
+repeats the whole state, and ``MERGE_FAN_IN`` small folders of a month are merged into a larger one.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, KeysView, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gatehold.functions.dates import month_text
+from gatehold.operators.lookup import broadcast_if_small
 from gatehold.sources.folder import Folder
 
+SNAPSHOT_INTERVAL = 20
+MERGE_FAN_IN = 32
+# In a table with an identity, the column in which a new row names the stored one that it retires.
+RETIRES = "retires"
+
 _PARTITION = "table_month"
 _UNDATED = "undated"
+_MAX_COMMITS = 10**10
 
 
 class StoredTable:
-    """The table at ``path``. If it is absent and ``schema`` is given, it is created.
-
-    A new table is divided by the calendar month of its column ``month_of``, if one is named. A
-    change then reads and rewrites only the months it touches.
-
-    Attributes:
-        batches: The names of all batches that have been committed.
+    """The table at ``path``. If it is absent and ``schema`` is given, it is created as follows.
+
+    Args:
+        month_of: The column by whose calendar month the table is divided, so that a change reads
+            and rewrites only the months it touches.
+        identity: Columns that tell all rows apart for ever. A row can then be replaced without
+            rewriting its file, by appending one that has them as a struct in ``RETIRES``.
+        n_remembered: How many of the latest batch names to keep, if older ones never come again.
     """
 
     def __init__(
@@ -39,32 +51,46 @@ class StoredTable:
         path: str,
         schema: StructType | str | None = None,
         month_of: str | None = None,
+        identity: Sequence[str] = (),
+        n_remembered: int | None = None,
     ) -> None:
         self._spark = spark
         self._path = path
         self._commits = Folder(spark, f"{path}/commits")
-        self._n_commits = 0
-        self._folders: dict[str, list[str]] = {}
-        self.batches: set[str] = set()
-        for name in self._commits.names():
-            self._apply(json.loads(self._commits.read_text(name)))
+        # Per month, its live versions, each with how many merges its rows have been through.
+        self._versions: dict[str, dict[str, int]] = {}
+        self._batches: dict[str, None] = {}
+        self._n_commits = self._read_log()
         if self._n_commits == 0:
             if schema is None:
                 raise FileNotFoundError(f"there is no table at {path}")
             struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self._commit({"schema": struct.jsonValue(), "month_of": month_of})
+            options = {"month_of": month_of, "identity": identity, "n_remembered": n_remembered}
+            self._commit({"schema": struct.jsonValue(), **options})
+
+    @property
+    def batches(self) -> KeysView[str]:
+        """The names of the batches that have been committed."""
+        return self._batches.keys()
 
     def read(self, months: Iterable[str] | None = None) -> DataFrame:
         """The committed rows of all or some months."""
-        months = self._folders if months is None else months
-        folders = [folder for month in months for folder in self._folders.get(month, [])]
-        return self._spark.read.schema(self._schema).parquet(*folders, recursiveFileLookup=True)
+        rows = self.read_with_retired(months)
+        if not self._identity:
+            return rows
+        marks = self.read_with_retired().where(f"{RETIRES} IS NOT NULL").select(f"{RETIRES}.*")
+        return rows.join(broadcast_if_small(marks), self._identity, "anti").select(self._names)
+
+    def read_with_retired(self, months: Iterable[str] | None = None) -> DataFrame:
+        """The rows as they are stored, which takes no join."""
+        months = self._versions if months is None else months
+        return self._scan((month, own) for month in months for own in self._versions.get(month, {}))
 
     def month(self) -> Column:
         """The month that a row is stored under, as text."""
-        if self._month_of is None:
+        if self._layout["month_of"] is None:
             return F.lit(_UNDATED)
-        return F.coalesce(month_text(self._month_of), F.lit(_UNDATED))
+        return F.coalesce(month_text(self._layout["month_of"]), F.lit(_UNDATED))
 
     def months_of(self, rows: DataFrame) -> list[str]:
         """The months that ``rows`` fall in. The calendar bounds their number."""
@@ -76,7 +102,7 @@ class StoredTable:
 
     def overwrite(self, rows: DataFrame, batch: str) -> None:
         """Make ``rows`` the whole table, unless ``batch`` is already in."""
-        self.replace(rows, list(self._folders), batch)
+        self.replace(rows, list(self._versions), batch)
 
     def merge(
         self,
@@ -98,18 +124,23 @@ class StoredTable:
         """In one commit, drop ``months`` and add ``rows``, unless ``batches`` are already in."""
         if not batches:
             raise ValueError("a change needs a batch name, or a retry could not be told from it")
-        if self.batches.issuperset(batches):
+        if self._identity and months and not self._versions.keys() <= set(months):
+            raise ValueError("dropping only some months would bring back the rows that they retire")
+        if self.batches >= set(batches):
             return
-        version = f"{self._n_commits:010d}-{uuid.uuid4().hex}"
-        written = Folder(self._spark, f"{self._path}/data/{version}")
-        divided = rows.selectExpr(*self._schema.names).withColumn(_PARTITION, self.month())
-        divided.write.partitionBy(_PARTITION).parquet(written.location)
-        added = [name.removeprefix(f"{_PARTITION}=") for name in written.names()]
-        self._commit({"batches": batches, "version": version, "dropped": months, "added": added})
+        for month in self._write(rows, {"batches": batches, "dropped": months}):
+            self._merge_small_folders(month)
+
+    def compact(self, max_retired_share: float = 0.25) -> None:
+        """Rewrite a table with an identity without its retired rows, if they exceed that share."""
+        counts = self.read_with_retired().agg(F.count("*"), F.count(RETIRES))
+        n_rows, n_retired = counts.collect()[0]
+        if n_retired > max_retired_share * n_rows:
+            self._write(self.read(), {"dropped": list(self._versions)})
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced months and abandoned writes, for the owner's retention job."""
-        live = {folder for folders in self._folders.values() for folder in folders}
+        live = {self._folder(month, own) for month, kept in self._versions.items() for own in kept}
         data = f"{self._path}/data"
         return [
             folder
@@ -120,18 +151,80 @@ class StoredTable:
             if (folder := f"{data}/{version}/{name}") not in live
         ]
 
+    def _folder(self, month: str, version: str) -> str:
+        return f"{self._path}/data/{version}/{_PARTITION}={month}"
+
+    def _scan(self, parts: Iterable[tuple[str, str]]) -> DataFrame:
+        folders = [self._folder(*part) for part in parts]
+        return self._spark.read.schema(self._schema).parquet(*folders, recursiveFileLookup=True)
+
+    def _write(self, rows: DataFrame, commit: dict) -> list[str]:
+        """Store ``rows`` as a new version, complete and publish ``commit``, and name the months."""
+        if self._identity and RETIRES not in rows.columns:
+            rows = rows.withColumn(RETIRES, F.lit(None).cast(self._schema[RETIRES].dataType))
+        version = f"{self._n_commits:010d}-{uuid.uuid4().hex}"
+        written = Folder(self._spark, f"{self._path}/data/{version}")
+        divided = rows.selectExpr(*self._schema.names).withColumn(_PARTITION, self.month())
+        divided.write.partitionBy(_PARTITION).parquet(written.location)
+        added = [name.removeprefix(f"{_PARTITION}=") for name in written.names()]
+        self._commit(commit | {"version": version, "added": added})
+        return added
+
+    def _merge_small_folders(self, month: str, level: int = 0) -> None:
+        """Only folders of one level are merged, so a row is rewritten a few times at most."""
+        peers = [version for version, own in self._versions[month].items() if own == level]
+        if len(peers) >= MERGE_FAN_IN:
+            rows = self._scan((month, version) for version in peers)
+            self._write(rows, {"merged": {month: peers}, "level": level + 1})
+            self._merge_small_folders(month, level + 1)
+
+    def _read_log(self) -> int:
+        """Apply the records since the last that has the whole state. Returns how many exist."""
+        if not self._commits.has(_record_name(0)):
+            return 0
+        n_commits = bisect_left(
+            range(_MAX_COMMITS), True, key=lambda n: not self._commits.has(_record_name(n))
+        )
+        recent: list[dict] = []
+        while not recent or "schema" not in recent[-1]:
+            name = _record_name(n_commits - 1 - len(recent))
+            recent.append(json.loads(self._commits.read_text(name)))
+        for commit in reversed(recent):
+            self._apply(commit)
+        return n_commits
+
     def _commit(self, commit: dict) -> None:
-        self._commits.publish_text(f"{self._n_commits:010d}.json", json.dumps(commit))
+        if self._n_commits and self._n_commits % SNAPSHOT_INTERVAL == 0:
+            commit |= self._layout | {"versions": self._versions, "known": list(self._batches)}
+        self._commits.publish_text(_record_name(self._n_commits), json.dumps(commit))
+        self._n_commits += 1
         self._apply(commit)
 
     def _apply(self, commit: dict) -> None:
-        self._n_commits += 1
         if "schema" in commit:
-            self._schema, self._month_of = StructType.fromJson(commit["schema"]), commit["month_of"]
-            return
-        for month in commit["dropped"]:
-            self._folders.pop(month, None)
-        for month in commit["added"]:
-            folder = f"{self._path}/data/{commit['version']}/{_PARTITION}={month}"
-            self._folders.setdefault(month, []).append(folder)
-        self.batches.update(commit["batches"])
+            self._restore(commit)
+        for month in commit.get("dropped", []):
+            self._versions.pop(month, None)
+        for month, merged in commit.get("merged", {}).items():
+            for version in merged:
+                del self._versions[month][version]
+        for month in commit.get("added", []):
+            self._versions.setdefault(month, {})[commit["version"]] = commit.get("level", 0)
+        self._batches |= dict.fromkeys(commit.get("batches", []))
+        if n_remembered := self._layout["n_remembered"]:
+            self._batches = dict.fromkeys(list(self._batches)[-n_remembered:])
+
+    def _restore(self, snapshot: dict) -> None:
+        options = ("schema", "month_of", "identity", "n_remembered")
+        self._layout = {name: snapshot.get(name) for name in options}
+        self._identity = list(snapshot.get("identity") or [])
+        self._schema = StructType.fromJson(snapshot["schema"])
+        self._names = list(self._schema.names)
+        if self._identity:
+            self._schema.add(RETIRES, StructType([self._schema[name] for name in self._identity]))
+        self._versions = snapshot.get("versions", {})
+        self._batches = dict.fromkeys(snapshot.get("known", []))
+
+
+def _record_name(number: int) -> str:
+    return f"{number:010d}.json"

@@ -50,6 +50,16 @@ def test_order_and_grouping_of_deliveries_do_not_matter(spark, tmp_path, output)
     assert_current(spark, table, output)
 
 
+def test_late_corrections_rewrite_no_stored_row(spark, tmp_path, output):
+    flights = [flight(n) for n in range(20)]
+    flights += [flight(n, received=f"2007-0{n - 18}-01", flight_num="0") for n in (20, 21, 22)]
+    table = incremental.upsert_flights(spark, write_tables(tmp_path, flights=flights), output)
+    assert_same_rows(table.select("record_id"), zip([*range(1, 20), 22]))
+    ever_written = spark.read.parquet(f"{output}/current/data", recursiveFileLookup=True)
+    assert ever_written.count() == len(flights)
+    assert len(StoredTable(spark, f"{output}/current").batches) == 4
+
+
 def test_an_invalid_revision_never_replaces_a_report(spark, tmp_path, output):
     weather = [
         report(1),

@@ -2,9 +2,12 @@
 
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
+from gatehold.sources import stored_table
+from gatehold.sources.folder import Folder
 from gatehold.sources.stored_table import StoredTable
 from gatehold.sources.tables import local_table
 from tests.support.compare import assert_same_rows
@@ -56,3 +59,31 @@ def test_a_writer_that_has_fallen_behind_cannot_commit(spark, table, tmp_path):
     StoredTable(spark, str(tmp_path), SCHEMA, month_of="day").append(table.read(), "theirs")
     with pytest.raises(FileExistsError):
         table.append(table.read(), "mine")
+
+
+def test_an_old_table_has_few_folders_and_opens_from_few_records(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "SNAPSHOT_INTERVAL", 4)
+    monkeypatch.setattr(stored_table, "MERGE_FAN_IN", 3)
+    for n in range(10):
+        table = StoredTable(spark, str(tmp_path), SCHEMA, month_of="day", n_remembered=5)
+        table.append(local_table(spark, [(JANUARY, n)], SCHEMA), f"batch-{n}")
+    spy = mock.patch.object(Folder, "read_text", autospec=True, side_effect=Folder.read_text)
+    with spy as read:
+        reopened = StoredTable(spark, str(tmp_path))
+    assert read.call_count <= 4 < len(list((tmp_path / "commits").glob("*.json")))
+    assert list(reopened.batches) == [f"batch-{n}" for n in range(5, 10)]
+    assert_same_rows(reopened.read(), [(JANUARY, n) for n in range(10)])
+    assert len({Path(file).parent for file in reopened.read().inputFiles()}) == 2
+
+
+def test_retired_rows_are_hidden_and_compacted_away(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), SCHEMA, month_of="day", identity=["n"])
+    table.append(local_table(spark, [(JANUARY, 1), (JANUARY, 2), (None, 3)], SCHEMA), "first")
+    correction = local_table(spark, [(FEBRUARY, 4, (1,))], f"{SCHEMA}, retires struct<n: int>")
+    table.append(correction, "second")
+    with pytest.raises(ValueError, match="bring back"):
+        table.replace(table.read(), ["2007-02"], "third")
+    for share, n_stored in ((0.25, 4), (0.2, 3)):
+        table.compact(share)
+        assert table.read_with_retired().count() == n_stored
+        assert_same_rows(StoredTable(spark, str(tmp_path)).read().select("n"), [(2,), (3,), (4,)])
