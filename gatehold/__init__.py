@@ -1,5 +1,5 @@
 """Gatehold: study and predict flight departure delays from flight and weather records on Spark."""
 
-from gatehold.settings import Settings
+from gatehold.settings import ModelSettings, Settings
 
-__all__ = ["Settings"]
+__all__ = ["ModelSettings", "Settings"]

@@ -2,11 +2,25 @@
 
 from __future__ import annotations
 
+import math
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The 95% point of the chi-square distribution with one degree of freedom.
 CHI_SQUARE_CRITICAL = 3.841
+# Squares of values up to 2 to this power can be summed over any table without overflow.
+SAFE_EXPONENT = 460
+
+
+def safe_unit(peak: float) -> float:
+    """What to divide values of up to ``peak`` by before squaring them: 1 for all but the absurd.
+
+    It is a power of two, which rounds nothing, and no larger than needed, so that the squares of
+    ordinary values beside the peak do not vanish.
+    """
+    return 2.0 ** max(math.frexp(min(abs(peak), sys.float_info.max))[1] - SAFE_EXPONENT, 0)
 
 
 def sigmoid(margin: Column) -> Column:
@@ -21,7 +35,20 @@ def log_loss(margin: str, label: str) -> Column:
 
 def sample_std(column: str) -> Column:
     """Aggregate: the sample standard deviation, exactly 0 unless there are two different values."""
-    return F.expr(f"IF(min({column}) < max({column}), stddev_samp({column}), 0D)")
+    values, unit = F.col(column), safe_unit(math.inf)
+    is_safe = F.greatest(-F.min(values), F.max(values)) < 2.0**SAFE_EXPONENT
+    std = F.when(is_safe, F.stddev_samp(values)).otherwise(F.stddev_samp(values / unit) * unit)
+    return F.when(F.min(values) < F.max(values), std).otherwise(0.0)
+
+
+def root_mean_square(values: Column, weights: Column) -> Column:
+    """Aggregate: the root of the weighted mean square, over the rows whose weight is not null."""
+
+    def in_units_of(unit: float) -> Column:
+        return F.sqrt(F.sum(weights * F.pow(values / unit, 2)) / F.sum(weights)) * unit
+
+    plain = in_units_of(1.0)
+    return F.when(plain < math.inf, plain).otherwise(in_units_of(safe_unit(math.inf)))
 
 
 def band_start(column: str, width: float) -> Column:

@@ -45,15 +45,16 @@ def walk_trees(
 
 def sum_derivatives(
     batches: Iterator[pa.RecordBatch],
-    fits_by_segment: Mapping[Hashable, Sequence[tuple[int, list[int], np.ndarray]]],
+    fits_by_segment: Mapping[Hashable, Sequence[tuple[int, list[int], np.ndarray, np.ndarray]]],
     target_margin: float,
     softness: float,
 ) -> Iterator[pa.RecordBatch]:
     """One partition's share of the sums that many linear models need for a Newton step.
 
     The batches hold segment, label, copies and then the inputs. A fit is the first of its output
-    slots, the inputs it uses and its weights. The result has a ``(slot, total)`` row for each of
-    the fit's sums: row count, loss, the inputs' squared peaks, gradient and Hessian.
+    slots, the inputs it uses, its weights and the inputs' units. The result has a ``(slot, total)``
+    row for each of the fit's sums: row count, loss and the roots of the inputs' peaks, and then in
+    those units their squared peaks, the gradient and the Hessian.
     """
     totals: dict[int, np.ndarray] = {}
     for batch in batches:
@@ -63,9 +64,10 @@ def sum_derivatives(
         blocks = np.split(matrix, np.cumsum(np.bincount(codes))[:-1], axis=1)
         for segment, block in zip(segments.dictionary.to_pylist(), blocks):
             copies, signed = block[1], block[2:] * (2 * block[0] - 1)
-            for slot, inputs, weights in fits_by_segment.get(segment, ()):
-                sums = _derivatives(signed[inputs], copies, weights, target_margin, softness)
-                totals[slot] = totals.get(slot, 0) + sums
+            for slot, inputs, *fit in fits_by_segment.get(segment, ()):
+                with np.errstate(over="ignore", invalid="ignore"):
+                    sums = _derivatives(signed[inputs], copies, *fit, target_margin, softness)
+                    totals[slot] = totals.get(slot, 0) + sums
     if totals:
         slots = [slot + np.arange(len(sums)) for slot, sums in totals.items()]
         yield pa.record_batch(
@@ -74,7 +76,12 @@ def sum_derivatives(
 
 
 def _derivatives(
-    signed: np.ndarray, copies: np.ndarray, weights: np.ndarray, target: float, softness: float
+    signed: np.ndarray,
+    copies: np.ndarray,
+    weights: np.ndarray,
+    units: np.ndarray,
+    target: float,
+    softness: float,
 ) -> np.ndarray:
     shortfall = (target - weights @ signed) / softness
     tail = np.exp(-np.abs(shortfall))
@@ -84,7 +91,8 @@ def _derivatives(
     tail[shortfall < -_SAFE_LEAD] = 0
     slope = np.where(shortfall > 0, 1, tail) / (1 + tail)
     curvature = tail / (1 + tail) ** 2 / softness
-    gradient = -(signed @ (copies * slope))
-    hessian = (signed * (copies * curvature)) @ signed.T
-    peaks = np.abs(signed).max(axis=1) ** 2
-    return np.concatenate([[copies.sum(), copies @ loss], peaks, gradient, hessian.ravel()])
+    scaled, peaks = signed / units[:, None], np.abs(signed).max(axis=1)
+    gradient = -(scaled @ (copies * slope))
+    hessian = (scaled * (copies * curvature)) @ scaled.T
+    sizes = [[copies.sum(), copies @ loss], np.sqrt(peaks), (peaks / units) ** 2]
+    return np.concatenate([*sizes, gradient, hessian.ravel()])

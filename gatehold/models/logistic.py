@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 
+from gatehold.functions.statistics import safe_unit
 from gatehold.models.linear import LinearModel
 from gatehold.models.newton import INTERCEPT, Problem, fit_one
 from gatehold.models.training_set import TrainingSet
@@ -15,14 +16,19 @@ def fit_logistic(training: TrainingSet, fit_intercept: bool = False) -> LinearMo
 
     L-BFGS can stall next to an extreme outlier, and MLlib ignores a constant feature even where it
     would do an intercept's work. So the pass that measures the loss also checks that it is the
-    least, and takes Newton steps if it is not.
+    least, and takes Newton steps if it is not. They do all the work where a value is so large that
+    MLlib's variances would overflow.
     """
-    trainer = LogisticRegression(family="binomial", fitIntercept=fit_intercept, weightCol="copies")
-    fitted = trainer.fit(assemble_features(training.rows, training.features, as_vector=True))
+    inputs = (*training.features, INTERCEPT) if fit_intercept else training.features
+    start = None
+    if safe_unit(training.peak) == 1:
+        trainer = LogisticRegression(
+            family="binomial", fitIntercept=fit_intercept, weightCol="copies"
+        )
+        fitted = trainer.fit(assemble_features(training.rows, training.features, as_vector=True))
+        start = (*fitted.coefficients.toArray(), fitted.intercept)[: len(inputs)]
 
-    weights = tuple(fitted.coefficients.toArray())
+    best = fit_one(training.rows, Problem(inputs, start=start))
     if not fit_intercept:
-        return fit_one(training.rows, Problem(training.features, start=weights))
-    problem = Problem((*training.features, INTERCEPT), start=(*weights, fitted.intercept))
-    best = fit_one(training.rows, problem)
+        return best
     return LinearModel(training.features, best.weights[:-1], best.weights[-1], best.loss)

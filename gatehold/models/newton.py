@@ -9,7 +9,6 @@ that its rows belong to, Spark adds up those sums, and each model takes one Newt
 from __future__ import annotations
 
 import math
-import warnings
 from collections.abc import Collection, Hashable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -19,12 +18,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gatehold.functions.statistics import safe_unit
 from gatehold.models import kernels
 from gatehold.models.linear import LinearModel
 
 # The constant input whose weight is a model's intercept.
 INTERCEPT = "1D"
-MAX_PASSES = 100
+MAX_PASSES = 300
 _LEAP = 6.0
 # A change of the loss that floating-point sums can no longer resolve.
 _NOISE = 1e-15
@@ -32,6 +32,10 @@ _NOISE = 1e-15
 Key = TypeVar("Key")
 
 
+class NotConverged(RuntimeError):
+    """A fit has used up its passes without reaching its tolerance."""
+
+
 @dataclass(frozen=True)
 class Objective:
     """The mean of ``softness * ln(1 + exp(shortfall / softness))``, plus an L2 penalty.
@@ -71,7 +75,8 @@ def fit_together(
     """Minimise ``objective`` for every problem. Problems without rows are left out of the result.
 
     ``rows`` need ``label`` and ``copies`` and should be cached. ``segment`` is SQL for the
-    non-null value that assigns a row to problems.
+    non-null value that assigns a row to problems. Raises ``NotConverged`` rather than return an
+    unfinished fit.
     """
     inputs = sorted({name for problem in problems.values() for name in problem.inputs})
     table = rows.selectExpr(
@@ -89,7 +94,7 @@ def fit_together(
             fit.advance(sums)
         active = [fit for fit in active if not fit.done]
     if active:
-        warnings.warn(f"{len(active)} fits did not converge in {MAX_PASSES} passes", stacklevel=2)
+        raise NotConverged(f"{len(active)} fits did not converge in {MAX_PASSES} passes")
     return {key: fit.model() for key, fit in fits.items() if fit.loss < math.inf}
 
 
@@ -106,7 +111,8 @@ class _Fit:
         self.problem = problem
         self.objective = objective
         self.inputs = [all_inputs.index(name) for name in problem.inputs]
-        self.n_sums = 2 + (2 + size) * size
+        self.n_sums = 2 + (3 + size) * size
+        self.units = np.ones(size)
         self.best = np.array(problem.start or [0.0] * size)
         self.step, self.step_length = np.zeros(size), 1.0
         self.loss = self.promised_gain = math.inf
@@ -122,6 +128,12 @@ class _Fit:
         if n_rows == 0:
             self.done = True
             return
+        units = np.array([safe_unit(root * root) for root in vectors[0].tolist()])
+        if (units > self.units).any():
+            # The sums may have overflowed, so the next pass repeats this one in larger units.
+            self.units = units
+            return
+        squared_peaks, gradient, hessian = vectors[1], vectors[2] / n_rows, vectors[3:] / n_rows
         weights, penalty, tolerance = self.trial, self.objective.penalty, self.objective.tolerance
         loss = total_loss / n_rows + penalty / 2 * weights @ weights
         if not loss < self.loss:
@@ -129,9 +141,9 @@ class _Fit:
             self.done = self.promised_gain * self.step_length < _NOISE
             return
 
-        gradient = vectors[1] / n_rows + penalty * weights
-        self.step = _solve(vectors[2:] / n_rows + penalty * np.eye(len(weights)), gradient)
-        gain = gradient @ self.step / 2
+        gradient = gradient + penalty * weights / self.units
+        step_in_units = _solve(hessian + penalty * np.diag(self.units**-2), gradient)
+        self.step, gain = step_in_units / self.units, gradient @ step_in_units / 2
         # Rows that can be separated lose only a factor e of their loss per step: leap ahead.
         creeping = self.step_length == 1 and gain < 1e-3 and 0.3 < gain / self.promised_gain < 0.45
         self.step_length = _LEAP if creeping else 1.0
@@ -139,7 +151,7 @@ class _Fit:
 
         # One outlier can dominate the Hessian and hide what the other rows have to gain, so a
         # small promise is believed only if the step hardly moves any row's margin.
-        largest_move = np.abs(self.step) @ np.sqrt(vectors[0])
+        largest_move = np.abs(step_in_units) @ np.sqrt(squared_peaks)
         self.done = (gain < tolerance and largest_move < 0.5) or gain < _NOISE or loss < tolerance
 
     def model(self) -> LinearModel:
@@ -151,7 +163,7 @@ def _sum_over_rows(table: DataFrame, fits: list[_Fit], objective: Objective) ->
     fits_by_segment: dict[Hashable, list] = {}
     for fit, end in zip(fits, ends, strict=True):
         for segment in fit.problem.segments:
-            entry = (end - fit.n_sums, fit.inputs, fit.trial)
+            entry = (end - fit.n_sums, fit.inputs, fit.trial, fit.units)
             fits_by_segment.setdefault(segment, []).append(entry)
     per_partition = partial(
         kernels.sum_derivatives,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,21 +17,14 @@ from gatehold.models.svm import fit_svm, fit_svm_converged
 from gatehold.models.training_set import TrainingSet, count_flight_examples
 from gatehold.models.trees import fit_decision_tree, fit_random_forest
 from gatehold.operators.metrics import METRICS, confusion_by_model, with_ratios, with_test_size
-from gatehold.operators.scaling import fit_scaler_on_counts
+from gatehold.operators.scaling import Scaler, fit_scaler_on_counts
 from gatehold.operators.weather import join_weather
 from gatehold.runtime import cached, cut_lineage, map_concurrently
+from gatehold.settings import DEFAULTS, ModelSettings
 
 Trainer = Callable[[TrainingSet], Model]
 FeatureSets = Mapping[str, DataFrame]
 
-TRAINERS: Mapping[str, Trainer] = {
-    "logistic": fit_logistic,
-    "svm": fit_svm,
-    "svm_converged": fit_svm_converged,
-    "tree": fit_decision_tree,
-    "forest": fit_random_forest,
-}
-
 
 @dataclass(frozen=True)
 class Run:
@@ -43,6 +36,10 @@ class Run:
     def examples_name(self) -> str:
         return f"{self.feature_set}_scaled" if self.scaled else self.feature_set
 
+    @property
+    def name(self) -> str:
+        return f"{self.model}_{self.examples_name}"
+
     @property
     def features(self) -> tuple[str, ...]:
         return FEATURE_SETS[self.feature_set]
@@ -69,6 +66,7 @@ class FittedRun:
     run: Run
     model: Model
     n_train: int
+    scaler: Scaler | None = None
 
 
 def counted_feature_sets(
@@ -93,13 +91,10 @@ def restrict(sets: FeatureSets, condition: str) -> dict[str, DataFrame]:
 
 
 def fit_runs(
-    train: FeatureSets, runs: Sequence[Run], trainers: Mapping[str, Trainer] = TRAINERS
+    train: FeatureSets, runs: Sequence[Run], models: ModelSettings = DEFAULTS.models
 ) -> list[FittedRun]:
-    """Train the runs side by side on cached rows. Runs without training rows are left out.
-
-    To change a model's settings, pass a trainer like ``partial(fit_decision_tree, max_depth=6)``.
-    """
-    spark = next(iter(train.values())).sparkSession
+    """Train the runs side by side on cached rows. Runs without training rows are left out."""
+    spark, trainers = next(iter(train.values())).sparkSession, _trainers(models)
     names = sorted({run.feature_set for run in runs})
     with ExitStack() as caches:
         rows = {name: caches.enter_context(cached(train[name])) for name in names}
@@ -130,10 +125,36 @@ def compare_runs(
     train: FeatureSets,
     test: FeatureSets,
     runs: Sequence[Run] = STUDY_RUNS,
-    trainers: Mapping[str, Trainer] = TRAINERS,
+    models: ModelSettings = DEFAULTS.models,
 ) -> DataFrame:
     """Train every run on ``train`` and evaluate it on ``test``, which no model or scaler sees."""
-    return evaluate_runs(test, fit_runs(train, runs, trainers))
+    return evaluate_runs(test, fit_runs(train, runs, models))
+
+
+def _trainers(models: ModelSettings) -> dict[str, Trainer]:
+    return {
+        "logistic": fit_logistic,
+        "svm": partial(
+            fit_svm,
+            max_steps=models.svm_steps,
+            penalty=models.svm_penalty,
+            step_size=models.svm_step_size,
+        ),
+        "svm_converged": partial(fit_svm_converged, penalty=models.svm_penalty),
+        "tree": partial(
+            fit_decision_tree,
+            max_depth=models.tree_depth,
+            max_bins=models.tree_bins,
+            n_bundles=models.tree_bundles,
+        ),
+        "forest": partial(
+            fit_random_forest,
+            n_trees=models.forest_trees,
+            max_depth=models.forest_depth,
+            max_bins=models.forest_bins,
+            n_bundles=models.tree_bundles,
+        ),
+    }
 
 
 def _fit_run(run: Run, training: TrainingSet, trainer: Trainer) -> FittedRun:
@@ -141,4 +162,4 @@ def _fit_run(run: Run, training: TrainingSet, trainer: Trainer) -> FittedRun:
         return FittedRun(run, trainer(training), training.n_rows)
     scaler = fit_scaler_on_counts(training.rows, training.features)
     model = replace(trainer(training.scaled(scaler)), inputs=scaler.expressions())
-    return FittedRun(run, model, training.n_rows)
+    return FittedRun(run, model, training.n_rows, scaler)

@@ -6,20 +6,22 @@ import math
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehold.columns import ALL_FEATURES
 from gatehold.models.linear import LinearModel
 from gatehold.models.trees import Node, TreeModel
-from gatehold.operators.parts import collect_bounded, in_parts
+from gatehold.operators.parts import collect_bounded, each_part, in_parts
+from gatehold.runtime import cut_lineage
 from gatehold.sources.stored_table import StoredTable
 from gatehold.sources.tables import SCHEMAS, local_table, read_table
 
 Model = LinearModel | TreeModel
 
-# Models are sent to every task, so the size of their tables is checked before they are loaded.
+# Models are sent to every task, so jobs work through larger tables in parts of at most this size.
 MAX_LINEAR_MODELS = 1_000
 MAX_TREE_NODES = 1_000_000
 
@@ -37,6 +39,10 @@ class ModelStore:
     linear_models: DataFrame
     tree_nodes: DataFrame
 
+    @classmethod
+    def empty(cls, spark: SparkSession) -> ModelStore:
+        return cls(*(local_table(spark, [], SCHEMAS[name]) for name in _TABLES))
+
     @classmethod
     def in_tables(cls, spark: SparkSession, data_dir: str) -> ModelStore:
         """The models among the input tables."""
@@ -76,12 +82,28 @@ class ModelStore:
         models = [*self.linear().items(), *self.trees().items()]
         return {(kind_of(model), name): model for name, model in models}
 
+    def where(self, condition: Column) -> ModelStore:
+        """The models whose ``model_name`` meets a condition."""
+        return ModelStore(self.linear_models.where(condition), self.tree_nodes.where(condition))
+
     def apply(self, job: Callable[[ModelStore], DataFrame]) -> DataFrame:
         """The rows of a job that treats each model on its own, however many models there are."""
-        tables = (self.linear_models, self.tree_nodes)
-        return in_parts(
-            lambda part: job(ModelStore(*(table.where(part) for table in tables))), "model_name"
-        )
+        return in_parts(lambda part: job(self.where(part)), "model_name")
+
+    def apply_to_pairs(
+        self, load: Callable[[ModelStore], dict], job: Callable[[dict], DataFrame]
+    ) -> DataFrame:
+        """The rows of a job that gives one per ``model_a`` and ``model_b``, however many there are.
+
+        If ``load`` cannot take all models at once, the job runs on every two parts of them.
+        """
+        results, earlier = [], []
+        for part, models in each_part(lambda part: load(self.where(part)), "model_name"):
+            if part is None:
+                return job(models)
+            results += [cut_lineage(job(load(self.where(other)) | models)) for other in earlier]
+            earlier.append(part)
+        return reduce(DataFrame.unionByName, results).dropDuplicates(["model_a", "model_b"])
 
     def names(self) -> DataFrame:
         """``kind`` and ``model_name`` of every stored model, usable or not."""
@@ -117,4 +139,4 @@ class ModelStore:
 
 def _replace_models(table: DataFrame, rows: list[tuple], schema: str) -> DataFrame:
     others = table.where(~F.col("model_name").isin(sorted({row[0] for row in rows})))
-    return others.unionByName(local_table(table.sparkSession, rows, schema))
+    return others.unionByName(local_table(table.sparkSession, rows, schema).coalesce(1))

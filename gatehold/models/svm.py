@@ -6,7 +6,6 @@ Both trainers aim at the mean hinge loss plus ``penalty / 2`` times the squared
 from __future__ import annotations
 
 import math
-import warnings
 from dataclasses import replace
 
 import numpy as np
@@ -15,8 +14,9 @@ from pyspark.sql import functions as F
 
 from gatehold.functions.numbers import double_literal
 from gatehold.models.linear import LinearModel
-from gatehold.models.newton import Objective, Problem, fit_one
+from gatehold.models.newton import NotConverged, Objective, Problem, fit_one
 from gatehold.models.training_set import TrainingSet
+from gatehold.settings import ModelSettings
 
 _SIGN = "(2 * label - 1)"
 _SOFTNESS_STAGES = tuple(0.3 / 5**stage for stage in range(10))
@@ -24,9 +24,9 @@ _SOFTNESS_STAGES = tuple(0.3 / 5**stage for stage in range(10))
 
 def fit_svm(
     training: TrainingSet,
-    max_steps: int = 100,
-    penalty: float = 1.0,
-    step_size: float = 1.0,
+    max_steps: int = ModelSettings.svm_steps,
+    penalty: float = ModelSettings.svm_penalty,
+    step_size: float = ModelSettings.svm_step_size,
     tolerance: float = 1e-3,
 ) -> LinearModel:
     """Take full-batch subgradient steps of length ``step_size / sqrt(step)``, starting from zero.
@@ -43,14 +43,14 @@ def fit_svm(
         rate = step_size / math.sqrt(step)
         pull = _sum_inside_margin(training, classes, weights) / training.n_rows
         previous, weights = weights, (1 - rate * penalty) * weights + rate * pull
-        moved = np.linalg.norm(weights - previous)
-        if step > 1 and moved < tolerance * max(1, np.linalg.norm(weights)):
+        moved = math.hypot(*(weights - previous))
+        if step > 1 and moved < tolerance * max(1, math.hypot(*weights)):
             break
     return LinearModel(training.features, tuple(weights.tolist()), n_steps=step)
 
 
 def fit_svm_converged(
-    training: TrainingSet, penalty: float = 1.0, tolerance: float = 3e-3
+    training: TrainingSet, penalty: float = ModelSettings.svm_penalty, tolerance: float = 3e-3
 ) -> LinearModel:
     """Find weights whose objective, the model's ``loss``, is within ``tolerance`` of the minimum.
 
@@ -66,8 +66,7 @@ def fit_svm_converged(
         model = replace(model, loss=hinge + penalty / 2 * math.hypot(*model.weights) ** 2)
         if gap + smoothed.tolerance <= tolerance * model.loss:
             return model
-    warnings.warn("the support vector fit did not reach its tolerance", stacklevel=2)
-    return model
+    raise NotConverged("the support vector fit did not reach its tolerance")
 
 
 def _per_feature(training: TrainingSet, aggregate: str) -> str:

@@ -19,7 +19,6 @@ from gatehold.functions.dates import date_key
 from gatehold.operators.features import copies_of
 from gatehold.operators.scaling import Scaler
 
-N_BUNDLES = 1_000_000
 _BUNDLES_PER_PIECE = 1024
 # Small sets are cut finely enough to use some cores; large ones by what suits a task.
 _FEW_PARTITIONS, _MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 16, 25_000, 250_000
@@ -38,34 +37,39 @@ def count_flight_examples(examples: DataFrame, keep: Sequence[str]) -> DataFrame
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """``n_rows`` examples, as ``n_different`` rows of ``features``, ``label`` and ``copies``."""
+    """``n_rows`` examples, as ``n_different`` rows of ``features``, ``label`` and ``copies``.
+
+    ``peak`` is the largest magnitude of any feature.
+    """
 
     rows: DataFrame
     features: tuple[str, ...]
     n_rows: int
     n_different: int
+    peak: float
 
     @classmethod
     def of(cls, examples: DataFrame, features: Sequence[str]) -> TrainingSet:
         """Wrap counted or plain examples. A fit reads them many times, so cache them first."""
         rows = examples.selectExpr(*features, "label", f"{copies_of(examples)} AS copies")
-        sizes = rows.selectExpr("coalesce(sum(copies), 0)", "count(*)").collect()[0]
+        peak = f"greatest(0D, {', '.join(f'max(abs({name}))' for name in features)})"
+        sizes = rows.selectExpr("coalesce(sum(copies), 0)", "count(*)", peak).collect()[0]
         return cls(rows, tuple(features), *sizes)
 
     def scaled(self, scaler: Scaler) -> TrainingSet:
         return replace(self, rows=scaler.transform(self.rows))
 
-    def in_bundles(self, n_bundles: int = N_BUNDLES) -> DataFrame:
+    def in_bundles(self, n_bundles: int | None) -> DataFrame:
         """The examples as rows of similar weight, in an order that depends on nothing but them.
 
         MLlib's trees sample rows by position, for split candidates and for the bootstrap. The fixed
         order makes a seeded fit repeatable across file layouts, cluster sizes and task retries.
 
-        Up to ``n_bundles`` examples, each has a row of its own. Beyond that, equal examples share
-        rows whose ``copies`` are at most one part in ``n_bundles``. Every example still counts, but
-        the cost of a fit stops growing.
+        Up to ``n_bundles`` examples, and always for ``None``, each has a row of its own. Beyond
+        that, equal examples share rows whose ``copies`` are at most one part in ``n_bundles``.
+        Every example still counts, but the cost of a fit stops growing.
         """
-        size = max(math.ceil(self.n_rows / n_bundles), 1)
+        size = max(math.ceil(self.n_rows / n_bundles), 1) if n_bundles else 1
         # A heavily copied example crosses the shuffle in pieces, and so reaches all partitions.
         piece = size * _BUNDLES_PER_PIECE
         pieces = self.rows.withColumn("start", F.expr(f"explode(sequence(0, copies - 1, {piece}))"))

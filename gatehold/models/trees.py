@@ -23,6 +23,7 @@ from gatehold.models.kernels import as_matrix, walk_trees
 from gatehold.models.training_set import TrainingSet
 from gatehold.operators.features import assemble_features
 from gatehold.runtime import scratch_folder
+from gatehold.settings import ModelSettings
 
 # A smaller gain is rounding noise, not a split that separates anything.
 _MIN_GAIN = 1e-14
@@ -124,18 +125,32 @@ class TreeModel:
 
 
 def fit_decision_tree(
-    training: TrainingSet, max_depth: int = 10, max_bins: int = 100, seed: int = 0
+    training: TrainingSet,
+    max_depth: int = ModelSettings.tree_depth,
+    max_bins: int = ModelSettings.tree_bins,
+    seed: int = 0,
+    n_bundles: int | None = ModelSettings.tree_bundles,
 ) -> TreeModel:
-    """Grow one Gini tree on continuous features."""
-    return _grow(DecisionTreeClassifier(maxDepth=max_depth, maxBins=max_bins, seed=seed), training)
+    """Grow one Gini tree on continuous features. For ``n_bundles``, see ``ModelSettings``."""
+    tree = DecisionTreeClassifier(maxDepth=max_depth, maxBins=max_bins, seed=seed)
+    return _grow(tree, training, n_bundles)
 
 
 def fit_random_forest(
-    training: TrainingSet, n_trees: int = 10, max_depth: int = 4, max_bins: int = 32, seed: int = 42
+    training: TrainingSet,
+    n_trees: int = ModelSettings.forest_trees,
+    max_depth: int = ModelSettings.forest_depth,
+    max_bins: int = ModelSettings.forest_bins,
+    seed: int = 42,
+    n_bundles: int | None = ModelSettings.tree_bundles,
 ) -> TreeModel:
-    """Grow Gini trees on bootstrap resamples. A split sees the square root of the feature count."""
+    """Grow Gini trees on bootstrap resamples. A split sees the square root of the feature count.
+
+    With more than ``n_bundles`` examples, a resample draws bundles of equal ones. With ``None``
+    it draws single examples at every size.
+    """
     forest = RandomForestClassifier(numTrees=n_trees, featureSubsetStrategy="auto", seed=seed)
-    return _grow(forest.setParams(maxDepth=max_depth, maxBins=max_bins), training)
+    return _grow(forest.setParams(maxDepth=max_depth, maxBins=max_bins), training, n_bundles)
 
 
 def from_mllib(
@@ -156,9 +171,11 @@ def from_mllib(
 
 
 def _grow(
-    estimator: DecisionTreeClassifier | RandomForestClassifier, training: TrainingSet
+    estimator: DecisionTreeClassifier | RandomForestClassifier,
+    training: TrainingSet,
+    n_bundles: int | None,
 ) -> TreeModel:
-    vectors = assemble_features(training.in_bundles(), training.features, as_vector=True)
+    vectors = assemble_features(training.in_bundles(n_bundles), training.features, as_vector=True)
     estimator.setParams(impurity="gini", minInfoGain=_MIN_GAIN, weightCol="copies")
     return from_mllib(vectors.sparkSession, estimator.fit(vectors), training.features)
 

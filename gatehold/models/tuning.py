@@ -11,6 +11,7 @@ from gatehold.models.training_set import TrainingSet
 from gatehold.models.trees import TreeModel, fit_decision_tree, fit_random_forest
 from gatehold.operators.metrics import confusion_by_model, with_ratios
 from gatehold.runtime import cached, map_concurrently
+from gatehold.settings import DEFAULTS, ModelSettings
 from gatehold.sources.tables import local_table
 
 
@@ -19,10 +20,12 @@ class Candidate(NamedTuple):
     n_trees: int
     max_depth: int
 
-    def fit(self, training: TrainingSet) -> TreeModel:
+    def fit(self, training: TrainingSet, models: ModelSettings) -> TreeModel:
         if self.model == "tree":
-            return fit_decision_tree(training, self.max_depth)
-        return fit_random_forest(training, self.n_trees, self.max_depth)
+            sizes = (self.max_depth, models.tree_bins)
+            return fit_decision_tree(training, *sizes, n_bundles=models.tree_bundles)
+        sizes = (self.n_trees, self.max_depth, models.forest_bins)
+        return fit_random_forest(training, *sizes, n_bundles=models.tree_bundles)
 
 
 CANDIDATES = (
@@ -43,6 +46,7 @@ def tune_trees(
     test: DataFrame,
     features: Sequence[str],
     candidates: Sequence[Candidate] = CANDIDATES,
+    models: ModelSettings = DEFAULTS.models,
 ) -> DataFrame:
     """Rank candidates on the validation part of ``known``; refit the best on all of it and test it.
 
@@ -56,9 +60,10 @@ def tune_trees(
         n_train, n_valid = training.n_rows, everything.n_rows - training.n_rows
         if not (n_train and n_valid):
             return local_table(spark, [], _RESULT_SCHEMA)
-        accuracy = _accuracies(known.where(is_validation), _fit_nested(training, candidates))
+        fitted = _fit_nested(training, candidates, models)
+        accuracy = _accuracies(known.where(is_validation), fitted)
         best = min(candidates, key=lambda one: (-accuracy[one], one.n_trees, one.max_depth))
-        tested = _accuracies(test, {best: best.fit(everything)})
+        tested = _accuracies(test, {best: best.fit(everything, models)})
     rows = [
         (*one, n_train, n_valid, accuracy[one], one == best, tested.get(one)) for one in candidates
     ]
@@ -66,13 +71,13 @@ def tune_trees(
 
 
 def _fit_nested(
-    training: TrainingSet, candidates: Sequence[Candidate]
+    training: TrainingSet, candidates: Sequence[Candidate], settings: ModelSettings
 ) -> dict[Candidate, TreeModel]:
     """Grow only the largest tree and the largest forest, and cut the other candidates from them."""
 
     def fit_largest(model: str) -> TreeModel:
         _, n_trees, depths = zip(*[one for one in candidates if one.model == model])
-        return Candidate(model, max(n_trees), max(depths)).fit(training)
+        return Candidate(model, max(n_trees), max(depths)).fit(training, settings)
 
     models = sorted({one.model for one in candidates})
     largest = dict(zip(models, map_concurrently(training.rows.sparkSession, fit_largest, models)))

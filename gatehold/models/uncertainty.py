@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatehold.models.linear import LinearModel
-from gatehold.operators.moments import gram_matrix
+from gatehold.operators.moments import gram_matrix, in_safe_units
 
 
 def clustered_errors(
@@ -21,12 +21,13 @@ def clustered_errors(
     the data cannot determine, such as that of a constant feature, gets ``None``.
     """
     scored = counted.withColumn("p", model.probability())
-    information = gram_matrix(scored, model.inputs, weight="copies * p * (1 - p)")
+    inputs, units = in_safe_units(counted, model.inputs)
+    information = gram_matrix(scored, inputs, weight="copies * p * (1 - p)")
     names = [f"score_{number}" for number in range(len(model.inputs))]
     scores = scored.groupBy(*cluster).agg(
         *[
             F.expr(f"sum(copies * (label - p) * {value}) AS {name}")
-            for name, value in zip(names, model.inputs, strict=True)
+            for name, value in zip(names, inputs, strict=True)
         ]
     )
     spread = gram_matrix(scores, names)
@@ -35,6 +36,6 @@ def clustered_errors(
     scale[scale == 0] = 1
     information, spread = (matrix / np.outer(scale, scale) for matrix in (information, spread))
     inverse = np.linalg.pinv(information, rcond=1e-12, hermitian=True)
-    errors = np.sqrt(np.diag(inverse @ spread @ inverse).clip(min=0)) / scale
+    errors = np.sqrt(np.diag(inverse @ spread @ inverse).clip(min=0)) / scale / units
     determined = np.isclose(np.diag(inverse @ information), 1)
     return [float(error) if known else None for error, known in zip(errors, determined)]

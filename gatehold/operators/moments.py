@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from gatehold.functions.numbers import double_literal
+from gatehold.functions.statistics import safe_unit
 
 
 def gram_matrix(rows: DataFrame, values: Sequence[str], weight: str = "1D") -> np.ndarray:
@@ -19,6 +20,13 @@ def gram_matrix(rows: DataFrame, values: Sequence[str], weight: str = "1D") -> n
     return matrix
 
 
+def in_safe_units(rows: DataFrame, values: Sequence[str]) -> tuple[list[str], np.ndarray]:
+    """SQL for ``values`` in units in which their products cannot overflow, and those units."""
+    peaks = rows.selectExpr(*[f"coalesce(max(abs({value})), 0D)" for value in values]).collect()[0]
+    units = np.array([safe_unit(peak) for peak in peaks])
+    return [f"({value} / {double_literal(unit)})" for value, unit in zip(values, units)], units
+
+
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> tuple[int, np.ndarray]:
     """The number of rows and Pearson's coefficients, which are NaN for a constant column.
 
@@ -30,6 +38,8 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> tuple[int, np
         *[f"{name} - {double_literal(value)} AS {name}" for name, value in zip(columns, origin)]
     )
     gram = gram_matrix(shifted, ["1D", *columns])
+    if not np.abs(gram).max() < 1e280:
+        gram = gram_matrix(shifted, ["1D", *in_safe_units(shifted, columns)[0]])
     n_rows, sums, products = gram[0, 0], gram[0, 1:], gram[1:, 1:]
     with np.errstate(divide="ignore", invalid="ignore"):
         spread = products - np.outer(sums, sums) / n_rows

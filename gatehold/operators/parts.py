@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import reduce
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -11,6 +13,8 @@ from gatehold.runtime import cut_lineage
 
 _MAX_HALVINGS = 24
 
+T = TypeVar("T")
+
 
 class TooManyRows(ValueError):
     """A table is too large to load and to send to every task."""
@@ -24,21 +28,33 @@ def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> list[Row]:
     return fetched
 
 
-def in_parts(job: Callable[[Column], DataFrame], key: str) -> DataFrame:
-    """The whole result of a job that treats each ``key`` on its own but loads something per key.
+def each_part(load: Callable[[Column], T], key: str) -> Iterator[tuple[Column | None, T]]:
+    """What ``load`` gives for as few parts of the values of ``key`` as it can cope with.
 
-    ``job`` gets a condition that selects its keys: at first all of them, and if that raises
-    ``TooManyRows``, each half in turn. A finished half is checkpointed, which frees what it loaded.
+    ``load`` gets a condition that selects its keys: at first all of them, and if that raises
+    ``TooManyRows``, each half in turn. A result comes with its condition, or ``None`` for all keys.
     """
 
-    def run(part: Column, n_halvings: int) -> DataFrame:
+    def visit(part: Column, n_halvings: int) -> Iterator[tuple[Column | None, T]]:
         try:
-            return job(part)
+            loaded = load(part)
         except TooManyRows:
             if n_halvings == _MAX_HALVINGS:
                 raise
+        else:
+            yield part if n_halvings else None, loaded
+            return
         side = F.expr(f"bit_get(xxhash64({key}), {n_halvings})")
-        first, second = (cut_lineage(run(part & (side == bit), n_halvings + 1)) for bit in (0, 1))
-        return first.unionByName(second)
+        for bit in (0, 1):
+            yield from visit(part & (side == bit), n_halvings + 1)
+
+    return visit(F.lit(True), 0)
+
 
-    return run(F.lit(True), 0)
+def in_parts(job: Callable[[Column], DataFrame], key: str) -> DataFrame:
+    """The whole result of a job that treats each ``key`` on its own but loads something per key.
+
+    If it takes several parts, each is checkpointed when finished, which frees what it loaded.
+    """
+    results = [rows if part is None else cut_lineage(rows) for part, rows in each_part(job, key)]
+    return reduce(DataFrame.unionByName, results)

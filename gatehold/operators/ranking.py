@@ -1,7 +1,7 @@
 """Evaluating scores rather than yes-or-no answers: ranking, cut-offs and calibration.
 
 The input has one row per example and ``model_name``, with ``label``, ``margin`` and
-``probability``.
+``probability``. A row with ``copies`` stands for that many examples.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gatehold.operators.features import copies_of
 from gatehold.operators.metrics import confusion_counts, with_ratios
 from gatehold.operators.running import running_totals
 
@@ -16,7 +17,8 @@ from gatehold.operators.running import running_totals
 def ranking_quality(scored: DataFrame) -> DataFrame:
     """Each model's exact area under the ROC curve and average precision, without binning."""
     histogram = scored.groupBy("model_name", "margin").agg(
-        F.expr("count_if(label = 1) AS late"), F.expr("count_if(label = 0) AS on_time")
+        F.expr(f"sum(IF(label = 1, {copies_of(scored)}, 0L)) AS late"),
+        F.expr(f"sum(IF(label = 0, {copies_of(scored)}, 0L)) AS on_time"),
     )
     ranked = running_totals(histogram, ["model_name"], "margin", ["late", "on_time"])
     pairs_won = "late * (running_on_time - on_time / 2)"
@@ -39,7 +41,8 @@ def threshold_curve(scored: DataFrame) -> DataFrame:
     """
     nearest = "int(rint(probability * 100))"
     last_exceeded = F.expr(f"{nearest} - IF(probability > {nearest} / 100, 0, 1) AS last_exceeded")
-    counted = scored.groupBy("model_name", "label", last_exceeded).agg(F.expr("count(*) AS copies"))
+    copies = F.expr(f"sum({copies_of(scored)}) AS copies")
+    counted = scored.groupBy("model_name", "label", last_exceeded).agg(copies)
     warned = counted.withColumn("cutoff_percent", F.expr("explode(sequence(1, 99))")).withColumn(
         "prediction", F.expr("double(cutoff_percent <= last_exceeded)")
     )
@@ -49,10 +52,11 @@ def threshold_curve(scored: DataFrame) -> DataFrame:
 def calibration(scored: DataFrame) -> DataFrame:
     """Predicted against observed late rates, in ten bands of probability numbered 0 to 9."""
     band = F.expr("int(least(floor(probability * 10), 9)) AS band")
+    copies = copies_of(scored)
     return scored.groupBy("model_name", band).agg(
-        F.expr("count(*) AS n_rows"),
-        F.expr("count_if(label = 1) AS n_late"),
-        F.expr("avg(label) AS late_rate"),
-        F.expr("avg(probability) AS mean_probability"),
-        F.expr("avg((probability - label) * (probability - label)) AS brier_score"),
+        F.expr(f"sum({copies}) AS n_rows"),
+        F.expr(f"sum(IF(label = 1, {copies}, 0L)) AS n_late"),
+        F.expr(f"sum({copies} * label) / sum({copies}) AS late_rate"),
+        F.expr(f"sum({copies} * probability) / sum({copies}) AS mean_probability"),
+        F.expr(f"sum({copies} * pow(probability - label, 2)) / sum({copies}) AS brier_score"),
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gatehold.functions.numbers import double_literal
 from gatehold.functions.shapes import stack_rows
-from gatehold.functions.statistics import sample_std
+from gatehold.functions.statistics import safe_unit, sample_std
 
 _STATISTICS_SCHEMA = (
     "feature string, feature_no int, n_rows bigint,"
@@ -75,8 +75,12 @@ def fit_scaler_on_counts(train: DataFrame, features: Sequence[str]) -> Scaler:
     means = np.clip(sums / n_rows, lows, highs)
     centres = np.clip(means.round(), lows, highs)
 
-    gaps = [f"({name} - {double_literal(centre)})" for name, centre in zip(features, centres)]
+    units = np.array([safe_unit(peak) for peak in np.maximum(-lows, highs)])
+    gaps = [
+        f"(({name} - {double_literal(centre)}) / {double_literal(unit)})"
+        for name, centre, unit in zip(features, centres, units, strict=True)
+    ]
     squares = train.selectExpr(*[f"sum(copies * {gap} * {gap})" for gap in gaps]).collect()[0]
-    variances = (np.array(squares) - n_rows * (means - centres) ** 2) / max(n_rows - 1, 1)
-    stds = np.sqrt(variances.clip(min=0))
+    variances = (np.array(squares) - n_rows * ((means - centres) / units) ** 2) / max(n_rows - 1, 1)
+    stds = np.sqrt(variances.clip(min=0)) * units
     return Scaler(tuple(features), tuple(means.tolist()), tuple(stds.tolist()))

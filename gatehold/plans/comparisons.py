@@ -31,7 +31,7 @@ from gatehold.settings import DEFAULTS, Settings
 
 def compare_models(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Sizes, confusion counts and ratios on the test year for all eleven runs of the study."""
-    return compare_runs(*_train_and_test(spark, data_dir, settings), STUDY_RUNS)
+    return compare_runs(*_train_and_test(spark, data_dir, settings), STUDY_RUNS, settings.models)
 
 
 def compare_weather(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -41,7 +41,8 @@ def compare_weather(spark: SparkSession, data_dir: str, settings: Settings = DEF
     join loses and repeats flights, so the two are scored on slightly different rows; ``n_test``
     shows by how much.
     """
-    results = compare_runs(*_train_and_test(spark, data_dir, settings), WEATHER_RUNS)
+    train, test = _train_and_test(spark, data_dir, settings)
+    results = compare_runs(train, test, WEATHER_RUNS, settings.models)
     return _with_accuracy_gain(results, treated="feature_set = 'weather'")
 
 
@@ -54,8 +55,8 @@ def compare_weather_matched(
     ``only_flight`` and ``only_weather`` count the test rows that just one of the two gets right.
     """
     train, test = (sets["weather"] for sets in _train_and_test(spark, data_dir, settings))
-    fitted = fit_runs(dict.fromkeys(FEATURE_SETS, train), WEATHER_RUNS)
-    tests = mcnemar_tests(test, {_model_name(fit): fit.model.prediction() for fit in fitted})
+    fitted = fit_runs(dict.fromkeys(FEATURE_SETS, train), WEATHER_RUNS, settings.models)
+    tests = mcnemar_tests(test, {fit.run.name: fit.model.prediction() for fit in fitted})
     return tests.where("model_b = replace(model_a, '_flight', '_weather')").selectExpr(
         "replace(model_a, '_flight', '') AS model",
         "both_right + only_a + only_b + both_wrong AS n_test",
@@ -76,7 +77,8 @@ def compare_scaling(spark: SparkSession, data_dir: str, settings: Settings = DEF
     once the features are centred, none of them can stand in for the missing intercept.
     """
     train, test = _train_and_test(spark, data_dir, settings, with_weather=False)
-    return _with_accuracy_gain(compare_runs(train, test, SCALING_RUNS), treated="scaled")
+    results = compare_runs(train, test, SCALING_RUNS, settings.models)
+    return _with_accuracy_gain(results, treated="scaled")
 
 
 def publish_models(
@@ -89,9 +91,9 @@ def publish_models(
     predictions that differ from the trained model's and must be 0.
     """
     train, test = _train_and_test(spark, data_dir, settings)
-    fitted = fit_runs(train, WEATHER_RUNS)
+    fitted = fit_runs(train, WEATHER_RUNS, settings.models)
     stored = ModelStore.in_tables(spark, data_dir)
-    merged = stored.merged_with({_model_name(fit): fit.model for fit in fitted})
+    merged = stored.merged_with({fit.run.name: fit.model for fit in fitted})
     published = merged.publish(output or new_folder(spark, "models"))
 
     key = ["kind", "model_name"]
@@ -121,20 +123,16 @@ def _with_accuracy_gain(results: DataFrame, treated: str) -> DataFrame:
     return results.withColumn("accuracy_gain", gain)
 
 
-def _model_name(fit: FittedRun) -> str:
-    return f"{fit.run.model}_{fit.run.feature_set}"
-
-
 def _check_reloaded(
     test: FeatureSets, fitted: Sequence[FittedRun], published: ModelStore
 ) -> DataFrame:
-    stored = published.all()
+    stored = published.where(F.col("model_name").isin([fit.run.name for fit in fitted])).all()
 
     def count_where(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("copies"))), F.lit(0))
 
     def check(fit: FittedRun) -> tuple:
-        key = (kind_of(fit.model), _model_name(fit))
+        key = (kind_of(fit.model), fit.run.name)
         reloaded, n_test = stored[key].prediction(), count_where(F.lit(True))
         accuracy = F.try_divide(count_where(reloaded == F.col("label")), n_test)
         return (*key, n_test, count_where(reloaded != fit.model.prediction()), accuracy)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,31 +87,48 @@ def metrics_by_segment(
 
 
 def ranking_quality(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """How well each linear classifier ranks late flights first: ROC AUC and average precision."""
-    return ranking.ranking_quality(score_linear_models(spark, data_dir, settings))
+    """How well each linear classifier ranks late flights first: ROC AUC and average precision.
+
+    Flights are ranked by the weighted sum alone. The intercept moves all margins alike, and adding
+    it could only round different ones into a tie.
+    """
+    examples = _read_counted(spark, data_dir, settings)
+
+    def rank(part: ModelStore) -> DataFrame:
+        models = {name: replace(model, intercept=0.0) for name, model in part.linear().items()}
+        return ranking.ranking_quality(scoring.score_linear(examples, models))
+
+    return ModelStore.in_tables(spark, data_dir).apply(rank)
 
 
 def decision_threshold_curve(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each linear classifier's precision and recall at every probability cut-off, in percent."""
-    return ranking.threshold_curve(score_linear_models(spark, data_dir, settings))
+    examples = _read_counted(spark, data_dir, settings)
+    return ModelStore.in_tables(spark, data_dir).apply(
+        lambda part: ranking.threshold_curve(scoring.score_linear(examples, part.linear()))
+    )
 
 
 def calibration_table(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Whether each linear classifier's probabilities match the late rates that are observed."""
-    return ranking.calibration(score_linear_models(spark, data_dir, settings))
+    examples = _read_counted(spark, data_dir, settings)
+    return ModelStore.in_tables(spark, data_dir).apply(
+        lambda part: ranking.calibration(scoring.score_linear(examples, part.linear()))
+    )
 
 
 def paired_model_test(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """McNemar's test for every pair of stored classifiers, which are named ``<kind>:<name>``."""
-    models = ModelStore.in_tables(spark, data_dir).all()
-    predictions = {f"{kind}:{name}": model.prediction() for (kind, name), model in models.items()}
-    return paired.mcnemar_tests(_read_counted(spark, data_dir, settings), predictions)
+    return ModelStore.in_tables(spark, data_dir).apply_to_pairs(
+        lambda part: {":".join(key): model.prediction() for key, model in part.all().items()},
+        partial(paired.mcnemar_tests, _read_counted(spark, data_dir, settings)),
+    )
 
 
 def accuracy_gain_bootstrap(
@@ -120,10 +139,11 @@ def accuracy_gain_bootstrap(
     The flights of one airport and day share their weather and so are not independent. They are
     resampled as a block; resampling single flights would understate the uncertainty.
     """
-    models = ModelStore.in_tables(spark, data_dir).linear()
-    predictions = {name: model.prediction() for name, model in models.items()}
     examples = read_joined(spark, data_dir, settings)
-    return paired.bootstrap_gains(examples, predictions, block=["origin", "date_key"])
+    return ModelStore.in_tables(spark, data_dir).apply_to_pairs(
+        lambda part: {name: model.prediction() for name, model in part.linear().items()},
+        partial(paired.bootstrap_gains, examples, block=["origin", "date_key"]),
+    )
 
 
 def _read_counted(

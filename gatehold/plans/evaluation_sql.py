@@ -22,7 +22,8 @@ def linear_scores(examples: str) -> str:
     """Each row of ``examples`` once per usable linear model, with that model's verdict."""
     products = f"[coalesce(model.weights[i], 0) * [{ALL_FEATURES}][i] FOR i IN range(1, 12)]"
     return f"""
-        SELECT *, model.model_name, model.intercept + list_sum({products}) AS margin,
+        SELECT *, model.model_name, list_sum({products}) AS weighted_sum,
+            model.intercept + weighted_sum AS margin,
             1 / (1 + exp(-margin)) AS probability, (margin > 0)::DOUBLE AS prediction
         FROM (SELECT *, unnest((SELECT list(m) FROM ({_USABLE_LINEAR_MODELS}) m)) AS model
               FROM ({examples}))"""
@@ -116,10 +117,10 @@ METRICS_BY_SEGMENT = f"""
 RANKING_QUALITY = f"""
     WITH ranked AS (
         SELECT model_name, label,
-            rank() OVER upwards + (count(*) OVER (PARTITION BY model_name, margin) - 1) / 2
+            rank() OVER upwards + (count(*) OVER (PARTITION BY model_name, weighted_sum) - 1) / 2
                 AS mid_rank,
-            avg(label) OVER (PARTITION BY model_name ORDER BY margin DESC) AS late_share
-        FROM ({_LINEAR_SCORES}) WINDOW upwards AS (PARTITION BY model_name ORDER BY margin))
+            avg(label) OVER (PARTITION BY model_name ORDER BY weighted_sum DESC) AS late_share
+        FROM ({_LINEAR_SCORES}) WINDOW upwards AS (PARTITION BY model_name ORDER BY weighted_sum))
     SELECT model_name, count(*) FILTER (label = 1) AS n_late,
         count(*) FILTER (label = 0) AS n_on_time,
         (sum(mid_rank * label) - n_late * (n_late + 1) / 2) / nullif(n_late * n_on_time, 0)

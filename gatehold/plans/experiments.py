@@ -25,8 +25,9 @@ from gatehold.runtime import cached, cut_lineage
 from gatehold.settings import DEFAULTS, Settings
 from gatehold.sources.tables import local_table
 
-# More than the world has airports. The models of an experiment are sent to every task.
+# The models of an experiment are sent to every task, so more airports are taken in parts.
 MAX_SEGMENTS = 50_000
+MAX_FOLDS = 100
 
 _FOLD_COLUMNS = ("n_train", "n_test", "n_late", "train_loss", *METRICS)
 
@@ -106,13 +107,17 @@ def airport_holdout(spark: SparkSession, data_dir: str, settings: Settings = DEF
     """
     years = [settings.train_year, settings.test_year]
     examples = read_counted_sets(spark, data_dir, settings, years)["weather"]
-    train, test = (in_years(examples, year) for year in years)
-    airports = settings.airports
-    if airports is None:
-        origins = collect_bounded(examples.select("origin").distinct(), MAX_SEGMENTS, "airports")
-        airports = [row.origin for row in origins]
-    folds = {airport: set(airports) - {airport} for airport in airports}
-    results = _cross_validate(train, test, "origin", "string", folds, FEATURE_SETS)
+
+    def hold_out(part: Column) -> DataFrame:
+        origins = examples.where(part).select("origin").distinct()
+        airports = {row.origin for row in collect_bounded(origins, MAX_FOLDS, "airports")}
+        # No airport has an empty code, so that can stand for all airports of the other parts.
+        marked = examples.withColumn("segment", F.when(part, F.col("origin")).otherwise(""))
+        folds = {airport: airports - {airport} | {""} for airport in sorted(airports)}
+        train, test = (in_years(marked, year) for year in years)
+        return _cross_validate(train, test, "segment", "string", folds, FEATURE_SETS)
+
+    results = in_parts(hold_out, key="origin")
     return results.selectExpr("fold AS held_out", "variant AS feature_set", *_FOLD_COLUMNS)
 
 
@@ -187,8 +192,8 @@ def _cross_validate(
 ) -> DataFrame:
     """Fit and test one model per ``fold`` and ``variant`` of features.
 
-    ``segment`` is SQL that groups the rows. ``folds`` maps each segment of ``test`` to the segments
-    of ``train`` that its models learn from. A fold without training or test rows is left out.
+    ``segment`` is SQL that puts the rows into a few groups. ``folds`` maps each segment of ``test``
+    to those of ``train`` that its models learn from. A fold that lacks either rows is left out.
     """
     problems = {
         (fold, variant): Problem(features, segments)
@@ -196,8 +201,7 @@ def _cross_validate(
         for variant, features in variants.items()
     }
     with cached(train):
-        totals = train.groupBy(F.expr(segment)).agg(F.sum("copies"))
-        sizes = dict(collect_bounded(totals, MAX_SEGMENTS, "segments"))
+        sizes = dict(train.groupBy(F.expr(segment)).agg(F.sum("copies")).collect())
         models = fit_together(train, problems, segment)
     trained = local_table(
         train.sparkSession,

@@ -36,7 +36,7 @@ def fit_logistic(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 
 def fit_svm(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The weights of linear support vector classifiers after up to 100 subgradient steps."""
+    """The weights of linear support vector classifiers after their subgradient steps."""
     weights = _weights(spark, _train(spark, data_dir, settings, _three_runs("svm")))
     return weights.select(*_WEIGHT_COLUMNS, "n_steps")
 
@@ -52,14 +52,14 @@ def fit_svm_converged(
 def fit_decision_tree(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The nodes of Gini trees of depth 10 with 100 bins, with the training rows that reach each."""
+    """The nodes of Gini trees, by default of depth 10, with the training rows that reach each."""
     return _nodes(spark, _train(spark, data_dir, settings, _three_runs("tree"))).drop("tree_no")
 
 
 def fit_random_forest(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The nodes of the unscaled forests: ten Gini trees of depth 4 with 32 bins."""
+    """The nodes of the unscaled forests, by default ten Gini trees of depth 4 with 32 bins."""
     nodes = _nodes(spark, _train(spark, data_dir, settings, _unscaled_runs("forest")))
     return nodes.drop("n_rows", "n_late")
 
@@ -95,7 +95,7 @@ def forest_feature_importance(
 ) -> DataFrame:
     """How much the ``weather`` forest of ``fit_random_forest`` relies on each of its features."""
     train = read_counted_sets(spark, data_dir, settings, [settings.train_year])
-    fitted = fit_runs(train, [Run("forest", "weather")])
+    fitted = fit_runs(train, [Run("forest", "weather")], settings.models)
     forest = fitted[0].model if fitted else TreeModel(ALL_FEATURES, ())
     is_weather = F.col("feature").isin(*WEATHER_MEASURES).alias("is_weather")
     importance = feature_importance(forest, train["weather"])
@@ -117,6 +117,7 @@ def tune_tree_models(
         F.col("flight_month") > LAST_TUNING_MONTH,
         in_years(examples, settings.test_year),
         ALL_FEATURES,
+        models=settings.models,
     )
 
 
@@ -131,7 +132,8 @@ def _three_runs(model: str) -> list[Run]:
 def _train(
     spark: SparkSession, data_dir: str, settings: Settings, runs: Sequence[Run]
 ) -> list[FittedRun]:
-    return fit_runs(read_counted_sets(spark, data_dir, settings, [settings.train_year]), runs)
+    train = read_counted_sets(spark, data_dir, settings, [settings.train_year])
+    return fit_runs(train, runs, settings.models)
 
 
 def _weights(spark: SparkSession, fitted: Sequence[FittedRun]) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 from datetime import date
 
 # The five large airports whose departures are studied by default.
@@ -20,6 +21,42 @@ HOLIDAYS = tuple(
 )
 
 
+@dataclass(frozen=True)
+class ModelSettings:
+    """How the classifiers are trained.
+
+    Attributes:
+        svm_steps: The most subgradient steps of a support vector classifier.
+        svm_penalty: Its penalty on half the sum of the squared weights.
+        svm_step_size: The length of its first step.
+        tree_depth: The greatest depth of a decision tree.
+        tree_bins: Into how many bins its candidate thresholds cut a feature.
+        forest_trees: The number of trees of a random forest.
+        forest_depth: The greatest depth of each.
+        forest_bins: Into how many bins their candidate thresholds cut a feature.
+        tree_bundles: Trees of all kinds learn from one row per example up to this many examples.
+            Beyond it, equal examples are bundled into weighted rows, none of which holds more than
+            one part in this many. Every example still counts, but a forest's resamples and the
+            sample of thresholds then draw whole bundles. ``None`` never bundles.
+    """
+
+    svm_steps: int = 100
+    svm_penalty: float = 1.0
+    svm_step_size: float = 1.0
+    tree_depth: int = 10
+    tree_bins: int = 100
+    forest_trees: int = 10
+    forest_depth: int = 4
+    forest_bins: int = 32
+    tree_bundles: int | None = 1_000_000
+
+    def __post_init__(self) -> None:
+        least = {"tree_bins": 2, "forest_bins": 2, "forest_trees": 1, "tree_bundles": 1}
+        for name, value in asdict(self).items():
+            if value is not None and value < least.get(name, 0):
+                raise ValueError(f"{name} must be at least {least.get(name, 0)}")
+
+
 @dataclass(frozen=True)
 class Settings:
     """What to study and how to treat bad input.
@@ -31,6 +68,7 @@ class Settings:
         train_year: The year that models and scalers learn from.
         test_year: The year that models are tested on.
         strict: Fail on the first invalid record instead of leaving it out.
+        models: How the classifiers are trained.
     """
 
     airports: tuple[str, ...] | None = STUDY_AIRPORTS
@@ -39,10 +77,23 @@ class Settings:
     train_year: int = 2007
     test_year: int = 2008
     strict: bool = False
+    models: ModelSettings = ModelSettings()
 
     def __post_init__(self) -> None:
         if self.train_year == self.test_year:
             raise ValueError("the training year and the test year must differ")
 
+    def to_json(self) -> str:
+        return json.dumps(asdict(self), default=date.isoformat, indent=2)
+
+    @classmethod
+    def from_json(cls, text: str) -> Settings:
+        fields = json.loads(text)
+        airports = fields["airports"]
+        fields["airports"] = None if airports is None else tuple(airports)
+        fields["holidays"] = tuple(map(date.fromisoformat, fields["holidays"]))
+        fields["models"] = ModelSettings(**fields["models"])
+        return cls(**fields)
+
 
 DEFAULTS = Settings()

@@ -11,6 +11,7 @@ from pyspark.mllib.regression import LabeledPoint
 from pyspark.sql import functions as F
 from pytest import approx
 
+from gatehold.models import newton, svm
 from gatehold.models.logistic import fit_logistic
 from gatehold.models.newton import Problem, fit_together
 from gatehold.models.svm import fit_svm, fit_svm_converged
@@ -101,7 +102,7 @@ def test_fitting_together_copes_with_separable_dependent_and_absent_data(spark):
 def test_a_heavily_copied_example_is_spread_over_all_partitions(spark):
     rows = [(1.0, 1.0, 1.0, 3_000_001), (2.0, 2.0, 0.0, 4096), (3.0, 3.0, 0.0, 1)]
     training = TrainingSet.of(local_table(spark, rows, f"{SCHEMA}, copies bigint"), FEATURES)
-    bundles = training.in_bundles()
+    bundles = training.in_bundles(1_000_000)
     assert_same_rows(count_copies(bundles, FEATURES), rows)
     shares = bundles.groupBy(F.spark_partition_id()).agg(F.sum("copies"), F.max("copies"))
     for _, n_rows, heaviest in shares.collect():
@@ -146,3 +147,29 @@ def test_a_forest_of_one_class_predicts_that_class(spark):
     forest = fit_random_forest(training)
     assert forest.n_trees == 10
     assert training.rows.select(forest.late_votes()).distinct().collect() == [(0,)]
+
+
+def test_a_forest_on_bundles_is_as_accurate_as_a_greedy_tree(spark, samples):
+    train = samples["weather"].train
+    rows = spark.createDataFrame(train.rows[[*train.features, "label"]])
+    training = TrainingSet.of(rows.withColumn("copies", F.lit(1000).cast("long")), train.features)
+    forest = fit_random_forest(training, n_bundles=10_000)
+    accuracy = rows.select(F.avg((forest.prediction() == F.col("label")).cast("int"))).first()[0]
+    assert accuracy >= brute_force.greedy_tree_accuracy(train, train, 4) - 0.03
+    assert training.in_bundles(10_000).count() < 20_000
+
+
+def test_bundling_can_be_turned_off(spark):
+    rows = local_table(spark, [(1.0, 2.0, 1.0, 1_200_000)], f"{SCHEMA}, copies bigint")
+    training = TrainingSet.of(rows, FEATURES)
+    assert training.in_bundles(None).agg(F.count("*"), F.max("copies")).first() == (1_200_000, 1)
+
+
+def test_an_unfinished_fit_is_an_error(spark, monkeypatch):
+    training, _ = prepare(spark, [(1.0, 2.0, 1.0)] * 3 + [(2.0, 1.0, 0.0), (1.0, 2.0, 0.0)])
+    monkeypatch.setattr(svm, "_SOFTNESS_STAGES", (0.3,))
+    with pytest.raises(newton.NotConverged):
+        fit_svm_converged(training)
+    monkeypatch.setattr(newton, "MAX_PASSES", 2)
+    with pytest.raises(newton.NotConverged):
+        fit_together(training.rows, {"all": Problem(FEATURES)})
