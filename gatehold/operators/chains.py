@@ -5,25 +5,44 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from gatehold.operators.lookup import lookup_join
 from gatehold.operators.running import ordered_slices
+from gatehold.runtime import cut_lineage
+
+CROWDED_LEGS = 100_000
 
 _AIRCRAFT_DAY = ("tail_num", "flight_date")
 _LEG_ORDER = ("dep_time", "record_id")
 
 
-def late_chains(legs: DataFrame) -> DataFrame:
+def crowded_days(records: DataFrame) -> DataFrame:
+    """The aircraft-days with more than about ``CROWDED_LEGS`` records, judged by a hash sample."""
+    step = max(CROWDED_LEGS // 100, 1)
+    sample = records.where(f"pmod(xxhash64(record_id), {step}) = 0 AND tail_num IS NOT NULL")
+    sizes = sample.groupBy(*_AIRCRAFT_DAY).agg(F.expr(f"count(*) * {step} AS n_records"))
+    return cut_lineage(sizes.where(f"n_records > {CROWDED_LEGS}"))
+
+
+def late_chains(legs: DataFrame, crowded: DataFrame) -> DataFrame:
     """One row per maximal chain of two or more late legs, each leaving where the last one landed.
 
     ``legs`` are labelled flights. ``knock_on_delay`` is the delay of all but the chain's first leg.
 
-    A real aircraft flies few legs a day, but a placeholder tail number can stand for a whole
-    fleet. So chains are first built within slices of bounded size, and then the pieces that touch
-    the edge of a slice are joined to their neighbours.
+    A real aircraft flies few legs a day, which one shuffle brings together. But a placeholder tail
+    number can stand for a whole fleet. On the ``crowded_days``, chains are therefore first built
+    within slices of bounded size, and then the pieces that touch the edge of a slice are joined to
+    their neighbours. Which days count as crowded does not change the result.
     """
-    sliced = ordered_slices(
-        legs.select(*_AIRCRAFT_DAY, *_LEG_ORDER, "origin", "dest", "dep_delay", "label"),
-        [*_AIRCRAFT_DAY, *_LEG_ORDER],
-    )
+    legs = legs.select(*_AIRCRAFT_DAY, *_LEG_ORDER, "origin", "dest", "dep_delay", "label")
+    if crowded.isEmpty():
+        return _finished(_pieces(legs.withColumn("slice_no", F.lit(0))))
+    sized = lookup_join(legs, crowded, {name: name for name in _AIRCRAFT_DAY}, "left")
+    whole = sized.where("n_records IS NULL").withColumn("slice_no", F.lit(0))
+    sliced = ordered_slices(sized.where("n_records IS NOT NULL"), [*_AIRCRAFT_DAY, *_LEG_ORDER])
+    return _finished(_pieces(whole)).union(_finished(_across_slices(_pieces(sliced))))
+
+
+def _pieces(sliced: DataFrame) -> DataFrame:
     in_slice = Window.partitionBy(*_AIRCRAFT_DAY, "slice_no").orderBy(*_LEG_ORDER)
     single_legs = sliced.withColumns(
         {
@@ -36,11 +55,11 @@ def late_chains(legs: DataFrame) -> DataFrame:
     )
     both_late = (F.col("label") == 1) & (F.lag("label").over(in_slice) == 1)
     numbered = _number_chains(single_legs, in_slice, both_late).where("label = 1")
-    pieces = _merge_chains(numbered, "slice_no").where(
-        "n_flights > 1 OR opens_slice OR closes_slice"
-    )
+    return _merge_chains(numbered, "slice_no").where("n_flights > 1 OR opens_slice OR closes_slice")
+
 
-    # Inner pieces are complete and stay with their slice; at most two per slice come together.
+def _across_slices(pieces: DataFrame) -> DataFrame:
+    """Inner pieces are complete and stay with their slice; at most two per slice come together."""
     pieces = pieces.withColumn("lane", F.expr("IF(opens_slice OR closes_slice, -1, slice_no)"))
     across = Window.partitionBy(*_AIRCRAFT_DAY, "lane").orderBy("slice_no", "chain_no")
     touching = (
@@ -48,7 +67,10 @@ def late_chains(legs: DataFrame) -> DataFrame:
         & F.lag("closes_slice").over(across)
         & (F.lag("slice_no").over(across) == F.col("slice_no") - 1)
     )
-    chains = _merge_chains(_number_chains(pieces, across, touching), "lane")
+    return _merge_chains(_number_chains(pieces, across, touching), "lane")
+
+
+def _finished(chains: DataFrame) -> DataFrame:
     return chains.where("n_flights > 1").selectExpr(
         "first_record_id", *_AIRCRAFT_DAY, "origin AS first_origin", "n_flights", "knock_on_delay"
     )

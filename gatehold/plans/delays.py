@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from gatehold.functions.dates import departure_hour
 from gatehold.functions.shapes import stack_rows
 from gatehold.functions.statistics import is_significant
-from gatehold.operators.chains import late_chains
+from gatehold.operators.chains import crowded_days, late_chains
 from gatehold.operators.cleaning import cast_numeric, check_flights, evaluate_once, with_flight_date
 from gatehold.operators.features import label_delays
 from gatehold.operators.running import running_totals, value_at_rank
 from gatehold.operators.versions import (
     FLIGHT_KEY,
     FLIGHT_VERSION,
-    flight_key_fault,
     latest_versions,
+    with_flight_key,
 )
 from gatehold.operators.weather import with_day_type, with_day_weather
 from gatehold.plans.examples import join_weather_by_date
@@ -201,13 +201,14 @@ def knock_on_chains(spark: SparkSession, data_dir: str, settings: Settings = DEF
     Only the current version of each flight counts, or a re-sent record would break its own chain.
     An invalid version just drops out, even in strict mode, since a correction may replace it.
     """
-    records = check_flights(read_table(spark, data_dir, "flights"))
+    records = with_flight_key(check_flights(read_table(spark, data_dir, "flights")))
     usable = "reason IS NULL AND cancelled = '0' AND tail_num NOT IN ('', 'NA') AS usable"
-    keyed = records.where(flight_key_fault().isNull()).selectExpr(
+    keyed = records.selectExpr(
         *FLIGHT_KEY, *FLIGHT_VERSION, "tail_num", "dep_time", "dest", "dep_delay", usable
     )
     legs = latest_versions(keyed, FLIGHT_KEY, FLIGHT_VERSION).where("usable")
-    chains = late_chains(label_delays(legs, settings.late_minutes))
+    crowded = crowded_days(keyed.where("usable"))
+    chains = late_chains(label_delays(legs, settings.late_minutes), crowded)
     return with_day_type(chains, read_days(spark, data_dir, settings), "first_origin").select(
         "first_record_id",
         "tail_num",

@@ -7,7 +7,7 @@ from pyspark.errors import SparkRuntimeException
 
 from gatehold import Settings
 from gatehold.columns import FLIGHT_FEATURES
-from gatehold.operators.chains import late_chains
+from gatehold.operators.chains import crowded_days, late_chains
 from gatehold.operators.cleaning import flown_flights, valid_weather
 from gatehold.operators.features import build_examples, in_years, label_delays
 from gatehold.operators.metrics import confusion_counts, format_report, with_ratios
@@ -164,11 +164,16 @@ def test_running_totals_continue_across_slices(spark):
 
 
 @pytest.mark.usefixtures("as_if_huge")
-def test_chains_run_across_slices_and_end_at_punctual_legs(spark):
+def test_chains_run_across_slices_and_end_at_punctual_legs(spark, monkeypatch):
+    monkeypatch.setattr("gatehold.operators.chains.CROWDED_LEGS", 100)
     delays = [20] * 150 + [0] * 150 + [30] * 100
     legs = [flight(n, dep_delay=str(delay), dest="ORD") for n, delay in enumerate(delays)]
-    chains = late_chains(label_delays(flown_flights(frame(spark, "flights", legs))))
+    legs += [flight(n, dep_delay="40", dest="ORD", tail_num="T2") for n in (500, 501)]
+    flights = label_delays(flown_flights(frame(spark, "flights", legs)))
+    crowded = crowded_days(flights)
+    assert [row.tail_num for row in crowded.collect()] == ["T1"]
+    chains = late_chains(flights, crowded)
     assert_same_rows(
         chains.select("first_record_id", "n_flights", "knock_on_delay"),
-        [(0, 150, 149 * 20), (300, 100, 99 * 30)],
+        [(0, 150, 149 * 20), (300, 100, 99 * 30), (500, 2, 40)],
     )

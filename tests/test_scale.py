@@ -12,12 +12,21 @@ from gatehold.models import store
 from gatehold.operators.features import in_years
 from gatehold.operators.lookup import BROADCAST_LIMIT_SETTING, lookup_join, measure_bytes
 from gatehold.operators.running import ordered_slices
-from gatehold.plans import delays, evaluation, evaluation_sql, examples, experiments, training
+from gatehold.plans import (
+    comparisons,
+    delays,
+    delays_sql,
+    evaluation,
+    evaluation_sql,
+    examples,
+    experiments,
+    training,
+)
 from gatehold.sources.csv_files import read_flights
 from gatehold.sources.tables import read_table
 from tests.support.compare import assert_matches_sql, assert_same_rows, plan_of
 from tests.support.failures import lose_some_shuffle_files
-from tests.support.tables import flight, write_lines
+from tests.support.tables import flight, report, write_lines, write_tables
 
 
 @pytest.fixture
@@ -112,6 +121,43 @@ def test_too_many_airports_are_fitted_in_parts(spark, messy_dir, monkeypatch):
     assert_same_rows(experiments.logistic_per_airport(spark, messy_dir).drop("weights"), at_once)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [evaluation.paired_model_test, evaluation.accuracy_gain_bootstrap, comparisons.publish_models],
+)
+def test_pairs_and_releases_of_too_many_models_stay_whole(spark, tmp_path, monkeypatch, job):
+    data_dir = write_tables(
+        tmp_path,
+        flights=[flight(n, f"200{7 + n % 2}-01-05", dep_delay=str(5 * n)) for n in range(7)],
+        weather=[report(1), report(2, "2008-01-05")],
+        linear_models=[(f"model{n}", 1.0 - n, [0.0, 0.0, 0.3]) for n in range(5)],
+        tree_nodes=[("always", 0, 1, None, None, 1.0)],
+    )
+    at_once = job(spark, data_dir).collect()
+    monkeypatch.setattr(store, "MAX_LINEAR_MODELS", 4)
+    assert len(at_once) >= 10
+    assert_same_rows(job(spark, data_dir), at_once)
+
+
+def test_too_many_airports_are_held_out_in_parts(spark, small_dir, monkeypatch):
+    at_once = experiments.airport_holdout(spark, small_dir).collect()
+    monkeypatch.setattr(experiments, "MAX_FOLDS", 4)
+    assert_same_rows(experiments.airport_holdout(spark, small_dir), at_once)
+
+
+def test_chains_take_two_shuffles_and_slice_only_crowded_days(
+    spark, messy_dir, configure, monkeypatch
+):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    plan = plan_of(delays.knock_on_chains(spark, messy_dir))
+    assert plan.count(" Exchange ") == 2 and "Not(EqualTo(carrier,))" in plan
+    monkeypatch.setattr("gatehold.operators.chains.CROWDED_LEGS", 3)
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    sliced = delays.knock_on_chains(spark, messy_dir)
+    assert "rangepartitioning" in plan_of(sliced)
+    assert_matches_sql(sliced, messy_dir, delays_sql.KNOCK_ON_CHAINS)
+
+
 def test_training_releases_its_caches(spark, small_dir):
     training.fit_decision_tree(spark, small_dir)
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
