@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import astuple
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from gatehold.functions.shapes import stack_rows
 from gatehold.functions.statistics import sigmoid
 from gatehold.models.linear import LinearModel
+from gatehold.models.runs import FeatureSets, FittedRun
 from gatehold.models.store import Model
 from gatehold.models.trees import TreeModel
 
@@ -35,3 +38,14 @@ def score_trees(examples: DataFrame, models: Mapping[str, TreeModel]) -> DataFra
     rows = [(name, model.n_trees, *model.scores().values()) for name, model in models.items()]
     schema = "model_name string, n_trees int, late_votes int, prediction double"
     return examples.select("*", stack_rows(rows, schema))
+
+
+def score_runs(sets: FeatureSets, fitted: Sequence[FittedRun], keep: Sequence[str]) -> DataFrame:
+    """One row per run and example of its feature set: ``keep``, the run's key, ``prediction``."""
+    schema = "model string, feature_set string, scaled boolean, prediction double"
+    scored = []
+    for name, examples in sets.items():
+        own = [fit for fit in fitted if fit.run.feature_set == name]
+        rows = [(*astuple(fit.run), fit.model.prediction()) for fit in own]
+        scored.append(examples.select(*keep, stack_rows(rows, schema)))
+    return reduce(DataFrame.unionByName, scored)

@@ -34,5 +34,5 @@ def quarantined(checked: DataFrame) -> DataFrame:
 
 
 def _forget_valid_text(checked: DataFrame) -> DataFrame:
-    """Only the quarantine needs ``raw_line``, which is most of a row's size in a cache."""
+    """Only the quarantine needs ``raw_line``, which is most of a row's size."""
     return checked.withColumn("raw_line", F.expr("IF(reason IS NULL, NULL, raw_line)"))

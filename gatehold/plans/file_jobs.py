@@ -18,15 +18,17 @@ from pyspark.sql import functions as F
 
 from gatehold.columns import FLIGHT_INTEGERS, WEATHER_MEASURES
 from gatehold.functions.dates import calendar_date
+from gatehold.models.run_store import describe_runs, load_runs, store_runs
 from gatehold.models.runs import (
     RUN_KEY,
     STUDY_RUNS,
     Run,
-    compare_runs,
     counted_feature_sets,
+    evaluate_runs,
+    fit_runs,
     restrict,
 )
-from gatehold.models.scoring import score
+from gatehold.models.scoring import score, score_runs
 from gatehold.models.store import ModelStore
 from gatehold.operators.cleaning import is_among, valid_rows
 from gatehold.operators.features import assemble_features, to_examples
@@ -36,11 +38,17 @@ from gatehold.operators.lines import (
     check_weather_lines,
     quarantined,
 )
-from gatehold.operators.metrics import format_report
+from gatehold.operators.metrics import (
+    COUNTS,
+    confusion_counts,
+    format_report,
+    with_ratios,
+    with_test_size,
+)
 from gatehold.operators.weather import join_weather
 from gatehold.runtime import cached, cut_lineage, map_concurrently
 from gatehold.settings import DEFAULTS, Settings
-from gatehold.sources.csv_files import Paths, list_file_names, read_year_lines
+from gatehold.sources.csv_files import Paths, list_files, read_listed_lines, read_year_lines
 from gatehold.sources.stored_table import StoredTable
 from gatehold.sources.tables import write_table
 
@@ -55,9 +63,10 @@ _PREDICTION_SCHEMA = (
 def load_flight_files(
     spark: SparkSession, flight_paths: PathsByYear, output: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Store the flown flights of the studied airports, typed, in ``<output>/flights``.
+    """Store the flown flights of the studied airports, typed.
 
-    The table is divided by ``file_year``. Only lines that pass the filters are validated.
+    The table is ``<output>/flights/status=valid``, divided by ``file_year``. Only lines that pass
+    the filters are validated.
     """
     checked = check_flight_lines(read_year_lines(spark, flight_paths), settings)
     columns = [*FLIGHT_INTEGERS, "dep_delay", "origin", "distance"]
@@ -67,7 +76,7 @@ def load_flight_files(
 def load_weather_files(
     spark: SparkSession, weather_paths: PathsByYear, output: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Store the valid weather reports in ``<output>/weather``, their keys exactly as written."""
+    """Store the weather reports in ``<output>/weather/status=valid``, their keys as written."""
     checked = check_weather_lines(read_year_lines(spark, weather_paths), settings)
     return _store_checked(checked, ["airport", "date_key", *WEATHER_MEASURES], output, "weather")
 
@@ -98,23 +107,82 @@ def delay_study(
     """The whole study: load the files, train on the training year's and test on the test year's.
 
     Returns one row per run and stores it in ``<output>/results``. ``<output>/report`` gets the
-    same figures to two decimals, as a CSV file.
+    same figures to two decimals, as a CSV file, and ``<output>/models`` the trained models.
     """
     years = (settings.train_year, settings.test_year)
-    flight_paths, weather_paths = (
-        {year: paths[year] for year in years if year in paths}
-        for paths in (flight_paths, weather_paths)
-    )
-    examples, reports = _load_both(spark, flight_paths, weather_paths, output, settings)
+    paths = _of_years(flight_paths, *years), _of_years(weather_paths, *years)
+    examples, reports = _load_both(spark, *paths, output, settings)
     sets = counted_feature_sets(examples, reports, year="file_year", also_on=["file_year"])
     train, test = (restrict(sets, f"file_year = {year}") for year in years)
-    results = write_table(compare_runs(train, test, runs), f"{output}/results")
+    fitted = fit_runs(train, runs, settings.models)
+    writes = [
+        lambda: write_table(evaluate_runs(test, fitted), f"{output}/results"),
+        lambda: store_runs(spark, fitted, settings, f"{output}/models"),
+    ]
+    results, _ = map_concurrently(spark, lambda write: write(), writes)
 
     report = format_report(results, RUN_KEY).coalesce(1).sortWithinPartitions("style", *RUN_KEY)
     report.write.csv(f"{output}/report", header=True)
     return results
 
 
+def train_on_files(
+    spark: SparkSession,
+    flight_paths: PathsByYear,
+    weather_paths: PathsByYear,
+    output: str,
+    settings: Settings = DEFAULTS,
+    runs: Sequence[Run] = STUDY_RUNS,
+) -> DataFrame:
+    """Train the runs on all given files, store them in ``<output>/models``, and describe them."""
+    examples, reports = _load_both(spark, flight_paths, weather_paths, output, settings)
+    train = counted_feature_sets(examples, reports, year="file_year", also_on=["file_year"])
+    store_runs(spark, fit_runs(train, runs, settings.models), settings, f"{output}/models")
+    return describe_runs(spark, f"{output}/models")
+
+
+def score_files_with_runs(
+    spark: SparkSession,
+    flight_paths: PathsByYear,
+    weather_paths: PathsByYear,
+    models: str,
+    output: str,
+) -> DataFrame:
+    """Score all given files with the runs stored in the folder ``models``, under their settings.
+
+    Every prediction goes, with its label, to ``<output>/predictions``. Returns each run's
+    description, confusion counts and accuracy.
+    """
+    fitted, settings = load_runs(spark, models)
+    examples, reports = _load_both(spark, flight_paths, weather_paths, output, settings)
+    sets = {"flight": examples, "weather": join_weather(examples, reports, also_on=["file_year"])}
+    scored = score_runs(sets, fitted, ["file_name", "origin", "flight_date", "dep_time", "label"])
+    counts = confusion_counts(write_table(scored, f"{output}/predictions"), by=RUN_KEY)
+    every_run = describe_runs(spark, models).join(counts, list(RUN_KEY), "left").fillna(0, COUNTS)
+    return with_ratios(with_test_size(every_run)).select(
+        *RUN_KEY, "n_train", "n_test", "n_late", "weights", "n_trees", "depth", *COUNTS, "accuracy"
+    )
+
+
+def train_and_score_files(
+    spark: SparkSession,
+    flight_paths: PathsByYear,
+    weather_paths: PathsByYear,
+    output: str,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """``train_on_files`` of the training year, then ``score_files_with_runs`` of the test year.
+
+    The two steps write to ``<output>/train`` and ``<output>/test``.
+    """
+    train, test = (
+        (_of_years(flight_paths, year), _of_years(weather_paths, year))
+        for year in (settings.train_year, settings.test_year)
+    )
+    train_on_files(spark, *train, f"{output}/train", settings)
+    return score_files_with_runs(spark, *test, f"{output}/train/models", f"{output}/test")
+
+
 def score_flight_files(
     spark: SparkSession,
     flight_paths: PathsByYear,
@@ -128,7 +196,8 @@ def score_flight_files(
 
     Every prediction goes, with its label, to the ``StoredTable`` at ``<output>/predictions``. A
     batch of files is committed at once, so running the job again, after a stop or after more files
-    have arrived, scores exactly the files that are still missing. Year and name identify a file.
+    have arrived, scores exactly the files that are still missing. Year and full path identify a
+    file, so files and pieces may share a name, and must not be moved between runs.
     """
     predictions = StoredTable(spark, f"{output}/predictions", _PREDICTION_SCHEMA)
     bad_flights = StoredTable(spark, f"{output}/quarantine/flights", QUARANTINE_SCHEMA)
@@ -139,16 +208,21 @@ def score_flight_files(
     reports = valid_rows(weather).where(is_among("airport", settings.airports))
 
     for year, paths in flight_paths.items():
-        lines = read_year_lines(spark, {year: paths})
-        pending = _missing_from(predictions, year, list_file_names(spark, paths))
+        if not paths:
+            continue
+        pending = _missing_from(predictions, year, list_files(spark, paths))
+        lines = read_listed_lines(spark, paths).withColumn("file_year", F.lit(year))
         for start in range(0, len(pending), files_per_batch):
-            names = pending[start : start + files_per_batch]
-            batch = lines.where(F.col("file_name").isin(names))
+            files = pending[start : start + files_per_batch]
+            batch = lines.where(F.col("address").isin(files))
             with cached(check_flight_lines(batch, settings)) as checked:
+                # A stop may have come between the two commits of an earlier, different batch.
+                if unseen := _missing_from(bad_flights, year, files):
+                    invalid = quarantined(checked.where(F.col("address").isin(unseen)))
+                    bad_flights.append(invalid, *_batch_names(year, unseen))
                 examples = to_examples(valid_rows(checked), settings)
                 joined = join_weather(examples, reports, also_on=["file_year"])
-                _append_files(bad_flights, quarantined(checked), year, names)
-                _append_files(predictions, _score_with_all(joined, models), year, names)
+                predictions.append(_score_with_all(joined, models), *_batch_names(year, files))
 
     return (
         predictions.read()
@@ -162,11 +236,17 @@ def score_flight_files(
 
 
 def _store_checked(checked: DataFrame, columns: Sequence[str], output: str, name: str) -> DataFrame:
-    """Write the valid rows and the quarantine from one reading of the files."""
+    """Parse and write the lines once, divided by ``status``; only the invalid are read again."""
     stored = ["file_name", "file_year", *columns]
-    with cached(checked.select(*stored, "reason", "raw_line")) as rows:
-        write_table(quarantined(rows), f"{output}/quarantine/{name}")
-        return write_table(valid_rows(rows).select(*stored), f"{output}/{name}", ["file_year"])
+    status = F.expr("IF(reason IS NULL, 'valid', 'invalid') AS status")
+    rows = checked.select(*stored, "reason", "raw_line", status)
+    written = write_table(rows, f"{output}/{name}", ["status", "file_year"])
+    write_table(quarantined(written.where("status = 'invalid'")), f"{output}/quarantine/{name}")
+    return written.where("status = 'valid'").select(*stored)
+
+
+def _of_years(paths: PathsByYear, *years: int) -> PathsByYear:
+    return {year: paths[year] for year in years if year in paths}
 
 
 def _load_both(
@@ -189,11 +269,10 @@ def _score_with_all(examples: DataFrame, models: ModelStore) -> DataFrame:
     return models.apply(lambda part: score(examples, part.all()))
 
 
-def _missing_from(table: StoredTable, year: int, names: Sequence[str]) -> list[str]:
-    return [name for name in names if f"{year}/{name}" not in table.batches]
+def _batch_names(year: int, files: Sequence[str]) -> list[str]:
+    return [f"{year}/{address}" for address in files]
 
 
-def _append_files(table: StoredTable, rows: DataFrame, year: int, names: Sequence[str]) -> None:
-    if missing := _missing_from(table, year, names):
-        new_rows = rows.where(F.col("file_name").isin(missing))
-        table.append(new_rows, *[f"{year}/{name}" for name in missing])
+def _missing_from(table: StoredTable, year: int, files: Sequence[str]) -> list[str]:
+    named = zip(files, _batch_names(year, files), strict=True)
+    return [address for address, batch in named if batch not in table.batches]

@@ -47,11 +47,16 @@ def read_year_lines(spark: SparkSession, paths_by_year: Mapping[int, Paths]) ->
     return reduce(DataFrame.unionByName, years, local_table(spark, [], LINES_SCHEMA))
 
 
-def list_file_names(spark: SparkSession, paths: Paths) -> list[str]:
-    """The sorted ``file_name`` values under ``paths``, from the listing alone."""
-    uris = spark.read.text(paths, recursiveFileLookup=True).inputFiles()
-    listing = local_table(spark, [(uri,) for uri in uris], "uri string")
-    return sorted({name for (name,) in listing.select(_file_name("uri")).collect()})
+def list_files(spark: SparkSession, paths: Paths) -> list[str]:
+    """The sorted addresses of the files under ``paths`` that are not empty. None is opened."""
+    files = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
+    return sorted({address for (address,) in files.select("_metadata.file_path").collect()})
+
+
+def read_listed_lines(spark: SparkSession, paths: Paths) -> DataFrame:
+    """``read_lines`` with each file's ``address``. A filter on it leaves the other files unread."""
+    text = spark.read.text(paths, recursiveFileLookup=True)
+    return _named_lines(text, F.col("_metadata.file_path").alias("address"))
 
 
 def split_flight_lines(lines: DataFrame) -> DataFrame:
@@ -83,9 +88,9 @@ def _split_lines(lines: DataFrame, layout: Sequence[str], wanted: Sequence[str])
     return split.withColumns(picked).drop("fields")
 
 
-def _named_lines(text: DataFrame) -> DataFrame:
+def _named_lines(text: DataFrame, *more: Column) -> DataFrame:
     name = _file_name("_metadata.file_path")
-    return text.select(name.alias("file_name"), F.col("value").alias("raw_line"))
+    return text.select(name.alias("file_name"), F.col("value").alias("raw_line"), *more)
 
 
 def _file_name(uri: str) -> Column:

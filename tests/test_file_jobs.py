@@ -5,8 +5,10 @@ import csv
 import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 
-from gatehold import Settings
-from gatehold.models.runs import Run
+from gatehold import ModelSettings, Settings
+from gatehold.models.linear import LinearModel
+from gatehold.models.run_store import load_runs
+from gatehold.models.runs import RUN_KEY, Run
 from gatehold.models.store import ModelStore
 from gatehold.plans import file_jobs
 from gatehold.plans.quality import count_line_outcomes
@@ -63,7 +65,7 @@ def test_flights_are_stored_by_year_and_invalid_lines_quarantined(spark, flight_
         + [("april.csv", 2007, 2007, 0)] * 2
         + [("jan + 5% ü.csv", 2007, 2008, 0), ("2008.csv", 2008, 2008, 0)],
     )
-    assert spark.read.parquet(f"{output}/flights/file_year=2008").count() == 1
+    assert spark.read.parquet(f"{output}/flights/status=valid/file_year=2008").count() == 1
     assert spark.read.parquet(f"{output}/quarantine/flights").collect() == [
         ("jan + 5% ü.csv", "invalid dep_delay", BAD_FLIGHT)
     ]
@@ -164,3 +166,41 @@ def test_scoring_resumes_with_the_files_that_are_missing(
     )
     assert StoredTable(spark, f"{output}/quarantine/flights").read().count() == 1
     assert StoredTable(spark, f"{output}/quarantine/weather").read().count() == 2
+
+
+def test_files_and_pieces_that_share_a_name_are_all_scored(spark, weather_paths, tmp_path, output):
+    models = ModelStore.empty(spark).merged_with({"always": LinearModel((), (), 1.0)})
+    arguments = (spark, {2007: str(tmp_path / "inbox")}, weather_paths, models)
+    for delivery in (["h1/a.csv", "file_name=b.csv/1"], ["h2/a.csv", "file_name=b.csv/2"]):
+        for path in delivery:
+            write_lines(tmp_path / "inbox" / path, [flight(1), BAD_FLIGHT])
+        resumed = file_jobs.score_flight_files(*arguments, output)
+    assert_same_rows(resumed, file_jobs.score_flight_files(*arguments, f"{output}-unbroken"))
+    assert_same_rows(resumed.select("file_name", "n_scored"), [("a.csv", 2), ("b.csv", 2)])
+    assert StoredTable(spark, f"{output}/quarantine/flights").read().count() == 4
+
+
+def test_stored_runs_predict_as_trained_under_their_own_settings(spark, tmp_path, output):
+    flights, weather = {}, {}
+    for year in (2007, 2008):
+        days = [f"{year}-03-{number:02d}" for number in range(1, 29)]
+        departures = [
+            flight(n, day, origin="SFO", dep_delay=str(n * year % 11), distance=str(n % 5))
+            for n, day in enumerate(days * 2)
+        ]
+        reports = [report(1, day, airport="SFO", prcp=day[-1]) for day in days]
+        flights[year] = write_lines(tmp_path / f"f{year}.csv", departures)
+        weather[year] = write_lines(tmp_path / f"w{year}.csv", reports)
+    models = ModelSettings(tree_depth=3, forest_trees=3, forest_depth=2, tree_bundles=None)
+    settings = Settings(airports=None, late_minutes=5, models=models)
+    runs = [Run("svm", "flight", True), Run("tree", "flight", True), Run("forest", "weather")]
+    trained = file_jobs.delay_study(spark, flights, weather, output, settings, runs)
+    assert load_runs(spark, f"{output}/models")[1] == settings
+
+    reloaded = file_jobs.score_files_with_runs(
+        spark, {2008: flights[2008]}, weather, f"{output}/models", f"{output}/later"
+    )
+    columns = [*RUN_KEY, "n_train", "tp", "tn", "fp", "fn"]
+    assert_same_rows(reloaded.select(columns), trained.select(columns))
+    assert_same_rows(reloaded.select("n_trees", "depth"), [(None, None), (1, 3), (3, 2)])
+    assert spark.read.parquet(f"{output}/later/predictions").count() == 3 * 56
