@@ -72,6 +72,19 @@ def reports(source: str) -> str:
             AND list_count([{MEASURES}]) = 5"""
 
 
+def dated(source: str) -> str:
+    """The rows of ``source`` whose date text names a day, with that day as ``obs_date``."""
+    return f"""
+        SELECT * FROM (
+            SELECT *, string_split(date_key, '/') AS parts, CASE
+                WHEN regexp_full_match(date_key, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{2}}')
+                    THEN try_cast('20' || parts[3] || '-' || parts[1] || '-' || parts[2] AS DATE)
+                WHEN regexp_full_match(date_key, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                    THEN try_cast(date_key AS DATE) END AS obs_date
+            FROM {source})
+        WHERE year(obs_date) BETWEEN 1900 AND 2099"""
+
+
 def split_lines(table: str, positions: dict[str, int]) -> str:
     """The lines of ``table`` with ``n_fields`` and the fields at zero-based ``positions``."""
     quoted = """'^"((?:[^"]|"")*)"?(.*)$'"""
@@ -94,15 +107,7 @@ JOINED = f"""
     SELECT e.*, w.obs_id, w.received_at AS reported_at, {MEASURES}
     FROM ({EXAMPLES}) e JOIN ({REPORTS}) w ON e.origin = w.airport AND e.date_key = w.date_key"""
 
-DATED_REPORTS = f"""
-    SELECT * FROM (
-        SELECT *, string_split(date_key, '/') AS parts, CASE
-            WHEN regexp_full_match(date_key, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{2}}')
-                THEN try_cast('20' || parts[3] || '-' || parts[1] || '-' || parts[2] AS DATE)
-            WHEN regexp_full_match(date_key, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
-                THEN try_cast(date_key AS DATE) END AS obs_date
-        FROM ({REPORTS}))
-    WHERE year(obs_date) BETWEEN 1900 AND 2099"""
+DATED_REPORTS = dated(f"({REPORTS})")
 
 CURRENT_WEATHER = f"""
     SELECT airport, obs_date, obs_id, received_at, {MEASURES} FROM ({DATED_REPORTS})

@@ -75,13 +75,15 @@ def best_logistic(sample: Sample) -> np.ndarray:
     return weights
 
 
-def svm_steps(sample: Sample) -> tuple[np.ndarray, int]:
+def svm_steps(
+    sample: Sample, max_steps: int = 100, penalty: float = 1, step_size: float = 1
+) -> tuple[np.ndarray, int]:
     signed = sample.x * (2 * sample.y - 1)[:, None]
     weights = np.zeros(len(sample.features))
-    for step in range(1, 101):
-        rate = step**-0.5
+    for step in range(1, max_steps + 1):
+        rate = step_size * step**-0.5
         pull = signed[signed @ weights < 1].sum(axis=0) / len(sample)
-        before, weights = weights, (1 - rate) * weights + rate * pull
+        before, weights = weights, (1 - rate * penalty) * weights + rate * pull
         if step > 1 and np.linalg.norm(weights - before) < 0.001 * max(1, np.linalg.norm(weights)):
             break
     return weights, step
@@ -123,6 +125,27 @@ def greedy_tree_accuracy(train: Sample, scored: Sample, depth: int) -> float:
     return count_right(train.x, train.y, np.arange(len(scored)), depth) / len(scored)
 
 
+def boosted_margins(train: Sample, scored: Sample, n_trees: int = 20, depth: int = 5) -> np.ndarray:
+    """The logits of ``scored`` after adding up exact least-squares trees of the residuals."""
+    x, n_train = np.vstack([train.x, scored.x]), len(train)
+    margins = np.zeros(len(x))
+
+    def add_tree(reach: np.ndarray, residuals: np.ndarray, levels: int) -> None:
+        own = reach[reach < n_train]
+        # Up to a constant, the Gini impurity of any numbers is twice their squared error.
+        split = _best_split(x[own], residuals[own]) if levels else None
+        if split is None:
+            margins[reach] += residuals[own].mean()
+            return
+        left = x[reach, split[0]] <= split[1]
+        for side in (left, ~left):
+            add_tree(reach[side], residuals, levels - 1)
+
+    for _ in range(n_trees):
+        add_tree(np.arange(len(x)), train.y - sigmoid(margins[:n_train]), depth)
+    return margins[n_train:]
+
+
 def impurity(n_rows, n_late):
     return 2 * n_late * (n_rows - n_late) / np.maximum(n_rows, 1)
 

@@ -11,6 +11,8 @@ from gatehold.plans import (
     evaluation_sql,
     examples,
     examples_sql,
+    forecasting,
+    forecasting_sql,
     incremental,
     incremental_sql,
     profiles,
@@ -26,6 +28,9 @@ from tests.support.messy import messy_tables
 from tests.support.tables import write_tables
 
 EXPECTED = {
+    forecasting.daily_delay_outlook: forecasting_sql.DAILY_DELAY_OUTLOOK,
+    forecasting.recent_delay_features: forecasting_sql.RECENT_DELAY_FEATURES,
+    forecasting.repair_weather_series: forecasting_sql.REPAIR_WEATHER_SERIES,
     stages.drop_header_rows: stages_sql.DROP_HEADER_ROWS,
     stages.drop_cancelled: stages_sql.DROP_CANCELLED,
     stages.filter_origins: stages_sql.FILTER_ORIGINS,
