@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import sys
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from datetime import date
 from types import ModuleType
 
@@ -21,6 +23,7 @@ from gatehold.plans import (
     examples,
     experiments,
     file_jobs,
+    forecasting,
     incremental,
     profiles,
     quality,
@@ -29,11 +32,11 @@ from gatehold.plans import (
 )
 from gatehold.plans.inputs import read_scaler
 from gatehold.runtime import session_builder
-from gatehold.settings import DEFAULTS, Settings
+from gatehold.settings import DEFAULTS, ModelSettings, Settings
 from gatehold.sources.csv_files import watch_lines
 from gatehold.sources.tables import read_table, watch_table, write_table
 from gatehold.streaming import ingest, learning, statistics
-from gatehold.streaming.sinks import read_output
+from gatehold.streaming.sinks import read_output, rows_dropped_as_late
 
 _SHOWN_ROWS = 50
 _JOB_MODULES = (
@@ -46,6 +49,7 @@ _JOB_MODULES = (
     comparisons,
     experiments,
     evaluation,
+    forecasting,
     incremental,
 )
 
@@ -68,7 +72,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:30}{job.__doc__.splitlines()[0]}")
         return
     try:
-        settings = Settings(**_accepted_by(Settings, **vars(options)))
+        models = ModelSettings(**_accepted_by(ModelSettings, **vars(options)))
+        settings = Settings(**_accepted_by(Settings, **vars(options)), models=models)
     except ValueError as error:
         parser.error(str(error))
     result = options.action(session_builder().getOrCreate(), options, settings)
@@ -112,12 +117,15 @@ def _stream(spark: SparkSession, options: argparse.Namespace, settings: Settings
         "lines": lambda: watch_lines(spark, options.feed, options.files_per_batch),
         "flights": lambda: watch_table(spark, options.feed, "flights", options.files_per_batch),
         "weather": weather,
-        "models": lambda: ModelStore.in_tables(spark, required("tables")).linear(),
+        "models": lambda: ModelStore.in_tables(spark, required("tables")),
         "scaler": lambda: read_scaler(spark, required("tables"), settings),
     }
     inputs = [sources[name]() for name in inspect.signature(job).parameters if name in sources]
     extra = _accepted_by(job, settings=settings, interval=options.interval)
-    job(*inputs, options.output, **extra).awaitTermination()
+    query = job(*inputs, options.output, **extra)
+    query.awaitTermination()
+    if n_dropped := rows_dropped_as_late(query):
+        print(f"warning: {n_dropped} rows came too far out of order to count", file=sys.stderr)
     return read_output(spark, options.output)
 
 
@@ -127,6 +135,18 @@ def _study(spark: SparkSession, options: argparse.Namespace, settings: Settings)
     return format_report(results, RUN_KEY).where("style = 'percent'").drop("style").sort(*RUN_KEY)
 
 
+def _train(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> DataFrame:
+    paths = _by_year(options.flights), _by_year(options.weather)
+    runs = file_jobs.train_on_files(spark, *paths, options.output, settings)
+    return runs.select(*RUN_KEY, "n_train", "n_trees", "depth").sort(*RUN_KEY)
+
+
+def _test(spark: SparkSession, options: argparse.Namespace, _: Settings) -> DataFrame:
+    paths = _by_year(options.flights), _by_year(options.weather)
+    results = file_jobs.score_files_with_runs(spark, *paths, options.published, options.output)
+    return results.drop("weights").sort(*RUN_KEY)
+
+
 def _score(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> DataFrame:
     if options.published:
         models = ModelStore.published_at(spark, options.published)
@@ -163,6 +183,10 @@ def _dates(text: str) -> tuple[date, ...]:
     return tuple(map(date.fromisoformat, text.split(",")))
 
 
+def _count_or_none(text: str) -> int | None:
+    return None if text == "none" else int(text)
+
+
 def _parser() -> argparse.ArgumentParser:
     settings = argparse.ArgumentParser(add_help=False)
     add = settings.add_argument_group("study settings").add_argument
@@ -173,7 +197,14 @@ def _parser() -> argparse.ArgumentParser:
     add("--test-year", type=int, default=DEFAULTS.test_year)
     add("--strict", action="store_true", help="fail on invalid records instead of skipping them")
 
-    files = argparse.ArgumentParser(add_help=False, parents=[settings])
+    trainers = argparse.ArgumentParser(add_help=False, parents=[settings])
+    add = trainers.add_argument_group("model settings").add_argument
+    for name, default in asdict(DEFAULTS.models).items():
+        kind, hint = (_count_or_none, "or 'none'; ") if name == "tree_bundles" else (None, "")
+        flag = f"--{name.replace('_', '-')}"
+        add(flag, type=kind or type(default), default=default, help=f"{hint}default {default}")
+
+    files = argparse.ArgumentParser(add_help=False)
     for name in ("--flights", "--weather"):
         files.add_argument(name, type=_year_and_path, nargs="+", required=True, metavar="YEAR=PATH")
     files.add_argument("--output", required=True, help="folder for everything the job stores")
@@ -182,7 +213,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs that 'run' knows")
 
-    run = commands.add_parser("run", parents=[settings], help="run a job on the Parquet tables")
+    run = commands.add_parser("run", parents=[trainers], help="run a job on the Parquet tables")
     run.add_argument("job", choices=table_jobs(), metavar="JOB")
     run.add_argument("--tables", required=True, help="folder of the Parquet tables")
     run.add_argument("--output", help="folder to store the result in")
@@ -199,12 +230,22 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int)
     stream.set_defaults(action=_stream)
 
-    study = commands.add_parser("study", parents=[files], help="run the whole study on CSV files")
-    study.set_defaults(action=_study)
+    for name, action, purpose in (
+        ("study", _study, "run the whole study on CSV files"),
+        ("train", _train, "train the study's models on CSV files and store them"),
+    ):
+        command = commands.add_parser(name, parents=[files, trainers], help=purpose)
+        command.set_defaults(action=action)
+
+    test = commands.add_parser("test", parents=[files], help="test stored runs on CSV files")
+    test.add_argument("--published", required=True, help="'models' folder of 'study' or 'train'")
+    test.set_defaults(action=_test)
 
-    score = commands.add_parser("score", parents=[files], help="score CSV files, resumably")
+    score = commands.add_parser(
+        "score", parents=[files, settings], help="score CSV files, resumably"
+    )
     models = score.add_mutually_exclusive_group(required=True)
     models.add_argument("--tables", help="folder of the Parquet tables, for its stored models")
-    models.add_argument("--published", help="output folder of the job publish_models")
+    models.add_argument("--published", help="output of publish_models, or a 'models' folder")
     score.set_defaults(action=_score)
     return parser

@@ -9,17 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gatehold.columns import FLIGHT_FEATURES, FLIGHT_FIELDS, WEATHER_MEASURES
-from gatehold.functions.dates import calendar_date, epoch_micros
+from gatehold.functions.dates import calendar_date, epoch_micros, is_on_days
 from gatehold.operators.cleaning import FLIGHT_HEADER, drop_header_rows, valid_rows, valid_weather
 from gatehold.operators.features import assemble_features, build_examples, to_examples
 from gatehold.operators.lines import QUARANTINE_SCHEMA, check_flight_lines, quarantined
-from gatehold.operators.lookup import with_every_salt, with_salt
+from gatehold.operators.lookup import fits_broadcast, with_every_salt, with_salt
 from gatehold.operators.versions import FLIGHT_VERSION, earliest_versions
 from gatehold.settings import DEFAULTS, Settings
 from gatehold.sources.stored_table import StoredTable
-from gatehold.streaming.sinks import append_to_table, for_each_batch, output_table
+from gatehold.streaming.sinks import append_to_table, for_each_batch, lasting_setting, output_table
 
 _EXAMPLE_COLUMNS = ("file_name", "flight_year", "origin", "date_key", "label", *FLIGHT_FEATURES)
+_SALTS_PER_PARTITION = 4
 
 
 def stream_flight_files(
@@ -35,7 +36,7 @@ def stream_flight_files(
 
     checked = check_flight_lines(lines, settings)
     table = output_table(lines.sparkSession, output, examples_of(checked).schema)
-    quarantine = StoredTable(lines.sparkSession, f"{output}/quarantine", QUARANTINE_SCHEMA)
+    quarantine = output_table(lines.sparkSession, output, QUARANTINE_SCHEMA, name="quarantine")
 
     def store(rows: DataFrame, batch: str) -> None:
         quarantine.append(quarantined(rows), batch)
@@ -51,24 +52,35 @@ def stream_distinct_flights(
 
     Records are the same if all their text fields are. The feed must arrive in order of
     ``received_at``. The table itself is the memory, by a SHA-256 ``fingerprint`` of the fields. A
-    repeat names the same ``scheduled_month`` as its original, so a batch is compared with its own
-    months only, where a state store would have to keep every record ever seen at hand.
+    repeat names the same ``scheduled_day`` as its original, so a batch looks at the fingerprints of
+    its own days only, where a state store would have to keep every record ever seen at hand. Unless
+    the batch is too large to broadcast, only those that it repeats get past the scan.
     """
-    month = calendar_date("try_cast(flight_year AS INT)", "try_cast(flight_month AS INT)", "1")
+    day = calendar_date(*[f"try_cast({name} AS INT)" for name in FLIGHT_FIELDS[:3]])
     fingerprint = F.unhex(F.sha2(F.to_json(F.array(*FLIGHT_FIELDS)), 256))
     records = drop_header_rows(flights, FLIGHT_HEADER).withColumns(
-        {"scheduled_month": month, "fingerprint": fingerprint}
+        {"scheduled_day": day, "fingerprint": fingerprint}
     )
-    table = output_table(flights.sparkSession, output, records.schema, "scheduled_month")
+    table = output_table(flights.sparkSession, output, records.schema, "scheduled_day")
 
     def store(rows: DataFrame, batch: str) -> None:
-        seen = table.read(table.months_of(rows)).select("fingerprint")
-        first = earliest_versions(rows, ["fingerprint"], FLIGHT_VERSION)
-        table.append(first.join(seen.hint("merge"), "fingerprint", "left_anti"), batch)
+        table.append(first_sightings(rows, table), batch)
 
     return for_each_batch(records, store, output, interval)
 
 
+def first_sightings(rows: DataFrame, history: StoredTable) -> DataFrame:
+    """The earliest of the ``rows`` with each ``fingerprint`` that ``history`` does not have."""
+    extent = rows.agg(F.collect_set(history.month()), F.collect_set("scheduled_day"))
+    months, days = extent.collect()[0]
+    same_day = is_on_days("scheduled_day", days) | F.col("scheduled_day").isNull()
+    seen = history.read(months).where(same_day).select("fingerprint")
+    if fits_broadcast(own := rows.select("fingerprint")):
+        seen = seen.join(F.broadcast(own), "fingerprint", "semi")
+    first = earliest_versions(rows, ["fingerprint"], FLIGHT_VERSION)
+    return first.join(seen.hint("merge"), "fingerprint", "anti")
+
+
 def stream_weather_join(
     flights: DataFrame,
     weather: DataFrame,
@@ -77,14 +89,17 @@ def stream_weather_join(
     interval: str | None = None,
     max_wait: timedelta = timedelta(days=7),
     max_disorder: timedelta = timedelta(days=1),
-    n_salts: int = 8,
 ) -> StreamingQuery:
     """Join live flights to live weather, whichever comes first, if at most ``max_wait`` apart.
 
-    Each feed must arrive in order of ``received_at``, give or take ``max_disorder``. Rows that can
-    no longer find a partner leave the state. The flights of one airport and day are spread over
-    ``n_salts`` state keys, a number that must stay the same for the life of ``output``.
+    Each feed must arrive in order of ``received_at``, give or take ``max_disorder``;
+    ``sinks.rows_dropped_as_late`` tells if one did not. Rows that can no longer find a partner
+    leave the state. A live feed holds few airport-days at a time, so the flights of each are spread
+    over four state keys per shuffle partition, as set at the first start.
     """
+    spark = flights.sparkSession
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = lasting_setting(spark, output, "n_salts", _SALTS_PER_PARTITION * n_partitions)
     examples = with_salt(build_examples(flights, settings), n_salts)
     reports = valid_weather(weather, settings.airports, settings.strict).selectExpr(
         "obs_id",

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -10,61 +9,94 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gatehold.columns import ALL_FEATURES
 from gatehold.functions.dates import month_text
 from gatehold.functions.statistics import log_loss
 from gatehold.models.linear import LinearModel
 from gatehold.models.scoring import score_linear
+from gatehold.models.store import ModelStore
 from gatehold.operators.cleaning import valid_weather
 from gatehold.operators.features import build_examples, in_years
-from gatehold.operators.metrics import METRICS, confusion_counts, with_ratios
+from gatehold.operators.metrics import COUNTS, confusion_counts, with_ratios
 from gatehold.operators.scaling import Scaler
 from gatehold.operators.weather import join_weather, with_prior_weather
 from gatehold.settings import DEFAULTS, Settings
 from gatehold.sources.tables import local_table
-from gatehold.streaming.sinks import append_to_table, for_each_batch, output_table, update_table
+from gatehold.streaming.sinks import for_each_batch, output_table
+
+_PREDICTION_SCHEMA = (
+    "model_name string, record_id bigint, obs_id bigint,"
+    " label double, probability double, prediction double"
+)
+_WINDOW_SCHEMA = (
+    "model_name string, window_start date, tp bigint, tn bigint, fp bigint, fn bigint,"
+    " precision double, recall double, f1 double, accuracy double"
+)
 
 
 def stream_score_flights(
     flights: DataFrame,
     weather: DataFrame,
-    models: Mapping[str, LinearModel],
+    models: ModelStore,
     output: str,
     settings: Settings = DEFAULTS,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append each model's prediction for each flight, from weather known at its departure.
+    """Append each linear model's prediction for each flight, from weather known at departure.
 
     A flight without such weather keeps its rows, with a null prediction. The job has no state.
     """
     reports = valid_weather(weather, settings.airports, settings.strict)
-    scored = score_linear(with_prior_weather(build_examples(flights, settings), reports), models)
-    predictions = scored.selectExpr(
-        "model_name",
-        "record_id",
-        "obs_id",
-        "label",
-        "IF(obs_id IS NULL, NULL, probability) AS probability",
-        "IF(obs_id IS NULL, NULL, prediction) AS prediction",
-    )
-    return append_to_table(predictions, output, interval)
+    examples = with_prior_weather(build_examples(flights, settings), reports)
+    table = output_table(flights.sparkSession, output, _PREDICTION_SCHEMA)
+
+    def store(rows: DataFrame, batch: str) -> None:
+        predictions = models.apply(lambda part: score_linear(rows, part.linear())).selectExpr(
+            "model_name",
+            "record_id",
+            "obs_id",
+            "label",
+            "IF(obs_id IS NULL, NULL, probability) AS probability",
+            "IF(obs_id IS NULL, NULL, prediction) AS prediction",
+        )
+        table.append(predictions, batch)
+
+    inputs = examples.select("record_id", "obs_id", "label", *ALL_FEATURES)
+    return for_each_batch(inputs, store, output, interval)
 
 
 def stream_model_monitor(
     flights: DataFrame,
     weather: DataFrame,
-    models: Mapping[str, LinearModel],
+    models: ModelStore,
     output: str,
     settings: Settings = DEFAULTS,
     interval: str | None = None,
     window_days: int = 7,
 ) -> StreamingQuery:
-    """Keep each model's counts and ratios over windows of ``received_at`` that slide by a day."""
+    """Keep each linear model's results over windows of ``received_at`` that slide by a day.
+
+    A batch's counts are added to those in the table, so the job needs no other state.
+    """
     reports = valid_weather(weather, settings.airports, settings.strict)
-    scored = score_linear(join_weather(build_examples(flights, settings), reports), models)
-    window = F.window("received_at", f"{window_days} days", "1 day")
-    metrics = with_ratios(confusion_counts(scored, by=["model_name", window]))
-    windows = metrics.selectExpr("model_name", "date(window.start) AS window_start", *METRICS)
-    return update_table(windows, ["model_name", "window_start"], "window_start", output, interval)
+    examples = join_weather(build_examples(flights, settings), reports)
+    table = output_table(flights.sparkSession, output, _WINDOW_SCHEMA, "window_start")
+
+    def add_up(counts: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in COUNTS]
+        return with_ratios(counts.groupBy("model_name", "window_start").agg(*sums))
+
+    def store(rows: DataFrame, batch: str) -> None:
+        daily = models.apply(
+            lambda part: confusion_counts(score_linear(rows, part.linear()), ["model_name", "day"])
+        )
+        starts = F.explode(F.sequence(F.date_sub("day", window_days - 1), "day"))
+        windows = with_ratios(daily.withColumn("window_start", starts).drop("day"))
+        months = table.months_of(rows.select(starts.alias("window_start")))
+        table.merge(windows, months, add_up, batch)
+
+    inputs = examples.selectExpr("date(received_at) AS day", "label", *ALL_FEATURES)
+    return for_each_batch(inputs, store, output, interval)
 
 
 class _Month(NamedTuple):

@@ -14,10 +14,14 @@ from gatehold.sources.stored_table import StoredTable
 
 
 def output_table(
-    spark: SparkSession, output: str, schema: StructType | str, month_of: str | None = None
+    spark: SparkSession,
+    output: str,
+    schema: StructType | str,
+    month_of: str | None = None,
+    name: str = "table",
 ) -> StoredTable:
-    """Open or create a streaming job's result table."""
-    table = StoredTable(spark, f"{output}/table", schema, month_of)
+    """Open or create a streaming job's result table. Spark only ever repeats its latest batch."""
+    table = StoredTable(spark, f"{output}/{name}", schema, month_of, n_remembered=100)
     # A new checkpoint numbers its batches from 0 again, and the table would skip them as repeats.
     if table.batches and not Folder(spark, f"{output}/checkpoint").names():
         raise FileNotFoundError(f"{output} has lost its checkpoint; start over in a new folder")
@@ -29,6 +33,22 @@ def read_output(spark: SparkSession, output: str) -> DataFrame:
     return StoredTable(spark, f"{output}/table").read()
 
 
+def lasting_setting(spark: SparkSession, output: str, name: str, first_value: int) -> int:
+    """A number that is fixed when a job first starts, and kept beside its checkpoint."""
+    settings = Folder(spark, f"{output}/settings")
+    if not settings.has(name):
+        if Folder(spark, f"{output}/checkpoint").names():
+            raise FileNotFoundError(f"{output} lacks its {name}; start over in a new folder")
+        settings.publish_text(name, str(first_value))
+    return int(settings.read_text(name))
+
+
+def rows_dropped_as_late(query: StreamingQuery) -> int:
+    """How many rows came too far out of order, in the batches that Spark still has figures of."""
+    operators = [state for progress in query.recentProgress for state in progress.stateOperators]
+    return sum(state.numRowsDroppedByWatermark for state in operators)
+
+
 def for_each_batch(
     rows: DataFrame,
     apply: Callable[[DataFrame, str], None],

@@ -24,6 +24,19 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_shuffled(rows: DataFrame) -> int:
+    """How many rows all exchanges wrote when ``rows`` were collected."""
+
+    def count(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return count(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(count(children.apply(place)) for place in range(children.size()))
+        return below + (written.get().value() if written.isDefined() else 0)
+
+    return count(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def tuples(rows: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     if isinstance(rows, DataFrame):
         rows = rows.toArrow()

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from gatehold.cli import main, stream_jobs, table_jobs
+from gatehold.models.store import ModelStore
 from gatehold.sources.stored_table import StoredTable
 from gatehold.streaming.sinks import read_output
 from tests.support.tables import flight, frame, report, write_lines, write_tables
@@ -46,6 +47,22 @@ def test_score_takes_files_by_year(spark, data_dir, tmp_path):
     assert StoredTable(spark, f"{tmp_path}/out/predictions").read().count() == 2
 
 
+def test_a_study_of_files_leaves_models_to_score_further_files_with(spark, tmp_path):
+    lines = [flight(n, dep_time=str(100 * n), dep_delay=str(20 * (n // 5 % 2))) for n in range(20)]
+    flights = write_lines(tmp_path / "flights.csv", lines)
+    weather = write_lines(tmp_path / "weather.csv", [report(1)])
+    files = f"--flights 2007={flights} --weather 2007={weather} --output {tmp_path}"
+    main(f"study {files}/study --tree-depth 2 --forest-trees 3 --tree-bundles none".split())
+    trees = ModelStore.published_at(spark, f"{tmp_path}/study/models").trees()
+    assert max(node.depth for node in trees["tree_flight"].nodes) == 2
+    assert trees["forest_weather"].n_trees == 3
+
+    main(f"score {files}/scores --published {tmp_path}/study/models".split())
+    assert StoredTable(spark, f"{tmp_path}/scores/predictions").read().count() == 8 * 20
+    main(f"test {files}/test --published {tmp_path}/study/models".split())
+    assert spark.read.parquet(f"{tmp_path}/test/predictions").count() == 11 * 20
+
+
 def test_stream_asks_for_the_inputs_that_its_job_needs(spark, data_dir, tmp_path):
     frame(spark, "flights", [flight(9)]).write.parquet(f"{tmp_path}/feed")
     command = f"stream stream_score_flights --feed {tmp_path}/feed --output {tmp_path}/out".split()
