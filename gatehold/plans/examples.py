@@ -23,7 +23,7 @@ from gatehold.plans.inputs import (
     read_reports,
     read_study_reports,
 )
-from gatehold.runtime import new_folder
+from gatehold.runtime import cut_lineage, new_folder
 from gatehold.settings import DEFAULTS, Settings
 from gatehold.sources.tables import local_table, read_table, write_table
 
@@ -143,7 +143,7 @@ def render_features(
     """
     text = render_numbers(["dep_delay", *ALL_FEATURES]).alias("feature_text")
     joined = read_joined(spark, data_dir, settings)
-    lines = joined.select("record_id", "obs_id", "flight_year", text)
+    lines = cut_lineage(joined.select("record_id", "obs_id", "flight_year", text))
     files = lines.select("flight_year", "feature_text").write.partitionBy("flight_year")
     files.text(output or new_folder(spark, "feature-lines"))
     return lines
