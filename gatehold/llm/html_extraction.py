@@ -87,25 +87,19 @@ def composite_density(
 
 
 class Densities:
-    """By node number: ``density``, ``density_sum``, ``furniture``, and the ``best`` of the subtree.
+    """What is known about the subtree of each node, in lists by node number.
 
-    That is its block with the largest density sum, if any has text.
+    ``best`` is the subtree's block with the largest ``density_sum``, if any has text. Furniture
+    counts towards the densities, which keeps the body's low, but not towards the sums.
     """
 
     def __init__(self, page: Page) -> None:
-        nodes = page.nodes
-        self.chars, self.link_chars, self.link_tags = ([0] * len(nodes) for _ in range(3))
+        nodes, own_chars = page.nodes, [0] * len(page.nodes)
         for node, text in page.texts:
             if node:
-                self.chars[node.number] += len(text.strip())
-        own_chars = self.chars.copy()
-        for node in reversed(nodes[1:]):
-            at, up = node.number, node.parent.number
-            self.link_chars[at] += own_chars[at] * node.in_link
-            self.chars[up] += self.chars[at]
-            self.link_chars[up] += self.link_chars[at]
-            self.link_tags[up] += self.link_tags[at] + (node.tag == "a")
-        self.furniture = _find_furniture(nodes, self.chars)
+                own_chars[node.number] += len(text.strip())
+        self._count(nodes, own_chars)
+        self.furniture = _find_furniture(nodes, self.chars, self.holds_heading)
 
         link_share = max(self.link_chars[0], 1) / max(self.chars[0], 1)
         self.density = [
@@ -119,18 +113,10 @@ class Densities:
             composite_density(chars, 1, chars * node.in_link, 0, link_share)
             for node, chars in zip(nodes, own_chars, strict=True)
         ]
-        self.best: list[Node | None] = [None] * len(nodes)
-        content_chars = own_chars
-        for node in reversed(nodes):
-            at = node.number
-            if content_chars[at] and not self.furniture[at]:
-                if not node.parent or (node.tag in BLOCKS and node.tag not in PARAGRAPHS):
-                    self._offer(at, node)
-                if node.parent:
-                    up = node.parent.number
-                    content_chars[up] += content_chars[at]
-                    self.density_sum[up] += self.density[at] * content_chars[at] / self.chars[at]
-                    self._offer(up, self.best[at])
+        self._add_children(nodes, own_chars)
+
+    def sum_of(self, node: Node) -> float:
+        return self.density_sum[node.number]
 
     def is_clutter(self, node: Node) -> bool:
         """Whether a node is furniture, or a block of several links and hardly anything else."""
@@ -142,49 +128,76 @@ class Densities:
             and node.tag != "p"
         )
 
+    def _count(self, nodes: list[Node], own_chars: list[int]) -> None:
+        self.chars, self.link_tags = own_chars.copy(), [0] * len(nodes)
+        self.link_chars = [own_chars[node.number] * node.in_link for node in nodes]
+        self.holds_heading = [node.tag in ("h1", "main") for node in nodes]
+        for node in reversed(nodes[1:]):
+            at, up = node.number, node.parent.number
+            self.chars[up] += self.chars[at]
+            self.link_chars[up] += self.link_chars[at]
+            self.link_tags[up] += self.link_tags[at] + (node.tag == "a")
+            self.holds_heading[up] |= self.holds_heading[at]
+
+    def _add_children(self, nodes: list[Node], own_chars: list[int]) -> None:
+        self.best: list[Node | None] = [None] * len(nodes)
+        content_chars = own_chars.copy()
+        for node in reversed(nodes):
+            at = node.number
+            if not content_chars[at] or self.furniture[at]:
+                continue
+            if not node.parent or (node.tag in BLOCKS and node.tag not in PARAGRAPHS):
+                self._offer(at, node)
+            if node.parent:
+                up = node.parent.number
+                content_chars[up] += content_chars[at]
+                self.density_sum[up] += self.density[at] * content_chars[at] / self.chars[at]
+                self._offer(up, self.best[at])
+
     def _offer(self, at: int, node: Node | None) -> None:
-        best, sums = self.best[at], self.density_sum
-        if node and (not best or sums[node.number] >= sums[best.number]):
+        if node and (not self.best[at] or self.sum_of(node) >= self.sum_of(self.best[at])):
             self.best[at] = node
 
 
 def _content_nodes(page: Page, densities: Densities) -> Iterator[Node]:
-    core = densities.best[0]
-    if not core:
+    best, body = densities.best, page.nodes[0]
+    if not best[0]:
         return
-    declared = [
-        densities.best[node.number]
-        for node in page.nodes[core.number : core.end]
-        if _is_article(node) and 2 * densities.density[node.number] > densities.density[0]
+    headed = [
+        node
+        for node in page.nodes
+        if densities.holds_heading[node.number] and best[node.number] and _is_article(node)
     ]
-    core = max(filter(None, declared), key=lambda n: densities.density_sum[n.number], default=core)
+    searched = [node for node in headed if node.tag == "article"] or headed or [body]
+    core = max((best[node.number] for node in searched), key=densities.sum_of)
     path = [core]
     while path[-1].parent:
         path.append(path[-1].parent)
     threshold = min(densities.density[node.number] for node in path)
 
-    scope = next(filter(_is_article, path), page.nodes[0])
-    if scope.tag == "article":
-        # Its headline and short sections belong to it, however thin they are.
-        yield scope
+    scope = next(filter(_is_article, path), body)
     at = scope.number
     while at < scope.end:
-        if densities.best[at] and densities.density[at] >= threshold:
-            yield densities.best[at]
+        if best[at] and densities.density[at] >= threshold:
+            yield best[at]
             at += 1
         else:
             at = page.nodes[at].end
 
+    # A headline, and the short sections of a declared article, belong to it however thin they are.
+    if scope.tag == "article":
+        yield scope
+    elif not densities.holds_heading[core.number]:
+        above = page.nodes[scope.number : core.number]
+        yield from [n for n in above if n.tag == "h1" and not densities.furniture[n.number]][-1:]
+
 
 def _is_article(node: Node) -> bool:
     return node.tag in ("article", "main") or node.attributes.get("role") in ("article", "main")
 
 
-def _find_furniture(nodes: list[Node], chars: list[int]) -> list[bool]:
+def _find_furniture(nodes: list[Node], chars: list[int], holds_heading: list[bool]) -> list[bool]:
     """Marks are inherited. A wrapper of most of the text and of its heading is no furniture."""
-    holds_heading = [node.tag in ("h1", "main") for node in nodes]
-    for node in reversed(nodes[1:]):
-        holds_heading[node.parent.number] |= holds_heading[node.number]
     furniture, in_article = [False] * len(nodes), [False] * len(nodes)
     for node in nodes[1:]:
         at, up = node.number, node.parent.number

@@ -29,9 +29,10 @@ TEXT = f"Title {A} Short. {B}"
         f"<main>{STORY}<section id=comments>{f'<article><p>{C}</article>' * 9}</section></main>",
         f"<div class='cookieBanner'>{C}</div><div class='has-sidebar'>{STORY}</div><aside>{C}",
         f"<form><nav><ul>{LINKS}</ul></nav><div>{STORY}</div></form>",
-        f"<article>{STORY}<div class=ad>{C}</div><ul>{LINKS}</ul><form>Name<input></form></article>",
+        f"<article>{STORY}<div class=ad>{C}</div><ul>{LINKS}</ul><form>Name<input></form>",
         f"<article><header><h1>Title</h1></header><div><p>{A}<p>Short.</div><div><p>{B}</div>",
-        f"<div>Open all day</div><article>{STORY}</article>",
+        f"<div>{C * 9}</div><main><div>Open all day</div><article>{STORY}</article></main>",
+        f"<ul>{LINKS}</ul><div><h1>Title</h1><div><p>{A}<p>Short.<p>{B}</div></div>",
         f"<title>x</title><script>a = '</p>{C}'</script>{STORY}<p hidden>{C}<!-- {C} -->",
         f"{'<div>' * 20_000}{STORY}",
         f"</b></div><![if x]>{STORY}<a href='cut",
