@@ -66,7 +66,7 @@ def held_out(n_folds: int) -> Column:
 
 
 def known_labels(labels: DataFrame, column: str) -> DataFrame:
-    """One ``label`` per ``doc_id``. Values other than 0 and 1 are ignored, and 1 wins a conflict."""
+    """One ``label`` per ``doc_id``. Values but 0 and 1 are ignored, and 1 wins a conflict."""
     known = labels.select(id_of(labels), labels[column].cast("int").alias("label"))
     usable = known.where("doc_id IS NOT NULL AND label IN (0, 1)")
     return usable.groupBy("doc_id").agg(F.max("label").alias("label"))

@@ -77,7 +77,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 ids, with a checksum."""
     docs = read_corpus_table(spark, data_dir, "documents")
     pieces = pack_documents(docs, tokenizer_file(tokenizer_dir), END_ID, SEQUENCE_LENGTH)

@@ -24,7 +24,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatehold.llm.arrays import chunks, offsets_of, scramble
@@ -288,13 +288,13 @@ def _prefix_pairs(nodes: DataFrame, similarity: float, store: Store) -> DataFram
     )
 
 
-def _parity_sketch(column: str):
+def _parity_sketch(column: str) -> Column:
     """Bits that say whether an odd number of a set's shingles hash to them."""
 
     @F.arrow_udf("array<long>")
     def sketch(sets: pa.Array) -> pa.Array:
-        n_bits = 64 * SKETCH_LONGS
-        counts = (np.bincount(own.view(np.int64) % n_bits, minlength=n_bits) for own in _lists(sets))
+        bits = 64 * SKETCH_LONGS
+        counts = (np.bincount(own.view(np.int64) % bits, minlength=bits) for own in _lists(sets))
         return _list_column([np.packbits(count & 1).view(np.int64) for count in counts])
 
     return sketch(column)

@@ -59,7 +59,8 @@ def fit_quality_classifier(
             .where(F.col("n_passages") <= max_passages)
         )
         sizes = bags.select("turn", "n_passages").toArrow().sort_by("turn")
-        fitting = sizes["turn"].to_numpy()[np.cumsum(sizes["n_passages"].to_numpy()) <= max_passages]
+        turns, n_passages = (column.to_numpy() for column in sizes.columns)
+        fitting = turns[np.cumsum(n_passages) <= max_passages]
         within = F.col("turn") <= int(fitting[-1]) if len(fitting) else F.lit(False)
         sample = bags.where(within).toArrow().sort_by("turn")
 
@@ -88,7 +89,8 @@ def score_quality(docs: DataFrame, classifier: QualityClassifier) -> DataFrame:
             weights = pa.ListArray.from_arrays(
                 offsets_of(counts).astype(np.int32), attention.astype(np.float32)
             )
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "score": scores, "attention": weights})
+            columns = {"doc_id": chunk["doc_id"], "score": scores, "attention": weights}
+            yield pa.record_batch(columns)
 
     texts = docs.select(id_of(docs), text_of(docs))
     return texts.mapInArrow(score, "doc_id long, score double, attention array<float>")

@@ -209,8 +209,8 @@ def _words_in_repeats(trigrams: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin).place)
 
     def covered(places: Column) -> Column:
-        new = F.transform(places, lambda place, at: F.least(place - F.get(places, at - 1), F.lit(3)))
-        return _total(new, lambda count: count)
+        gaps = F.transform(places, lambda place, at: place - F.get(places, at - 1))
+        return _total(gaps, lambda gap: F.least(gap, F.lit(3)))
 
     placed = F.transform(
         trigrams, lambda trigram, at: F.struct(trigram.alias("trigram"), at.alias("place"))

@@ -46,7 +46,8 @@ def test_attention_finds_the_one_bad_passage_from_document_labels(spark):
 
     docs = documents(spark, [Doc(n, text(n)) for n in range(400)])
     known = labels(spark, [(n, n % 2) for n in range(300)], "quality")
-    classifier = fit_quality_classifier(docs, known, max_documents=250, max_passages=2000, steps=300)
+    bounds = {"max_documents": 250, "max_passages": 2000}
+    classifier = fit_quality_classifier(docs, known, steps=300, **bounds)
     unseen = [row for row in score_quality(docs, classifier).collect() if row.doc_id >= 300]
     assert all((row.score > 0.5) == row.doc_id % 2 for row in unseen)
     bad = [row for row in unseen if row.doc_id % 2 == 0]
@@ -63,8 +64,8 @@ def test_held_out_accuracy_on_stored_documents(spark, sample_dir):
 
 
 def test_awkward_rows(spark, awkward, awkward_docs):
-    known = labels(spark, [(1, 0), (7, 1), (9, 1), (9, 0), (None, 0), (4, None), (99, 0)], "quality")
-    classifier = fit_quality_classifier(awkward_docs, known, steps=50)
+    known = [(1, 0), (7, 1), (9, 1), (9, 0), (None, 0), (4, None), (99, 0)]
+    classifier = fit_quality_classifier(awkward_docs, labels(spark, known, "quality"), steps=50)
     rows = score_quality(awkward_docs, classifier).collect()
     assert Counter(row.doc_id for row in rows) == Counter(doc.doc_id for doc in awkward)
     assert all(0 <= row.score <= 1 and sum(row.attention) == pytest.approx(1) for row in rows)
