@@ -30,7 +30,7 @@ from gatehold.llm.arrays import chunks, offsets_of, ranges
 from gatehold.llm.corpus import id_of, shuffle_partitions, text_of
 from gatehold.llm.hash_arrays import HashArrays, hash_columns, is_mounted
 from gatehold.llm.lookups import Work, map_with_lookups
-from gatehold.llm.ngram_counts import BLOCKS, receive, send
+from gatehold.llm.ngram_counts import BLOCKS, ngram_keys, receive, send
 from gatehold.llm.words import Words
 from gatehold.runtime import new_folder
 from gatehold.sources.folder import Folder
@@ -140,7 +140,7 @@ def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
     tables = _ngram_tables(model.folder, model.order, model.ngram_shards)
     token_lookup = _vocabulary(model.folder, model.vocabulary_shards), itemgetter("tokens")
     ngram_lookups = [
-        (table, partial(_ngram_keys, length=length, order=model.order))
+        (table, partial(_ngram_keys, length=length, model=model))
         for length, table in enumerate(tables, 1)
     ]
     scores = map_with_lookups(
@@ -241,8 +241,8 @@ def _ngrams(work: Work, order: int) -> tuple[np.ndarray, np.ndarray]:
     return np.lib.stride_tricks.sliding_window_view(padded, order).T, places - order + 1
 
 
-def _ngram_keys(work: Work, length: int, order: int) -> np.ndarray:
-    return hash_columns(_ngrams(work, order)[0][-length:])
+def _ngram_keys(work: Work, length: int, model: NgramModel) -> np.ndarray:
+    return ngram_keys(_ngrams(work, model.order)[0][-length:], model.ngram_shards)
 
 
 def _count_tokens(batches: Batches, vocabulary: HashArrays) -> Batches:
@@ -253,7 +253,7 @@ def _count_tokens(batches: Batches, vocabulary: HashArrays) -> Batches:
 
 def _store_vocabulary(batches: Batches, vocabulary: HashArrays) -> Batches:
     """Number the tokens so that frequent ones get small ids, which pack into few bytes."""
-    if received := receive(batches, 1):
+    if received := receive(batches, 1, vocabulary):
         keys, (_, counts) = received
         shard = int(vocabulary.shard_of(keys[:1])[0])
         ids = np.empty(len(keys), np.int64)
@@ -271,7 +271,7 @@ def _count_ngrams(work: Work, tables: list[HashArrays]) -> pa.RecordBatch:
 def _store_ngrams(batches: Batches, tables: list[HashArrays]) -> Batches:
     """Store a shard of the last table, and pass on what the order below learns from it."""
     length = len(tables)
-    if received := receive(batches, length):
+    if received := receive(batches, length, tables[-1]):
         keys, records = received
         tables[-1].write(int(tables[-1].shard_of(keys[:1])[0]), keys, records[length:])
         if length > 1:

@@ -3,7 +3,6 @@
 *Records* are the columns of a two-dimensional integer array, whose first ``n_ids`` rows identify an
 n-gram and whose other rows are counts. A task adds up its own records first and sends each shard
 one compressed block, which takes about four bytes per n-gram where a Spark row would take thirty.
-Shards are chosen by the hash of the whole n-gram, so a frequent word or phrase overloads none.
 """
 
 from __future__ import annotations
@@ -14,16 +13,33 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-from gatehold.llm.arrays import offsets_of, run_offsets
+from gatehold.llm.arrays import offsets_of, run_offsets, scramble
 from gatehold.llm.hash_arrays import HashArrays, hash_columns
 
 BLOCKS = "shard int, block binary"
 RECORDS_PER_MERGE = 1_000_000
 
 
-def add_up(records: np.ndarray, n_ids: int) -> tuple[np.ndarray, np.ndarray]:
+def ngram_keys(ids: np.ndarray, n_shards: int) -> np.ndarray:
+    """A hash of each n-gram, whose remainder is its shard.
+
+    The last word but one chooses the shard. N-grams that share their start or their end thus mostly
+    meet in one task, which adds them up before it tells the order below. Ids follow the rank by
+    frequency, and the word of rank r is at most one r-th of the text, so it is salted over twice
+    that share of the shards. However frequent a word or phrase is, it overloads none.
+    """
+    hashes = hash_columns(ids)
+    if len(ids) == 1:
+        return hashes
+    word, shards = ids[-2].view(np.uint64), np.uint64(n_shards)
+    n_salts = 2 * shards // np.maximum(word, 1) + np.uint64(1)
+    shard = scramble(word << np.uint64(24) ^ hashes % n_salts) % shards
+    return np.minimum(hashes // shards, ~np.uint64(0) // shards - np.uint64(1)) * shards + shard
+
+
+def add_up(records: np.ndarray, n_ids: int, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted keys of the distinct n-grams, and one record with the sums for each."""
-    keys = hash_columns(records[:n_ids])
+    keys = ngram_keys(records[:n_ids], n_shards)
     order = np.argsort(keys)
     runs = run_offsets(keys[order])
     firsts = order[runs[:-1]]
@@ -35,14 +51,15 @@ def add_up(records: np.ndarray, n_ids: int) -> tuple[np.ndarray, np.ndarray]:
 
 def send(records: np.ndarray, n_ids: int, table: HashArrays) -> pa.RecordBatch:
     """Rows of ``BLOCKS`` that carry the sums of the records to their shards of ``table``."""
-    keys, records = add_up(records, n_ids)
+    keys, records = add_up(records, n_ids, table.n_shards)
     shards = table.shard_of(keys)
-    # Sorted by their first id, the records of a block differ by little, which packs well.
-    order = np.argsort(shards << 40 | (records[0] & ((1 << 40) - 1)))
+    # A block has few values of the word that chose its shard, so sorted by that it packs well.
+    by = max(n_ids - 2, 0)
+    order = np.argsort(shards << 40 | (records[by] & ((1 << 40) - 1)))
     runs = run_offsets(shards[order])
     compressor = zstandard.ZstdCompressor(level=1)
     blocks = [
-        _pack(records.take(order[start:end], axis=1), compressor)
+        _pack(records.take(order[start:end], axis=1), by, compressor)
         for start, end in zip(runs[:-1], runs[1:], strict=True)
     ]
     return pa.record_batch(
@@ -50,17 +67,19 @@ def send(records: np.ndarray, n_ids: int, table: HashArrays) -> pa.RecordBatch:
     )
 
 
-def receive(batches: Iterator[pa.RecordBatch], n_ids: int) -> tuple[np.ndarray, np.ndarray] | None:
+def receive(
+    batches: Iterator[pa.RecordBatch], n_ids: int, table: HashArrays
+) -> tuple[np.ndarray, np.ndarray] | None:
     """``add_up`` over all blocks of one shard, if it has any. Memory follows the distinct keys."""
     parts, waiting = [], 0
     decompressor = zstandard.ZstdDecompressor()
     for batch in batches:
         for block in batch["block"]:
             if waiting > RECORDS_PER_MERGE:
-                parts, waiting = [add_up(_drain(parts), n_ids)[1]], 0
+                parts, waiting = [add_up(_drain(parts), n_ids, table.n_shards)[1]], 0
             parts.append(_unpack(block.as_py(), decompressor))
             waiting += parts[-1].shape[1]
-    return add_up(_drain(parts), n_ids) if parts else None
+    return add_up(_drain(parts), n_ids, table.n_shards) if parts else None
 
 
 def _drain(parts: list[np.ndarray]) -> np.ndarray:
@@ -69,14 +88,14 @@ def _drain(parts: list[np.ndarray]) -> np.ndarray:
     return records
 
 
-def _pack(records: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
-    """The width in bytes of each row, then each byte of each row as a plane of its own."""
-    records[0, 1:] = np.diff(records[0])
+def _pack(records: np.ndarray, sorted_row: int, compressor: zstandard.ZstdCompressor) -> bytes:
+    """The sorted row, the width in bytes of each row, then each byte of each row as a plane."""
+    records[sorted_row, 1:] = np.diff(records[sorted_row])
     largest = records.view(np.uint64).max(axis=1).tolist()
     widths = [max((value.bit_length() + 7) // 8, 1) for value in largest]
     planes = records.view(np.uint8).reshape(len(records), -1, 8)
     stream = compressor.compressobj()
-    parts = [bytes([len(widths), *widths])]
+    parts = [bytes([sorted_row, len(widths), *widths])]
     for row, width in enumerate(widths):
         for byte in range(width):
             parts.append(stream.compress(planes[row, :, byte].tobytes()))
@@ -85,13 +104,13 @@ def _pack(records: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
 
 
 def _unpack(block: bytes, decompressor: zstandard.ZstdDecompressor) -> np.ndarray:
-    widths = block[1 : 1 + block[0]]
-    stored = decompressor.decompressobj().decompress(block[1 + block[0] :])
+    sorted_row, widths = block[0], block[2 : 2 + block[1]]
+    stored = decompressor.decompressobj().decompress(block[2 + len(widths) :])
     planes = iter(np.frombuffer(stored, np.uint8).reshape(sum(widths), -1))
     records = np.zeros((len(widths), len(stored) // sum(widths), 8), np.uint8)
     for row, width in enumerate(widths):
         for byte in range(width):
             records[row, :, byte] = next(planes)
     records = records.view(np.int64)[:, :, 0]
-    records[0] = np.cumsum(records[0])
+    records[sorted_row] = np.cumsum(records[sorted_row])
     return records

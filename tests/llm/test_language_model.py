@@ -117,7 +117,15 @@ def test_counts_survive_packing_merging_and_mapping(tmp_path, monkeypatch, large
     draw, table = np.random.default_rng(0), HashArrays(str(tmp_path), "counts", 1, 1)
     ids = draw.integers(-(2**63), 2**63 - 1, 500)
     parts = [np.stack([ids, draw.integers(1, largest_count, 500)]) for _ in range(4)]
-    keys, records = ngram_counts.receive((ngram_counts.send(part, 1, table) for part in parts), 1)
+    blocks = (ngram_counts.send(part, 1, table) for part in parts)
+    keys, records = ngram_counts.receive(blocks, 1, table)
     assert dict(records.T) == dict(zip(ids, sum(part[1] for part in parts), strict=True))
     table.write(0, keys[::2], records[1:, ::2])
     assert table.get(keys)[0].tolist() == (records[1] * np.tile([1, 0], 250)).tolist()
+
+
+def test_a_word_that_is_a_third_of_the_text_overloads_no_shard():
+    ids = 1 + np.random.default_rng(0).zipf(1.45, (3, 300_000))
+    keys = np.unique(ngram_counts.ngram_keys(ids, 50))
+    assert len(keys) == len(set(zip(*ids.tolist(), strict=True)))
+    assert np.bincount((keys % 50).astype(int)).max() < 3 * len(keys) / 50
