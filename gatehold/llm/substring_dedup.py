@@ -9,7 +9,8 @@
    ``min_words`` are repeats, and overlapping repeats merge into maximal ones.
 
 A seed that is too frequent for one task is split: each of its windows becomes a seed of its own,
-which is long enough already and only needs to be counted.
+which is long enough already and only needs to be counted. Nearly all such windows are repeats, so
+only those that turn out to be unique are reported back.
 """
 
 from __future__ import annotations
@@ -41,8 +42,9 @@ from gatehold.runtime import cut_lineage
 # An anchor's windows cover the words from `start` up to `end`, and `lead` of them precede the seed.
 _ANCHORS = f"seed long, {DOC_FIELD}, start int, end int, lead int"
 _CONTEXTS = f"seed long, {DOC_FIELD}, start int, lead int, context binary"
-_WINDOWS = f"hash_a long, hash_b long, {DOC_FIELD}, start long"
-_SPANS = f"{DOC_FIELD}, start long, end long"
+_WINDOWS = f"hash_a long, hash_b long, n long, {DOC_FIELD}, start long"
+# The windows that start at the words `first` to `last` are repeats.
+_MATCHES = f"{DOC_FIELD}, first long, last long"
 _RESULT = (
     "doc_id long, n_words long, n_removed long,"
     " repeats array<struct<start: long, end: long>>, text string"
@@ -87,21 +89,30 @@ def remove_repeats(
         .mapInArrow(_contexts, _CONTEXTS)
         .repartition("seed")
         .sortWithinPartitions("seed")
-        .mapInArrow(partial(_extend_matches, **sizes), _SPANS)
+        .mapInArrow(partial(_extend_matches, **sizes), _MATCHES)
     )
-    windows = texts.join(by_document.where("is_crowded").hint("merge"), "doc").mapInArrow(
-        partial(_split_seeds, min_words=min_words), _WINDOWS
+    crowded = by_document.where("is_crowded")
+    presumed = crowded.selectExpr("doc", "inline(anchors)").selectExpr(
+        "doc", "start", f"end - {min_words}"
     )
-    counted = with_group_totals(
-        windows, ["hash_a", "hash_b"], {"n": F.count("*")}, ["doc", "start"], having="n > 1"
-    ).select("doc", "start", (F.col("start") + min_words).alias("end"))
-
-    spans = (
-        extended.unionByName(counted)
+    only_place = [F.min(name).alias(name) for name in ("doc_id", "digest", "start")]
+    unique = (
+        texts.join(crowded.hint("merge"), "doc")
+        .mapInArrow(partial(_split_seeds, min_words=min_words), _WINDOWS)
+        .selectExpr("hash_a", "hash_b", "n", "doc.*", "start")
+        .groupBy("hash_a", "hash_b")
+        .agg(F.sum("n").alias("n"), *only_place)
+        .where("n = 1")
+    )
+    marks = (
+        extended.union(presumed)
+        .withColumn("sign", F.lit(1))
+        .union(unique.selectExpr("struct(doc_id, digest)", "start", "start", "-1"))
         .groupBy("doc")
-        .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+        .agg(F.collect_set(F.struct("first", "last", "sign")).alias("marks"))
     )
-    return texts.join(spans.hint("merge"), "doc", "left").mapInArrow(_cut_spans, _RESULT)
+    marked = texts.join(marks.hint("merge"), "doc", "left")
+    return marked.mapInArrow(partial(_cut_repeats, min_words=min_words), _RESULT)
 
 
 def _winnow(batches: Batches, min_words: int, seed_words: int) -> Batches:
@@ -160,7 +171,7 @@ def _contexts(batches: Batches) -> Batches:
 
 
 def _extend_matches(batches: Batches, min_words: int, seed_words: int) -> Batches:
-    """The stretch around each anchor that is covered by matches of ``min_words`` words.
+    """Per anchor, the first and the last of its windows that another occurrence matches.
 
     All occurrences of a seed are extended together instead of pair by pair. Each carries a running
     hash of the words that it has passed, and two still match while their hashes are equal.
@@ -186,8 +197,8 @@ def _extend_matches(batches: Batches, min_words: int, seed_words: int) -> Batche
         yield pa.record_batch(
             {
                 "doc": group["doc"].take(found),
-                "start": seed_place - left[runs[1:] - 1],
-                "end": seed_place - left[runs[:-1]] + min_words,
+                "first": seed_place - left[runs[1:] - 1],
+                "last": seed_place - left[runs[:-1]],
             }
         )
 
@@ -202,29 +213,40 @@ def _extend(hashes: np.ndarray, first: np.ndarray, direction: int, n_steps: int)
 
 
 def _split_seeds(batches: Batches, min_words: int) -> Batches:
-    """One row per window of each anchor, identified by 128 bits."""
+    """The windows of the anchors, identified by 128 bits, each with a count and one place."""
     for contexts in _contexts(batches):
         words = Words(contexts["context"])
         hashes = words.hashes()
         starts, owners = words.window_starts(min_words)
+        hash_a, hash_b = (
+            window_hashes(variant, min_words)[starts].view(np.int64)
+            for variant in (hashes, scramble(hashes))
+        )
+        order = np.argsort(hash_a)
+        runs = np.union1d(run_offsets(hash_a[order]), run_offsets(hash_b[order]))
+        shown = order[runs[:-1]]
+        origins = contexts["start"].to_numpy() - words.offsets[:-1]
         yield pa.record_batch(
             {
-                "hash_a": window_hashes(hashes, min_words)[starts].view(np.int64),
-                "hash_b": window_hashes(scramble(hashes), min_words)[starts].view(np.int64),
-                "doc": contexts["doc"].take(owners),
-                "start": contexts["start"].to_numpy()[owners] + starts - words.offsets[owners],
+                "hash_a": hash_a[shown],
+                "hash_b": hash_b[shown],
+                "n": np.diff(runs),
+                "doc": contexts["doc"].take(owners[shown]),
+                "start": origins[owners[shown]] + starts[shown],
             }
         )
 
 
-def _cut_spans(batches: Batches) -> Batches:
+def _cut_repeats(batches: Batches, min_words: int) -> Batches:
     for chunk in chunks(batches):
         words = Words(chunk["text"])
-        spans, owners = _unnest(chunk["spans"])
-        depth = np.zeros(len(words.starts) + 1, np.int64)
-        np.add.at(depth, words.offsets[owners] + spans.field("start").to_numpy(), 1)
-        np.add.at(depth, words.offsets[owners] + spans.field("end").to_numpy(), -1)
-        removed = np.cumsum(depth[:-1]) > 0
+        marks, owners = _unnest(chunk["marks"])
+        first, last, sign = (field.to_numpy() for field in marks.flatten())
+        steps = np.zeros(min_words + len(words.starts) + 1, np.int64)
+        np.add.at(steps[min_words:], words.offsets[owners] + first, sign)
+        np.add.at(steps[min_words:], words.offsets[owners] + last + 1, -sign)
+        repeats_so_far = np.cumsum(np.cumsum(steps[:-1]))
+        removed = repeats_so_far[min_words:] > repeats_so_far[:-min_words]
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc"].field("doc_id"),
