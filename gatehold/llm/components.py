@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame, store: Store, depth: int = 0) -> Data
     Every task merges the nodes of a bounded share of the edges, however many a node has. A node
     that several tasks saw links their results, and these links form a smaller graph, which is
     solved in the same way. Merged nodes take a pseudo-random name, so that even a long chain loses
-    a fixed share of its nodes per round.
+    a fixed share of its nodes each time.
     """
     n_tasks = max(math.ceil(edges.count() / EDGES_PER_TASK), 1)
     task = F.pmod(F.xxhash64("a", "b", F.lit(depth)), F.lit(n_tasks)).cast("int")

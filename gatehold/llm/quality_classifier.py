@@ -46,8 +46,7 @@ def fit_quality_classifier(
     """
     with scratch_tables(docs.sparkSession, "classifier") as store:
         known = known_labels(labels, "quality").join(docs.select(id_of(docs)), "doc_id", "semi")
-        turn = F.xxhash64(F.lit(seed).cast("long"), "doc_id").alias("turn")
-        chosen = store(known.select("*", turn).orderBy("turn").limit(max_documents))
+        chosen = store(_first_by_hash(store(known), max_documents, seed))
         texts = docs.select(id_of(docs), text_of(docs)).join(broadcast_if_small(chosen), "doc_id")
         bags = store(
             texts.groupBy("turn", "label")
@@ -96,6 +95,13 @@ def score_quality(docs: DataFrame, classifier: QualityClassifier) -> DataFrame:
     return texts.mapInArrow(score, "doc_id long, score double, attention array<float>")
 
 
+def _first_by_hash(rows: DataFrame, n_rows: int, seed: int) -> DataFrame:
+    """The rows with the least ``turn``. A generous filter comes first, so that few are gathered."""
+    turn = F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("long"), "doc_id"), 1)
+    share = (2 * n_rows + 100) / max(rows.count(), 1)
+    return rows.withColumn("turn", turn).where(turn < share * 2**63).orderBy("turn").limit(n_rows)
+
+
 def _encode_bags(batches: Batches, passage_words: int) -> Batches:
     for chunk in chunks(batches):
         features, counts = passage_features(chunk["text"], passage_words)

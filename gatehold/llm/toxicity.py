@@ -73,8 +73,8 @@ def fit_toxicity(
     one toxic text do not incriminate all of its words. Words too rare to tell may qualify together,
     by a common stem. The threshold is then put where it misjudges the fewest labelled documents.
 
-    Without labels of both kinds the result is ``base``. Every executor holds the lexicon, so one of
-    more than ``max_terms`` words or stems is an error.
+    Without labels of both kinds the result is ``base``. Every executor holds the lexicon, so
+    ``max_terms`` bounds its size: of more words or stems than that, the most frequent are taken.
     """
     with scratch_tables(docs.sparkSession, "toxicity") as store:
         known = broadcast_if_small(store(known_labels(labels, "toxic")))
@@ -169,9 +169,9 @@ def _stems(words: DataFrame) -> DataFrame:
 
 def _longest_stems(stems: DataFrame) -> DataFrame:
     """Of the stems that cover the same toxic words, the most specific one."""
-    longest = F.max(F.struct("stem", "weight")).alias("longest")
+    longest = F.max(F.struct("stem", "toxic", "weight")).alias("longest")
     families = stems.where("weight IS NOT NULL").groupBy("family").agg(longest)
-    return families.selectExpr("concat(longest.stem, '*') AS term", "longest.weight")
+    return families.selectExpr("concat(longest.stem, '*') AS term", "longest.*")
 
 
 def _without_covered(stems: dict[str, float]) -> dict[str, float]:
@@ -184,11 +184,8 @@ def _without_covered(stems: dict[str, float]) -> dict[str, float]:
 
 
 def _collect_terms(terms: DataFrame, max_terms: int) -> dict[str, float]:
-    qualified = terms.where("weight IS NOT NULL").select("term", "weight")
-    rows = qualified.orderBy("term").limit(max_terms + 1).collect()
-    if len(rows) > max_terms:
-        raise ValueError(f"more than {max_terms} terms qualify; raise max_terms")
-    return dict(rows)
+    best_first = terms.where("weight IS NOT NULL").orderBy(F.desc("toxic"), "term")
+    return dict(best_first.limit(max_terms).select("term", "weight").collect())
 
 
 def _best_threshold(labelled: DataFrame, model: ToxicityModel) -> float:
