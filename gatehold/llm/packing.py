@@ -29,6 +29,7 @@ FEATURE_BITS = 10
 DIMENSIONS = 6
 BITS_PER_DIMENSION = 10
 BYTES_PER_ID = 4
+VECTORS_AT_ONCE = 2048
 
 
 def pack_documents(
@@ -90,7 +91,9 @@ def pack_documents(
     )
 
 
-def assemble_sequences(pieces: DataFrame, sequence_length: int = 4096, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    pieces: DataFrame, sequence_length: int = 4096, pad_id: int = 0
+) -> DataFrame:
     """Join the pieces of ``pack_documents`` into one row per sequence.
 
     A short sequence is filled up with ``pad_id``, unless its length is a power of two. Returns
@@ -131,9 +134,9 @@ def _encode(
 ) -> Iterator[pa.RecordBatch]:
     # A task has one core, so the tokenizer must not start threads for the whole machine.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    for chunk in chunks(batches, max_bytes=2 << 20):
-        for start in range(0, len(chunk), 2048):
-            part = chunk.slice(start, 2048)
+    for chunk in chunks(batches, max_bytes=4 << 20):
+        for start in range(0, len(chunk), VECTORS_AT_ONCE):
+            part = chunk.slice(start, VECTORS_AT_ONCE)
             ids, offsets = encoder.value.encode(part["text"])
             yield pa.record_batch(
                 {

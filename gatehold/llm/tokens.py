@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from array import array
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +11,14 @@ from tokenizers import Tokenizer
 
 from gatehold.llm.arrays import offsets_of, ranges, strings_of
 
-CACHED_WORDS = 400_000
-LONGEST_CACHED_WORD = 32
+MEMORY_BYTES = 64 << 20
+WORDS_PER_CALL = 256
 _PROBE = "It's  the\tfirst line.\r\n\nÉcole 42, (again) ΟΔΟΣ \x0b\x0cend "
+# A word that hardly any text has, to mark where the ids of one word end and the next begin.
+_DIVIDER = "\x01"
+
+# The ids of several texts in one array, and the offsets of the texts in it.
+Encoded = tuple[np.ndarray, np.ndarray]
 
 
 class TokenEncoder:
@@ -21,7 +26,7 @@ class TokenEncoder:
 
     Many tokenizers drop white space and treat each word on its own. For those, which a probe text
     reveals, a word is encoded once and then remembered, which gives the same ids several times
-    faster. The memory holds two generations of ``CACHED_WORDS`` words.
+    faster. Beyond ``MEMORY_BYTES`` the words seen last, which tend to be the rarest, are forgotten.
     """
 
     def __init__(self, tokenizer_file: str, end_id: int) -> None:
@@ -29,47 +34,61 @@ class TokenEncoder:
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.end_id = end_id
-        self.by_word = self._encode([_PROBE]) == [b"".join(self._encode(_PROBE.split()))]
-        self._recent: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
+        self.by_word = self._ids_of(_PROBE) == [*chain(*map(self._ids_of, _PROBE.split()))]
+        self._divider_ids = self._ids_of(_DIVIDER)
+        self._words = pa.array([], pa.string())
+        self._ids, self._edges = self._encode_each([])
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in one array, and the offsets of the texts in it."""
+    def encode(self, texts: pa.Array) -> Encoded:
         if self.by_word:
-            words = pc.ascii_split_whitespace(texts)
+            words = pc.ascii_split_whitespace(texts.cast(pa.string()))
             coded = words.flatten().dictionary_encode()
-            known, edges = _unpack(self._recall(strings_of(coded.dictionary)))
-            codes = coded.indices.to_numpy()
-            lengths = np.diff(edges)[codes]
-            ids = known[ranges(edges[codes], lengths)]
+            places, codes = self._recall(coded.dictionary), coded.indices.to_numpy()
+            starts = self._edges[places]
+            lengths = (self._edges[places + 1] - starts)[codes]
+            ids = self._ids[ranges(starts[codes], lengths)]
             offsets = offsets_of(lengths)[words.offsets.to_numpy()]
         else:
-            ids, offsets = _unpack(self._encode(strings_of(texts)))
+            ids, offsets = self._encode_each(strings_of(texts))
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
-    def _recall(self, words: list[str]) -> list[bytes]:
-        if len(self._recent) > CACHED_WORDS:
-            self._recent, self._older = {}, self._recent
-        recent, older = self._recent, self._older
-        found = list(map(recent.get, words))
-        absent = [place for place, ids in enumerate(found) if ids is None]
-        fresh = iter(self._encode([words[place] for place in absent if words[place] not in older]))
-        for place in absent:
-            word = words[place]
-            found[place] = older.pop(word) if word in older else next(fresh)
-            if len(word) <= LONGEST_CACHED_WORD:
-                recent[word] = found[place]
-        return found
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        encode = self.tokenizer.encode_batch_fast
-        return [
-            array("I", encoding.ids).tobytes()
-            for start in range(0, len(texts), 1000)
-            for encoding in encode(texts[start : start + 1000], add_special_tokens=False)
+    def _recall(self, words: pa.Array) -> np.ndarray:
+        """The place of each of these distinct words in the memory, after adding the new ones."""
+        if self._words.nbytes + self._ids.nbytes + self._edges.nbytes > MEMORY_BYTES:
+            kept = len(self._words) // 2
+            self._words, self._edges = self._words[:kept], self._edges[: kept + 1]
+            self._ids = self._ids[: self._edges[-1]]
+
+        wanted_as = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
+        known = np.flatnonzero(wanted_as >= 0)
+        places = np.full(len(words), -1)
+        places[wanted_as[known]] = known
+
+        absent = np.flatnonzero(places < 0)
+        places[absent] = len(self._words) + np.arange(len(absent))
+        new_words = words.take(absent)
+        ids, edges = self._encode_words(strings_of(new_words))
+        self._words = pa.concat_arrays([self._words, new_words])
+        self._edges = np.concatenate([self._edges, len(self._ids) + edges[1:]])
+        self._ids = np.concatenate([self._ids, ids])
+        return places
+
+    def _encode_words(self, words: list[str]) -> Encoded:
+        """A call costs more than a word does, so many words go in together, with dividers."""
+        lines = [
+            f" {_DIVIDER} ".join([*words[start : start + WORDS_PER_CALL], ""])
+            for start in range(0, len(words), WORDS_PER_CALL)
         ]
+        ids, _ = self._encode_each(lines)
+        dividers = np.flatnonzero(np.isin(ids, self._divider_ids))
+        if len(dividers) != len(words):
+            return self._encode_each(words)
+        return np.delete(ids, dividers), np.append(0, dividers - np.arange(len(words)))
 
+    def _encode_each(self, texts: list[str]) -> Encoded:
+        lists = list(map(self._ids_of, texts))
+        offsets = offsets_of(np.fromiter(map(len, lists), np.int64, len(lists)))
+        return np.fromiter(chain.from_iterable(lists), np.uint32, offsets[-1]), offsets
 
-def _unpack(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-    return np.frombuffer(b"".join(encoded), np.uint32), offsets_of(sizes // 4)
+    def _ids_of(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids

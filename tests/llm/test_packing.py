@@ -42,13 +42,14 @@ def test_the_curve_visits_every_cell_in_single_steps(dimensions, bits):
 
 @pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k", True), ("byte_bpe_50k", False)])
 def test_remembered_words_give_the_tokenizers_ids(monkeypatch, name, by_word):
-    monkeypatch.setattr(tokens, "CACHED_WORDS", 30)
+    monkeypatch.setattr(tokens, "MEMORY_BYTES", 5000)
     file = os.path.join(os.environ["TOKENIZER_DIR"], f"{name}.json")
     encoder, draw = tokens.TokenEncoder(file, 2), random.Random(0)
     parts = [*"aÉİΣ's1.! \t\n\x0b\x0c\x1c\x00́  日", "<|endoftext|>", "'ll", "  "]
     assert encoder.by_word == by_word
-    for _ in range(20):
+    for number in range(20):
         texts = ["".join(draw.choices(parts, k=draw.randrange(40))) for _ in range(20)]
+        texts.append(f"{number}\x01" if number % 4 == 0 else "")
         ids, offsets = encoder.encode(pa.array(["skipped", *texts])[1:])
         assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == plain_ids(texts, file)
 
