@@ -9,21 +9,32 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 1 << 20
+# What a row counts besides its text, so that a chunk of empty texts is bounded too.
+ROW_BYTES = 64
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 def chunks(
     batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Slices that hold at most ``max_bytes`` of ``column``, or else a single row."""
+    """The ``slices`` of a task's batches. After the last, the worker returns its spare memory."""
     for batch in batches:
-        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        reached, start = offsets_of(sizes + 64), 0
-        while start < len(batch):
-            fitting = np.searchsorted(reached, reached[start] + max_bytes, "right") - 1
-            end = max(int(fitting), start + 1)
-            yield batch.slice(start, end - start)
-            start = end
+        yield from slices(batch, column, max_bytes)
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def slices(
+    batch: pa.RecordBatch, column: str = "text", max_bytes: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch that hold at most ``max_bytes`` of ``column``, or else a single row."""
+    sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
+    reached, start = offsets_of(sizes + ROW_BYTES), 0
+    while start < len(batch):
+        fitting = np.searchsorted(reached, reached[start] + max_bytes, "right") - 1
+        end = max(int(fitting), start + 1)
+        yield batch.slice(start, end - start)
+        start = end
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
@@ -93,5 +104,5 @@ def strings_of(texts: pa.Array) -> list[str]:
 
 def each_string(texts: pa.Array) -> Iterator[str]:
     """``strings_of``, converting only a chunk at a time."""
-    for chunk in chunks([pa.record_batch({"text": texts})]):
+    for chunk in slices(pa.record_batch({"text": texts})):
         yield from strings_of(chunk["text"])

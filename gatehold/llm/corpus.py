@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import itertools
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from typing import TypeVar
 
@@ -17,6 +17,10 @@ from gatehold.runtime import scratch_folder
 from gatehold.sources.tables import write_table
 
 DOC_FIELD = "doc struct<doc_id: long, digest: long>"
+# A batch of texts exists several times over on its way to Python, outside the JVM's heap.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+# Shuffle files would otherwise stay on disk until a garbage collection happens to come.
+PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 Store = Callable[[DataFrame], DataFrame]
 T = TypeVar("T")
@@ -86,12 +90,26 @@ def broadcast_with_code(spark: SparkSession, value: T) -> Broadcast[T]:
     return spark.sparkContext.broadcast(Parcel())
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Run the actions of the block under other session settings, which change no result."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
     """A function that writes a DataFrame to the shared folder and returns it as stored.
 
     The tables outlive any executor, and are removed when the block ends.
     """
-    with scratch_folder(spark, purpose) as folder:
+    settings = SMALL_BATCHES | PROMPT_CLEANUP
+    with scratch_folder(spark, purpose) as folder, configured(spark, settings):
         numbers = itertools.count()
         yield lambda rows: write_table(rows, f"{folder}/{next(numbers)}")

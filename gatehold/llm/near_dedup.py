@@ -159,7 +159,7 @@ def _buckets(nodes: DataFrame, store: Store) -> DataFrame:
 
 def _table_keys(batches: Batches) -> Batches:
     """Every pair of a node's half-keys. A half-key includes its place, so the pair is the table."""
-    for batch in batches:
+    for batch in (own.slice(at, 1000) for own in batches for at in range(0, len(own), 1000)):
         keys = batch["half_keys"].flatten().to_numpy()
         counts = batch["half_keys"].value_lengths().to_numpy()
         starts = offsets_of(counts)

@@ -18,7 +18,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatehold.llm.arrays import binary_column, chunks, scramble
-from gatehold.llm.corpus import DOC_FIELD, broadcast_with_code, key_of, text_of
+from gatehold.llm.corpus import (
+    DOC_FIELD,
+    SMALL_BATCHES,
+    broadcast_with_code,
+    configured,
+    key_of,
+    text_of,
+)
 from gatehold.llm.hilbert import hilbert_keys
 from gatehold.llm.tokens import TokenEncoder
 from gatehold.operators.lookup import broadcast_if_small
@@ -29,7 +36,9 @@ FEATURE_BITS = 10
 DIMENSIONS = 6
 BITS_PER_DIMENSION = 10
 BYTES_PER_ID = 4
-VECTORS_AT_ONCE = 2048
+CHUNK_BYTES = 2_200_000
+VECTORS_AT_ONCE = 1024
+ROW_GROUP_BYTES = 16 << 20
 
 
 def pack_documents(
@@ -63,7 +72,9 @@ def pack_documents(
     )
     numbered = encoded.withColumn("row_no", F.monotonically_increasing_id())
     tokens_dir = tokens_dir or new_folder(spark, "tokens")
-    numbered.write.parquet(tokens_dir, compression="zstd")
+    with configured(spark, SMALL_BATCHES):
+        writer = numbered.write.option("parquet.block.size", ROW_GROUP_BYTES)
+        writer.parquet(tokens_dir, compression="zstd")
     tokens = spark.read.schema(numbered.schema).parquet(tokens_dir)
 
     placed = tokens.join(broadcast_if_small(cut_lineage(_positions(tokens))), "row_no")
@@ -134,7 +145,7 @@ def _encode(
 ) -> Iterator[pa.RecordBatch]:
     # A task has one core, so the tokenizer must not start threads for the whole machine.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    for chunk in chunks(batches, max_bytes=4 << 20):
+    for chunk in chunks(batches, max_bytes=CHUNK_BYTES):
         for start in range(0, len(chunk), VECTORS_AT_ONCE):
             part = chunk.slice(start, VECTORS_AT_ONCE)
             ids, offsets = encoder.value.encode(part["text"])

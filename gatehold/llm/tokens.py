@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from gatehold.llm.arrays import offsets_of, ranges, strings_of
 
-MEMORY_BYTES = 64 << 20
+MEMORY_BYTES = 24 << 20
 WORDS_PER_CALL = 256
 _PROBE = "It's  the\tfirst line.\r\n\nÉcole 42, (again) ΟΔΟΣ \x0b\x0cend "
 # A word that hardly any text has, to mark where the ids of one word end and the next begin.
