@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from urllib.parse import urlparse
 
@@ -12,9 +12,9 @@ import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 
-from gatehold.llm.arrays import run_offsets, scramble
+from gatehold.llm.arrays import offsets_of, run_offsets, scramble
 
-MAX_CODE_BITS = 16
+TAILS_PER_HEAD = 16
 
 
 def hash_columns(columns: np.ndarray) -> np.ndarray:
@@ -31,44 +31,61 @@ def is_mounted(folder: str) -> bool:
 
 @dataclass(frozen=True)
 class Shard:
-    """Sorted ``entries`` and their ``values``, one column of values for each code.
+    """Sorted hashes, each with the code of a column of ``values``, since counts repeat a lot.
 
-    Counts repeat a lot, so the low ``code_bits`` of an entry give way to the code of its values,
-    and an entry takes eight bytes in all. With ``code_bits`` 0, an entry's place is its code.
+    Neighbours share their leading bits, so those are not stored. The hashes that begin with the
+    number ``b`` lie from ``starts[b]`` on, and ``tails`` holds the bits that follow.
     """
 
-    entries: np.ndarray
     values: np.ndarray
-    code_bits: int
+    tails: np.ndarray
+    starts: np.ndarray
+    codes: np.ndarray
 
     @classmethod
-    def of(cls, keys: np.ndarray, values: np.ndarray) -> Shard:
+    def of(cls, keys: np.ndarray, values: np.ndarray, tail_bytes: int) -> Shard:
         codes, distinct = pd.factorize(hash_columns(values))
-        bits = len(distinct).bit_length()
-        if bits > MAX_CODE_BITS or len(distinct) == len(keys):
-            return cls(keys, values, 0)
         examples = np.empty(len(distinct), np.int64)
         examples[codes] = np.arange(len(keys))
-        entries = keys >> np.uint64(bits) << np.uint64(bits) | codes.view(np.uint64)
-        return cls(np.sort(entries), values[:, examples], bits)
+        n_heads = 2 << (len(keys) // (2 * TAILS_PER_HEAD)).bit_length()
+        heads, tails = _split(keys, n_heads, tail_bytes)
+        starts = offsets_of(np.bincount(heads, minlength=n_heads)).astype(np.uint32)
+        narrow_codes = codes.astype(np.min_scalar_type(len(distinct)))
+        return cls(values[:, examples], tails, starts, narrow_codes)
+
+    @classmethod
+    def from_buffer(cls, stored: pa.Buffer, width: int) -> Shard:
+        """Views of what ``to_bytes`` gave, without copying."""
+        header = np.frombuffer(stored, np.int64, 8)
+        parts, offset = [], header.nbytes
+        for size, item_bytes in header.reshape(4, 2).tolist():
+            parts.append(np.frombuffer(stored, f"u{item_bytes}", size, offset))
+            offset += size * item_bytes
+        return cls(parts[0].view(np.int64).reshape(width, -1), *parts[1:])
+
+    def to_bytes(self) -> bytes:
+        parts = [self.values, self.tails, self.starts, self.codes]
+        header = np.array([(part.size, part.itemsize) for part in parts], np.int64)
+        return b"".join(part.tobytes() for part in [header, *parts])
 
     def get(self, keys: np.ndarray) -> np.ndarray:
-        """The values of each key, or zeros."""
-        if not len(self.entries):
+        """The values of each key, or zeros. All keys take their binary search steps together."""
+        if not len(self.tails):
             return np.zeros((len(self.values), len(keys)), np.int64)
-        bits = np.uint64(self.code_bits)
-        places = np.searchsorted(self.entries, keys >> bits << bits).clip(max=len(self.entries) - 1)
-        found = (self.entries[places] ^ keys) >> bits == 0
-        return self.values.take(self._codes(places), axis=1) * found
+        heads, tails = _split(keys, len(self.starts) - 1, self.tails.itemsize)
+        places, last = self.starts[heads].astype(int), self.starts[heads + 1].astype(int) - 1
+        found = places <= last
+        for power in reversed(range(int((last - places).max()).bit_length())):
+            ahead = np.minimum(places + (1 << power), last)
+            places += (ahead - places) * (self.tails[ahead] <= tails)
+        found &= self.tails.take(places, mode="clip") == tails
+        return self.values.take(self.codes.take(places, mode="clip"), axis=1) * found
 
-    def multiplicities(self) -> np.ndarray:
-        """How many entries have each column of ``values``."""
-        return np.bincount(self._codes(np.arange(len(self.entries))))
 
-    def _codes(self, places: np.ndarray) -> np.ndarray:
-        if not self.code_bits:
-            return places
-        return self.entries[places].view(np.int64) & ((1 << self.code_bits) - 1)
+def _split(keys: np.ndarray, n_heads: int, tail_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    head_bits = n_heads.bit_length() - 1
+    tails = keys << np.uint64(head_bits) >> np.uint64(64 - 8 * tail_bytes)
+    return (keys >> np.uint64(64 - head_bits)).view(np.int64), tails.astype(f"u{tail_bytes}")
 
 
 class HashArrays:
@@ -77,41 +94,47 @@ class HashArrays:
     The folder must exist for every executor. On a mounted file system the files are mapped, so
     that the workers of a machine share one copy and load only the pages that they touch. From other
     stores, which PyArrow must be able to open, a shard is read into memory.
+
+    With ``tail_bytes`` 8, whole hashes are compared. With 4, an entry takes about six bytes in all,
+    and about one lookup in 300 million finds another key's entry, at any size of the table.
     """
 
-    def __init__(self, folder: str, name: str, n_shards: int, width: int) -> None:
+    def __init__(self, folder: str, name: str, n_shards: int, width: int, tail_bytes: int) -> None:
         self.folder, self.name, self.n_shards, self.width = folder, name, n_shards, width
+        self.tail_bytes = tail_bytes
         self._mapped: dict[int, Shard] = {}
 
     def shard_of(self, keys: np.ndarray) -> np.ndarray:
         return (keys % np.uint64(self.n_shards)).view(np.int64)
 
-    def by_shard(self, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each shard that has some of the keys, with the places of those in ascending key order."""
-        shards = self.shard_of(keys)
-        order = np.argsort(shards << 32 | (keys >> np.uint64(32)).view(np.int64))
-        runs = run_offsets(shards[order])
-        for start, end in zip(runs[:-1], runs[1:], strict=True):
-            yield int(shards[order[start]]), order[start:end]
-
-    def get(self, keys: np.ndarray) -> np.ndarray:
-        """One column of ``width`` values for each key; zeros if it is absent."""
+    def by_shard(self, keys: np.ndarray) -> tuple[dict[int, np.ndarray], np.ndarray]:
+        """The distinct keys by shard, and where each of ``keys`` is in their concatenation."""
         codes, distinct = pd.factorize(keys)
-        values = np.empty((self.width, len(distinct)), np.int64)
-        for number, places in self.by_shard(distinct):
-            if number not in self._mapped:
-                self._mapped[number] = self.open(number)
-            values[:, places] = self._mapped[number].get(distinct[places])
-        return values.take(codes, axis=1)
+        shards = self.shard_of(distinct).astype(np.min_scalar_type(self.n_shards))
+        order = np.argsort(shards, kind="stable")
+        runs = run_offsets(shards[order])
+        places = np.empty_like(order)
+        places[order] = np.arange(len(order))
+        groups = zip(shards[order[runs[:-1]]].tolist(), np.split(distinct[order], runs[1:-1]))
+        return dict(groups), places[codes]
+
+    def get(self, keys: np.ndarray, ask: Callable[[int], np.ndarray] | None = None) -> np.ndarray:
+        """One column of ``width`` values for each key; zeros if it is absent.
+
+        Shards are mapped here, unless ``ask`` gives each one's values for its ``by_shard`` keys.
+        """
+        groups, places = self.by_shard(keys)
+        if not ask:
+            self._mapped |= {n: self.open(n) for n in set(groups) - set(self._mapped)}
+        found = [ask(n) if ask else self._mapped[n].get(own) for n, own in groups.items()]
+        return np.concatenate(found, axis=1).take(places, axis=1)
 
     def write(self, number: int, keys: np.ndarray, values: np.ndarray) -> None:
         """Store a shard's sorted keys. The file appears whole, so a task may be retried."""
-        shard = Shard.of(keys, values)
         file_system, path = self._locate(number)
         draft = f"{path}.{uuid.uuid4().hex}.draft"
         with file_system.open_output_stream(draft) as stream:
-            for part in (np.array([len(keys), shard.code_bits]), shard.entries, shard.values):
-                stream.write(part.tobytes())
+            stream.write(Shard.of(keys, values, self.tail_bytes).to_bytes())
         file_system.move(draft, path)
 
     def open(self, number: int) -> Shard:
@@ -120,12 +143,9 @@ class HashArrays:
         if file_system.get_file_info(path).type == fs.FileType.NotFound:
             if file_system.get_file_info(path.rpartition("/")[0]).type == fs.FileType.NotFound:
                 raise FileNotFoundError(f"this machine does not see {self.folder}")
-            return Shard(np.empty(0, np.uint64), np.empty((self.width, 0), np.int64), 0)
+            return Shard.of(np.empty(0, np.uint64), np.empty((self.width, 0), np.int64), 8)
         with file_system.open_input_file(path) as stream:
-            stored = np.frombuffer(stream.read_buffer(), np.int64)
-        end = 2 + stored[0]
-        entries, values = stored[2:end].view(np.uint64), stored[end:].reshape(self.width, -1)
-        return Shard(entries, values, int(stored[1]))
+            return Shard.from_buffer(stream.read_buffer(), self.width)
 
     def describe(self, numbers: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For ``mapInArrow`` over shard numbers: the distinct values, and the entries with each."""
@@ -133,7 +153,7 @@ class HashArrays:
         for batch in numbers:
             for number in batch[0].to_pylist():
                 shard = self.open(number)
-                yield pa.record_batch([*shard.values, shard.multiplicities()], names)
+                yield pa.record_batch([*shard.values, np.bincount(shard.codes)], names)
 
     def _locate(self, number: int) -> tuple[fs.FileSystem, str]:
         if is_mounted(self.folder):

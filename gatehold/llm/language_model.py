@@ -26,8 +26,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehold.llm.arrays import chunks, offsets_of, ranges
-from gatehold.llm.corpus import id_of, shuffle_partitions, text_of
+from gatehold.llm.arrays import chunks, offsets_of, ranges, slices
+from gatehold.llm.corpus import PROMPT_CLEANUP, configured, id_of, shuffle_partitions, text_of
 from gatehold.llm.hash_arrays import HashArrays, hash_columns, is_mounted
 from gatehold.llm.lookups import Work, map_with_lookups
 from gatehold.llm.ngram_counts import BLOCKS, ngram_keys, receive, send
@@ -181,13 +181,14 @@ def _fits_one_machine(spark: SparkSession, folder: str) -> bool:
 
 def _vocabulary(folder: str, n_shards: int) -> HashArrays:
     """Each token's count and id."""
-    return HashArrays(folder, "vocabulary", n_shards, 2)
+    return HashArrays(folder, "vocabulary", n_shards, width=2, tail_bytes=8)
 
 
 def _ngram_tables(folder: str, order: int, n_shards: int) -> list[HashArrays]:
+    widths = [len(STATISTICS)] * (order - 1) + [1]
     return [
-        HashArrays(folder, f"order{length}", n_shards, 1 if length == order else len(STATISTICS))
-        for length in range(1, order + 1)
+        HashArrays(folder, f"order{length}", n_shards, width, tail_bytes=4)
+        for length, width in enumerate(widths, 1)
     ]
 
 
@@ -196,7 +197,8 @@ def _on_shards(blocks: DataFrame, table: HashArrays, store) -> DataFrame:
 
 
 def _run(blocks: DataFrame) -> None:
-    blocks.write.format("noop").mode("append").save()
+    with configured(blocks.sparkSession, PROMPT_CLEANUP):
+        blocks.write.format("noop").mode("append").save()
 
 
 def _count_counts(spark: SparkSession, table: HashArrays) -> list[int]:
@@ -214,7 +216,7 @@ def _count_counts(spark: SparkSession, table: HashArrays) -> list[int]:
 def _tokenise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the tokens of all texts, and how many of them each text has."""
     hashes, counts = [], []
-    for part in chunks([pa.record_batch({"text": texts})]):
+    for part in slices(pa.record_batch({"text": texts})):
         words = Words(pc.ascii_lower(part["text"]))
         hashes.append(np.insert(words.hashes(), words.offsets[1:], END_HASH))
         counts.append(words.counts + 1)

@@ -12,7 +12,6 @@ from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,16 +32,16 @@ _MESSAGES = "work_no long, lookup_no long, shard long, numbers binary"
 def map_with_lookups(
     rows: DataFrame,
     prepare: Callable[[Batches], Iterator[Work]],
-    rounds: Sequence[Sequence[Lookup]],
+    steps: Sequence[Sequence[Lookup]],
     finish: Callable[[Work], pa.RecordBatch],
     schema: str,
     map_all: bool,
 ) -> DataFrame:
-    """``finish`` each piece of work after the lookups. Those of a round may use earlier rounds."""
+    """``finish`` each piece of work after the lookups. Those of a step may use earlier steps."""
 
     def run_in_place(batches: Batches) -> Batches:
         for work in prepare(batches):
-            for lookups in rounds:
+            for lookups in steps:
                 work |= {table.name: table.get(keys_of(work)) for table, keys_of in lookups}
             yield finish(work)
 
@@ -54,9 +53,9 @@ def map_with_lookups(
         return rows.mapInArrow(run_in_place, schema)
     pending = rows.mapInArrow(set_aside, "work binary")
     pending = pending.withColumn("work_no", F.monotonically_increasing_id())
-    for lookups in rounds[:-1]:
+    for lookups in steps[:-1]:
         pending = _exchange(pending, lookups, _keep_pending, _WORK)
-    return _exchange(pending, rounds[-1], lambda _, work: finish(work), schema)
+    return _exchange(pending, steps[-1], lambda _, work: finish(work), schema)
 
 
 def _exchange(
@@ -67,14 +66,12 @@ def _exchange(
 ) -> DataFrame:
     def absorb(own: pa.Table, answers: pa.Table) -> pa.Table:
         work = _thaw(own["work"][0].as_py())
-        values = {(row["lookup_no"], row["shard"]): row["numbers"] for row in answers.to_pylist()}
-        for number, (table, keys_of) in enumerate(lookups):
-            codes, keys = pd.factorize(keys_of(work))
-            found = np.empty((table.width, len(keys)), np.int64)
-            for shard, places in table.by_shard(keys):
-                answer = np.frombuffer(values[number, shard], np.int64)
-                found[:, places] = answer.reshape(table.width, -1)
-            work[table.name] = found.take(codes, axis=1)
+        values: list[dict[int, np.ndarray]] = [{} for _ in lookups]
+        for row in answers.to_pylist():
+            number, found = row["lookup_no"], np.frombuffer(row["numbers"], np.int64)
+            values[number][row["shard"]] = found.reshape(lookups[number][0].width, -1)
+        for (table, keys_of), by_shard in zip(lookups, values, strict=True):
+            work[table.name] = table.get(keys_of(work), ask=by_shard.pop)
         return pa.Table.from_batches([emit(own["work_no"][0].as_py(), work)])
 
     pending = cut_lineage(pending)
@@ -93,10 +90,10 @@ def _ask(batches: Batches, lookups: Sequence[Lookup]) -> Batches:
         for work_no, frozen in zip(batch["work_no"].to_pylist(), batch["work"], strict=True):
             work = _thaw(frozen.as_py())
             for number, (table, keys_of) in enumerate(lookups):
-                keys, sender = pd.unique(keys_of(work)), {"work_no": work_no, "lookup_no": number}
+                sender = {"work_no": work_no, "lookup_no": number}
                 requests = [
-                    sender | {"shard": shard, "numbers": keys[places].tobytes()}
-                    for shard, places in table.by_shard(keys)
+                    sender | {"shard": shard, "numbers": keys.tobytes()}
+                    for shard, keys in table.by_shard(keys_of(work))[0].items()
                 ]
                 yield pa.RecordBatch.from_pylist(requests)
 

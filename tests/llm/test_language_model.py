@@ -111,10 +111,12 @@ def test_a_model_of_no_documents(spark, no_docs):
     assert scores.collect() == [(1, 3, 0, 0.0, 0.0, 1.0)]
 
 
-@pytest.mark.parametrize("largest_count", [3, 2**40])
-def test_counts_survive_packing_merging_and_mapping(tmp_path, monkeypatch, largest_count):
+@pytest.mark.parametrize(("largest_count", "tail_bytes"), [(3, 4), (2**40, 8)])
+def test_counts_survive_packing_merging_and_mapping(
+    tmp_path, monkeypatch, largest_count, tail_bytes
+):
     monkeypatch.setattr(ngram_counts, "RECORDS_PER_MERGE", 100)
-    draw, table = np.random.default_rng(0), HashArrays(str(tmp_path), "counts", 1, 1)
+    draw, table = np.random.default_rng(0), HashArrays(str(tmp_path), "counts", 1, 1, tail_bytes)
     ids = draw.integers(-(2**63), 2**63 - 1, 500)
     parts = [np.stack([ids, draw.integers(1, largest_count, 500)]) for _ in range(4)]
     blocks = (ngram_counts.send(part, 1, table) for part in parts)
