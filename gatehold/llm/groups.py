@@ -1,13 +1,14 @@
-"""Giving each row the totals of its group, where one group may be any share of the table."""
+"""Totals and ranks within groups, where one group may be any share of the table."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 N_SALTS = 32
+NUMBERS_PER_BLOCK = 1 << 20
 
 
 def with_group_totals(
@@ -43,3 +44,20 @@ def totals_per_salt(
     )
     occurring = f"filter(sequence(0, {N_SALTS - 1}), salt -> bit_get(salts, salt) = 1)"
     return groups.where(having).withColumn("salt", F.explode(F.expr(occurring))).drop("salts")
+
+
+def with_rank_in_group(rows: DataFrame, keys: Sequence[str], number: str, rank: str) -> DataFrame:
+    """Add ``rank``: how many rows of the group have a smaller ``number``, a unique integer.
+
+    Rows are ranked within blocks of ``NUMBERS_PER_BLOCK`` consecutive numbers, and each block
+    starts from the count of those before it. So a task sees of one group either a bounded number
+    of rows or one count per block. No key may be null, and ``rows`` are read twice.
+    """
+    cell = [*keys, "block"]
+    blocked = rows.withColumn("block", F.expr(f"{number} div {NUMBERS_PER_BLOCK}"))
+    reached = F.sum("count").over(Window.partitionBy(*keys).orderBy("block"))
+    counts = blocked.groupBy(*cell).count()
+    starts = counts.select(*cell, (reached - F.col("count")).alias(rank))
+    within = F.row_number().over(Window.partitionBy(*cell).orderBy(number)) - 1
+    started = blocked.join(starts.hint("merge"), cell)
+    return started.withColumn(rank, F.col(rank) + within).drop("block")

@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatehold.llm.arrays import binary_column, chunks, scramble
@@ -26,6 +26,7 @@ from gatehold.llm.corpus import (
     key_of,
     text_of,
 )
+from gatehold.llm.groups import with_rank_in_group
 from gatehold.llm.hilbert import hilbert_keys
 from gatehold.llm.tokens import TokenEncoder
 from gatehold.operators.lookup import broadcast_if_small
@@ -161,8 +162,8 @@ def _encode(
 
 def _positions(tokens: DataFrame) -> DataFrame:
     """Per ``row_no``, its ``copy_no`` and the number of ids that precede it along the curve."""
-    copy_no = F.row_number().over(Window.partitionBy("doc").orderBy("row_no")) - 1
-    keyed = tokens.withColumn("copy_no", copy_no).select(
+    keys = tokens.select("doc", "row_no", "curve_key", "doc_tokens")
+    keyed = with_rank_in_group(keys, ["doc"], "row_no", "copy_no").select(
         F.struct("copy_no", "curve_key", "doc", "row_no").alias("turn"), "doc_tokens"
     )
     return running_totals(keyed, [], "turn", ["doc_tokens"]).selectExpr(

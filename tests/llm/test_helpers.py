@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gatehold.llm import components
 from gatehold.llm.arrays import chunks, whole_groups
 from gatehold.llm.corpus import known_labels, scratch_tables
-from gatehold.llm.groups import with_group_totals
+from gatehold.llm.groups import with_group_totals, with_rank_in_group
 from gatehold.llm.words import Words
 from gatehold.sources.tables import local_table
 from tests.llm.corpora import labels, words_of
@@ -55,6 +55,18 @@ def test_a_hot_group_is_spread_over_tasks(spark, as_if_huge):
     assert max(Counter(row.task for row in found if row.key == -1).values()) < 3_000
 
 
+def test_a_hot_group_is_ranked_by_many_tasks(spark, monkeypatch, as_if_huge):
+    monkeypatch.setattr("gatehold.llm.groups.NUMBERS_PER_BLOCK", 200)
+    rows = spark.range(-300, 30_000).withColumn("key", F.expr("IF(id % 3 = 0, -1000, id div 4)"))
+    ranked = with_rank_in_group(rows, ["key"], "id", "place")
+    found, seen = ranked.withColumn("task", F.spark_partition_id()).collect(), Counter()
+    for row in sorted(found, key=lambda row: row.id):
+        assert row.place == seen[row.key]
+        seen[row.key] += 1
+    assert seen.total() == 30_300
+    assert max(Counter(row.task for row in found if row.key == -1000).values()) < 3_000
+
+
 @pytest.mark.parametrize("edges_per_task", [120, 10_000])
 def test_components_of_a_chain_a_star_and_pairs(spark, monkeypatch, edges_per_task):
     monkeypatch.setattr(components, "EDGES_PER_TASK", edges_per_task)
