@@ -14,7 +14,6 @@ within the ``article`` or ``main`` element around the core.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,26 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatehold.llm.arrays import each_string
-from gatehold.llm.html_tree import BLOCKS, HEADINGS, Node, Page
-
-# Tags, ARIA roles and words in class names or ids that mark what surrounds an article.
-FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation"
-    " search".split()
-)
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent"
-    " cookie cookies copyright footer masthead menu modal nav navbar navigation newsletter notice"
-    " pagination popup promo related replies reply share sidebar signup social sponsor sponsored"
-    " subscribe toolbar".split()
-)
-# Words after which a class name describes the layout or topic, as in "has-sidebar".
-DESCRIBING_WORDS = frozenset("category has no tag with without".split())
-# Blocks that are parts of a text, never the whole of it.
-PARAGRAPHS = HEADINGS | frozenset("blockquote br dd dl dt figcaption hr li ol p pre ul".split())
-
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+from gatehold.llm.html_furniture import find_furniture, is_article
+from gatehold.llm.html_tree import BLOCKS, PARAGRAPHS, Node, Page
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -99,7 +80,7 @@ class Densities:
             if node:
                 own_chars[node.number] += len(text.strip())
         self._count(nodes, own_chars)
-        self.furniture = _find_furniture(nodes, self.chars, self.holds_heading)
+        self.furniture = find_furniture(page, self.chars, self.holds_heading)
 
         link_share = max(self.link_chars[0], 1) / max(self.chars[0], 1)
         self.density = [
@@ -166,7 +147,7 @@ def _content_nodes(page: Page, densities: Densities) -> Iterator[Node]:
     headed = [
         node
         for node in page.nodes
-        if densities.holds_heading[node.number] and best[node.number] and _is_article(node)
+        if densities.holds_heading[node.number] and best[node.number] and is_article(node)
     ]
     searched = [node for node in headed if node.tag == "article"] or headed or [body]
     core = max((best[node.number] for node in searched), key=densities.sum_of)
@@ -175,7 +156,7 @@ def _content_nodes(page: Page, densities: Densities) -> Iterator[Node]:
         path.append(path[-1].parent)
     threshold = min(densities.density[node.number] for node in path)
 
-    scope = next(filter(_is_article, path), body)
+    scope = next(filter(is_article, path), body)
     at = scope.number
     while at < scope.end:
         if best[at] and densities.density[at] >= threshold:
@@ -190,34 +171,3 @@ def _content_nodes(page: Page, densities: Densities) -> Iterator[Node]:
     elif not densities.holds_heading[core.number]:
         above = page.nodes[scope.number : core.number]
         yield from [n for n in above if n.tag == "h1" and not densities.furniture[n.number]][-1:]
-
-
-def _is_article(node: Node) -> bool:
-    return node.tag in ("article", "main") or node.attributes.get("role") in ("article", "main")
-
-
-def _find_furniture(nodes: list[Node], chars: list[int], holds_heading: list[bool]) -> list[bool]:
-    """Marks are inherited. A wrapper of most of the text and of its heading is no furniture."""
-    furniture, in_article = [False] * len(nodes), [False] * len(nodes)
-    for node in nodes[1:]:
-        at, up = node.number, node.parent.number
-        in_article[at] = in_article[up] or _is_article(node)
-        is_wrapper = holds_heading[at] and 2 * chars[at] > chars[0] and node.tag != "header"
-        furniture[at] = furniture[up] or (not is_wrapper and _is_marked(node, in_article[at]))
-    return furniture
-
-
-def _is_marked(node: Node, in_article: bool) -> bool:
-    if node.tag in FURNITURE_TAGS or (node.tag == "header" and not in_article):
-        return True
-    if not node.attributes or node.tag not in BLOCKS:
-        return False
-    if node.attributes.get("role") in FURNITURE_ROLES:
-        return True
-    for name in f"{node.attributes.get('class') or ''} {node.attributes.get('id') or ''}".split():
-        for word in map(str.lower, _NAME_WORD.findall(name)):
-            if word in DESCRIBING_WORDS:
-                break
-            if word in FURNITURE_WORDS or (word == "header" and not in_article):
-                return True
-    return False

@@ -43,6 +43,51 @@ def test_the_article_is_found_in_any_layout(page):
     assert main_text(page) == TEXT
 
 
+WRAPPED = {
+    "state class": f"<article class='post comments-open'>{STORY}</article><div id=comments>{C * 5}",
+    "layout class": f"<div class=content-sidebar-wrap><div>{STORY}</div>"
+    f"<div class=sidebar>{C}</div></div><div class=comment-list>{C * 5}</div>",
+    "two wrappers": f"<form><div class=nav-closed>{STORY}</div></form><aside>{C * 5}</aside>",
+}
+SURROUNDED = {
+    "inline adverts": f"<article>{STORY}<ins class=adsbygoogle>Buy</ins><a class=ad href=x>Now</a>",
+    "custom element": f"<div><cookie-notice><p>{C}</p></cookie-notice>{STORY}</div>",
+    "counted comments": f"<div>{STORY}</div><div><h3>2 Comments</h3><p>{C * 3}<p>{C}</div>",
+    "headed comments": f"<article>{STORY}<section><h2>Comments</h2><p>{C}</section></article>",
+    "nested articles": f"<article>{STORY}<div>{f'<article><p>{C}</article>' * 3}</div></article>",
+    "item property": f"<div>{STORY}<div itemprop=comment>{C}</div></div>",
+    "divided name": f"<div>{STORY}</div><div class=left-side-bar><p>{C}</div>",
+    "copyright": f"<ul>{LINKS}</ul><div>{STORY}</div><div>Copyright 2020. {C[:200]}</div>",
+    "site name": f"<div id=site-header><h1>Site</h1>{C * 3}</div><div>{STORY}</div><aside>{C * 3}",
+}
+
+
+@pytest.mark.parametrize("layout", WRAPPED)
+def test_a_wrapper_that_is_named_like_furniture_keeps_its_article(layout):
+    assert main_text(WRAPPED[layout]) == TEXT
+
+
+@pytest.mark.parametrize("wrapper", ["<form>", "<div class='layout sidebar-right'>"])
+def test_a_wrapper_of_the_whole_page_needs_no_main_heading(wrapper):
+    story = STORY.replace("h1>", "h2>")
+    assert main_text(f"{wrapper}<nav><ul>{LINKS}</ul></nav><div>{story}</div>") == TEXT
+
+
+@pytest.mark.parametrize("layout", SURROUNDED)
+def test_less_plainly_marked_furniture_is_left_out(layout):
+    assert main_text(SURROUNDED[layout]) == TEXT
+
+
+def test_a_page_of_furniture_alone_has_no_text():
+    assert main_text(f"<div class=cookie-banner><h2>Cookies</h2><p>{A}</div>") == ""
+    assert main_text(f"<form><h2>Sign in</h2><p>{A}<input></form>") == ""
+
+
+def test_an_article_may_speak_of_comments_and_copyright():
+    listing = "<h2>Comments</h2><pre><span class=comment># a note</span></pre><div>© 2008 Ann</div>"
+    assert main_text(f"<article>{STORY}{listing}") == f"{TEXT} Comments # a note © 2008 Ann"
+
+
 def test_separate_dense_parts_are_all_kept():
     page = f"<div><p>{A}<p>{B}</div><div><ul>{LINKS}</ul></div><div><p>{C}</div><ul>{LINKS}</ul>"
     assert main_text(page) == f"{A} {B} {C}"
