@@ -17,6 +17,11 @@ _PROBE = "It's  the\tfirst line.\r\n\nÉcole 42, (again) ΟΔΟΣ \x0b\x0cend "
 # A word that hardly any text has, to mark where the ids of one word end and the next begin.
 _DIVIDER = "\x01"
 
+# A plain word is a stem of Western European letters, and any closing punctuation after it.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PUNCTUATION = ".,!?;:"
+_STEM, _PLAIN_WORD = f"^[{_LETTERS}]+$", f"^[{_LETTERS}]+[{_PUNCTUATION}]*$"
+
 # The ids of several texts in one array, and the offsets of the texts in it.
 Encoded = tuple[np.ndarray, np.ndarray]
 
@@ -26,7 +31,9 @@ class TokenEncoder:
 
     Many tokenizers drop white space and treat each word on its own. For those, which a probe text
     reveals, a word is encoded once and then remembered, which gives the same ids several times
-    faster. Beyond ``MEMORY_BYTES`` the words seen last, which tend to be the rarest, are forgotten.
+    faster. If they also ignore case and split off punctuation, "Word," and "word." share the entry
+    of their stem. Beyond ``MEMORY_BYTES`` the words seen last, which tend to be the rarest, are
+    forgotten.
     """
 
     def __init__(self, tokenizer_file: str, end_id: int) -> None:
@@ -34,8 +41,10 @@ class TokenEncoder:
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.end_id = end_id
-        self.by_word = self._ids_of(_PROBE) == [*chain(*map(self._ids_of, _PROBE.split()))]
         self._divider_ids = self._ids_of(_DIVIDER)
+        self._closing_ids = _closing_ids(self.tokenizer)
+        self.by_word = self._splits_into(_PROBE, _PROBE.split())
+        self.by_stem = self.by_word and self._closing_ids.size > 0 and self._splits_off_stems()
         self._words = pa.array([], pa.string())
         self._ids, self._edges = self._encode_each([])
 
@@ -43,17 +52,30 @@ class TokenEncoder:
         if self.by_word:
             words = pc.ascii_split_whitespace(texts.cast(pa.string()))
             coded = words.flatten().dictionary_encode()
-            places, codes = self._recall(coded.dictionary), coded.indices.to_numpy()
-            starts = self._edges[places]
-            lengths = (self._edges[places + 1] - starts)[codes]
-            ids = self._ids[ranges(starts[codes], lengths)]
-            offsets = offsets_of(lengths)[words.offsets.to_numpy()]
+            recall = self._recall_by_stem if self.by_stem else self._recall
+            ids, edges = _take(recall(coded.dictionary), coded.indices.to_numpy())
+            offsets = edges[words.offsets.to_numpy()]
         else:
             ids, offsets = self._encode_each(strings_of(texts))
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
-    def _recall(self, words: pa.Array) -> np.ndarray:
-        """The place of each of these distinct words in the memory, after adding the new ones."""
+    def _splits_into(self, text: str, parts: list[str]) -> bool:
+        return self._ids_of(text) == [*chain(*map(self._ids_of, parts))]
+
+    def _splits_off_stems(self) -> bool:
+        tails = ["", *_PUNCTUATION, _PUNCTUATION]
+        words = [f"{letter}Ab{letter}{tail}" for letter in _LETTERS for tail in tails]
+        parts = zip(*map(strings_of, _stems_and_tails(pa.array(words))), strict=True)
+        return self._splits_into(" ".join(words), [*chain(*parts)])
+
+    def _recall_by_stem(self, words: pa.Array) -> Encoded:
+        coded = pa.concat_arrays(_stems_and_tails(words)).dictionary_encode()
+        alternating = coded.indices.to_numpy().reshape(2, -1).T.ravel()
+        ids, edges = _take(self._recall(coded.dictionary), alternating)
+        return ids, edges[::2]
+
+    def _recall(self, words: pa.Array) -> Encoded:
+        """The ids of these distinct words from the memory, after adding the new ones to it."""
         if self._words.nbytes + self._ids.nbytes + self._edges.nbytes > MEMORY_BYTES:
             kept = len(self._words) // 2
             self._words, self._edges = self._words[:kept], self._edges[: kept + 1]
@@ -65,26 +87,36 @@ class TokenEncoder:
         places[wanted_as[known]] = known
 
         absent = np.flatnonzero(places < 0)
-        places[absent] = len(self._words) + np.arange(len(absent))
-        new_words = words.take(absent)
-        ids, edges = self._encode_words(strings_of(new_words))
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._edges = np.concatenate([self._edges, len(self._ids) + edges[1:]])
-        self._ids = np.concatenate([self._ids, ids])
-        return places
-
-    def _encode_words(self, words: list[str]) -> Encoded:
-        """A call costs more than a word does, so many words go in together, with dividers."""
-        lines = [
-            f" {_DIVIDER} ".join([*words[start : start + WORDS_PER_CALL], ""])
-            for start in range(0, len(words), WORDS_PER_CALL)
-        ]
-        ids, _ = self._encode_each(lines)
+        is_stem = np.asarray(pc.match_substring_regex(words.take(absent), _STEM)) & self.by_stem
+        stems, others = absent[is_stem], absent[~is_stem]
+        for new, encode in ((stems, self._encode_stems), (others, self._encode_words)):
+            places[new] = len(self._words) + np.arange(len(new))
+            new_words = words.take(new)
+            ids, edges = encode(new_words)
+            self._words = pa.concat_arrays([self._words, new_words])
+            self._edges = np.concatenate([self._edges, len(self._ids) + edges[1:]])
+            self._ids = np.concatenate([self._ids, ids])
+        return _take((self._ids, self._edges), places)
+
+    def _encode_stems(self, stems: pa.Array) -> Encoded:
+        """Stems need no dividers, since each has one closing id, at its end."""
+        ids = self._encode_together(stems, " ")
+        ends = np.flatnonzero(np.isin(ids, self._closing_ids)) + 1
+        return (ids, np.append(0, ends)) if len(ends) == len(stems) else self._encode_words(stems)
+
+    def _encode_words(self, words: pa.Array) -> Encoded:
+        ids = self._encode_together(words, f" {_DIVIDER} ")
         dividers = np.flatnonzero(np.isin(ids, self._divider_ids))
         if len(dividers) != len(words):
-            return self._encode_each(words)
+            return self._encode_each(strings_of(words))
         return np.delete(ids, dividers), np.append(0, dividers - np.arange(len(words)))
 
+    def _encode_together(self, words: pa.Array, after_each: str) -> np.ndarray:
+        """A call costs more than a word does, so many words go in as one line."""
+        edges = np.array([*range(0, len(words), WORDS_PER_CALL), len(words)], np.int32)
+        lines = pc.binary_join(pa.ListArray.from_arrays(edges, words), after_each)
+        return self._encode_each([line + after_each for line in strings_of(lines)])[0]
+
     def _encode_each(self, texts: list[str]) -> Encoded:
         lists = list(map(self._ids_of, texts))
         offsets = offsets_of(np.fromiter(map(len, lists), np.int64, len(lists)))
@@ -92,3 +124,24 @@ class TokenEncoder:
 
     def _ids_of(self, text: str) -> list[int]:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _closing_ids(tokenizer: Tokenizer) -> np.ndarray:
+    """The ids that end a word, if the vocabulary marks such."""
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    vocabulary = tokenizer.get_vocab() if suffix else {}
+    return np.array([own for token, own in vocabulary.items() if token.endswith(suffix)], np.uint32)
+
+
+def _stems_and_tails(words: pa.Array) -> list[pa.Array]:
+    """Plain words cut before their punctuation, with A to Z in lower case. Others stay whole."""
+    is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+    stems = pc.if_else(is_plain, pc.ascii_lower(pc.ascii_rtrim(words, _PUNCTUATION)), words)
+    return [stems, pc.utf8_ltrim(pc.if_else(is_plain, words, ""), _LETTERS)]
+
+
+def _take(encoded: Encoded, places: np.ndarray) -> Encoded:
+    ids, edges = encoded
+    starts = edges[places]
+    lengths = edges[places + 1] - starts
+    return ids[ranges(starts, lengths)], offsets_of(lengths)

@@ -54,6 +54,23 @@ def test_remembered_words_give_the_tokenizers_ids(monkeypatch, name, by_word):
         assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == plain_ids(texts, file)
 
 
+def test_words_that_share_a_stem_keep_their_own_ids():
+    encoder, draw = tokens.TokenEncoder(jobs.tokenizer_file(), 2), random.Random(0)
+    parts = [*"aJZÉéßÿµª×İ\u030c.,!?;:'1  ", "Word", "word", "'S", "<|ENDOFTEXT|>", "<|endoftext|>"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(8))) for _ in range(5000)]
+    assert encoder.by_stem
+    for batch in ([""], texts, texts[::-1]):
+        ids, offsets = encoder.encode(pa.array(batch))
+        assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == plain_ids(batch)
+
+
+def test_bytes_that_are_not_utf8_are_replaced():
+    # Corrupted on purpose for this test.
+    raw = b"Caf\xc3 ok. \xff\xfe, caf\xc3\xa9."
+    ids, _ = tokens.TokenEncoder(jobs.tokenizer_file(), 2).encode(pa.array([raw]).view(pa.string()))
+    assert [ids.tolist()] == plain_ids([raw.decode(errors="replace")])
+
+
 def test_stored_documents(spark, small_dir):
     docs = stored_docs(small_dir)
     ids = dict(zip([d.doc_id for d in docs], plain_ids([d.text for d in docs]), strict=True))
