@@ -39,6 +39,18 @@ class GatedAttention:
             "output_bias": np.array([np.log(prior / (1 - prior))]),
         }
 
+    @classmethod
+    def from_plain(cls, plain: dict[str, dict]) -> GatedAttention:
+        arrays = {name: np.array(own["values"], own["type"]) for name, own in plain.items()}
+        network = cls(arrays.pop("mean"), arrays.pop("spread"), prior=0.5, seed=0)
+        network.weights = arrays
+        return network
+
+    def to_plain(self) -> dict[str, dict]:
+        """All arrays as lists, from which ``from_plain`` restores them exactly."""
+        arrays = {"mean": self.mean, "spread": self.spread, **self.weights}.items()
+        return {name: {"type": own.dtype.name, "values": own.tolist()} for name, own in arrays}
+
     @classmethod
     def fit(
         cls, features: np.ndarray, counts: np.ndarray, labels: np.ndarray, steps: int, seed: int

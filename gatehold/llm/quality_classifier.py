@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehold.llm.arrays import binary_column, chunks, offsets_of
@@ -16,6 +17,9 @@ from gatehold.llm.attention import GatedAttention
 from gatehold.llm.corpus import id_of, known_labels, scratch_tables, text_of
 from gatehold.llm.passages import N_FEATURES, passage_features
 from gatehold.operators.lookup import broadcast_if_small
+from gatehold.sources.folder import Folder
+
+_MODEL_FILE = "quality_classifier.json"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -27,6 +31,16 @@ class QualityClassifier:
     network: GatedAttention
     passage_words: int
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> QualityClassifier:
+        stored = json.loads(Folder(spark, folder).read_text(_MODEL_FILE))
+        return cls(GatedAttention.from_plain(stored["network"]), stored["passage_words"])
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the classifier as JSON, to score later corpora with. None is ever replaced."""
+        stored = {"network": self.network.to_plain(), "passage_words": self.passage_words}
+        Folder(spark, folder).publish_text(_MODEL_FILE, json.dumps(stored))
+
 
 def fit_quality_classifier(
     docs: DataFrame,
@@ -80,11 +94,13 @@ def score_quality(docs: DataFrame, classifier: QualityClassifier) -> DataFrame:
     An empty text is one empty passage. Returns ``doc_id``, ``score`` (the probability of good
     quality) and ``attention`` (the weight of each passage, in text order). Nothing is shuffled.
     """
+    # Tasks take only these two, because the classifier's storage code cannot travel with them.
+    network, passage_words = classifier.network, classifier.passage_words
 
     def score(batches: Batches) -> Batches:
         for chunk in chunks(batches):
-            features, counts = passage_features(chunk["text"], classifier.passage_words)
-            scores, attention = classifier.network.predict(features, counts)
+            features, counts = passage_features(chunk["text"], passage_words)
+            scores, attention = network.predict(features, counts)
             weights = pa.ListArray.from_arrays(
                 offsets_of(counts).astype(np.int32), attention.astype(np.float32)
             )

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+import json
 import math
 import zlib
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import asdict, dataclass, field, replace
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehold.llm.arrays import chunks, each_string, strings_of
 from gatehold.llm.corpus import broadcast_with_code, id_of, known_labels, scratch_tables, text_of
 from gatehold.llm.lexicon import LexiconMatcher, folded_words
 from gatehold.operators.lookup import broadcast_if_small
+from gatehold.sources.folder import Folder
 
 # Common English insults, weighted by how rarely they are meant otherwise.
 INSULTS = {
@@ -37,6 +39,8 @@ STEM_LENGTHS = (5, 10)
 MIN_WORDS_PER_STEM = 4
 BINS_PER_DOUBLING = 16
 
+_MODEL_FILE = "toxicity.json"
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -46,6 +50,16 @@ class ToxicityModel:
     exceptions: Sequence[str] = HARMLESS_PHRASES
     threshold: float = 0.1
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ToxicityModel:
+        stored = json.loads(Folder(spark, folder).read_text(_MODEL_FILE))
+        return cls(stored["weights"], tuple(stored["exceptions"]), stored["threshold"])
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model as JSON that people can inspect and edit. None is ever replaced."""
+        text = json.dumps(asdict(self), ensure_ascii=False, indent=1)
+        Folder(spark, folder).publish_text(_MODEL_FILE, text)
+
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per row, repeated or without an id as it may be, ``doc_id`` and a ``score`` from 0 to 1.

@@ -9,7 +9,7 @@ import pytest
 from gatehold.llm import jobs
 from gatehold.llm.attention import GatedAttention
 from gatehold.llm.passages import N_FEATURES, passage_features
-from gatehold.llm.quality_classifier import fit_quality_classifier, score_quality
+from gatehold.llm.quality_classifier import QualityClassifier, fit_quality_classifier, score_quality
 from tests.llm.corpora import Doc, documents, labels, prose, stored_rows
 
 
@@ -73,6 +73,16 @@ def test_awkward_rows(spark, awkward, awkward_docs):
     assert scores[1] == pytest.approx(scores[2]) and scores[1] < 0.5 < scores[8]
 
 
+def test_a_stored_classifier_gives_the_same_scores(spark, tmp_path):
+    texts = [prose(1, 100), "$$$ " * 70, ""]
+    bags = passage_features(pa.array(texts), 32)
+    classifier = QualityClassifier(GatedAttention.fit(*bags, np.array([1, 0, 0]), 20, 0), 32)
+    classifier.save(spark, f"{tmp_path}/model")
+    loaded = QualityClassifier.load(spark, f"{tmp_path}/model")
+    docs = documents(spark, [Doc(n, text) for n, text in enumerate(texts)])
+    assert score_quality(docs, loaded).collect() == score_quality(docs, classifier).collect()
+
+
 def test_without_documents_or_labels_the_score_is_the_prior(spark, no_docs):
     classifier = fit_quality_classifier(no_docs, labels(spark, [], "quality"))
     assert score_quality(no_docs, classifier).collect() == []

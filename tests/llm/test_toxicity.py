@@ -76,6 +76,14 @@ def test_an_outburst_at_the_end_of_a_long_text_counts(spark):
     assert drop_toxic(docs, ToxicityModel()).collect() == []
 
 
+def test_a_stored_model_comes_back_equal_and_is_not_replaced(spark, tmp_path):
+    model, folder = ToxicityModel({"größ*": 1 / 3, **WEIGHTS}, threshold=0.07), f"{tmp_path}/model"
+    model.save(spark, folder)
+    with pytest.raises(FileExistsError):
+        ToxicityModel().save(spark, folder)
+    assert ToxicityModel.load(spark, folder) == model
+
+
 def test_no_documents(spark, no_docs):
     model = fit_toxicity(no_docs, labels(spark, [], "toxic"))
     assert score_toxicity(no_docs, model).collect() == []
