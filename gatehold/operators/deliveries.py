@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +19,10 @@ from gatehold.runtime import scratch_folder
 from gatehold.sources.stored_table import RETIRES, StoredTable
 from gatehold.sources.tables import write_table
 
+MAX_BROADCAST_KEYS = 250_000
 _BYTES_PER_HASH = 16
+# A day's stored rows are worth filtering if a delivery has at most this many records for each.
+_SPARSE_SHARE = 0.25
 
 
 def received_between(
@@ -87,21 +93,50 @@ def upsert_monthly(
         return current.read()
 
     new = received_between(records, min(pending)).where(month_text("received_at").isin(*pending))
-    key_hash = F.xxhash64(*key).alias("key_hash")
     with staged_by_month(check(new), "received_at") as staged:
         rejected = invalid_rows(staged).drop("delivery")
         set_aside.merge(rejected, list(pending), DataFrame.distinct, *pending.values())
 
         accepted = valid_rows(staged)
-        extents = accepted.groupBy("delivery").agg(F.count("*"), F.collect_set(day))
-        extent_of = {month: extent for month, *extent in extents.collect()}
+        delivered = {month: Counter() for month in pending}
+        for month, own_day, n_records in accepted.groupBy("delivery", day).count().collect():
+            delivered[month][own_day] = n_records
+        days = set().union(*delivered.values())
+        touched = current.read_with_retired().where(is_on_days(day, days))
+        n_stored = Counter(dict(touched.groupBy(day).count().collect()))
         for month, batch in pending.items():
-            n_records, days = extent_of.get(month, (0, []))
             delivery = accepted.where(f"delivery = '{month}'").drop("delivery")
-            rivals = current.read_with_retired().where(is_on_days(day, days))
-            if n_records * _BYTES_PER_HASH <= broadcast_limit(spark):
-                wanted = F.broadcast(delivery.select(key_hash))
-                rivals = rivals.select(*key, *version, key_hash).join(wanted, "key_hash", "semi")
+            stored = current.read_with_retired().select(*key, *version)
+            rivals = _rivals(delivery, stored, key, day, delivered[month], n_stored)
             current.append(newer_versions(delivery, rivals, key, version, RETIRES), batch)
+            n_stored += delivered[month]
     current.compact()
     return current.read()
+
+
+def _rivals(
+    delivery: DataFrame,
+    stored: DataFrame,
+    key: Sequence[str],
+    day: str,
+    n_delivered: Counter[date],
+    n_stored: Counter[date],
+) -> DataFrame:
+    """The ``stored`` rows that may share a key with ``delivery``. ``n_stored`` may be too high.
+
+    A few late records should not send their whole days through the shuffle, so those days are
+    filtered by a broadcast of the late keys, ``MAX_BROADCAST_KEYS`` at most. The stored rows of all
+    other days that the delivery names are kept, and its keys of those days stay on the executors.
+    """
+    share = {own: n / n_stored[own] for own, n in n_delivered.items() if n_stored[own]}
+    days = sorted(share, key=share.get)
+    budget = min(MAX_BROADCAST_KEYS, broadcast_limit(delivery.sparkSession) // _BYTES_PER_HASH)
+    n_keys = accumulate(n_delivered[own] for own in days)
+    sparse = [own for own, n in zip(days, n_keys) if n <= budget and share[own] <= _SPARSE_SHARE]
+    whole_days = stored.where(is_on_days(day, days[len(sparse) :]))
+    if not sparse:
+        return whole_days
+    is_sparse, key_hash = is_on_days(day, sparse), F.xxhash64(*key).alias("key_hash")
+    wanted = F.broadcast(delivery.where(is_sparse).select(key_hash))
+    filtered = stored.where(is_sparse).select("*", key_hash).join(wanted, "key_hash", "semi")
+    return whole_days.unionByName(filtered.drop("key_hash"))

@@ -1,6 +1,7 @@
 """Monthly deliveries in any order, twice, and with stops in between."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from gatehold.plans import incremental
 from gatehold.sources.stored_table import StoredTable
@@ -60,6 +61,42 @@ def test_late_corrections_rewrite_no_stored_row(spark, tmp_path, output):
     assert len(StoredTable(spark, f"{output}/current").batches) == 4
 
 
+@pytest.fixture
+def broadcast_sizes(monkeypatch):
+    """The number of rows of every table that is marked for broadcast."""
+    sizes, broadcast = [], F.broadcast
+
+    def count_and_broadcast(rows):
+        sizes.append(rows.count())
+        return broadcast(rows)
+
+    monkeypatch.setattr(F, "broadcast", count_and_broadcast)
+    return sizes
+
+
+def test_only_the_late_keys_of_a_delivery_are_broadcast(spark, tmp_path, output, broadcast_sizes):
+    flights = [flight(n, f"2007-0{1 + n // 20}-05") for n in range(40)]
+    flights.append(flight(40, received="2007-02-01", flight_num="0"))
+    table = incremental.upsert_flights(spark, write_tables(tmp_path, flights=flights), output)
+    assert_same_rows(table.select("record_id"), zip(range(1, 41)))
+    late_keys, retired_rows = broadcast_sizes
+    assert late_keys == retired_rows == 1
+
+
+def test_late_keys_beyond_the_broadcast_still_replace_their_rows(
+    spark, tmp_path, output, monkeypatch, broadcast_sizes
+):
+    monkeypatch.setattr("gatehold.operators.deliveries.MAX_BROADCAST_KEYS", 2)
+    first = [flight(n, f"2007-01-0{1 + n % 3}") for n in range(30)]
+    late = [flight(30 + n, f"2007-01-0{1 + n}", "2007-02-01", flight_num=str(n)) for n in range(3)]
+    for number, delivery in enumerate([first, late]):
+        data_dir = write_tables(tmp_path / str(number), flights=delivery)
+        table = incremental.upsert_flights(spark, data_dir, output)
+    assert_same_rows(table.select("record_id"), zip(range(3, 33)))
+    late_keys, retired_rows = broadcast_sizes[1:]
+    assert (late_keys, retired_rows) == (2, 3)
+
+
 def test_an_invalid_revision_never_replaces_a_report(spark, tmp_path, output):
     weather = [
         report(1),
