@@ -2,21 +2,37 @@
 
 A flight belongs to the history of later ones from the minute in which it has both left by schedule
 and been received, until the look-back period after its scheduled departure is over. No flight is
-joined to its history. Instead those two minutes become events on a timeline per key, which is added
-up per minute and then swept once. The timeline is cut into stretches of one look-back period, so a
-task sees a bounded number of rows however many flights a key has.
+joined to its history. Instead those two minutes become events on a timeline per key, which is cut
+into stretches of a few look-back periods, fewer for busy keys, and swept once.
+
+Usually one shuffle brings the flights and the history of a stretch together. If even one period is
+too crowded for that, the events are first added up per minute and the answers joined back, so a
+task sees a bounded number of rows however many flights a key has. Sizes are measured on
+``history``, which should hold the flights themselves and be cheap to read.
+
+``same_rows`` says that ``flights`` are the very rows of ``history``, with its columns. Each then
+crosses the shuffle once for both purposes, and again only if it is history in the next stretch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gatehold.functions.dates import epoch_micros, scheduled_departure
+from gatehold.operators import sweeps
+from gatehold.runtime import MAX_TASK_ROWS, task_count
 
+CROWDED_FLIGHTS = 1_000_000
+_BUCKET_FLIGHTS = 10_000
+_MAX_STRETCH_PERIODS = 16
 _MINUTE_MICROS = 60_000_000
 
 
@@ -29,10 +45,21 @@ def with_minutes(flown: DataFrame) -> DataFrame:
 
 
 def with_recent_late_rate(
-    flights: DataFrame, key: Sequence[str], look_back: timedelta, name: str, history: DataFrame
+    flights: DataFrame,
+    key: Sequence[str],
+    look_back: timedelta,
+    name: str,
+    history: DataFrame,
+    same_rows: bool = False,
 ) -> DataFrame:
     """Add ``<name>_flights`` and ``<name>_late_rate`` of the ``history`` with the same ``key``."""
-    events = _events(history, key, _minutes(look_back))
+    period = _minutes(look_back)
+    if span := _span(history, key, period):
+        sweep = _Sweep(history, key, period, span, same_rows)
+        added = f"{name}_flights bigint, {name}_late_rate double"
+        return sweep.add(flights, added, sweeps.late_rates, ["label"]).fillna(0, f"{name}_flights")
+
+    events = _events(history, key, period)
     changes = events.groupBy(*key, "stretch", "minute").agg(
         F.expr("sum(change) AS n"),
         F.expr("sum(change * bigint(label)) AS late"),
@@ -45,25 +72,104 @@ def with_recent_late_rate(
 
 
 def with_previous_delay(
-    flights: DataFrame, key: Sequence[str], look_back: timedelta, history: DataFrame
+    flights: DataFrame,
+    key: Sequence[str],
+    look_back: timedelta,
+    history: DataFrame,
+    same_rows: bool = False,
 ) -> DataFrame:
     """Add ``previous_delay``, that of the latest-scheduled of the ``history`` with the same key.
 
     Of flights scheduled for the same minute, the one received last wins, then the highest id.
     """
+    period = _minutes(look_back)
+    if span := _span(history, key, period):
+        sweep = _Sweep(history, key, period, span, same_rows)
+        values = ["received_at", "record_id", "dep_delay"]
+        return sweep.add(flights, "previous_delay double", sweeps.previous_delays, values)
+
     flight = "IF(change = 1, struct(due, received_at, record_id, dep_delay), NULL)"
     arrivals = (
-        _events(history, key, _minutes(look_back))
+        _events(history, key, period)
         .where("change >= 0")
         .groupBy(*key, "stretch", "minute")
         .agg(F.expr(f"max({flight}) AS flight"), F.expr("bool_or(change = 0) AS is_asked"))
     )
     latest = F.max("flight").over(Window.partitionBy(*key, "stretch").orderBy("minute"))
     # If the latest flight has dropped out of the history, so have all the others.
-    recent = F.when(latest.due >= F.col("minute") - _minutes(look_back), latest.dep_delay)
+    recent = F.when(latest.due >= F.col("minute") - period, latest.dep_delay)
     return _look_up(flights, arrivals, key, {"previous_delay": recent})
 
 
+def _span(history: DataFrame, key: Sequence[str], period: int) -> int | None:
+    """The minutes of a stretch that a task can hold in memory; none if one period is too much."""
+    n_flights = history.count()
+    if n_flights <= CROWDED_FLIGHTS:
+        return period * _MAX_STRETCH_PERIODS
+    keyed = history.where(_has_key(key))
+    sizes = keyed.groupBy(_bucket([*key, _stretch("due", period)], n_flights)).count()
+    largest = sizes.agg(F.max("count")).collect()[0][0] or 1
+    if largest > CROWDED_FLIGHTS:
+        return None
+    return period * min(max(MAX_TASK_ROWS // largest, 1), _MAX_STRETCH_PERIODS)
+
+
+@dataclass(frozen=True)
+class _Sweep:
+    """Brings flights and history together, in buckets of stretches of ``span`` minutes."""
+
+    history: DataFrame
+    key: Sequence[str]
+    period: int
+    span: int
+    same_rows: bool
+
+    def add(
+        self, flights: DataFrame, added: str, answer: Callable, values: Sequence[str]
+    ) -> DataFrame:
+        """Add the columns ``added``, which ``answer`` finds from the history's ``values``."""
+        key, period, span, same_rows = self.key, self.period, self.span, self.same_rows
+        n_flights, kept, answers = self.history.count(), flights.columns, StructType.fromDDL(added)
+        # Flights without a key match nothing, so they are spread over buckets of their own.
+        bucket = F.when(_has_key(key), _bucket([*key, _stretch("due", span)], n_flights))
+        asked = flights.withColumn("bucket", bucket.otherwise(-1 - _bucket(kept, n_flights)))
+        known = self._by_stretch(values).withColumn("bucket", _bucket([*key, "stretch"], n_flights))
+
+        def extend(own: pa.Table, earlier: pa.Table) -> pa.Table:
+            own = own.append_column("stretch", pa.array(own["due"].to_numpy() // span * span))
+            if same_rows:
+                keyed = own.select(earlier.column_names).filter(pc.greater_equal(own["bucket"], 0))
+                earlier = pa.concat_tables([earlier, keyed], promote_options="default")
+            columns = [*own.select(kept).columns, *answer(own, earlier, key, period, span)]
+            return pa.table(columns, [*kept, *answers.names])
+
+        n_tasks, sides = task_count(flights.sparkSession, n_flights), (asked, known)
+        left, right = (side.repartition(n_tasks, "bucket").groupBy("bucket") for side in sides)
+        return left.cogroup(right).applyInArrow(extend, StructType([*flights.schema, *answers]))
+
+    def _by_stretch(self, values: Sequence[str]) -> DataFrame:
+        """The history once for each ``stretch`` in which it counts and is not there already."""
+        last = f"(due + {self.period})"
+        ends = _stretch("known", self.span), _stretch(last, self.span)
+        counting = self.history.where(_has_key(self.key) & F.expr(f"known <= {last}"))
+        listed = counting.withColumn("stretch", F.explode(F.sequence(*ends, F.lit(self.span))))
+        missing = listed.where("stretch > due") if self.same_rows else listed
+        names = (*self.key, *values, "due", "known", "stretch")
+        return missing.select(*[F.col(name).alias(name) for name in names])
+
+
+def _has_key(key: Sequence[str]) -> Column:
+    return F.expr(" AND ".join(f"{name} NOT IN ('', 'NA')" for name in key))
+
+
+def _stretch(minute: str, span: int) -> Column:
+    return F.expr(f"{minute} - pmod({minute}, {span})")
+
+
+def _bucket(columns: Sequence[str | Column], n_flights: int) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(n_flights // _BUCKET_FLIGHTS + 1))
+
+
 def _events(flights: DataFrame, key: Sequence[str], period: int) -> DataFrame:
     """Rows with a ``change`` of 1 or -1 to the history at a ``minute``, or 0 for a departure.
 
@@ -80,10 +186,10 @@ def _events(flights: DataFrame, key: Sequence[str], period: int) -> DataFrame:
     ]
     listed = ", ".join(f"{minute}, {change}" for minute, change in events)
     return (
-        flights.where(" AND ".join(f"{name} NOT IN ('', 'NA')" for name in key))
+        flights.where(_has_key(key))
         .selectExpr("*", f"stack({len(events)}, {listed}) AS (minute, change)")
         .where("minute IS NOT NULL")
-        .withColumn("stretch", F.expr(f"minute - pmod(minute, {period})"))
+        .withColumn("stretch", _stretch("minute", period))
     )
 
 

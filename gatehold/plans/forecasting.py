@@ -37,7 +37,7 @@ from gatehold.plans.inputs import (
     read_reports,
     read_study_reports,
 )
-from gatehold.runtime import cached, cut_lineage, map_concurrently, new_folder
+from gatehold.runtime import cached, cut_lineage, map_concurrently, new_folder, scratch_folder
 from gatehold.settings import DEFAULTS, Settings
 from gatehold.sources.tables import local_table, read_table, write_table
 
@@ -103,22 +103,28 @@ def recent_delay_features(
     and ``NA`` codes match nothing.
     """
     codes = ("origin", "dest", "carrier", "tail_num")
-    flights = cut_lineage(
-        with_minutes(read_flown(spark, data_dir, settings)).select(
-            *FLIGHT_VERSION, *codes, "due", "known", "dep_delay", "label"
-        )
+    timed = with_minutes(read_flown(spark, data_dir, settings)).select(
+        *FLIGHT_VERSION, *codes, "due", "known", "dep_delay", "label"
     )
-    features, names = flights, []
-    for name, key, period in (
-        ("origin", ["origin"], origin_period),
-        ("carrier", ["carrier"], carrier_period),
-        ("route", ["origin", "dest"], route_period),
-    ):
-        features = with_recent_late_rate(features, key, period, name, flights)
-        names += [f"{name}_flights", f"{name}_late_rate"]
-    features = with_previous_delay(features, ["tail_num"], aircraft_period, flights)
-    table = features.select("record_id", "label", *names, "previous_delay")
-    return write_table(table, output or new_folder(spark, "recent-delays"))
+    with scratch_folder(spark, "history") as folder:
+        flights = write_table(timed, f"{folder}/flights")
+        features = with_previous_delay(
+            flights, ["tail_num"], aircraft_period, flights, same_rows=True
+        ).drop("tail_num", "received_at", "dep_delay")
+        for name, key, period in (
+            ("carrier", ["carrier"], carrier_period),
+            ("route", ["origin", "dest"], route_period),
+            ("origin", ["origin"], origin_period),
+        ):
+            features = with_recent_late_rate(features, key, period, name, flights, same_rows=True)
+            features = features.drop(key[-1])
+        names = [
+            f"{name}_{measure}"
+            for name in ("origin", "carrier", "route")
+            for measure in ("flights", "late_rate")
+        ]
+        table = features.select("record_id", "label", *names, "previous_delay")
+        return write_table(table, output or new_folder(spark, "recent-delays"))
 
 
 def repair_weather_series(

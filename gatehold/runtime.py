@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -16,6 +17,7 @@ from gatehold.sources.folder import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 12
+MIN_TASK_ROWS, MAX_TASK_ROWS = 25_000, 250_000
 
 T = TypeVar("T")
 R = TypeVar("R")
@@ -82,6 +84,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def task_count(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks should share ``n_rows``: enough to use the cores, and to keep each small."""
+    busy = min(n_rows // MIN_TASK_ROWS + 1, spark.sparkContext.defaultParallelism)
+    return max(busy, math.ceil(n_rows / MAX_TASK_ROWS))
+
+
 def map_concurrently(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Run independent Spark actions side by side, so one's stragglers do not idle the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
