@@ -1,4 +1,4 @@
-"""The two computations that run as NumPy inside tasks, one Arrow batch at a time."""
+"""The computations that run as NumPy inside tasks, one Arrow batch at a time."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Hashable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # These functions travel with their tasks, so executors need not have the package installed.
@@ -14,6 +15,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SAFE_LEAD = 22
 
+# Per category, its known values and the number of each one's 0/1 input.
+Vocabulary = Sequence[tuple[pa.Array, np.ndarray]]
+
 
 def as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
     """Arrow columns as the rows of a matrix."""
@@ -75,6 +79,62 @@ def sum_derivatives(
         )
 
 
+def input_numbers(texts: Sequence[pa.Array], vocabulary: Vocabulary) -> np.ndarray:
+    """The input that each example sets to 1, or -1 for an unknown value; one row per category."""
+    return np.stack(
+        [
+            np.append(numbers, -1)[pc.index_in(column, values).fill_null(-1).to_numpy()]
+            for column, (values, numbers) in zip(texts, vocabulary, strict=True)
+        ]
+    )
+
+
+def category_sums(n_inputs: int, n_coupled: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Zeroed slots, and as views of them the sums that a model with categories needs.
+
+    These are row count and loss, the gradient, the Hessian's diagonal, and a square that has each
+    of its other entries once, on either side. Inputs beyond ``n_coupled`` share its last line.
+    """
+    totals = np.zeros(2 + 2 * n_inputs + (n_coupled + 1) ** 2)
+    *vectors, half = np.split(totals, np.cumsum([2, n_inputs, n_inputs]))
+    return totals, [*vectors, half.reshape(n_coupled + 1, -1)]
+
+
+def sum_category_derivatives(
+    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, weights: np.ndarray, n_coupled: int
+) -> Iterator[pa.RecordBatch]:
+    """One partition's share of the ``category_sums`` of the log-loss, as ``(slot, total)`` rows.
+
+    The batches hold the categories, label, copies and then the numeric inputs, whose weights come
+    first.
+    """
+    totals, (sizes, gradient, diagonal, half) = category_sums(len(weights), n_coupled)
+    for batch in batches:
+        chosen = input_numbers(batch.columns[: len(vocabulary)], vocabulary)
+        (label, copies), dense = np.split(as_matrix(batch.columns[len(vocabulary) :]), [2])
+        n_dense = len(dense)
+        margin = weights[:n_dense] @ dense + weights[chosen].sum(axis=0)
+        loss_if_punctual = np.logaddexp(0, margin)
+        slope = copies * (np.exp(margin - loss_if_punctual) - label)
+        curvature = copies * np.exp(margin - 2 * loss_if_punctual)
+        curved = dense * curvature
+        products = curved @ dense.T
+        sizes += copies.sum(), copies @ (loss_if_punctual - label * margin)
+        gradient[:n_dense] += dense @ slope
+        diagonal[:n_dense] += products.diagonal()
+        half[:n_dense, :n_dense] += np.triu(products, 1)
+        lines = np.minimum(chosen, n_coupled)
+        for number, (inputs, line) in enumerate(zip(chosen, lines)):
+            np.add.at(gradient, inputs, slope)
+            np.add.at(diagonal, inputs, curvature)
+            for sums, terms in zip(half, curved):
+                np.add.at(sums, line, terms)
+            for other in lines[:number]:
+                np.add.at(half.ravel(), other * len(half) + line, curvature)
+    slots = np.flatnonzero(totals)
+    yield pa.record_batch({"slot": slots, "total": totals[slots]})
+
+
 def _derivatives(
     signed: np.ndarray,
     copies: np.ndarray,

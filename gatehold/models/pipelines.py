@@ -1,21 +1,20 @@
-"""Classifiers that stay MLlib models: logistic regression on categories, and boosted trees."""
+"""Classifiers that prepare their inputs: logistic regression on categories, and boosted trees."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.feature import CountVectorizer, SQLTransformer, VectorAssembler
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
-from gatehold.models.newton import NotConverged
+from gatehold.models.categorical import CategoricalModel, fit_with_categories
 from gatehold.models.training_set import TrainingSet
 from gatehold.operators.scaling import fit_scaler_on_counts
 from gatehold.settings import ModelSettings
 
-MAX_ITERATIONS = 1_000
 # With MLlib's scaling of labels and margins, this step adds each tree's mean residual to the logit.
 _BOOSTING_STEP = 0.125
 
@@ -26,7 +25,7 @@ def has_both_labels(examples: DataFrame) -> bool:
 
 def fit_categorical_logistic(
     train: DataFrame, categories: Sequence[str], numbers: Sequence[str], penalty: float = 0.001
-) -> PipelineModel:
+) -> CategoricalModel:
     """Minimise the mean log-loss plus ``penalty / 2`` times the squared weights, with an intercept.
 
     ``train`` has ``copies`` and both labels, and should be cached. Each value of a category that it
@@ -34,26 +33,7 @@ def fit_categorical_logistic(
     standardised.
     """
     scaled = fit_scaler_on_counts(train, numbers).expressions()
-    inputs = {f"scaled_{name}": value for name, value in zip(numbers, scaled, strict=True)}
-    tags = ", ".join(f"concat('{name}=', coalesce(string({name}), ''))" for name in categories)
-    derived = [f"array({tags}) AS tags", *[f"{value} AS {name}" for name, value in inputs.items()]]
-    regression = LogisticRegression(
-        family="binomial",
-        regParam=penalty,
-        standardization=False,
-        weightCol="copies",
-        maxIter=MAX_ITERATIONS,
-    )
-    stages = [
-        SQLTransformer(statement=f"SELECT *, {', '.join(derived)} FROM __THIS__"),
-        CountVectorizer(inputCol="tags", outputCol="indicators", vocabSize=2**31 - 1),
-        VectorAssembler(inputCols=["indicators", *inputs], outputCol="features"),
-        regression,
-    ]
-    model = Pipeline(stages=stages).fit(train)
-    if model.stages[-1].summary.totalIterations >= MAX_ITERATIONS:
-        raise NotConverged(f"the fit did not converge in {MAX_ITERATIONS} iterations")
-    return model
+    return fit_with_categories(train, categories, scaled, penalty)
 
 
 def fit_boosted_trees(
@@ -76,8 +56,11 @@ def fit_boosted_trees(
     return Pipeline(stages=[assembler, booster]).fit(training.in_bundles(n_bundles))
 
 
-def with_probability(examples: DataFrame, model: PipelineModel) -> DataFrame:
+def with_probability(examples: DataFrame, model: CategoricalModel | PipelineModel) -> DataFrame:
     """Add the ``probability`` of leaving late, and as ``prediction`` whether it exceeds 0.5."""
-    late = vector_to_array("probability")[1]
-    scored = model.transform(examples).select(*examples.columns, late.alias("probability"))
+    if isinstance(model, CategoricalModel):
+        scored = examples.withColumn("probability", model.probability())
+    else:
+        late = vector_to_array("probability")[1]
+        scored = model.transform(examples).select(*examples.columns, late.alias("probability"))
     return scored.selectExpr("*", "double(probability > 0.5) AS prediction")

@@ -4,9 +4,11 @@ from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from gatehold.columns import FEATURE_SETS, WEATHER_MEASURES
+from gatehold.models.pipelines import fit_categorical_logistic, with_probability
 from gatehold.plans import forecasting
 from gatehold.plans.inputs_sql import CURRENT_WEATHER, DAYS_TO_HOLIDAY, FLOWN
 from tests.support import brute_force
@@ -122,6 +124,46 @@ def test_the_categorical_model_reaches_the_penalised_optimum(spark, small_dir):
         assert own.prediction.eq(own.probability > 0.5).all()
 
 
+def frequent_and_rare_values() -> pd.DataFrame:
+    """Counted rows of about 100 million flights, in which 40 origins have next to none."""
+    random = np.random.default_rng(0)
+    rows = pd.DataFrame({name: random.integers(0, 20, 800) for name in ("origin", "dest")})
+    rows["distance"] = random.normal(size=len(rows))
+    margins = rows.origin / 10 - rows.dest / 7 + rows.distance
+    rows["label"] = (random.random(len(rows)) < brute_force.sigmoid(margins)).astype(float)
+    rows["copies"] = 130_000
+    rows.loc[:39, "origin"] = np.arange(100, 140)
+    rows.loc[:39, "copies"] = np.geomspace(1, 1000, 40).astype(int)
+    return rows
+
+
+def assert_fit_is_optimal(spark, rows):
+    share = (rows.copies / rows.copies.sum()).to_numpy()
+    centred = rows.distance - share @ rows.distance
+    scaled = centred / np.sqrt(rows.copies @ centred**2 / (rows.copies.sum() - 1))
+    indicators = pd.get_dummies(rows[["origin", "dest"]].astype(str))
+    x = np.column_stack([np.ones(len(rows)), indicators, scaled])
+    weights, penalty = np.zeros(x.shape[1]), np.diag([0] + [0.001] * (x.shape[1] - 1))
+    for _ in range(12):
+        p = brute_force.sigmoid(x @ weights)
+        gradient = (share * (p - rows.label.to_numpy())) @ x + penalty @ weights
+        weights -= np.linalg.solve((x.T * share * p * (1 - p)) @ x + penalty, gradient)
+
+    train = spark.createDataFrame(pa.Table.from_pandas(rows.reset_index())).coalesce(1)
+    model = fit_categorical_logistic(train, ["origin", "dest"], ["distance"])
+    found = with_probability(train, model).toPandas().sort_values("index")
+    assert np.abs(found.probability - brute_force.sigmoid(x @ weights)).max() < 1e-5
+
+
+def test_very_rare_values_do_not_stall_the_categorical_fit(spark):
+    assert_fit_is_optimal(spark, frequent_and_rare_values())
+
+
+def test_values_outside_the_full_hessian_reach_the_same_optimum(spark, monkeypatch):
+    monkeypatch.setattr("gatehold.models.categorical.MAX_COUPLED_INPUTS", 42)
+    assert_fit_is_optimal(spark, frequent_and_rare_values().assign(copies=1))
+
+
 def test_delay_minutes_are_fitted_by_least_squares(spark, sample_dir, samples):
     rows = forecasting.regress_delay_minutes(spark, sample_dir).collect()
     assert [row.feature_set for row in rows] == list(FEATURE_SETS)
