@@ -15,12 +15,14 @@ from gatehold.operators.features import assemble_features, build_examples, to_ex
 from gatehold.operators.lines import QUARANTINE_SCHEMA, check_flight_lines, quarantined
 from gatehold.operators.lookup import fits_broadcast, with_every_salt, with_salt
 from gatehold.operators.versions import FLIGHT_VERSION, earliest_versions
+from gatehold.runtime import task_count
 from gatehold.settings import DEFAULTS, Settings
 from gatehold.sources.stored_table import StoredTable
 from gatehold.streaming.sinks import append_to_table, for_each_batch, lasting_setting, output_table
 
 _EXAMPLE_COLUMNS = ("file_name", "flight_year", "origin", "date_key", "label", *FLIGHT_FEATURES)
 _SALTS_PER_PARTITION = 4
+_PROBES_PER_TASK = 100
 
 
 def stream_flight_files(
@@ -70,15 +72,30 @@ def stream_distinct_flights(
 
 
 def first_sightings(rows: DataFrame, history: StoredTable) -> DataFrame:
-    """The earliest of the ``rows`` with each ``fingerprint`` that ``history`` does not have."""
-    extent = rows.agg(F.collect_set(history.month()), F.collect_set("scheduled_day"))
-    months, days = extent.collect()[0]
+    """The earliest of the ``rows`` with each ``fingerprint`` that ``history`` does not have.
+
+    The rows and the stored fingerprints are dealt out in ranges of days, over as many tasks as
+    their number calls for. So a task sorts a bounded share of any batch, and writes to few months.
+    """
+    key, version = ["scheduled_day", "fingerprint"], ["is_new", *FLIGHT_VERSION]
+    extent = rows.agg(F.count("*"), F.collect_set(history.month()), F.collect_set("scheduled_day"))
+    n_rows, months, days = extent.collect()[0]
     same_day = is_on_days("scheduled_day", days) | F.col("scheduled_day").isNull()
-    seen = history.read(months).where(same_day).select("fingerprint")
+    seen = history.read(months).where(same_day).select(*key)
     if fits_broadcast(own := rows.select("fingerprint")):
         seen = seen.join(F.broadcast(own), "fingerprint", "semi")
-    first = earliest_versions(rows, ["fingerprint"], FLIGHT_VERSION)
-    return first.join(seen.hint("merge"), "fingerprint", "anti")
+    else:
+        n_rows += seen.count()
+    sightings = rows.withColumn("is_new", F.lit(True)).unionByName(
+        seen.withColumn("is_new", F.lit(False)), allowMissingColumns=True
+    )
+    n_tasks = task_count(rows.sparkSession, n_rows)
+    if n_tasks > 1 and _is_flooded(own, n_rows / n_tasks):
+        spread = with_salt(sightings, n_tasks).repartitionByRange(n_tasks, *key, "salt")
+        sightings = earliest_versions(spread, [*key, "salt"], version)
+    # Grouping by the fingerprint first lets the sort tell rows apart by a few bytes.
+    first = earliest_versions(sightings.repartitionByRange(n_tasks, *key), key[::-1], version)
+    return first.where("is_new").select(*rows.columns)
 
 
 def stream_weather_join(
@@ -128,6 +145,13 @@ def stream_weather_join(
     return append_to_table(joined, output, interval)
 
 
+def _is_flooded(fingerprints: DataFrame, task_rows: float) -> bool:
+    """Whether the copies of one record seem to fill half a task. Only the plan depends on this."""
+    probes = fingerprints.sample(min(_PROBES_PER_TASK / task_rows, 1.0), seed=0)
+    counts = probes.groupBy("fingerprint").count()
+    return not counts.where(F.col("count") > _PROBES_PER_TASK / 2).isEmpty()
+
+
 def _with_clock(rows: DataFrame, moment: str, clock: str, max_disorder: timedelta) -> DataFrame:
     """Add a watermarked copy of a zoneless timestamp, read as UTC whatever the session's zone."""
     # The watermark starts at 1970, and would drop a row of that moment or before as late.
