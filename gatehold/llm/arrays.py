@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 CHUNK_BYTES = 1 << 20
 # What a row counts besides its text, so that a chunk of empty texts is bounded too.
 ROW_BYTES = 64
+# So many 64-bit values and a few temporaries of their size stay in a core's own cache.
+CACHED_VALUES = 1 << 14
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -69,6 +71,52 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_edge)
 
 
+def cached_spans(size: int) -> Iterator[slice]:
+    """Parts of ``size`` values, so short that a chain of operations on one stays in the cache."""
+    return (slice(start, start + CACHED_VALUES) for start in range(0, size, CACHED_VALUES))
+
+
+def narrow_type(largest: int) -> np.dtype:
+    """The smallest type for 0 to ``largest``. The widest is signed, so mixes stay integers."""
+    return np.min_scalar_type(largest) if largest < 1 << 32 else np.dtype(np.int64)
+
+
+def narrow(values: np.ndarray) -> np.ndarray:
+    """The same integers in their ``narrow_type``, unless some are negative."""
+    if values.dtype.kind == "i" and values.min(initial=0) < 0:
+        return values
+    return values.astype(narrow_type(int(values.max(initial=0))), copy=False)
+
+
+def remainder(values: np.ndarray, divisor: int) -> np.ndarray:
+    """``values % divisor`` for hashes. NumPy divides by one number far faster than it does that."""
+    return values - values // np.uint64(divisor) * np.uint64(divisor)
+
+
+def rough_order(keys: np.ndarray) -> np.ndarray:
+    """The stable order of unsigned 64-bit keys by all but their last ``log2(len(keys))`` bits.
+
+    Those bits carry each key's place through a plain sort, which is several times faster than
+    ``argsort``.
+    """
+    place_mask = np.uint64((1 << len(keys).bit_length()) - 1)
+    tagged = keys & ~place_mask
+    tagged |= np.arange(len(keys), dtype=np.min_scalar_type(len(keys)))
+    tagged.sort()
+    tagged &= place_mask
+    return tagged.view(np.int64)
+
+
+def sort_hashes(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unsigned 64-bit keys sorted by all their bits, and where each came from."""
+    order = rough_order(keys)
+    keys = keys.take(order)
+    if (keys[1:] < keys[:-1]).any():
+        exact = np.argsort(keys, kind="stable")
+        return keys.take(exact), order.take(exact)
+    return keys, order
+
+
 def occurs_again(values: np.ndarray) -> np.ndarray:
     """Which values have an equal elsewhere in the array."""
     order = np.argsort(values)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched, pairwise
 from urllib.parse import urlparse
 
 import numpy as np
@@ -12,16 +13,30 @@ import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 
-from gatehold.llm.arrays import offsets_of, run_offsets, scramble
+from gatehold.llm.arrays import (
+    cached_spans,
+    narrow,
+    offsets_of,
+    remainder,
+    rough_order,
+    run_offsets,
+    scramble,
+)
 
 TAILS_PER_HEAD = 16
-
-
-def hash_columns(columns: np.ndarray) -> np.ndarray:
-    """One hash for each column of a two-dimensional array of integers."""
-    keys = np.zeros(columns.shape[1], np.uint64)
-    for row in columns:
-        keys = scramble(keys ^ row.view(np.uint64))
+# The entries that so many keys touch stay in the cache from one step of a search to the next.
+KEYS_PER_SEARCH = 6_000
+
+
+def hash_columns(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """One hash for each column of equally long rows of integers, whatever their types."""
+    keys = np.empty(len(columns[0]), np.uint64)
+    for span in cached_spans(len(keys)):
+        mixed = scramble(columns[0][span])
+        for row in columns[1:]:
+            mixed ^= row[span].astype(np.uint64)
+            mixed = scramble(mixed)
+        keys[span] = mixed
     return keys
 
 
@@ -47,11 +62,11 @@ class Shard:
         codes, distinct = pd.factorize(hash_columns(values))
         examples = np.empty(len(distinct), np.int64)
         examples[codes] = np.arange(len(keys))
-        n_heads = 2 << (len(keys) // (2 * TAILS_PER_HEAD)).bit_length()
-        heads, tails = _split(keys, n_heads, tail_bytes)
-        starts = offsets_of(np.bincount(heads, minlength=n_heads)).astype(np.uint32)
+        head_bits = 1 + (len(keys) // (2 * TAILS_PER_HEAD)).bit_length()
+        heads, tails = _split(keys, np.uint64(head_bits), tail_bytes)
+        starts = offsets_of(np.bincount(heads, minlength=1 << head_bits)).astype(np.uint32)
         narrow_codes = codes.astype(np.min_scalar_type(len(distinct)))
-        return cls(values[:, examples], tails, starts, narrow_codes)
+        return cls(values[:, examples].astype(np.int64), tails, starts, narrow_codes)
 
     @classmethod
     def from_buffer(cls, stored: pa.Buffer, width: int) -> Shard:
@@ -68,24 +83,47 @@ class Shard:
         header = np.array([(part.size, part.itemsize) for part in parts], np.int64)
         return b"".join(part.tobytes() for part in [header, *parts])
 
-    def get(self, keys: np.ndarray) -> np.ndarray:
-        """The values of each key, or zeros. All keys take their binary search steps together."""
-        if not len(self.tails):
-            return np.zeros((len(self.values), len(keys)), np.int64)
-        heads, tails = _split(keys, len(self.starts) - 1, self.tails.itemsize)
-        places, last = self.starts[heads].astype(int), self.starts[heads + 1].astype(int) - 1
-        found = places <= last
-        for power in reversed(range(int((last - places).max()).bit_length())):
-            ahead = np.minimum(places + (1 << power), last)
-            places += (ahead - places) * (self.tails[ahead] <= tails)
-        found &= self.tails.take(places, mode="clip") == tails
-        return self.values.take(self.codes.take(places, mode="clip"), axis=1) * found
+    @property
+    def searchable(self) -> tuple[np.ndarray, ...]:
+        """The four arrays. Without entries they get one that no head leads to, to be read from."""
+        if len(self.tails):
+            return self.values, self.tails, self.starts, self.codes
+        no_values = np.zeros((len(self.values), 1), np.int64)
+        return no_values, np.zeros(1, self.tails.dtype), self.starts, np.zeros(1, np.uint8)
 
 
-def _split(keys: np.ndarray, n_heads: int, tail_bytes: int) -> tuple[np.ndarray, np.ndarray]:
-    head_bits = n_heads.bit_length() - 1
-    tails = keys << np.uint64(head_bits) >> np.uint64(64 - 8 * tail_bytes)
-    return (keys >> np.uint64(64 - head_bits)).view(np.int64), tails.astype(f"u{tail_bytes}")
+def search(shards: Sequence[Shard], keys: Sequence[np.ndarray]) -> np.ndarray:
+    """The values of each shard's keys, or zeros, side by side.
+
+    All keys take their binary search steps together, so a shard with few of them costs little.
+    """
+    sizes = [len(own) for own in keys]
+    spans = [slice(*edges) for edges in pairwise(offsets_of(sizes).tolist())]
+
+    def read(arrays: Sequence[np.ndarray], places: np.ndarray) -> np.ndarray:
+        parts = [own.take(places[span], -1, mode="clip") for own, span in zip(arrays, spans)]
+        return np.concatenate(parts, axis=-1)
+
+    values, tails, starts, codes = zip(*(shard.searchable for shard in shards), strict=True)
+    head_bits = np.array([len(own).bit_length() - 1 for own in starts], np.uint64)
+    heads, wanted = _split(np.concatenate(keys), head_bits.repeat(sizes), tails[0].itemsize)
+    places, last = read(starts, heads).astype(int), read(starts, heads + 1).astype(int) - 1
+    found = places <= last
+    for power in reversed(range(int((last - places).max()).bit_length())):
+        ahead = np.minimum(places + (1 << power), last)
+        ahead *= read(tails, ahead) <= wanted
+        np.maximum(places, ahead, out=places)
+    found &= read(tails, places) == wanted
+    answers = read(values, read(codes, places).astype(int))
+    answers[:, np.flatnonzero(~found)] = 0
+    return answers
+
+
+def _split(
+    keys: np.ndarray, head_bits: np.ndarray | np.uint64, tail_bytes: int
+) -> tuple[np.ndarray, np.ndarray]:
+    tails = keys << head_bits >> np.uint64(64 - 8 * tail_bytes)
+    return (keys >> (np.uint64(64) - head_bits)).view(np.int64), tails.astype(f"u{tail_bytes}")
 
 
 class HashArrays:
@@ -105,18 +143,36 @@ class HashArrays:
         self._mapped: dict[int, Shard] = {}
 
     def shard_of(self, keys: np.ndarray) -> np.ndarray:
-        return (keys % np.uint64(self.n_shards)).view(np.int64)
+        shards = np.empty(len(keys), np.min_scalar_type(self.n_shards))
+        for span in cached_spans(len(keys)):
+            shards[span] = remainder(keys[span], self.n_shards)
+        return shards
+
+    def shard_order(self, keys: np.ndarray, within: np.ndarray) -> np.ndarray:
+        """The order of keys by shard, and there by the leading bits of the integers ``within``."""
+        shard_bits = self.n_shards.bit_length()
+        used_bits = int(within.view(f"u{within.itemsize}").max(initial=1)).bit_length()
+        ranks = np.empty(len(keys), np.uint64)
+        for span in cached_spans(len(keys)):
+            leading = within[span].astype(np.uint64) << np.uint64(64 - used_bits)
+            shards = remainder(keys[span], self.n_shards)
+            ranks[span] = shards << np.uint64(64 - shard_bits) | leading >> np.uint64(shard_bits)
+        return rough_order(ranks)
 
     def by_shard(self, keys: np.ndarray) -> tuple[dict[int, np.ndarray], np.ndarray]:
-        """The distinct keys by shard, and where each of ``keys`` is in their concatenation."""
-        codes, distinct = pd.factorize(keys)
-        shards = self.shard_of(distinct).astype(np.min_scalar_type(self.n_shards))
-        order = np.argsort(shards, kind="stable")
-        runs = run_offsets(shards[order])
-        places = np.empty_like(order)
-        places[order] = np.arange(len(order))
-        groups = zip(shards[order[runs[:-1]]].tolist(), np.split(distinct[order], runs[1:-1]))
-        return dict(groups), places[codes]
+        """The keys to look up by shard, and where each of ``keys`` is in their concatenation.
+
+        A repeated key is listed once, unless another one of its shard begins with the same bits.
+        """
+        order = self.shard_order(keys, keys)
+        keys = keys.take(order)
+        is_first = np.concatenate([[True], keys[1:] != keys[:-1]])
+        places = np.empty(len(keys), np.min_scalar_type(len(keys)))
+        places[order] = is_first.astype(places.dtype).cumsum(dtype=places.dtype) - 1
+        listed = keys.compress(is_first)
+        shards = self.shard_of(listed)
+        runs = pairwise(run_offsets(shards).tolist())
+        return {int(shards[start]): listed[start:end] for start, end in runs}, places
 
     def get(self, keys: np.ndarray, ask: Callable[[int], np.ndarray] | None = None) -> np.ndarray:
         """One column of ``width`` values for each key; zeros if it is absent.
@@ -124,9 +180,15 @@ class HashArrays:
         Shards are mapped here, unless ``ask`` gives each one's values for its ``by_shard`` keys.
         """
         groups, places = self.by_shard(keys)
-        if not ask:
+        if ask:
+            found = [ask(number) for number in groups]
+        else:
             self._mapped |= {n: self.open(n) for n in set(groups) - set(self._mapped)}
-        found = [ask(n) if ask else self._mapped[n].get(own) for n, own in groups.items()]
+            together = max(KEYS_PER_SEARCH * len(groups) // sum(map(len, groups.values())), 1)
+            found = [
+                narrow(search([self._mapped[n] for n in numbers], [groups[n] for n in numbers]))
+                for numbers in batched(groups, together)
+            ]
         return np.concatenate(found, axis=1).take(places, axis=1)
 
     def write(self, number: int, keys: np.ndarray, values: np.ndarray) -> None:
@@ -143,7 +205,8 @@ class HashArrays:
         if file_system.get_file_info(path).type == fs.FileType.NotFound:
             if file_system.get_file_info(path.rpartition("/")[0]).type == fs.FileType.NotFound:
                 raise FileNotFoundError(f"this machine does not see {self.folder}")
-            return Shard.of(np.empty(0, np.uint64), np.empty((self.width, 0), np.int64), 8)
+            no_values = np.empty((self.width, 0), np.int64)
+            return Shard.of(np.empty(0, np.uint64), no_values, self.tail_bytes)
         with file_system.open_input_file(path) as stream:
             return Shard.from_buffer(stream.read_buffer(), self.width)
 

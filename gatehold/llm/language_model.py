@@ -21,16 +21,17 @@ from functools import partial
 from operator import itemgetter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehold.llm.arrays import chunks, offsets_of, ranges, slices
+from gatehold.llm.arrays import cached_spans, chunks, narrow, offsets_of, slices
 from gatehold.llm.corpus import PROMPT_CLEANUP, configured, id_of, shuffle_partitions, text_of
 from gatehold.llm.hash_arrays import HashArrays, hash_columns, is_mounted
 from gatehold.llm.lookups import Work, map_with_lookups
-from gatehold.llm.ngram_counts import BLOCKS, ngram_keys, receive, send
+from gatehold.llm.ngram_counts import BLOCKS, Records, add_up, deal, ngram_keys, receive, send
 from gatehold.llm.words import Words
 from gatehold.runtime import new_folder
 from gatehold.sources.folder import Folder
@@ -97,7 +98,7 @@ def train_language_model(
     tables = _ngram_tables(folder, order, n_shards)
     blocks = map_with_lookups(
         texts,
-        partial(_prepare, max_bytes=TRAINING_CHUNK_BYTES),
+        partial(_prepare, max_bytes=TRAINING_CHUNK_BYTES, order=order),
         [[(vocabulary, itemgetter("tokens"))]],
         partial(_count_ngrams, tables=tables),
         BLOCKS,
@@ -145,7 +146,7 @@ def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
     ]
     scores = map_with_lookups(
         docs.select(id_of(docs), text_of(docs)),
-        partial(_prepare, max_bytes=SCORING_CHUNK_BYTES),
+        partial(_prepare, max_bytes=SCORING_CHUNK_BYTES, order=model.order),
         [[token_lookup], ngram_lookups],
         partial(_score_texts, model=model),
         _SCORES,
@@ -223,40 +224,49 @@ def _tokenise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes).view(np.int64), np.concatenate(counts)
 
 
-def _prepare(batches: Batches, max_bytes: int) -> Iterator[Work]:
+def _prepare(batches: Batches, max_bytes: int, order: int) -> Iterator[Work]:
+    """``tokens`` lists a chunk's distinct tokens, so that each is looked up once.
+
+    ``sequence`` spells the texts with their numbers from 1, after ``order`` zeros as start markers.
+    """
     for chunk in chunks(batches, max_bytes=max_bytes):
         hashes, counts = _tokenise(chunk["text"])
+        codes, distinct = pd.factorize(hashes, size_hint=len(hashes) // 4)
+        markers = offsets_of(counts)[:-1].repeat(order)
         yield {
             "doc_id": chunk["doc_id"].fill_null(0).to_numpy(),
             "lacks_id": chunk["doc_id"].is_null().to_numpy(zero_copy_only=False),
-            "tokens": hash_columns(hashes[None, :]),
+            "tokens": hash_columns([distinct]),
+            "sequence": np.insert(narrow(codes + 1), markers, 0),
             "counts": counts,
         }
 
 
-def _ngrams(work: Work, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """All n-grams as columns, with start markers before each text, and which end in a token."""
-    counts = work["counts"]
-    places = ranges(offsets_of(counts + order)[:-1] + order, counts)
-    padded = np.full(places[-1] + 1, START_ID)
-    padded[places] = work["vocabulary"][1]
-    return np.lib.stride_tricks.sliding_window_view(padded, order).T, places - order + 1
+def _ids(work: Work) -> np.ndarray:
+    """The model's id for each number of the sequence."""
+    return np.insert(work["vocabulary"][1], 0, START_ID)
+
+
+def _ngrams(work: Work, order: int) -> np.ndarray:
+    """All n-grams of the sequence as columns, also those that end in a start marker."""
+    return np.lib.stride_tricks.sliding_window_view(_ids(work).take(work["sequence"]), order).T
 
 
 def _ngram_keys(work: Work, length: int, model: NgramModel) -> np.ndarray:
-    return ngram_keys(_ngrams(work, model.order)[0][-length:], model.ngram_shards)
+    ngrams = _ngrams(work, model.order)[-length:] if length > 1 else [_ids(work)]
+    return ngram_keys(ngrams, model.ngram_shards)
 
 
 def _count_tokens(batches: Batches, vocabulary: HashArrays) -> Batches:
     for chunk in chunks(batches, max_bytes=4 * TRAINING_CHUNK_BYTES):
         counted = np.unique(_tokenise(chunk["text"])[0], return_counts=True)
-        yield send(np.stack(counted), 1, vocabulary)
+        yield send(counted, 1, vocabulary)
 
 
 def _store_vocabulary(batches: Batches, vocabulary: HashArrays) -> Batches:
     """Number the tokens so that frequent ones get small ids, which pack into few bytes."""
     if received := receive(batches, 1, vocabulary):
-        keys, (_, counts) = received
+        keys, counts = received[0], received[1][1].astype(np.int64)
         shard = int(vocabulary.shard_of(keys[:1])[0])
         ids = np.empty(len(keys), np.int64)
         ids[np.argsort(-counts, kind="stable")] = np.arange(len(keys)) * vocabulary.n_shards
@@ -265,9 +275,10 @@ def _store_vocabulary(batches: Batches, vocabulary: HashArrays) -> Batches:
 
 
 def _count_ngrams(work: Work, tables: list[HashArrays]) -> pa.RecordBatch:
-    ngrams, places = _ngrams(work, len(tables))
-    records = np.stack([*(row[places] for row in ngrams), np.ones_like(places)])
-    return send(records, len(tables), tables[-1])
+    order = len(tables)
+    ends_in_token = work["sequence"][order - 1 :] > 0
+    ids = [row[ends_in_token] for row in _ngrams(work, order)]
+    return send([*ids, np.ones(len(ids[0]), np.uint8)], order, tables[-1])
 
 
 def _store_ngrams(batches: Batches, tables: list[HashArrays]) -> Batches:
@@ -280,29 +291,45 @@ def _store_ngrams(batches: Batches, tables: list[HashArrays]) -> Batches:
             # N-grams without a count are contexts that end in a start marker.
             seen = records[: length + 1].compress(records[length] > 0, axis=1)
             del received, keys, records
-            yield send(_lower_order(seen[:-1], seen[-1]), length - 1, tables[-2])
+            lower = tables[-2]
+            yield deal(*_lower_order(seen[:-1], seen[-1], lower.n_shards), length - 1, lower)
+
 
+def _lower_order(
+    ngrams: np.ndarray, counts: np.ndarray, n_shards: int
+) -> tuple[np.ndarray, Records]:
+    """Each n-gram adds 1 to the continuation count of its end, and is a follower of its start.
 
-def _lower_order(ngrams: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Each n-gram adds 1 to the continuation count of its end, and is a follower of its start."""
-    length, size = len(ngrams) - 1, len(counts)
-    records = np.zeros((length + len(STATISTICS), 2 * size), np.int64)
-    ends, starts = records[:, :size], records[:, size:]
-    ends[:length], ends[length] = ngrams[1:], 1
-    starts[:length] = ngrams[:-1]
-    for row, values in enumerate([counts, counts == 1, counts == 2, counts > 2], length + 1):
-        starts[row] = values
-    return records
+    Ends and starts share no statistic, so they are added up apart and meet only in their shard.
+    """
+    length = len(ngrams) - 1
+    followers = [counts, counts == 1, counts == 2, counts > 2]
+    end_keys, ends = add_up([*ngrams[1:], np.ones(len(counts), np.uint8)], length, n_shards)
+    start_keys, starts = add_up([*ngrams[:-1], *followers], length, n_shards)
+    ends = [*ends, *np.zeros((len(followers), len(end_keys)), np.uint8)]
+    starts = [*starts[:length], np.zeros(len(start_keys), np.uint8), *starts[length:]]
+    records = [np.concatenate(rows) for rows in zip(ends, starts, strict=True)]
+    return np.concatenate([end_keys, start_keys]), records
+
+
+def _probabilities(work: Work, model: NgramModel) -> np.ndarray:
+    """One for each of the ``_ngrams`` but the first. The one before it holds its contexts."""
+    found = [work[f"order{length}"] for length in range(1, model.order + 1)]
+    found[0] = found[0].take(work["sequence"][model.order - 1 :], axis=1)
+    probabilities = np.full(found[0].shape[1] - 1, 1 / (model.n_types + 1))
+    for span in cached_spans(len(probabilities)):
+        context = np.array(model.root)[:, None]
+        for values, discounts in zip(found, model.discounts, strict=True):
+            counts = values[0, 1:][span]
+            probabilities[span] = _interpolate(counts, context, discounts, probabilities[span])
+            context = values[1:, :-1][:, span]
+    return probabilities
 
 
 def _score_texts(work: Work, model: NgramModel) -> pa.RecordBatch:
-    frequencies, places = work["vocabulary"][0], _ngrams(work, model.order)[1]
-    probabilities = np.full(len(places), 1 / (model.n_types + 1))
-    context = np.array(model.root)[:, None]
-    for length, discounts in enumerate(model.discounts, 1):
-        found = work[f"order{length}"]
-        probabilities = _interpolate(found[0][places], context, discounts, probabilities)
-        context = found[1:].take(places - 1, axis=1)
+    frequencies, sequence = work["vocabulary"][0], work["sequence"][model.order :]
+    tokens = sequence[sequence > 0].astype(int) - 1
+    probabilities = _probabilities(work, model)[sequence > 0]
 
     smoothed_total = model.n_tokens + UNIGRAM_SMOOTHING * (model.n_types + 1)
     by_frequency = (frequencies + UNIGRAM_SMOOTHING) / smoothed_total
@@ -311,8 +338,8 @@ def _score_texts(work: Work, model: NgramModel) -> pa.RecordBatch:
         {
             "doc_id": pa.array(work["doc_id"], mask=work["lacks_id"]),
             "n_tokens": work["counts"],
-            "n_known": np.add.reduceat(frequencies > 0, starts, dtype=np.int64),
-            "base_score": np.add.reduceat(np.log10(by_frequency), starts),
+            "n_known": np.add.reduceat((frequencies > 0).take(tokens), starts, dtype=np.int64),
+            "base_score": np.add.reduceat(np.log10(by_frequency).take(tokens), starts),
             "score": np.add.reduceat(np.log10(probabilities), starts),
         }
     )
@@ -324,5 +351,5 @@ def _interpolate(
     """The discounted count, plus all that the context's discounts freed times the lower order."""
     total, *followers = context
     freed = sum(discount * number for discount, number in zip(discounts, followers, strict=True))
-    own = counts - np.array([0.0, *discounts])[np.minimum(counts, 3)]
+    own = counts - np.array([0.0, *discounts]).take(np.minimum(counts, 3))
     return np.divide(own + freed * lower, total, out=lower.copy(), where=total > 0)

@@ -10,13 +10,16 @@ from __future__ import annotations
 import io
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatehold.llm.hash_arrays import HashArrays
+from gatehold.llm.arrays import offsets_of, slices
+from gatehold.llm.hash_arrays import HashArrays, search
 from gatehold.runtime import cut_lineage
 
 # What is known about some texts, as arrays by name.
@@ -99,15 +102,21 @@ def _ask(batches: Batches, lookups: Sequence[Lookup]) -> Batches:
 
 
 def _answer(batches: Batches, lookups: Sequence[Lookup]) -> Batches:
+    """All requests of a batch to one shard share a search, since each may have few keys."""
     opened = shard = None
     for batch in batches:
-        messages = batch.to_pylist()
-        for message in messages:
-            if opened != (message["lookup_no"], message["shard"]):
-                opened = message["lookup_no"], message["shard"]
-                shard = lookups[opened[0]][0].open(opened[1])
-            message["numbers"] = shard.get(np.frombuffer(message["numbers"], np.uint64)).tobytes()
-        yield pa.RecordBatch.from_pylist(messages)
+        for part in slices(batch, "numbers"):
+            messages = part.to_pylist()
+            for address, own in groupby(messages, itemgetter("lookup_no", "shard")):
+                if opened != address:
+                    opened, shard = address, lookups[address[0]][0].open(address[1])
+                requests = list(own)
+                keys = [np.frombuffer(request["numbers"], np.uint64) for request in requests]
+                found = search([shard], [np.concatenate(keys)])
+                edges = pairwise(offsets_of([len(asked) for asked in keys]).tolist())
+                for request, (start, end) in zip(requests, edges, strict=True):
+                    request["numbers"] = found[:, start:end].tobytes()
+            yield pa.RecordBatch.from_pylist(messages)
 
 
 def _keep_pending(work_no: int, work: Work) -> pa.RecordBatch:

@@ -1,26 +1,40 @@
 """Adding up counts by key with a Spark shuffle of packed blocks.
 
-*Records* are the columns of a two-dimensional integer array, whose first ``n_ids`` rows identify an
-n-gram and whose other rows are counts. A task adds up its own records first and sends each shard
+*Records* are the columns of equally long rows of integers, of which the first ``n_ids`` identify an
+n-gram and the others are counts. Each row is kept in the narrowest type that holds it, because
+moving records about is most of the work. A task adds up its own records first and sends each shard
 one compressed block, which takes about four bytes per n-gram where a Spark row would take thirty.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 
-from gatehold.llm.arrays import offsets_of, run_offsets, scramble
+from gatehold.llm.arrays import (
+    cached_spans,
+    narrow,
+    narrow_type,
+    remainder,
+    run_offsets,
+    scramble,
+    sort_hashes,
+)
 from gatehold.llm.hash_arrays import HashArrays, hash_columns
 
 BLOCKS = "shard int, block binary"
 RECORDS_PER_MERGE = 1_000_000
+# A shorter plane does not repay a code table of its own.
+MIN_PLANE_BYTES = 512
 
+Records = Sequence[np.ndarray]
 
-def ngram_keys(ids: np.ndarray, n_shards: int) -> np.ndarray:
+
+def ngram_keys(ids: Records, n_shards: int) -> np.ndarray:
     """A hash of each n-gram, whose remainder is its shard.
 
     The last word but one chooses the shard. N-grams that share their start or their end thus mostly
@@ -28,42 +42,43 @@ def ngram_keys(ids: np.ndarray, n_shards: int) -> np.ndarray:
     frequency, and the word of rank r is at most one r-th of the text, so it is salted over twice
     that share of the shards. However frequent a word or phrase is, it overloads none.
     """
-    hashes = hash_columns(ids)
+    keys = hash_columns(ids)
     if len(ids) == 1:
-        return hashes
-    word, shards = ids[-2].view(np.uint64), np.uint64(n_shards)
-    n_salts = 2 * shards // np.maximum(word, 1) + np.uint64(1)
-    shard = scramble(word << np.uint64(24) ^ hashes % n_salts) % shards
-    return np.minimum(hashes // shards, ~np.uint64(0) // shards - np.uint64(1)) * shards + shard
-
-
-def add_up(records: np.ndarray, n_ids: int, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
+        return keys
+    shards = np.uint64(n_shards)
+    last_round = ~np.uint64(0) // shards - np.uint64(1)
+    n_salts = 2 * shards // np.arange(2 * n_shards + 1, dtype=np.uint64).clip(1) + np.uint64(1)
+    for span in cached_spans(len(keys)):
+        hashes, word = keys[span], ids[-2][span].astype(np.uint64)
+        frequent = np.flatnonzero(word < len(n_salts))
+        salted = word << np.uint64(24)
+        salted[frequent] ^= hashes.take(frequent) % n_salts.take(ids[-2][span].take(frequent))
+        shard = remainder(scramble(salted), n_shards)
+        keys[span] = np.minimum(hashes // shards, last_round) * shards + shard
+    return keys
+
+
+def add_up(records: Records, n_ids: int, n_shards: int) -> tuple[np.ndarray, Records]:
     """The sorted keys of the distinct n-grams, and one record with the sums for each."""
-    keys = ngram_keys(records[:n_ids], n_shards)
-    order = np.argsort(keys)
-    runs = run_offsets(keys[order])
-    firsts = order[runs[:-1]]
-    sums = np.empty((len(records), len(firsts)), np.int64)
-    for place, row in enumerate(records):
-        sums[place] = row[firsts] if place < n_ids else np.diff(offsets_of(row[order])[runs])
-    return keys[firsts], sums
+    records = [narrow(row) for row in records]
+    return _sum_by_key(ngram_keys(records[:n_ids], n_shards), records, n_ids)
 
 
-def send(records: np.ndarray, n_ids: int, table: HashArrays) -> pa.RecordBatch:
+def send(records: Records, n_ids: int, table: HashArrays) -> pa.RecordBatch:
     """Rows of ``BLOCKS`` that carry the sums of the records to their shards of ``table``."""
-    keys, records = add_up(records, n_ids, table.n_shards)
-    shards = table.shard_of(keys)
+    return deal(*add_up(records, n_ids, table.n_shards), n_ids, table)
+
+
+def deal(keys: np.ndarray, records: Records, n_ids: int, table: HashArrays) -> pa.RecordBatch:
+    """``send`` for records that are added up already, and have these keys."""
     # A block has few values of the word that chose its shard, so sorted by that it packs well.
     by = max(n_ids - 2, 0)
-    order = np.argsort(shards << 40 | (records[by] & ((1 << 40) - 1)))
-    runs = run_offsets(shards[order])
-    compressor = zstandard.ZstdCompressor(level=1)
-    blocks = [
-        _pack(records.take(order[start:end], axis=1), by, compressor)
-        for start, end in zip(runs[:-1], runs[1:], strict=True)
-    ]
+    order = table.shard_order(keys, records[by])
+    shards = table.shard_of(keys).take(order)
+    runs = run_offsets(shards)
+    blocks = _pack([row.take(order) for row in records], by, runs)
     return pa.record_batch(
-        {"shard": shards[order[runs[:-1]]].astype(np.int32), "block": pa.array(blocks, pa.binary())}
+        {"shard": shards[runs[:-1]].astype(np.int32), "block": pa.array(blocks, pa.binary())}
     )
 
 
@@ -71,46 +86,84 @@ def receive(
     batches: Iterator[pa.RecordBatch], n_ids: int, table: HashArrays
 ) -> tuple[np.ndarray, np.ndarray] | None:
     """``add_up`` over all blocks of one shard, if it has any. Memory follows the distinct keys."""
-    parts, waiting = [], 0
+    keys, parts, waiting = np.empty(0, np.uint64), [], 0
     decompressor = zstandard.ZstdDecompressor()
     for batch in batches:
         for block in batch["block"]:
             if waiting > RECORDS_PER_MERGE:
-                parts, waiting = [add_up(_drain(parts), n_ids, table.n_shards)[1]], 0
+                keys, waiting = _merge(keys, parts, n_ids, table.n_shards), 0
             parts.append(_unpack(block.as_py(), decompressor))
-            waiting += parts[-1].shape[1]
-    return add_up(_drain(parts), n_ids, table.n_shards) if parts else None
-
-
-def _drain(parts: list[np.ndarray]) -> np.ndarray:
-    records = np.concatenate(parts, axis=1)
+            waiting += len(parts[-1][0])
+    return (_merge(keys, parts, n_ids, table.n_shards), np.stack(parts[0])) if parts else None
+
+
+def _sum_by_key(keys: np.ndarray, records: Records, n_ids: int) -> tuple[np.ndarray, Records]:
+    keys, order = sort_hashes(keys)
+    is_first = np.ones(len(keys), bool)
+    is_first[1:] = keys[1:] != keys[:-1]
+    starts, repeats = np.flatnonzero(is_first), np.flatnonzero(~is_first)
+    firsts, others = order.take(starts), order.take(repeats)
+    owners = repeats - np.arange(1, len(repeats) + 1)
+    sums = [row.take(firsts) for row in records[:n_ids]]
+    for row in records[n_ids:]:
+        totals = row.take(firsts).astype(narrow_type(int(row.sum())))
+        np.add.at(totals, owners, row.take(others).astype(totals.dtype))
+        sums.append(narrow(totals))
+    return keys.take(starts), sums
+
+
+def _merge(keys: np.ndarray, parts: list[Records], n_ids: int, n_shards: int) -> np.ndarray:
+    """Replace ``parts`` by their sum and return its keys, given those of the sum before."""
+    records = [np.concatenate(rows) for rows in zip(*parts, strict=True)]
     parts.clear()
-    return records
+    new_ids = [row[len(keys) :] for row in records[:n_ids]]
+    keys, sums = _sum_by_key(np.concatenate([keys, ngram_keys(new_ids, n_shards)]), records, n_ids)
+    parts.append(sums)
+    return keys
+
+
+def _pack(records: list[np.ndarray], sorted_row: int, runs: np.ndarray) -> list[bytes]:
+    """A block per run: the sorted row, each row's width in bytes, then each byte as a plane."""
+    # The row is sorted by its leading bits only, so a step may be negative.
+    steps = records[sorted_row].astype(np.int64)
+    steps[1:] -= records[sorted_row][:-1]
+    steps[runs[:-1]] = records[sorted_row][runs[:-1]]
+    records[sorted_row] = narrow(steps)
+    largest = [int(row.view(f"u{row.itemsize}").max(initial=1)) for row in records]
+    widths = [(value.bit_length() + 7) // 8 for value in largest]
+    planes = np.stack(
+        [
+            row.view(np.uint8)[byte :: row.itemsize]
+            for row, width in zip(records, widths, strict=True)
+            for byte in range(width)
+        ]
+    )
+    header = bytes([sorted_row, len(widths), *widths])
+    compressor = zstandard.ZstdCompressor(level=1)
+    return [
+        header + _compress(planes[:, start:end], compressor)
+        for start, end in pairwise(runs.tolist())
+    ]
 
 
-def _pack(records: np.ndarray, sorted_row: int, compressor: zstandard.ZstdCompressor) -> bytes:
-    """The sorted row, the width in bytes of each row, then each byte of each row as a plane."""
-    records[sorted_row, 1:] = np.diff(records[sorted_row])
-    largest = records.view(np.uint64).max(axis=1).tolist()
-    widths = [max((value.bit_length() + 7) // 8, 1) for value in largest]
-    planes = records.view(np.uint8).reshape(len(records), -1, 8)
-    stream = compressor.compressobj()
-    parts = [bytes([sorted_row, len(widths), *widths])]
-    for row, width in enumerate(widths):
-        for byte in range(width):
-            parts.append(stream.compress(planes[row, :, byte].tobytes()))
-            parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+def _compress(planes: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
+    if planes.shape[1] < MIN_PLANE_BYTES:
+        return compressor.compress(planes.tobytes())
+    stream, parts = compressor.compressobj(planes.size), []
+    for plane in planes:
+        parts += stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
     return b"".join([*parts, stream.flush()])
 
 
-def _unpack(block: bytes, decompressor: zstandard.ZstdDecompressor) -> np.ndarray:
+def _unpack(block: bytes, decompressor: zstandard.ZstdDecompressor) -> Records:
     sorted_row, widths = block[0], block[2 : 2 + block[1]]
-    stored = decompressor.decompressobj().decompress(block[2 + len(widths) :])
+    stored = decompressor.decompress(block[2 + len(widths) :])
     planes = iter(np.frombuffer(stored, np.uint8).reshape(sum(widths), -1))
-    records = np.zeros((len(widths), len(stored) // sum(widths), 8), np.uint8)
-    for row, width in enumerate(widths):
-        for byte in range(width):
-            records[row, :, byte] = next(planes)
-    records = records.view(np.int64)[:, :, 0]
-    records[sorted_row] = np.cumsum(records[sorted_row])
+    records = []
+    for width in widths:
+        row = next(planes).astype(narrow_type((1 << 8 * width) - 1))
+        for byte in range(1, width):
+            row.view(np.uint8)[byte :: row.itemsize] = next(planes)
+        records.append(row)
+    records[sorted_row] = narrow(records[sorted_row].cumsum(dtype=np.int64))
     return records

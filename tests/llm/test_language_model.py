@@ -1,13 +1,15 @@
 """The Kneser-Ney model, against its textbook recursion over dictionaries."""
 
 import math
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from gatehold.llm import jobs, ngram_counts
+from gatehold.llm import jobs, language_model, ngram_counts
+from gatehold.llm.arrays import sort_hashes
 from gatehold.llm.hash_arrays import HashArrays
 from gatehold.llm.language_model import (
     MAPPING_LIMIT_SETTING,
@@ -131,3 +133,66 @@ def test_a_word_that_is_a_third_of_the_text_overloads_no_shard():
     keys = np.unique(ngram_counts.ngram_keys(ids, 50))
     assert len(keys) == len(set(zip(*ids.tolist(), strict=True)))
     assert np.bincount((keys % 50).astype(int)).max() < 3 * len(keys) / 50
+
+
+def test_merging_hashes_each_received_record_once(tmp_path, monkeypatch):
+    table, hashed = HashArrays(str(tmp_path), "counts", 1, 1, 4), []
+    parts = np.split(np.stack([np.arange(4000), np.ones(4000, np.int64)]), 20, axis=1)
+    blocks = [ngram_counts.send(part, 1, table) for part in parts]
+
+    def counting_keys(ids, n_shards, ngram_keys=ngram_counts.ngram_keys):
+        hashed.append(len(ids[0]))
+        return ngram_keys(ids, n_shards)
+
+    monkeypatch.setattr(ngram_counts, "RECORDS_PER_MERGE", 100)
+    monkeypatch.setattr(ngram_counts, "ngram_keys", counting_keys)
+    _, records = ngram_counts.receive(iter(blocks), 1, table)
+    assert dict(records.T.tolist()) == dict.fromkeys(range(4000), 1)
+    assert sum(hashed) == 4000
+
+
+def test_a_shard_of_trigrams_is_stored_and_passed_on_in_little_memory(tmp_path):
+    size, tables = 100_000, language_model._ngram_tables(str(tmp_path), 3, 1)
+    ids = np.random.default_rng(0).integers(2, 1 << 20, (3, size))
+    blocks = ngram_counts.send(np.stack([*ids, np.ones(size, np.int64)]), 3, tables[-1])
+    tracemalloc.start()
+    try:
+        passed_on = list(language_model._store_ngrams(iter([blocks]), tables))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    _, bigrams = ngram_counts.receive(iter(passed_on), 2, tables[1])
+    assert bigrams[2:].sum(axis=1).tolist() == [size, size, size, 0, 0]
+    assert peak < 220 * size
+
+
+def test_hashes_that_differ_only_in_their_last_bits_stay_apart(tmp_path):
+    draw, table = np.random.default_rng(0), HashArrays(str(tmp_path), "counts", 3, 1, 8)
+    numbers = draw.integers(0, 90, 1000)
+    keys = np.uint64(3 << 62) + numbers.astype(np.uint64)
+    in_order, places = sort_hashes(keys)
+    assert in_order.tolist() == keys[places].tolist() == sorted(keys.tolist())
+    assert sorted(places.tolist()) == list(range(1000))
+    stored = {0: np.arange(0, 300, 3), 2: np.array([5])}
+    for shard, own in stored.items():
+        table.write(shard, np.uint64(3 << 62) + own.astype(np.uint64), own[None, :] + 1)
+    expected = [n + 1 if n % 3 == 0 or n == 5 else 0 for n in numbers.tolist()]
+    assert table.get(keys)[0].tolist() == expected
+
+
+@pytest.mark.parametrize("count", [2**8 - 1, 2**16 - 1, 2**32 - 1])
+def test_sums_outgrow_the_type_of_their_parts(tmp_path, count):
+    table = HashArrays(str(tmp_path), "counts", 1, 1, 4)
+    parts = [np.array([[7] * n, [count] * n]) for n in (1, 1, 2)]
+    for used, total in ((parts[:2], 2 * count), (parts, 4 * count)):
+        blocks = (ngram_counts.send(part, 1, table) for part in used)
+        assert ngram_counts.receive(blocks, 1, table)[1].tolist() == [[7], [total]]
+
+
+def test_large_ids_survive_being_dealt_to_very_many_shards(tmp_path):
+    table = HashArrays(str(tmp_path), "counts", 1 << 14, 1, 4)
+    ids = np.arange(2**32 - 2**19, 2**32)
+    blocks = ngram_counts.send(np.stack([ids, np.ones_like(ids)]), 1, table)
+    _, records = ngram_counts.receive(iter([blocks]), 1, table)
+    assert np.array_equal(np.sort(records[0]), ids)
+    assert (records[1] == 1).all()
