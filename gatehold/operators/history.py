@@ -8,7 +8,8 @@ into stretches of a few look-back periods, fewer for busy keys, and swept once.
 Usually one shuffle brings the flights and the history of a stretch together. If even one period is
 too crowded for that, the events are first added up per minute and the answers joined back, so a
 task sees a bounded number of rows however many flights a key has. Sizes are measured on
-``history``, which should hold the flights themselves and be cheap to read.
+``history``, which should hold the flights themselves and be cheap to read. For several look-ups,
+``measure_traffic`` does that once, and each is given its ``traffic``.
 
 ``same_rows`` says that ``flights`` are the very rows of ``history``, with its columns. Each then
 crosses the shuffle once for both purposes, and again only if it is history in the next stretch.
@@ -16,7 +17,7 @@ crosses the shuffle once for both purposes, and again only if it is history in t
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -36,6 +37,14 @@ _MAX_STRETCH_PERIODS = 16
 _MINUTE_MICROS = 60_000_000
 
 
+@dataclass(frozen=True)
+class Traffic:
+    """The size of a history, and a bound on how many of its flights share a key and a period."""
+
+    n_flights: int
+    n_busiest: int
+
+
 def with_minutes(flown: DataFrame) -> DataFrame:
     """Add ``due``, the scheduled departure, and ``known``, from when it is history, in minutes."""
     timed = flown.withColumn("due", scheduled_departure("flight_date", "dep_time"))
@@ -44,6 +53,23 @@ def with_minutes(flown: DataFrame) -> DataFrame:
     return timed.withColumns({"due": due, "known": known})
 
 
+def measure_traffic(
+    history: DataFrame, look_ups: Mapping[str, tuple[Sequence[str], timedelta]]
+) -> dict[str, Traffic]:
+    """The traffic of each named key and look-back period. All share one count and one pass."""
+    n_flights = history.count()
+    if n_flights <= CROWDED_FLIGHTS:
+        return dict.fromkeys(look_ups, Traffic(n_flights, n_flights))
+    buckets = [
+        F.when(_has_key(key), _bucket([*key, _stretch("due", _minutes(look_back))], n_flights))
+        for key, look_back in look_ups.values()
+    ]
+    listed = history.select(F.posexplode(F.array(*buckets)).alias("look_up", "bucket"))
+    sizes = listed.where("bucket IS NOT NULL").groupBy("look_up", "bucket").count()
+    largest = dict(sizes.groupBy("look_up").max("count").collect())
+    return {name: Traffic(n_flights, largest.get(n, 0)) for n, name in enumerate(look_ups)}
+
+
 def with_recent_late_rate(
     flights: DataFrame,
     key: Sequence[str],
@@ -51,11 +77,13 @@ def with_recent_late_rate(
     name: str,
     history: DataFrame,
     same_rows: bool = False,
+    traffic: Traffic | None = None,
 ) -> DataFrame:
     """Add ``<name>_flights`` and ``<name>_late_rate`` of the ``history`` with the same ``key``."""
     period = _minutes(look_back)
-    if span := _span(history, key, period):
-        sweep = _Sweep(history, key, period, span, same_rows)
+    traffic = traffic or measure_traffic(history, {"own": (key, look_back)})["own"]
+    if span := _span(traffic, period):
+        sweep = _Sweep(history, key, period, span, same_rows, traffic.n_flights)
         added = f"{name}_flights bigint, {name}_late_rate double"
         return sweep.add(flights, added, sweeps.late_rates, ["label"]).fillna(0, f"{name}_flights")
 
@@ -77,14 +105,16 @@ def with_previous_delay(
     look_back: timedelta,
     history: DataFrame,
     same_rows: bool = False,
+    traffic: Traffic | None = None,
 ) -> DataFrame:
     """Add ``previous_delay``, that of the latest-scheduled of the ``history`` with the same key.
 
     Of flights scheduled for the same minute, the one received last wins, then the highest id.
     """
     period = _minutes(look_back)
-    if span := _span(history, key, period):
-        sweep = _Sweep(history, key, period, span, same_rows)
+    traffic = traffic or measure_traffic(history, {"own": (key, look_back)})["own"]
+    if span := _span(traffic, period):
+        sweep = _Sweep(history, key, period, span, same_rows, traffic.n_flights)
         values = ["received_at", "record_id", "dep_delay"]
         return sweep.add(flights, "previous_delay double", sweeps.previous_delays, values)
 
@@ -101,17 +131,13 @@ def with_previous_delay(
     return _look_up(flights, arrivals, key, {"previous_delay": recent})
 
 
-def _span(history: DataFrame, key: Sequence[str], period: int) -> int | None:
+def _span(traffic: Traffic, period: int) -> int | None:
     """The minutes of a stretch that a task can hold in memory; none if one period is too much."""
-    n_flights = history.count()
-    if n_flights <= CROWDED_FLIGHTS:
+    if traffic.n_flights <= CROWDED_FLIGHTS:
         return period * _MAX_STRETCH_PERIODS
-    keyed = history.where(_has_key(key))
-    sizes = keyed.groupBy(_bucket([*key, _stretch("due", period)], n_flights)).count()
-    largest = sizes.agg(F.max("count")).collect()[0][0] or 1
-    if largest > CROWDED_FLIGHTS:
+    if traffic.n_busiest > CROWDED_FLIGHTS:
         return None
-    return period * min(max(MAX_TASK_ROWS // largest, 1), _MAX_STRETCH_PERIODS)
+    return period * min(max(MAX_TASK_ROWS // max(traffic.n_busiest, 1), 1), _MAX_STRETCH_PERIODS)
 
 
 @dataclass(frozen=True)
@@ -123,30 +149,53 @@ class _Sweep:
     period: int
     span: int
     same_rows: bool
+    n_flights: int
 
     def add(
         self, flights: DataFrame, added: str, answer: Callable, values: Sequence[str]
     ) -> DataFrame:
         """Add the columns ``added``, which ``answer`` finds from the history's ``values``."""
         key, period, span, same_rows = self.key, self.period, self.span, self.same_rows
-        n_flights, kept, answers = self.history.count(), flights.columns, StructType.fromDDL(added)
+        n_flights, kept, answers = self.n_flights, flights.columns, StructType.fromDDL(added)
+        asked, known = flights.withColumn("is_copy", F.lit(False)), self._by_stretch(values)
+        # Copies spare a pass over the history. But with stretches of one period nearly every flight
+        # would be copied, and the history's narrower rows then take less memory.
+        if same_rows and span > period:
+            asked, known = self._with_copies(flights, values), known.limit(0)
+        stretch = _stretch("due", span) + F.expr(f"IF(is_copy, {span}, 0)")
         # Flights without a key match nothing, so they are spread over buckets of their own.
-        bucket = F.when(_has_key(key), _bucket([*key, _stretch("due", span)], n_flights))
-        asked = flights.withColumn("bucket", bucket.otherwise(-1 - _bucket(kept, n_flights)))
-        known = self._by_stretch(values).withColumn("bucket", _bucket([*key, "stretch"], n_flights))
-
-        def extend(own: pa.Table, earlier: pa.Table) -> pa.Table:
-            own = own.append_column("stretch", pa.array(own["due"].to_numpy() // span * span))
-            if same_rows:
-                keyed = own.select(earlier.column_names).filter(pc.greater_equal(own["bucket"], 0))
-                earlier = pa.concat_tables([earlier, keyed], promote_options="default")
-            columns = [*own.select(kept).columns, *answer(own, earlier, key, period, span)]
+        keyed = F.when(_has_key(key), _bucket([*key, stretch], n_flights))
+        sides = (
+            (asked, keyed.otherwise(-1 - _bucket(kept, n_flights))),
+            (known, _bucket([*key, "stretch"], n_flights)),
+        )
+
+        def extend(bucket: tuple[pa.Scalar], rows: pa.Table, earlier: pa.Table) -> pa.Table:
+            stretch_no = rows["due"].to_numpy() // span + rows["is_copy"].to_numpy()
+            rows = rows.append_column("stretch", pa.array(stretch_no * span))
+            if same_rows and bucket[0].as_py() >= 0:
+                both = [earlier, rows.select(earlier.column_names)]
+                earlier = pa.concat_tables(both, promote_options="default")
+            is_own = pc.invert(rows["is_copy"])
+            own = rows.select([*key, "due", "stretch"]).filter(is_own)
+            found = answer(own, earlier, key, period, span)
+            columns = [*rows.select(kept).filter(is_own).columns, *found]
             return pa.table(columns, [*kept, *answers.names])
 
-        n_tasks, sides = task_count(flights.sparkSession, n_flights), (asked, known)
-        left, right = (side.repartition(n_tasks, "bucket").groupBy("bucket") for side in sides)
+        # Spark would shuffle a single partition again to match an empty other side.
+        n_tasks = max(task_count(flights.sparkSession, n_flights), 2)
+        left, right = (side.repartition(n_tasks, bucket).groupBy(bucket) for side, bucket in sides)
         return left.cogroup(right).applyInArrow(extend, StructType([*flights.schema, *answers]))
 
+    def _with_copies(self, flights: DataFrame, values: Sequence[str]) -> DataFrame:
+        """The flights, and marked ``is_copy`` those that are also history in the next stretch."""
+        last, next_stretch = F.col("due") + self.period, _stretch("due", self.span) + self.span
+        lasts = _has_key(self.key) & (F.col("known") <= last) & (last >= next_stretch)
+        marks = F.when(lasts, F.lit([False, True])).otherwise(F.lit([False]))
+        unused = set(flights.columns) - {*self.key, *values, "due", "known"}
+        blanked = {name: F.when(~F.col("is_copy"), F.col(name)) for name in unused}
+        return flights.withColumn("is_copy", F.explode(marks)).withColumns(blanked)
+
     def _by_stretch(self, values: Sequence[str]) -> DataFrame:
         """The history once for each ``stretch`` in which it counts and is not there already."""
         last = f"(due + {self.period})"

@@ -24,7 +24,12 @@ from gatehold.models.store import ModelStore
 from gatehold.models.training_set import TrainingSet, count_copies, count_flight_examples
 from gatehold.operators.cleaning import check_flights
 from gatehold.operators.features import flight_features, in_years
-from gatehold.operators.history import with_minutes, with_previous_delay, with_recent_late_rate
+from gatehold.operators.history import (
+    measure_traffic,
+    with_minutes,
+    with_previous_delay,
+    with_recent_late_rate,
+)
 from gatehold.operators.versions import FLIGHT_KEY, FLIGHT_VERSION, latest_versions, with_flight_key
 from gatehold.operators.weather import join_weather, with_day_weather, with_prior_weather
 from gatehold.operators.weather_series import fill_gaps, observed_days
@@ -106,18 +111,23 @@ def recent_delay_features(
     timed = with_minutes(read_flown(spark, data_dir, settings)).select(
         *FLIGHT_VERSION, *codes, "due", "known", "dep_delay", "label"
     )
+    look_ups = {
+        "aircraft": (["tail_num"], aircraft_period),
+        "carrier": (["carrier"], carrier_period),
+        "route": (["origin", "dest"], route_period),
+        "origin": (["origin"], origin_period),
+    }
     with scratch_folder(spark, "history") as folder:
         flights = write_table(timed, f"{folder}/flights")
+        traffic = measure_traffic(flights, look_ups)
         features = with_previous_delay(
-            flights, ["tail_num"], aircraft_period, flights, same_rows=True
+            flights, *look_ups["aircraft"], flights, same_rows=True, traffic=traffic["aircraft"]
         ).drop("tail_num", "received_at", "dep_delay")
-        for name, key, period in (
-            ("carrier", ["carrier"], carrier_period),
-            ("route", ["origin", "dest"], route_period),
-            ("origin", ["origin"], origin_period),
-        ):
-            features = with_recent_late_rate(features, key, period, name, flights, same_rows=True)
-            features = features.drop(key[-1])
+        for name in ("carrier", "route", "origin"):
+            key, period = look_ups[name]
+            features = with_recent_late_rate(
+                features, key, period, name, flights, same_rows=True, traffic=traffic[name]
+            ).drop(key[-1])
         names = [
             f"{name}_{measure}"
             for name in ("origin", "carrier", "route")

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gatehold.sources.tables import SCHEMAS
 
@@ -37,6 +38,21 @@ def rows_shuffled(rows: DataFrame) -> int:
     return count(rows._jdf.queryExecution().executedPlan().executedPlan())
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the scans of all jobs that ``action`` starts read."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(core.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def tuples(rows: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     if isinstance(rows, DataFrame):
         rows = rows.toArrow()

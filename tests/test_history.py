@@ -6,7 +6,14 @@ import pytest
 
 from gatehold.operators import history
 from gatehold.plans import forecasting, forecasting_sql
-from tests.support.compare import assert_matches_sql, assert_same_rows, plan_of, rows_shuffled
+from tests.support.compare import (
+    assert_matches_sql,
+    assert_same_rows,
+    plan_of,
+    rows_read,
+    rows_shuffled,
+)
+from tests.support.tables import flight, write_tables
 
 N_FLIGHTS = 2_000
 HOUR = timedelta(hours=1)
@@ -59,3 +66,42 @@ def test_crowded_stretches_and_tiny_buckets_change_nothing(spark, messy_dir, mon
     monkeypatch.setattr(history, setting, 2)
     features = forecasting.recent_delay_features(spark, messy_dir)
     assert_matches_sql(features, messy_dir, forecasting_sql.RECENT_DELAY_FEATURES)
+
+
+@pytest.mark.parametrize(("crowded", "n_passes"), [(1_000, 3), (50, 4)])
+def test_the_four_look_ups_share_their_passes(spark, tmp_path, monkeypatch, crowded, n_passes):
+    monkeypatch.setattr(history, "CROWDED_FLIGHTS", crowded)
+    monkeypatch.setattr(history, "_BUCKET_FLIGHTS", 5)
+    rows = [flight(n, f"2007-{1 + n % 12:02d}-05") for n in range(120)]
+    data_dir = write_tables(tmp_path, flights=rows)
+    n_read = rows_read(spark, lambda: forecasting.recent_delay_features(spark, data_dir))
+    assert n_read == n_passes * len(rows)
+
+
+@pytest.mark.parametrize("n_periods", [1, 2, 16])
+def test_odd_flights_are_their_own_history_in_stretches_of_any_length(flights, n_periods):
+    odd = flights.selectExpr(
+        "record_id DIV 2 AS record_id",
+        "IF(record_id % 11 = 0, NULL, received_at) AS received_at",
+        "get(array('ORD', 'ORD', 'ord', '', 'NA', 'ORD'), int(record_id % 7)) AS origin",
+        "due",
+        "known + record_id % 5 * 20 AS known",
+        "dep_delay",
+        "double(record_id % 2) AS label",
+    )
+    odd = odd.union(odd.where("record_id % 3 = 0"))
+    traffic = history.Traffic(history.CROWDED_FLIGHTS + 1, history.MAX_TASK_ROWS // n_periods)
+
+    def look_up(rows, **options):
+        found = history.with_previous_delay(rows, ["origin"], HOUR, rows, **options)
+        return history.with_recent_late_rate(found, ["origin"], HOUR, "own", rows, **options)
+
+    assert_same_rows(look_up(odd, same_rows=True, traffic=traffic), look_up(odd), tolerance=0)
+    assert look_up(odd.limit(0), same_rows=True).collect() == []
+
+
+def test_a_key_that_no_flight_has_is_not_crowded(flights, monkeypatch):
+    monkeypatch.setattr(history, "CROWDED_FLIGHTS", 5)
+    look_ups = {"aircraft": (["tail_num"], HOUR), "origin": (["origin"], HOUR)}
+    traffic = history.measure_traffic(flights.selectExpr("*", "'NA' AS tail_num"), look_ups)
+    assert (traffic["aircraft"].n_busiest, traffic["origin"].n_busiest) == (0, N_FLIGHTS)
