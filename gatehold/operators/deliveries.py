Look up late records once for many months in upsert_flights

Symptom: upsert_flights read 44.2 million rows, in 57 scans, for 3 million flights.
Evidence: Every month read its whole delivery a second time to find its few late keys, then read the earlier months again to find their rows; the 25 monthly steps read 22.0 million rows. Picking out rejected records and measuring retired ids took a full pass each.
Fix: Consecutive months share one look-up of their late keys, within the same limit of 250,000 broadcast keys. Late and rejected records are staged apart, and the filter for retired ids reaches Parquet. Each month is still its own commit. upsert_weather shares the code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1055 -> 736 s, shuffle 1.03 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 5.65 -> 2.85 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3878 -> 3570 s, shuffle 6.06 -> 6.07 GB, spill 0.00 -> 0.00 GB, read 33.60 -> 19.55 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 638 -> 671 MB; with hot keys, at 1 GB of input CPU 1100 -> 990 s, shuffle 1.03 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 5.65 -> 2.85 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 from itertools import accumulate
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehold.functions.dates import is_on_days, month_text
 from gatehold.operators.cleaning import invalid_rows, valid_rows
 from gatehold.operators.lookup import broadcast_limit
-from gatehold.operators.versions import newer_versions
+from gatehold.operators.versions import latest_versions, newer_versions
 from gatehold.runtime import scratch_folder
 from gatehold.sources.stored_table import RETIRES, StoredTable
 from gatehold.sources.tables import write_table
@@ -25,6 +28,20 @@ _BYTES_PER_HASH = 16
 _SPARSE_SHARE = 0.25
 
 
+@dataclass(frozen=True)
+class _Overlap:
+    """The days of a month's delivery on which the table will have rows before it is applied.
+
+    On ``sparse_days`` only the keys of its ``n_late`` records are looked up. On ``whole_days`` it
+    meets all stored rows in the shuffle.
+    """
+
+    month: str
+    sparse_days: list[date]
+    whole_days: list[date]
+    n_late: int
+
+
 def received_between(
     records: DataFrame, first: str | None = None, last: str | None = None
 ) -> DataFrame:
@@ -53,14 +70,15 @@ def pending_months(
 
 
 @contextmanager
-def staged_by_month(rows: DataFrame, moment: str) -> Iterator[DataFrame]:
+def staged_by_month(rows: DataFrame, moment: str, *divided_by: str) -> Iterator[DataFrame]:
     """``rows`` with the month of ``moment`` as ``delivery``, written to one folder per month.
 
-    The source is read once, and a filter on ``delivery`` then reads that month's files only.
+    The source is read once, and a filter on ``delivery`` then reads that month's files only. The
+    columns ``divided_by`` divide each month further.
     """
     with scratch_folder(rows.sparkSession, "deliveries") as folder:
         monthly = rows.withColumn("delivery", month_text(moment))
-        yield write_table(monthly, f"{folder}/rows", ["delivery"])
+        yield write_table(monthly, f"{folder}/rows", ["delivery", *divided_by])
 
 
 def upsert_monthly(
@@ -80,7 +98,8 @@ def upsert_monthly(
     Each month of ``received_at`` is one commit, which is skipped if exactly its records have been
     applied before. It reads only keys and versions of the stored rows, on its own values of the key
     column ``day``, and rewrites none of them: it appends its winners, which retire the rows that
-    they beat. The table is compacted once a quarter of it is retired.
+    they beat. The keys of late records are looked up for several months in one pass. The table is
+    compacted once a quarter of it is retired.
     """
     spark, layout, version = records.sparkSession, check(records), ["received_at", record_id]
     schema = valid_rows(layout).schema
@@ -93,8 +112,11 @@ def upsert_monthly(
         return current.read()
 
     new = received_between(records, min(pending)).where(month_text("received_at").isin(*pending))
-    with staged_by_month(check(new), "received_at") as staged:
-        rejected = invalid_rows(staged).drop("delivery")
+    # Rejected and late records are staged apart, so they are found without reading the others.
+    in_own_month = F.trunc(day, "month").eqNullSafe(F.trunc(F.to_date("received_at"), "month"))
+    checked = check(new).withColumn("is_timely", F.col("reason").isNull() & in_own_month)
+    with staged_by_month(checked, "received_at", "is_timely") as staged:
+        rejected = invalid_rows(staged.where("NOT is_timely")).select(*layout.columns)
         set_aside.merge(rejected, list(pending), DataFrame.distinct, *pending.values())
 
         accepted = valid_rows(staged)
@@ -104,39 +126,88 @@ def upsert_monthly(
         days = set().union(*delivered.values())
         touched = current.read_with_retired().where(is_on_days(day, days))
         n_stored = Counter(dict(touched.groupBy(day).count().collect()))
-        for month, batch in pending.items():
-            delivery = accepted.where(f"delivery = '{month}'").drop("delivery")
-            stored = current.read_with_retired().select(*key, *version)
-            rivals = _rivals(delivery, stored, key, day, delivered[month], n_stored)
-            current.append(newer_versions(delivery, rivals, key, version, RETIRES), batch)
-            n_stored += delivered[month]
+        budget = min(MAX_BROADCAST_KEYS, broadcast_limit(spark) // _BYTES_PER_HASH)
+        for group in _sharing_a_broadcast(_overlaps(delivered, n_stored, budget), budget):
+            with _late_key_versions(accepted, current, key, version, day, group) as looked_up:
+                for overlap in group:
+                    delivery = accepted.where(f"delivery = '{overlap.month}'").select(*schema.names)
+                    stored = current.read_with_retired().select(*key, *version)
+                    rivals = _rivals(stored, looked_up, day, overlap)
+                    winners = newer_versions(delivery, rivals, key, version, RETIRES)
+                    current.append(winners, pending[overlap.month])
     current.compact()
     return current.read()
 
 
-def _rivals(
-    delivery: DataFrame,
-    stored: DataFrame,
+def _overlaps(
+    delivered: dict[str, Counter[date]], n_stored: Counter[date], budget: int
+) -> Iterator[_Overlap]:
+    """How each delivery meets the rows before it, going by the records of each day.
+
+    A few late records should not send their whole days through the shuffle, so those days are
+    filtered by a broadcast of the late keys, ``budget`` at most. The keys of all other days stay on
+    the executors.
+    """
+    for month, n_delivered in delivered.items():
+        share = {own: n / n_stored[own] for own, n in n_delivered.items() if n_stored[own]}
+        days = sorted(share, key=share.get)
+        n_keys = zip(days, accumulate(n_delivered[own] for own in days))
+        sparse = [own for own, n in n_keys if n <= budget and share[own] <= _SPARSE_SHARE]
+        yield _Overlap(month, sparse, days[len(sparse) :], sum(n_delivered[own] for own in sparse))
+        n_stored = n_stored + n_delivered
+
+
+def _sharing_a_broadcast(overlaps: Iterable[_Overlap], budget: int) -> list[list[_Overlap]]:
+    """Runs of consecutive deliveries that have at most ``budget`` late records together."""
+    groups: list[list[_Overlap]] = []
+    for overlap in overlaps:
+        if not groups or sum(own.n_late for own in [*groups[-1], overlap]) > budget:
+            groups.append([])
+        groups[-1].append(overlap)
+    return groups
+
+
+@contextmanager
+def _late_key_versions(
+    accepted: DataFrame,
+    current: StoredTable,
     key: Sequence[str],
+    version: Sequence[str],
     day: str,
-    n_delivered: Counter[date],
-    n_stored: Counter[date],
-) -> DataFrame:
-    """The ``stored`` rows that may share a key with ``delivery``. ``n_stored`` may be too high.
+    group: Sequence[_Overlap],
+) -> Iterator[DataFrame]:
+    """The versions that the late records of ``group`` may meet, each with its ``delivery``.
 
-    A few late records should not send their whole days through the shuffle, so those days are
-    filtered by a broadcast of the late keys, ``MAX_BROADCAST_KEYS`` at most. The stored rows of all
-    other days that the delivery names are kept, and its keys of those days stay on the executors.
+    They are stored already, which an empty ``delivery`` says, or come with an earlier month of the
+    group. The latest of them is the one that the table holds when a late record's turn comes.
     """
-    share = {own: n / n_stored[own] for own, n in n_delivered.items() if n_stored[own]}
-    days = sorted(share, key=share.get)
-    budget = min(MAX_BROADCAST_KEYS, broadcast_limit(delivery.sparkSession) // _BYTES_PER_HASH)
-    n_keys = accumulate(n_delivered[own] for own in days)
-    sparse = [own for own, n in zip(days, n_keys) if n <= budget and share[own] <= _SPARSE_SHARE]
-    whole_days = stored.where(is_on_days(day, days[len(sparse) :]))
-    if not sparse:
-        return whole_days
-    is_sparse, key_hash = is_on_days(day, sparse), F.xxhash64(*key).alias("key_hash")
-    wanted = F.broadcast(delivery.where(is_sparse).select(key_hash))
-    filtered = stored.where(is_sparse).select("*", key_hash).join(wanted, "key_hash", "semi")
-    return whole_days.unionByName(filtered.drop("key_hash"))
+    stored = current.read_with_retired().select(*key, *version, F.lit("").alias("delivery"))
+    late = {overlap.month: overlap.sparse_days for overlap in group if overlap.sparse_days}
+    if not late:
+        yield stored.limit(0)
+        return
+    is_late = reduce(or_, (_is_staged_on(month, day, days) for month, days in late.items()))
+    key_hash = F.xxhash64(*key)
+    wanted = accepted.where(is_late).groupBy(key_hash.alias("key_hash"))
+    wanted = F.broadcast(wanted.agg(F.max("delivery").alias("last_delivery")))
+    upcoming = accepted.where(f"delivery >= '{group[0].month}' AND delivery < '{max(late)}'")
+    found = (
+        stored.unionByName(upcoming.select(*stored.columns))
+        .where(is_on_days(day, set().union(*late.values())))
+        .join(wanted, (key_hash == F.col("key_hash")) & F.expr("delivery < last_delivery"), "semi")
+    )
+    with scratch_folder(accepted.sparkSession, "late-keys") as folder:
+        yield write_table(latest_versions(found, [*key, "delivery"], version), f"{folder}/rows")
+
+
+def _is_staged_on(month: str, day: str, days: Collection[date]) -> Column:
+    """Whether a record is of that delivery and ``days``, in a form that skips other folders."""
+    is_timely = F.col("is_timely").isin(*{f"{own:%Y-%m}" == month for own in days})
+    return (F.col("delivery") == month) & is_timely & is_on_days(day, days)
+
+
+def _rivals(stored: DataFrame, looked_up: DataFrame, day: str, overlap: _Overlap) -> DataFrame:
+    """The earlier versions that may share a key with a delivery."""
+    earlier = looked_up.where(f"delivery < '{overlap.month}'").drop("delivery")
+    whole_days = stored.where(is_on_days(day, overlap.whole_days))
+    return whole_days.unionByName(earlier.where(is_on_days(day, overlap.sparse_days)))

@@ -78,7 +78,9 @@ class StoredTable:
         rows = self.read_with_retired(months)
         if not self._identity:
             return rows
-        marks = self.read_with_retired().where(f"{RETIRES} IS NOT NULL").select(f"{RETIRES}.*")
+        # Parquet can skip pages by a test of the fields, but not by one of the whole struct.
+        is_filled = " AND ".join(f"{RETIRES}.`{name}` IS NOT NULL" for name in self._identity)
+        marks = self.read_with_retired().where(is_filled).select(f"{RETIRES}.*")
         return rows.join(broadcast_if_small(marks), self._identity, "anti").select(self._names)
 
     def read_with_retired(self, months: Iterable[str] | None = None) -> DataFrame:

@@ -1,11 +1,13 @@
 """Monthly deliveries in any order, twice, and with stops in between."""
 
+from itertools import combinations
+
 import pytest
 from pyspark.sql import functions as F
 
-from gatehold.plans import incremental
+from gatehold.plans import incremental, incremental_sql
 from gatehold.sources.stored_table import StoredTable
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_matches_sql, assert_same_rows, rows_read
 from tests.support.failures import Stopped, stop_at_commit
 from tests.support.tables import flight, report, write_tables
 
@@ -97,6 +99,57 @@ def test_late_keys_beyond_the_broadcast_still_replace_their_rows(
     assert (late_keys, retired_rows) == (2, 3)
 
 
+def corrected_every_month():
+    """Five months of 200 flights. Each later month corrects the first flight of all before it."""
+    flights = [flight(n, f"2007-0{1 + n // 200}-05") for n in range(1_000)]
+    for month, later in combinations(range(1, 6), 2):
+        day, received, number = f"2007-0{month}-05", f"2007-0{later}-09", str(200 * (month - 1))
+        flights.append(flight(len(flights), day, received, flight_num=number))
+    return flights
+
+
+def test_late_records_do_not_read_the_table_again_every_month(spark, tmp_path, output):
+    flights = corrected_every_month()
+    data_dir = write_tables(tmp_path, flights=flights)
+    n_read = rows_read(spark, lambda: incremental.upsert_flights(spark, data_dir, output))
+    assert n_read <= 7 * len(flights)
+    table = StoredTable(spark, f"{output}/current").read()
+    assert_matches_sql(table, data_dir, incremental_sql.UPSERT_FLIGHTS)
+
+
+def test_months_share_a_broadcast_only_within_its_limit(
+    spark, tmp_path, output, monkeypatch, broadcast_sizes
+):
+    monkeypatch.setattr("gatehold.operators.deliveries.MAX_BROADCAST_KEYS", 6)
+    data_dir = write_tables(tmp_path, flights=corrected_every_month())
+    table = incremental.upsert_flights(spark, data_dir, output)
+    assert_matches_sql(table, data_dir, incremental_sql.UPSERT_FLIGHTS)
+    until_april, in_may, retired_rows = broadcast_sizes
+    assert (until_april, in_may, retired_rows) == (3, 4, 10)
+
+
+def test_odd_late_records_count_from_their_own_month_on(spark, tmp_path, output):
+    flights = [flight(n) for n in range(30)]
+    flights += [flight(30, received="2007-02-01", flight_num="0", dest=None)] * 2
+    flights += [
+        flight(30, received="2007-03-01", flight_num="0", dest="LAX"),
+        flight(31, received="2007-02-01", flight_num="0", carrier=None),
+        flight(32, received="2007-03-01", flight_num="0", flight_year=None),
+    ]
+    data_dir = write_tables(tmp_path, flights=flights)
+    with pytest.raises(Stopped), stop_at_commit(4):
+        incremental.upsert_flights(spark, data_dir, output)
+    after_february = StoredTable(spark, f"{output}/current").read()
+    resumed = incremental.upsert_flights(spark, data_dir, output)
+    for table, dest in ((after_february, None), (resumed, "LAX")):
+        expected = [*[(n, "JFK") for n in range(1, 30)], (30, dest)]
+        assert_same_rows(table.select("record_id", "dest"), expected)
+    assert_same_rows(
+        StoredTable(spark, f"{output}/set_aside").read().select("record_id", "reason"),
+        [(31, "missing carrier"), (32, "invalid flight date")],
+    )
+
+
 def test_an_invalid_revision_never_replaces_a_report(spark, tmp_path, output):
     weather = [
         report(1),
