@@ -73,6 +73,11 @@ class StoredTable:
         """The names of the batches that have been committed."""
         return self._batches.keys()
 
+    @property
+    def months(self) -> KeysView[str]:
+        """The months under which rows are stored."""
+        return self._versions.keys()
+
     def read(self, months: Iterable[str] | None = None) -> DataFrame:
         """The committed rows of all or some months."""
         rows = self.read_with_retired(months)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections import Counter
+from collections.abc import Collection
+from datetime import date, timedelta
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,6 +21,7 @@ from gatehold.operators.versions import FLIGHT_VERSION, earliest_versions
 from gatehold.runtime import task_count
 from gatehold.settings import DEFAULTS, Settings
 from gatehold.sources.stored_table import StoredTable
+from gatehold.sources.tables import local_table
 from gatehold.streaming.sinks import append_to_table, for_each_batch, lasting_setting, output_table
 
 _EXAMPLE_COLUMNS = ("file_name", "flight_year", "origin", "date_key", "label", *FLIGHT_FEATURES)
@@ -76,25 +80,36 @@ def first_sightings(rows: DataFrame, history: StoredTable) -> DataFrame:
 
     The rows and the stored fingerprints are dealt out in ranges of days, over as many tasks as
     their number calls for. So a task sorts a bounded share of any batch, and writes to few months.
+    Only the rows of months that ``history`` has are looked for in it.
     """
     key, version = ["scheduled_day", "fingerprint"], ["is_new", *FLIGHT_VERSION]
-    extent = rows.agg(F.count("*"), F.collect_set(history.month()), F.collect_set("scheduled_day"))
-    n_rows, months, days = extent.collect()[0]
-    same_day = is_on_days("scheduled_day", days) | F.col("scheduled_day").isNull()
-    seen = history.read(months).where(same_day).select(*key)
-    if fits_broadcast(own := rows.select("fingerprint")):
+    extent = rows.groupBy("scheduled_day").count().select("*", history.month()).collect()
+    n_by_day = Counter({day: n_rows for day, n_rows, _ in extent})
+    stored_month = {day: month for day, _, month in extent if month in history.months}
+    same_day = _is_scheduled_on(stored_month.keys())
+    seen = history.read(set(stored_month.values())).where(same_day).select(*key)
+    if fits_broadcast(own := rows.where(same_day).select("fingerprint")):
         seen = seen.join(F.broadcast(own), "fingerprint", "semi")
     else:
-        n_rows += seen.count()
+        n_by_day.update(dict(seen.groupBy("scheduled_day").count().collect()))
     sightings = rows.withColumn("is_new", F.lit(True)).unionByName(
         seen.withColumn("is_new", F.lit(False)), allowMissingColumns=True
     )
-    n_tasks = task_count(rows.sparkSession, n_rows)
-    if n_tasks > 1 and _is_flooded(own, n_rows / n_tasks):
-        spread = with_salt(sightings, n_tasks).repartitionByRange(n_tasks, *key, "salt")
-        sightings = earliest_versions(spread, [*key, "salt"], version)
+    n_tasks = task_count(rows.sparkSession, n_by_day.total())
+    task_rows = n_by_day.total() / n_tasks
+    if n_tasks > 1 and _is_flooded(rows, n_by_day, task_rows):
+        # Stored fingerprints have no id and so all get one salt; the fingerprint spreads them.
+        task = F.expr(f"int((salt + pmod(xxhash64(fingerprint), {n_tasks})) % {n_tasks})")
+        spread = with_salt(sightings, n_tasks).withColumn("salt", task)
+        spread = spread.repartitionById(n_tasks, "salt")
+        sightings = earliest_versions(spread, [*key, "salt"], version).drop("salt")
+        # A flood is now down to a row per task, so its day needs a shorter range.
+        copies = rows.join(F.broadcast(_floods(rows, n_by_day, task_rows)), "fingerprint", "semi")
+        for day, _, n_copies in copies.groupBy(*key).count().collect():
+            n_by_day[day] -= max(n_copies - n_tasks, 0)
     # Grouping by the fingerprint first lets the sort tell rows apart by a few bytes.
-    first = earliest_versions(sightings.repartitionByRange(n_tasks, *key), key[::-1], version)
+    dealt = _in_ranges_of_days(sightings, n_by_day, n_tasks)
+    first = earliest_versions(dealt, [*key[::-1], "task"], version)
     return first.where("is_new").select(*rows.columns)
 
 
@@ -145,11 +160,42 @@ def stream_weather_join(
     return append_to_table(joined, output, interval)
 
 
-def _is_flooded(fingerprints: DataFrame, task_rows: float) -> bool:
+def _is_scheduled_on(days: Collection[date | None]) -> Column:
+    dated = is_on_days("scheduled_day", filter(None, days))
+    return dated | F.col("scheduled_day").isNull() if None in days else dated
+
+
+def _in_ranges_of_days(rows: DataFrame, n_by_day: Counter[date | None], n_tasks: int) -> DataFrame:
+    """Deal ``rows`` out evenly in order of their days, and add the number of each one's ``task``.
+
+    The fingerprint gives a row its place within its day. The counts stand in for the sample of
+    ``repartitionByRange``, which would compute ``rows`` a second time.
+    """
+    days = sorted(n_by_day, key=lambda day: day or date.min)
+    sizes = [n_by_day[day] for day in days]
+    ranges = local_table(
+        rows.sparkSession,
+        zip(days, sizes, accumulate(sizes, initial=0)),
+        "range_day date, range_size bigint, range_start bigint",
+    )
+    place = "range_start + pmod(xxhash64(fingerprint), range_size)"
+    task = F.expr(f"int(({place}) * {n_tasks} DIV {sum(sizes)}) AS task")
+    placed = rows.join(F.broadcast(ranges), F.expr("scheduled_day <=> range_day"), "left")
+    return placed.select(*rows.columns, task).repartitionById(n_tasks, "task")
+
+
+def _is_flooded(rows: DataFrame, n_by_day: Counter[date | None], task_rows: float) -> bool:
     """Whether the copies of one record seem to fill half a task. Only the plan depends on this."""
+    return not _floods(rows, n_by_day, task_rows).isEmpty()
+
+
+def _floods(rows: DataFrame, n_by_day: Counter[date | None], task_rows: float) -> DataFrame:
+    """The fingerprints that seem to fill half a task. Days with fewer rows are not probed."""
+    full_days = [day for day, n_rows in n_by_day.items() if n_rows > task_rows / 2]
+    fingerprints = rows.where(_is_scheduled_on(full_days)).select("fingerprint")
     probes = fingerprints.sample(min(_PROBES_PER_TASK / task_rows, 1.0), seed=0)
     counts = probes.groupBy("fingerprint").count()
-    return not counts.where(F.col("count") > _PROBES_PER_TASK / 2).isEmpty()
+    return counts.where(F.col("count") > _PROBES_PER_TASK / 2).select("fingerprint")
 
 
 def _with_clock(rows: DataFrame, moment: str, clock: str, max_disorder: timedelta) -> DataFrame:
